@@ -43,7 +43,8 @@ def hospital_lines(prices: DataFrame) -> DataFrame:
             "n_plans",
             "n_negotiated",
             "n_estimated",
-            F.round("gross", 2).alias("median_gross"),
+            # The first rounding removes binary noise, so that half a cent always goes up.
+            F.round(F.round("gross", 6), 2).alias("median_gross"),
         )
     )
 
