@@ -14,7 +14,6 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL_IN_RECORD = rf',((?:"{QUOTED_TEXT}"?+)?+[^,]*+)'
 _CELL_IN_TEXT = rf'(?:"{QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?!\z)({_CELL_IN_TEXT}(?:,{_CELL_IN_TEXT})*+)(?:\r\n|\r|\n|\z)"
-_QUOTED_CELL = rf'(?s)\A"({QUOTED_TEXT})"?+(.*)'
 _BLANK_CELL = r'(?:"\s*+(?:"|\z))?+\s*+'
 _BLANK_RECORD = rf"(?U)\A{_BLANK_CELL}(?:,{_BLANK_CELL})*+\z"
 
@@ -24,26 +23,24 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
-def written_cells(record: Column) -> Column:
-    """The cells of a record with their quotes still on, for callers that read only a few."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_IN_RECORD), 1)
+def split_cells(record: Column) -> Column:
+    """The values of all cells of a record; an empty line has none."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_IN_RECORD), 1)
     return (
-        F.when(record.contains('"'), quote_aware)
+        F.when(record.contains('"'), F.transform(written, _unquote))
         .when(record == "", F.array())
         .otherwise(F.split(record, ","))
     )
 
 
-def unquote(cell: Column) -> Column:
-    """The value of a written cell. Stray text after the closing quote is kept."""
-    inner = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-    value = F.concat(inner, F.regexp_extract(cell, _QUOTED_CELL, 2))
-    return F.when(cell.startswith('"'), value).otherwise(cell)
-
-
-def split_cells(record: Column) -> Column:
-    """The values of all cells of a record; an empty line has none."""
-    return F.transform(written_cells(record), unquote)
+def _unquote(cell: Column) -> Column:
+    """The value of a cell as written. One whose quoting is broken just loses its quotes."""
+    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(cell.like('"%"'), inner)
+        .otherwise(F.translate(cell, '"', ""))
+    )
 
 
 def is_blank_record(record: Column) -> Column:

@@ -3,26 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargebook.functions.text import strip
+from chargebook.functions.text import as_column, strip
 
 # What hospitals write, in upper case, to say on purpose that there is no price.
 NO_PRICE_MARKS = ("", "N/A", "NA", "NULL", "NONE", "-")
 
+# Most cells are like this one, 123.45, and need no cleaning.
+_BARE_NUMBER = r"\A[0-9]{1,15}+(?:\.[0-9]*+)?+\z"
 # Checked before the cast, which would also accept 'NaN', '15d' and hexadecimal.
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
 
 def _without_symbols(cell: Column | str) -> Column:
-    for symbol in "$,%":
-        cell = F.replace(cell, F.lit(symbol))
-    return strip(cell)
+    return strip(F.translate(cell, "$,%", ""))
 
 
 def amount(cell: Column | str) -> Column:
     """The finite number in a cell such as ``$1,234.50``, ``42.5%`` or ``1.2E+03``, else null."""
-    text = _without_symbols(cell)
+    cell, text = as_column(cell), _without_symbols(cell)
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    is_number = (cell != "") & text.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
+    return F.when(cell.rlike(_BARE_NUMBER), cell.try_cast("double")).when(is_number, number)
 
 
 def claims_a_price(cell: Column | str) -> Column:

@@ -10,11 +10,16 @@ WHITE_SPACE = (
 )
 BYTE_ORDER_MARK = "\ufeff"
 
-# Single plain spaces do not match, so that text which is already tidy is only scanned.
-_IRREGULAR_SPACE = r"(?U)\s\s+|[^\S ]"
+_PLAIN_TEXT = r"\A[!-~][ -~]*+\z"
+_NOT_SPACE = r"(?U)\S"
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
+def as_column(value: Column | str) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def strip(text: Column | str, also: str = "") -> Column:
     """``text`` without outer white space and outer characters listed in ``also``."""
     return F.btrim(text, F.lit(WHITE_SPACE + also))
@@ -32,12 +37,16 @@ def clean(text: Column | str) -> Column:
 
 def collapse(text: Column | str) -> Column:
     """``text`` cleaned, with each inner run of white space made one space."""
-    return empty_as_null(F.trim(F.regexp_replace(text, _IRREGULAR_SPACE, " ")))
+    text = as_column(text)
+    # Most values are single-spaced ASCII, which is much cheaper to recognise than to rewrite.
+    is_plain = text.rlike(_PLAIN_TEXT) & ~text.contains("  ")
+    rewritten = F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.when(is_plain, F.rtrim(text)).when(text.rlike(_NOT_SPACE), rewritten)
 
 
 def is_filled(text: Column | str) -> Column:
     """Whether ``text`` holds anything but white space; false for null."""
-    return F.coalesce(strip(text) != "", F.lit(False))
+    return as_column(text).rlike(_NOT_SPACE).eqNullSafe(True)
 
 
 def drop_byte_order_mark(text: Column | str) -> Column:

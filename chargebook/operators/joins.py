@@ -26,13 +26,24 @@ def attach(
     return rows.join(renamed, same_keys, how).drop(*(f"_summary_{key}" for key in keys))
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and mark them for broadcast if their measured size allows it.
+class Measured:
+    """``rows`` computed once, with their real size, which decides whether joins broadcast them.
 
     Spark estimates an aggregate of a huge table as huge, and would shuffle the other side of a
-    join before finding out that it is not. Beyond the limit the join is an ordinary shuffle join.
+    join before finding out that it is not.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    total_bytes = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    stored, size = checkpoint_counting(rows, bytes=total_bytes)
-    return F.broadcast(stored) if size["bytes"] <= limit else stored
+
+    def __init__(self, rows: DataFrame):
+        total_bytes = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+        self.rows, totals = checkpoint_counting(rows, size=total_bytes)
+        self.size_bytes = totals["size"]
+
+    def for_join(self) -> DataFrame:
+        """The rows, marked for broadcast if small enough; else they take part in a shuffle join."""
+        setting = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return F.broadcast(self.rows) if self.size_bytes <= int(setting) else self.rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once to be joined, and broadcast only if their measured size allows it."""
+    return Measured(rows).for_join()

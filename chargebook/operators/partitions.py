@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Deal ``rows`` out to all cores if their scan has fewer splits than half that number.
+    """Deal ``rows`` out to all cores if they come from too few small files to keep these busy.
 
-    Price data compresses so well that minutes of parsing can lie in one small file. An input with
-    enough splits, as any large one has, is returned untouched and pays for no shuffle. If ``rows``
-    comes out of a join, name the plain ``scan`` beneath it, whose splits can be counted for free.
+    Price data compresses so well that minutes of parsing can lie in one Parquet row group. A large
+    input is returned untouched and pays for no shuffle. If ``rows`` is more than a plain scan, name
+    the ``scan`` beneath it, whose splits can be counted without running anything.
     """
+    scan = rows if scan is None else scan
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * (rows if scan is None else scan).rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *unique_key)

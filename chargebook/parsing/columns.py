@@ -4,6 +4,8 @@ The map is data, not code: one query plan reads any number of files with differe
 header of thousands of payer columns does not become an expression of thousands of branches.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,7 @@ TALL_ROLE_COLUMNS = {
 ITEM_TEXTS = ("description", "modifiers", "setting", "billing_class")
 FILE_FACTS = ("source_file", "hospital_name", "hospital_ein", "last_updated_on")
 
+_BAR = r"(?U)\s*+\|\s*+"
 _ROLE_COLUMNS = tuple(f"{role}_column" for role in ROLE_ENDINGS)
 
 
@@ -56,39 +59,43 @@ def header_columns(described: DataFrame, *carried: str) -> DataFrame:
     roles in ``ROLE_ENDINGS`` come with ``payer_name`` and ``plan_name``. The other roles are
     ``ignored`` and ``unknown``.
     """
-    name, pieces, role = F.col("column_name"), F.col("pieces"), F.col("role")
-    start, ending = F.col("start"), F.col("ending")
-    is_wide = F.col("layout") == "wide"
-    is_charge = start == "standard_charge"
-    is_hospital_wide = is_wide & is_charge & (F.size(pieces) == 2)
-
-    is_plain = ~is_wide | (F.size(pieces) == 1) | is_hospital_wide | start.isin(*ITEM_COLUMN_STARTS)
-    roles = F.when(is_plain, "plain").when(start.isin(*PRICELESS_PAYER_COLUMNS), "ignored")
-    ignored = {"ignored": ("negotiated_algorithm", *PRICELESS_PAYER_COLUMNS)}
-    for label, endings in (ROLE_ENDINGS | ignored).items():
-        roles = roles.when(is_charge & ending.isin(*endings), label)
-
-    plain_key = F.lower(F.when(is_hospital_wide, F.array_join(pieces, "|")).otherwise(name))
-    is_payers = role.isin(*ROLE_ENDINGS)
     kept = dict.fromkeys(("source_file", "layout", *carried))
+    is_hospital_wide = "layout = 'wide' AND start = 'standard_charge' AND size(pieces) = 2"
+    is_payers = f"role IN {_listed(ROLE_ENDINGS)}"
+    endings = {**ROLE_ENDINGS, "ignored": ("negotiated_algorithm", *PRICELESS_PAYER_COLUMNS)}
+    role = f"""CASE
+        WHEN layout != 'wide' OR size(pieces) = 1 OR ({is_hospital_wide}) THEN 'plain'
+        WHEN start IN {_listed(ITEM_COLUMN_STARTS)} THEN 'plain'
+        WHEN start IN {_listed(PRICELESS_PAYER_COLUMNS)} THEN 'ignored'
+        WHEN start != 'standard_charge' THEN 'unknown'
+        WHEN start IS NULL THEN NULL
+        {" ".join(f"WHEN ending IN {_listed(ends)} THEN '{name}'" for name, ends in endings.items())}
+        ELSE 'unknown'
+    END AS role"""
     return (
-        described.select(*kept, F.posexplode_outer("header").alias("column_no", "cell"))
+        described.selectExpr(*kept, "posexplode_outer(header) AS (column_no, cell)")
         .withColumn("column_name", strip("cell"))
-        .withColumn("pieces", F.transform(F.split(name, r"\|"), lambda piece: strip(piece)))
+        .withColumn("pieces", F.split("column_name", _BAR))
         .selectExpr("*", "lower(pieces[0]) AS start", "lower(nvl(get(pieces, 3), '')) AS ending")
-        .withColumn("role", roles.when(name.isNotNull(), "unknown"))
-        .select(
+        .selectExpr("*", role)
+        .selectExpr(
             *kept,
             "column_no",
             "column_name",
             "role",
-            F.when(role == "plain", plain_key).alias("plain_key"),
-            F.when(is_payers, F.get(pieces, 1)).alias("payer_name"),
-            F.when(is_payers, F.get(pieces, 2)).alias("plan_name"),
+            f"""CASE WHEN role = 'plain' THEN
+                lower(if({is_hospital_wide}, array_join(pieces, '|'), column_name))
+            END AS plain_key""",
+            f"if({is_payers}, get(pieces, 1), NULL) AS payer_name",
+            f"if({is_payers}, get(pieces, 2), NULL) AS plan_name",
         )
     )
 
 
+def _listed(words: Iterable[str]) -> str:
+    return "(" + ", ".join(f"'{word}'" for word in words) + ")"
+
+
 def wide_columns(described: DataFrame, *carried: str) -> DataFrame:
     """The decoded header cells of the wide files."""
     return header_columns(described.where("layout = 'wide'"), *carried).drop("layout")
@@ -115,12 +122,6 @@ def payer_column_groups(described: DataFrame) -> DataFrame:
     )
 
 
-def unknown_column_names() -> Column:
-    """An aggregate over one file's header columns: the unknown ones, in header order."""
-    found = "collect_list(if(role = 'unknown', struct(column_no, column_name), NULL))"
-    return F.expr(f"sort_array({found}).column_name AS unknown_columns")
-
-
 def column_maps(described: DataFrame, *carried: str) -> DataFrame:
     """One row per file with its facts and the positions of everything that the unpivot reads.
 
@@ -129,17 +130,18 @@ def column_maps(described: DataFrame, *carried: str) -> DataFrame:
     their prices repeat from record to record.
     """
     per_file = (*FILE_FACTS, "layout", "header_no", "failure", *carried)
-    plain = "collect_list(if(role = 'plain', struct(column_no, plain_key), NULL))"
+    unknown = F.expr("if(role = 'unknown', struct(column_no, column_name), NULL) AS unknown")
+    plain = "if(plain_key IS NULL, NULL, struct(plain_key, last_column))"
     group = f"struct(first_column, payer_name, plan_name, {', '.join(_ROLE_COLUMNS)})"
     decoded = (
         header_columns(described, *per_file)
-        .groupBy(*per_file, "payer_name", "plan_name")
-        .agg(*_group_columns(), F.expr(f"{plain} AS plain"), unknown_column_names())
+        .groupBy(*per_file, "plain_key", "payer_name", "plan_name", unknown)
+        .agg(*_group_columns(), F.max("column_no").alias("last_column"))
         .groupBy(*per_file)
         .agg(
-            F.expr("sort_array(flatten(collect_list(plain))) AS plain"),
+            F.expr(f"map_from_entries(collect_list({plain})) AS plain"),
             F.expr(f"sort_array(collect_list(if(payer_name IS NULL, NULL, {group}))) AS groups"),
-            F.expr("flatten(collect_list(unknown_columns)) AS unknown_columns"),
+            F.expr("sort_array(collect_list(unknown)).column_name AS unknown_columns"),
         )
     )
     return decoded.selectExpr(
@@ -158,7 +160,7 @@ def column_maps(described: DataFrame, *carried: str) -> DataFrame:
 
 def _position(*keys: str) -> str:
     """SQL for the last position of the first of ``keys`` that the header has."""
-    found = (f"array_max(filter(plain, c -> c.plain_key = '{key}').column_no)" for key in keys)
+    found = (f"plain['{key}']" for key in keys)
     return f"coalesce({', '.join(found)})"
 
 

@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.functions.csv_text import is_blank_record, split_cells, unquote, written_cells
+from chargebook.functions.csv_text import is_blank_record, split_cells
 from chargebook.functions.files import ein_in_name, is_accepted, suffix
 from chargebook.functions.text import clean
-from chargebook.operators.joins import lookup_table
-from chargebook.parsing.columns import header_columns, unknown_column_names, wide_columns
+from chargebook.operators.joins import Measured
+from chargebook.parsing.columns import header_columns, wide_columns
 from chargebook.parsing.layouts import describe_files, stated
-from chargebook.parsing.unpivot import classify_records, mapped_files
+from chargebook.parsing.unpivot import classify_records, map_columns
 from chargebook.sources.price_files import DownloadedFiles, PriceFiles, RecordedFiles
 from chargebook.sources.raw_files import archive_contents
 
 RECORD_FATES = ("preamble", "blank", "no_code", "no_price", "priced")
 
+# An aggregate over one file's header columns: the unknown ones, in header order.
+_UNKNOWN_COLUMNS = (
+    "sort_array(collect_list(if(role = 'unknown', struct(column_no, column_name), NULL)))"
+)
+
 
 def folder_listing(raw_files: DataFrame) -> DataFrame:
     """Which files the parser takes, and the tax number in each name. No content is read."""
@@ -31,15 +36,15 @@ def zip_members(raw_files: DataFrame) -> DataFrame:
     return archive_contents(raw_files.where(F.lower("file_name").endswith(".zip")))
 
 
-def _data_records(files: PriceFiles, headers: DataFrame) -> DataFrame:
+def _data_records(files: PriceFiles, headers: Measured) -> DataFrame:
     """The non-blank records that follow each file's header."""
     filled = files.records().where(~is_blank_record(F.col("record_text")))
-    return filled.join(headers, "source_file").where("record_no > header_no")
+    return filled.join(headers.for_join(), "source_file").where("record_no > header_no")
 
 
 def data_cells(files: PriceFiles) -> DataFrame:
     """The data records of each file as text cells, neither stripped nor fitted to the header."""
-    headers = lookup_table(describe_files(files).select("source_file", "header_no"))
+    headers = Measured(describe_files(files).select("source_file", "header_no"))
     return _data_records(files, headers).select(
         F.col("source_file").alias("file_name"),
         "record_no",
@@ -63,7 +68,7 @@ def file_shapes(files: DownloadedFiles) -> DataFrame:
             F.expr("size(collect_set(payer_name)) AS n_payers"),
             F.expr("size(collect_set(payer_name || '|' || plan_name)) AS n_plans"),
             F.expr("int(count(payer_name)) AS n_payer_columns"),
-            unknown_column_names(),
+            F.expr(f"{_UNKNOWN_COLUMNS}.column_name AS unknown_columns"),
         )
     )
     wide_only = (
@@ -79,14 +84,14 @@ def file_profiles(files: PriceFiles) -> DataFrame:
     if isinstance(files, RecordedFiles):
         size = F.sum(F.octet_length("record_text") + 1).alias("size_bytes")
         described = described.join(files.rows.groupBy("source_file").agg(size), "source_file")
-    headers = lookup_table(
+    headers = Measured(
         described.select("source_file", "size_bytes", "layout", "header_no", "n_columns")
     )
-    is_ragged = F.size(written_cells(F.col("record_text"))) != F.col("n_columns")
-    rows = _data_records(files, headers).select(*headers.columns, is_ragged.alias("is_ragged"))
+    is_ragged = F.size(split_cells(F.col("record_text"))) != F.col("n_columns")
+    rows = _data_records(files, headers).select(*headers.rows.columns, is_ragged.alias("is_ragged"))
     return (
-        rows.unionByName(headers, allowMissingColumns=True)
-        .groupBy(*headers.columns)
+        rows.unionByName(headers.rows, allowMissingColumns=True)
+        .groupBy(*headers.rows.columns)
         .agg(F.count("is_ragged").alias("n_rows"), F.count_if("is_ragged").alias("n_ragged"))
         .selectExpr(
             "source_file AS file_name",
@@ -102,7 +107,7 @@ def file_profiles(files: PriceFiles) -> DataFrame:
 
 def files_without_prices(files: DownloadedFiles) -> DataFrame:
     """The files that give no price, each with its URL and a ``reason`` that a person can act on."""
-    maps = mapped_files(files)
+    maps = map_columns(files)
     priced = (
         classify_records(files.records(), maps)
         .groupBy("source_file")
@@ -113,7 +118,7 @@ def files_without_prices(files: DownloadedFiles) -> DataFrame:
     return (
         files.rows.selectExpr("file_name AS source_file", url)
         .join(priced, "source_file", "left_anti")
-        .join(maps, "source_file")
+        .join(maps.rows, "source_file")
         .selectExpr("source_file AS file_name", "mrf_url", "nvl(failure, 'no_prices') AS reason")
     )
 
@@ -121,27 +126,26 @@ def files_without_prices(files: DownloadedFiles) -> DataFrame:
 def reconcile_records(files: PriceFiles) -> DataFrame:
     """For each tall or wide file, how many records gave prices and why the others did not."""
     counts = (F.expr(f"count_if(fate = '{fate}') AS n_{fate}") for fate in RECORD_FATES)
-    fates = classify_records(files.records(), mapped_files(files))
+    fates = classify_records(files.records(), map_columns(files))
     return fates.groupBy("source_file", "layout").agg(F.count("*").alias("n_records"), *counts)
 
 
 def unknown_columns(files: PriceFiles) -> DataFrame:
     """The columns of wide files that no rule understands, with how much data each holds."""
     file = ("source_file", "hospital_name")
-    unknown = "collect_list(if(role = 'unknown', struct(column_no, column_name), NULL)) AS unknown"
-    per_file = lookup_table(
+    per_file = Measured(
         wide_columns(describe_files(files), *file, "header_no")
         .groupBy(*file, "header_no")
-        .agg(F.expr(unknown))
+        .agg(F.expr(f"{_UNKNOWN_COLUMNS} AS unknown"))
         .where("size(unknown) > 0")
     )
     # Each file also stands in as a record without cells, so that one without data is reported.
     return (
         _data_records(files, per_file)
-        .unionByName(per_file, allowMissingColumns=True)
-        .withColumn("cells", written_cells(F.col("record_text")))
+        .unionByName(per_file.rows, allowMissingColumns=True)
+        .withColumn("cells", split_cells(F.col("record_text")))
         .select(*file, "record_no", "cells", F.inline("unknown"))
-        .withColumn("value", clean(unquote(F.get("cells", "column_no"))))
+        .withColumn("value", clean(F.get("cells", "column_no")))
         .groupBy("source_file", "column_no", "column_name", "hospital_name")
         .agg(
             F.count("value").alias("n_filled"),

@@ -37,23 +37,39 @@ def normalise(prices: DataFrame, rules: Sequence[PayerRule] = PAYER_RULES) -> Da
 
     The work is per row, without a shuffle, and applying it twice changes nothing.
     """
-    code_type = F.col("code_type")
+    return normalise_codes(normalise_contracts(normalise_items(prices), rules))
+
+
+def normalise_items(rows: DataFrame) -> DataFrame:
+    """The part of ``normalise`` for ``description``, ``setting`` and ``billing_class``."""
+    terms = ("setting", "billing_class")
+    standard = {name: TERM_RULES[name](F.col(name)) for name in terms}
+    folded = rows.withColumns({name: fold(name) for name in terms})
+    return folded.withColumns({"description": collapse("description"), **standard})
+
+
+def normalise_contracts(rows: DataFrame, rules: Sequence[PayerRule] = PAYER_RULES) -> DataFrame:
+    """The part of ``normalise`` for ``payer_name``, ``plan_name`` and ``contracting_method``."""
+    texts = ("payer_name", "plan_name", "contracting_method")
     return (
-        with_recognised_payer(prices, "payer_name", rules)
-        .withColumns({name: fold(name) for name in TERM_RULES})
+        rows.withColumns({name: collapse(name) for name in texts})
+        .selectExpr("*", "lower(payer_name) AS _payer", "lower(contracting_method) AS _method")
         .withColumns(
             {
-                "payer_name": F.coalesce("recognised", collapse("payer_name")),
-                "code_type": F.coalesce(standard_code_type(code_type), code_type),
-                "description": collapse("description"),
-                "plan_name": collapse("plan_name"),
-                **{name: standard(F.col(name)) for name, standard in TERM_RULES.items()},
+                "payer_name": F.coalesce(recognised_payer(F.col("_payer"), rules), "payer_name"),
+                "contracting_method": standard_method(F.col("_method")),
             }
         )
-        .drop("recognised")
+        .drop("_payer", "_method")
     )
 
 
+def normalise_codes(rows: DataFrame) -> DataFrame:
+    """The part of ``normalise`` for ``code_type``; a blank one stays as it is."""
+    code_type = F.col("code_type")
+    return rows.withColumn("code_type", F.coalesce(standard_code_type(code_type), code_type))
+
+
 def payer_spellings(rows: DataFrame, rules: Sequence[PayerRule] = PAYER_RULES) -> DataFrame:
     """Each ``payer_name`` as written with its canonical name. Rules run once per spelling."""
     spellings = rows.where(is_filled("payer_name")).groupBy("payer_name").count()

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargebook.operators.joins import lookup_table
-from chargebook.parsing.unpivot import READING_ORDER, mapped_files, unpivot
+from chargebook.operators.joins import Measured
+from chargebook.parsing.unpivot import READING_ORDER, unpivot
 from chargebook.schema import TIDY_COLUMNS
 from chargebook.session import checkpoint
 from chargebook.sources.price_files import OPENING_RECORDS, PriceFiles
@@ -12,9 +12,9 @@ from chargebook.sources.price_files import OPENING_RECORDS, PriceFiles
 _DEPTH_GROWTH = 16
 
 
-def first_prices(files: PriceFiles, per_hospital: int) -> DataFrame:
+def first_prices(files: PriceFiles, maps: Measured, per_hospital: int) -> DataFrame:
     """``position`` and the tidy columns of each hospital's first prices, its files taken by name."""
-    prices = _first_of_each_file(files, per_hospital)
+    prices = _first_of_each_file(files, maps, per_hospital)
     # Only one row per file passes through this window, however many prices a hospital has.
     earlier_files = (
         Window.partitionBy("hospital_name")
@@ -34,24 +34,24 @@ def first_prices(files: PriceFiles, per_hospital: int) -> DataFrame:
     )
 
 
-def _first_of_each_file(files: PriceFiles, wanted: int) -> DataFrame:
+def _first_of_each_file(files: PriceFiles, maps: Measured, wanted: int) -> DataFrame:
     """Each file's first ``wanted`` prices with their ``number``.
 
     A record's prices depend on no later record, so reading can stop as soon as a file has given
     enough. The few files that have not, and go on, are read again to a greater depth.
     """
-    maps = mapped_files(files)
     number = F.row_number().over(Window.partitionBy("source_file").orderBy(*READING_ORDER))
     found, searched, depth = None, 0, OPENING_RECORDS + wanted
     while True:
         prices = unpivot(files.records(before=depth), maps).withColumn("number", number)
         new = checkpoint(prices.where((F.col("number") <= wanted) & (F.col("record_no") >= searched)))
         found = new if found is None else found.unionByName(new)
-        unfinished = lookup_table(
+        unfinished = Measured(
             files.longer_than(depth)
-            .join(maps.where("failure IS NULL"), "source_file", "left_semi")
+            .join(maps.rows.where("failure IS NULL"), "source_file", "left_semi")
             .join(new.where(F.col("number") == wanted), "source_file", "left_anti")
         )
-        if unfinished.isEmpty():
+        if not unfinished.size_bytes:
             return found
-        files, searched, depth = files.among(unfinished), depth, depth * _DEPTH_GROWTH
+        files = files.among(unfinished.for_join())
+        searched, depth = depth, depth * _DEPTH_GROWTH

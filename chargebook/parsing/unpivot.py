@@ -5,13 +5,16 @@ of a huge file are parsed by many tasks at once. Only the hospital-wide prices o
 shuffled, to drop their repeats.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.functions.csv_text import is_blank_record, unquote, written_cells
+from chargebook.functions.csv_text import is_blank_record, split_cells
 from chargebook.functions.money import amount
+from chargebook.functions.payers import PayerRule
 from chargebook.functions.text import clean
-from chargebook.operators.joins import lookup_table
+from chargebook.operators.joins import Measured
 from chargebook.parsing.columns import FILE_FACTS, ITEM_TEXTS, column_maps
 from chargebook.parsing.items import (
     code_entry,
@@ -21,6 +24,7 @@ from chargebook.parsing.items import (
     present_codes,
 )
 from chargebook.parsing.layouts import describe_files
+from chargebook.parsing.normalise import normalise_codes, normalise_contracts, normalise_items
 from chargebook.schema import HOSPITAL_WIDE_RATE_TYPES, TIDY_COLUMNS
 from chargebook.sources.price_files import PriceFiles
 
@@ -28,31 +32,38 @@ from chargebook.sources.price_files import PriceFiles
 READING_ORDER = ("record_no", "slot", "price_no")
 
 
-def mapped_files(files: PriceFiles) -> DataFrame:
-    """The column maps of all files, failed ones included, computed once and ready to be joined."""
-    return lookup_table(column_maps(describe_files(files)))
+def map_columns(files: PriceFiles) -> Measured:
+    """The column maps of all files, failed ones included, computed once."""
+    return Measured(column_maps(describe_files(files)))
 
 
-def file_prices(files: PriceFiles, layout: str | None = None) -> DataFrame:
-    """The tidy rows of all files, or of those with one layout, before normalising."""
-    maps = mapped_files(files)
-    if layout:
-        maps = maps.where(F.col("layout") == layout)
-    return unpivot(files.records(), maps).select(*TIDY_COLUMNS)
+def file_prices(files: PriceFiles, layout: str) -> DataFrame:
+    """The tidy rows of the files with one layout, before normalising."""
+    prices = unpivot(files.records(), map_columns(files))
+    return prices.where(F.col("layout") == layout).select(*TIDY_COLUMNS)
 
 
-def unpivot(records: DataFrame, maps: DataFrame) -> DataFrame:
-    """The tidy columns, ``layout`` and ``READING_ORDER`` for every price of the mapped files."""
-    rows = _with_cells(records, maps).where("record_no > header_no")
-    items = rows.withColumns(
-        {"codes": _codes(), **{name: clean(_value(f"{name}_column")) for name in ITEM_TEXTS}}
-    )
+def unpivot(
+    records: DataFrame, maps: Measured, rules: Sequence[PayerRule] | None = None
+) -> DataFrame:
+    """The tidy columns, ``layout`` and ``READING_ORDER`` for every price of the mapped files.
+
+    Given payer ``rules``, the result is that of ``normalise`` on these rows. It costs several times
+    less, because each value is normalised before it is repeated for prices and codes.
+    """
+    items = _items(records, maps).where("record_no > header_no")
     repeated = _repeated_prices(items.where("layout = 'tall'"))
-    prices = _listed_prices(items).unionByName(repeated, allowMissingColumns=True)
-    return prices.select(*TIDY_COLUMNS, "layout", *READING_ORDER)
+    if rules is None:
+        listed = _listed_prices(items)
+    else:
+        listed = normalise_contracts(_listed_prices(normalise_items(items)), rules)
+        repeated = normalise_items(repeated)
+    prices = once_per_code(listed, has_amount()).unionByName(repeated, allowMissingColumns=True)
+    prices = prices.selectExpr(*TIDY_COLUMNS, "layout", *READING_ORDER)
+    return prices if rules is None else normalise_codes(prices)
 
 
-def classify_records(records: DataFrame, maps: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, maps: Measured) -> DataFrame:
     """Each record of the mapped files with its ``fate``, the first of these that fits.
 
     ``preamble``, ``blank``, ``no_code``, ``no_price`` (were it the only record) or ``priced``.
@@ -60,23 +71,46 @@ def classify_records(records: DataFrame, maps: DataFrame) -> DataFrame:
     fate = (
         F.when(F.col("record_no") <= F.col("header_no"), "preamble")
         .when(is_blank_record(F.col("record_text")), "blank")
-        .when(F.size(_codes()) == 0, "no_code")
+        .when(F.size("codes") == 0, "no_code")
         .when(F.exists(_possible_prices(), _is_stated), "priced")
         .otherwise("no_price")
     )
-    return _with_cells(records, maps).select("source_file", "layout", fate.alias("fate"))
+    return _items(records, maps).select("source_file", "layout", fate.alias("fate"))
 
 
-def stated_rate_types(records: DataFrame, maps: DataFrame) -> DataFrame:
+def stated_rate_types(records: DataFrame, maps: Measured) -> DataFrame:
     """``source_file`` and ``rate_type``, once for each record that states a price of that type."""
-    rows = _with_cells(records, maps).where("record_no > header_no")
 
     def is_stated(rate_type: Column) -> Column:
-        return F.exists("prices", lambda price: (price["rate_type"] == rate_type) & _is_stated(price))
+        return F.exists("prices", lambda p: (p["rate_type"] == rate_type) & _is_stated(p))
+
+    types = F.when(F.size("codes") > 0, F.filter(F.array_distinct("prices.rate_type"), is_stated))
+    return (
+        _items(records, maps)
+        .where("record_no > header_no")
+        .withColumn("prices", _possible_prices())
+        .select("source_file", F.explode(types).alias("rate_type"))
+    )
+
+
+def _items(records: DataFrame, maps: Measured) -> DataFrame:
+    """Each record with its file's map, its ``cells``, its ``codes`` and its named texts.
 
-    types = F.filter(F.array_distinct("prices.rate_type"), is_stated)
-    return rows.withColumn("prices", _possible_prices()).select(
-        "source_file", F.explode(F.when(F.size(_codes()) > 0, types)).alias("rate_type")
+    A cell is null if the file has no such column or the record is too short.
+    """
+
+    def entry(slot: Column) -> Column:
+        code, code_type = (F.get("cells", slot[name]) for name in ("code_column", "type_column"))
+        return code_entry(slot["slot"], code, code_type)
+
+    texts = (
+        clean(F.expr(f"get(cells, {name}_column)")).alias(name)
+        for name in (*ITEM_TEXTS, "payer_name", "plan_name")
+    )
+    return (
+        records.join(maps.for_join().where("failure IS NULL"), "source_file")
+        .withColumn("cells", split_cells(F.col("record_text")))
+        .select("*", present_codes(F.transform("code_columns", entry)).alias("codes"), *texts)
     )
 
 
@@ -84,7 +118,7 @@ def _possible_prices() -> Column:
     """The prices that count for this record: hospital-wide ones, and others if it has a payer."""
     return F.expr(
         """CASE WHEN layout = 'wide' THEN price_columns
-            WHEN row_payer IS NULL THEN hospital_wide_columns
+            WHEN payer_name IS NULL THEN hospital_wide_columns
             ELSE hospital_wide_columns || price_columns
         END"""
     )
@@ -92,58 +126,32 @@ def _possible_prices() -> Column:
 
 def _is_stated(price: Column) -> Column:
     positions = F.array(price["dollar_column"], price["percent_column"])
-    return F.exists(positions, lambda position: amount(_value(position)).isNotNull())
-
-
-def _with_cells(records: DataFrame, maps: DataFrame) -> DataFrame:
-    mapped = records.join(maps.where("failure IS NULL"), "source_file")
-    return mapped.withColumn("cells", written_cells(F.col("record_text"))).withColumns(
-        {
-            "row_payer": clean(_value("payer_name_column")),
-            "row_plan": clean(_value("plan_name_column")),
-        }
-    )
-
-
-def _value(position: Column | str) -> Column:
-    """The record's cell at a position; null if the file has no such column or the row is short."""
-    return unquote(F.get("cells", position))
-
-
-def _codes() -> Column:
-    def entry(slot: Column) -> Column:
-        return code_entry(slot["slot"], _value(slot["code_column"]), _value(slot["type_column"]))
-
-    return present_codes(F.transform("code_columns", entry))
+    return F.exists(positions, lambda position: amount(F.get("cells", position)).isNotNull())
 
 
 def _listed_prices(items: DataFrame) -> DataFrame:
-    """The prices in ``price_columns``. Empty cells, most of a wide file, never become rows."""
-    stated = F.expr(
-        """filter(
-            transform(price_columns, (price, number) -> struct(
-                number AS price_no,
-                price.rate_type AS rate_type,
-                coalesce(price.payer_name, row_payer) AS payer_name,
-                coalesce(price.plan_name, row_plan) AS plan_name,
-                get(cells, price.dollar_column) AS rate_dollar,
-                get(cells, price.percent_column) AS rate_percent,
-                get(cells, price.method_column) AS contracting_method
-            )),
-            price -> (price.rate_dollar != '' OR price.rate_percent != '')
-                AND (layout = 'wide' OR price.payer_name IS NOT NULL)
-        )"""
-    )
-    kept = (*FILE_FACTS, "layout", "record_no", "description", "setting", "billing_class", "codes")
-    prices = (
-        items.select(*kept, stated.alias("stated"))
-        .select(*kept, F.inline_outer("stated"))
-        .withColumns(
-            {
-                name: unquote(F.col(name))
-                for name in ("rate_dollar", "rate_percent", "contracting_method")
-            }
+    """One row per entry of ``price_columns``. Empty cells, most of a wide file, give none."""
+    stated = """transform(
+        filter(price_columns, price ->
+            (layout = 'wide' OR payer_name IS NOT NULL)
+            AND (get(cells, price.dollar_column) != '' OR get(cells, price.percent_column) != '')
+        ),
+        (price, number) -> struct(
+            number AS price_no,
+            price.rate_type AS rate_type,
+            coalesce(price.payer_name, payer_name) AS payer_name,
+            coalesce(price.plan_name, plan_name) AS plan_name,
+            get(cells, price.dollar_column) AS rate_dollar,
+            get(cells, price.percent_column) AS rate_percent,
+            get(cells, price.method_column) AS contracting_method
         )
+    ) AS stated"""
+    kept = (*FILE_FACTS, "layout", "record_no", "description", "setting", "billing_class", "codes")
+    # With a plain column as its input the generator is compiled together with all that follows,
+    # and as an outer one it makes the optimizer infer no filter that builds the array again.
+    return (
+        items.selectExpr(*kept, stated)
+        .selectExpr(*kept, "inline_outer(stated)")
         .withColumns(
             {
                 "rate_dollar": amount("rate_dollar"),
@@ -152,17 +160,16 @@ def _listed_prices(items: DataFrame) -> DataFrame:
             }
         )
     )
-    return once_per_code(prices, has_amount())
 
 
 def _repeated_prices(items: DataFrame) -> DataFrame:
     """The hospital-wide prices of tall files, each where it first occurs."""
-    amounts = [
-        _value(F.col("hospital_wide_columns")[index]["dollar_column"]).alias(name)
+    amounts = (
+        f"get(cells, hospital_wide_columns[{index}].dollar_column) AS `{name}`"
         for index, name in enumerate(HOSPITAL_WIDE_RATE_TYPES)
-    ]
-    cells = items.select(*FILE_FACTS, "record_no", *ITEM_TEXTS, "codes", *amounts)
+    )
+    cells = items.selectExpr(*FILE_FACTS, "record_no", *ITEM_TEXTS, "codes", *amounts)
     # Negative numbers put them ahead of the payer's prices on the same record.
-    price_no = -F.array_position(F.lit(list(HOSPITAL_WIDE_RATE_TYPES[::-1])), F.col("rate_type"))
+    price_no = f"-find_in_set(rate_type, '{','.join(reversed(HOSPITAL_WIDE_RATE_TYPES))}')"
     first = first_hospital_wide_prices(cells, "record_no", FILE_FACTS)
-    return first.withColumns({"layout": F.lit("tall"), "price_no": price_no.cast("int")})
+    return first.selectExpr("*", "'tall' AS layout", f"{price_no} AS price_no")

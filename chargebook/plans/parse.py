@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
 from chargebook.functions.payers import PAYER_RULES, PayerRule
-from chargebook.operators.joins import lookup_table
+from chargebook.operators.joins import Measured, lookup_table
 from chargebook.parsing.inspection import file_profiles
 from chargebook.parsing.json_files import json_documents, json_prices
 from chargebook.parsing.normalise import normalise
-from chargebook.parsing.unpivot import mapped_files, unpivot
+from chargebook.parsing.unpivot import map_columns, unpivot
 from chargebook.plans.progress import log, log_rows
 from chargebook.session import checkpoint
 from chargebook.sources.price_files import PriceFiles
@@ -56,9 +56,15 @@ def parse_files(
     files = files.named_like(only)
     if store.has_loads() and not force:
         files = files.apart_from(lookup_table(store.stored_files()))
-    maps = mapped_files(files)
+    return store_mapped_files(files, map_columns(files), store, rules)
+
+
+def store_mapped_files(
+    files: PriceFiles, maps: Measured, store: PriceStore, rules: Sequence[PayerRule] = PAYER_RULES
+) -> Load:
+    """Store the prices of all ``files``, given their column maps, and report on the load."""
     with files.reusable_records() as records:
-        load = store.add(normalise(unpivot(records, maps), rules), attempted=maps)
+        load = store.add(unpivot(records, maps, rules), attempted=maps.rows)
     _report(load, rules)
     return load
 
@@ -112,7 +118,7 @@ def file_outcomes(files: PriceFiles, store: PriceStore, load: Load) -> DataFrame
         )
     )
     offered = files.names().withColumn("passed_over", F.lit("skipped"))
-    attempted = load.files.selectExpr("source_file", "if(failure IS NULL, 'parsed', 'failed') AS tried")
+    attempted = load.files().selectExpr("source_file", "if(failure IS NULL, 'parsed', 'failed') AS tried")
     return (
         stored.join(offered.join(attempted, "source_file", "left"), "source_file", "full")
         .fillna(0, ["n_rows", "n_payers"])
@@ -124,19 +130,16 @@ def file_outcomes(files: PriceFiles, store: PriceStore, load: Load) -> DataFrame
 def unrecognised_payers(load: Load, rules: Sequence[PayerRule] = PAYER_RULES) -> DataFrame:
     """The payer names of a load that no rule matched, those with most prices first."""
     return (
-        load.payers.where(~F.col("payer_name").isin([rule.name for rule in rules]))
+        load.ledger.where(~F.col("payer_name").isin([rule.name for rule in rules]))
         .groupBy("payer_name")
-        .agg(F.sum("count").alias("n_prices"))
+        .agg(F.sum("n_rows").alias("n_prices"))
         .orderBy(F.desc("n_prices"), "payer_name")
     )
 
 
 def _report(load: Load, rules: Sequence[PayerRule]) -> None:
-    files = load.files.orderBy("source_file")
-    if load.n_failed:
-        failed = files.where("failure IS NOT NULL").select("source_file", "failure")
-        log_rows(logging.WARNING, f"{load.n_failed:,} files gave no prices:", failed)
-    unknown = files.where("size(unknown_columns) > 0").select("source_file", "unknown_columns")
-    log_rows(logging.INFO, "Header columns that could not be interpreted:", unknown)
+    log_rows(logging.WARNING, "Files that gave no prices:", load.failures().orderBy("source_file"))
+    unknown = load.ledger.where("size(unknown_columns) > 0").select("source_file", "unknown_columns")
+    log_rows(logging.INFO, "Columns that could not be interpreted:", unknown.orderBy("source_file"))
     log_rows(logging.INFO, "Payer names that no rule matched:", unrecognised_payers(load, rules))
-    log.info("Stored %s prices from %s files.", f"{load.n_rows:,}", f"{load.n_files:,}")
+    log.info("Stored %s prices.", f"{load.n_rows:,}")

@@ -5,6 +5,7 @@ Each function takes the folder that holds the input tables and returns one resul
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargebook.operators.partitions import spread
 from chargebook.plans import parse, refresh, reporting, sample, sources
 from chargebook.provenance.registry import RegistryStore
 from chargebook.session import new_work_folder
@@ -92,7 +93,7 @@ def json_file_prices(spark: SparkSession, tables: str) -> DataFrame:
 def renormalise_charges(spark: SparkSession, tables: str) -> DataFrame:
     """The tidy table stored anew under the current normalising rules."""
     store = _new_store(spark)
-    parse.renormalise(read_table(spark, tables, "charges"), store)
+    parse.renormalise(spread(read_table(spark, tables, "charges")), store)
     return store.read()
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.analysis.reports import hospital_lines
-from chargebook.plans.parse import parse_files
+from chargebook.parsing.unpivot import map_columns
+from chargebook.plans.parse import parse_files, store_mapped_files
 from chargebook.plans.progress import log
 from chargebook.plans.sample import ROWS_PER_HOSPITAL, export_sample
 from chargebook.plans.sources import discover, verify_downloads
@@ -36,7 +37,8 @@ def refresh(
     verified = verify_downloads(raw_files, RegistryStore(spark, f"{run_folder}/registry"), discovered.read())
 
     files, store = DownloadedFiles(raw_files), PriceStore(spark, f"{run_folder}/charges")
-    load = parse_files(files, store)
+    maps = map_columns(files)
+    load = parse_files(files, store) if store.has_loads() else store_mapped_files(files, maps, store)
     lines, stored = checkpoint_counting(
         hospital_lines(store.read()),
         tidy_rows=F.zeroifnull(F.sum("n_rows")),
@@ -44,12 +46,12 @@ def refresh(
     )
     folder = CsvEditions(spark, f"{run_folder}/report").save(lines.orderBy("hospital_name"))
     log.info("Wrote the report on %s hospitals to %s.", f"{stored['hospitals']:,}", folder)
-    sample = export_sample(files, CsvEditions(spark, f"{run_folder}/sample"), per_hospital)
+    sample = export_sample(files, CsvEditions(spark, f"{run_folder}/sample"), per_hospital, maps=maps)
 
     totals = {
         "files_parsed": store.stored_files().count(),
         # Every run tries the failed files again, so the last load has seen them all.
-        "files_failed": load.n_failed,
+        "files_failed": load.failures().count(),
         **stored,
         "sample_rows": sample.count(),
     }

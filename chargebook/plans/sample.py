@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
 from chargebook.functions.payers import PAYER_RULES, PayerRule
+from chargebook.operators.joins import Measured
 from chargebook.parsing.normalise import normalise
 from chargebook.parsing.sampling import first_prices
+from chargebook.parsing.unpivot import map_columns
 from chargebook.plans.progress import log
 from chargebook.schema import TIDY_COLUMNS
 from chargebook.session import checkpoint_counting
@@ -23,11 +25,15 @@ def export_sample(
     editions: CsvEditions,
     per_hospital: int = ROWS_PER_HOSPITAL,
     rules: Sequence[PayerRule] = PAYER_RULES,
+    maps: Measured | None = None,
 ) -> DataFrame:
-    """Save each hospital's first normalised prices as CSV, and return them with their position."""
+    """Save each hospital's first normalised prices as CSV, and return them with their position.
+
+    A caller that has the files' column ``maps`` already may pass them.
+    """
     if per_hospital < 1:
         raise JobError("A sample needs at least one row per hospital.")
-    sample = normalise(first_prices(files, per_hospital), rules)
+    sample = normalise(first_prices(files, maps or map_columns(files), per_hospital), rules)
     sample, counts = checkpoint_counting(sample, rows=F.count("*"))
     folder = editions.save(sample.orderBy("hospital_name", "position").select(*TIDY_COLUMNS))
     log.info("Wrote a sample of %s prices to %s.", f"{counts['rows']:,}", folder)

@@ -17,7 +17,7 @@ from chargebook.analysis.editions import MAX_AGE_DAYS
 from chargebook.functions.dates import published_date
 from chargebook.functions.files import ein_in_name, suffix, url_file_name
 from chargebook.functions.text import clean, collapse, is_filled, strip
-from chargebook.operators.joins import attach, lookup_table
+from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import column_maps
 from chargebook.parsing.json_files import json_documents, json_prices
 from chargebook.parsing.layouts import describe_files, stated
@@ -157,8 +157,8 @@ def _csv_facts(files: PriceFiles) -> DataFrame:
             "has_statistics": has_statistics(),
         }
     )
-    maps = checkpoint(column_maps(described, *_FACTS))
-    return _with_rate_types(maps, stated_rate_types(files.records(), lookup_table(maps)))
+    maps = Measured(column_maps(described, *_FACTS))
+    return _with_rate_types(maps.rows, stated_rate_types(files.records(), maps))
 
 
 def _json_facts(raw_files: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from chargebook.parsing.columns import STATISTICS
 from chargebook.parsing.layouts import PRICE_LAYOUTS, describe_files, stated
-from chargebook.parsing.unpivot import mapped_files, unpivot
+from chargebook.parsing.unpivot import map_columns, unpivot
 from chargebook.schema import CODE
 from chargebook.sources.price_files import PriceFiles
 
 
 def layout_agreement(files: PriceFiles) -> DataFrame:
     """For hospitals that publish both layouts, how many distinct prices are in one or in both."""
-    prices = unpivot(files.records(), mapped_files(files)).fillna("", ["payer_name", "plan_name"])
+    prices = unpivot(files.records(), map_columns(files)).fillna("", ["payer_name", "plan_name"])
     price = (*CODE, "payer_name", "plan_name", "rate_type", "rate_dollar", "rate_percent")
     return (
         prices.groupBy("hospital_name", *price)

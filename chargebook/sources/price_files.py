@@ -22,6 +22,8 @@ from chargebook.storage.folders import staged
 # The metadata and the header of a price file lie within this many records of its start.
 OPENING_RECORDS = 6
 
+_RECORD_KEY = ("source_file", "record_no")
+
 
 class PriceFiles(ABC):
     """Price files by name. ``rows`` is the frame that they are read from."""
@@ -85,22 +87,23 @@ class DownloadedFiles(PriceFiles):
         super().__init__(rows.where(is_accepted("file_name")))
 
     def openings(self) -> DataFrame:
-        return read_openings(self.rows, OPENING_RECORDS)
+        # One shuffle of these few rows serves every later step that groups a header by its file.
+        return read_openings(self.rows, OPENING_RECORDS).repartition("source_file")
 
     def records(self, before: int | None = None) -> DataFrame:
-        if before is None:
-            return read_all_records(self.rows)
-        return read_leading_records(self.rows, before)
+        rows = self.rows
+        decoded = read_all_records(rows) if before is None else read_leading_records(rows, before)
+        return spread(decoded, *_RECORD_KEY, scan=self._scan)
 
     def longer_than(self, n_records: int) -> DataFrame:
-        following = self.records(before=n_records + 1).where(F.col("record_no") == n_records)
-        return following.select("source_file")
+        leading = read_leading_records(self.rows, n_records + 1)
+        return leading.where(F.col("record_no") == n_records).select("source_file")
 
     @contextmanager
     def reusable_records(self) -> Iterator[DataFrame]:
         """Decode once into Parquet. One task must unpack an archive, but many can then parse it."""
-        with staged(self.records()) as records:
-            yield spread(records, "source_file", "record_no")
+        with staged(read_all_records(self.rows)) as records:
+            yield spread(records, *_RECORD_KEY)
 
 
 class RecordedFiles(PriceFiles):
@@ -123,7 +126,7 @@ class RecordedFiles(PriceFiles):
 
     def records(self, before: int | None = None) -> DataFrame:
         rows = self.rows if before is None else self.rows.where(F.col("record_no") < before)
-        return spread(rows, "source_file", "record_no", scan=self._scan)
+        return spread(rows, *_RECORD_KEY, scan=self._scan)
 
     def longer_than(self, n_records: int) -> DataFrame:
         return self.rows.where(F.col("record_no") >= n_records).select("source_file").distinct()

@@ -1,8 +1,8 @@
 """The stored tidy table: zstd Parquet, one folder per source file and load.
 
-Besides the ``prices`` each load stores two small tables: ``files``, the outcome for every file that
-it attempted, and ``payers``, the number of prices per file and payer. A file that is loaded again
-is replaced because readers take its newest load; no stored data is changed.
+Beside its ``prices`` each load stores a small ``ledger``: a row for every file that it attempted,
+and the number of prices that it stored per file and payer. A file that is loaded again is replaced
+because readers take its newest load; no stored data is changed.
 """
 
 from dataclasses import dataclass
@@ -14,27 +14,33 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from chargebook.errors import JobError
 from chargebook.operators.joins import lookup_table
 from chargebook.schema import TIDY_COLUMNS, TIDY_SCHEMA
+from chargebook.session import temporary_setting
 from chargebook.storage.folders import VersionedFolder, exists, write_parquet
 
-_FILES = (
+_LEDGER = (
     StructType()
     .add("source_file", "string")
+    .add("payer_name", "string")
     .add("n_rows", "long")
     .add("failure", "string")
     .add("unknown_columns", ArrayType(StringType()))
 )
-_PAYERS = StructType().add("source_file", "string").add("payer_name", "string").add("count", "long")
 
 
 @dataclass(frozen=True)
 class Load:
-    """What one load stored, with its ``files`` and ``payers`` tables."""
+    """What one load stored: its number of prices, and its ledger."""
 
     n_rows: int
-    n_files: int
-    n_failed: int
-    files: DataFrame
-    payers: DataFrame
+    ledger: DataFrame
+
+    def files(self) -> DataFrame:
+        """Each ``source_file`` with its ``n_rows``, ``failure`` and ``unknown_columns``."""
+        return _outcomes(self.ledger).drop("version")
+
+    def failures(self) -> DataFrame:
+        """``source_file`` and ``failure`` of the files that gave no price."""
+        return self.files().where("failure IS NOT NULL").select("source_file", "failure")
 
 
 class PriceStore:
@@ -42,6 +48,7 @@ class PriceStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
+        self._spark = spark
         self._folder = VersionedFolder(spark, root)
         self._last_listing: tuple[list[str], DataFrame] | None = None
 
@@ -55,67 +62,73 @@ class PriceStore:
         ``attempted`` lists the files that the prices were parsed from, with ``failure`` and
         ``unknown_columns``. Those without a price are recorded as failed and keep their old rows.
         """
-        folder, totals = self._folder, Observation()
-        with folder.new_version() as version:
-            # Folders are named by a hash because file names can hold any character. Rebalancing
-            # merges small files into one task and splits a huge one over many.
-            by_file = prices.select(*TIDY_COLUMNS, F.xxhash64("source_file").alias("file_id"))
-            by_file = by_file.hint("rebalance", "file_id")
-            write_parquet(by_file, folder.path("prices", version), "file_id")
-
-            written = self._prices([version]).groupBy("source_file", "payer_name").count()
-            write_parquet(written, folder.path("payers", version))
-            payers = folder.read("payers", _PAYERS, [version]).drop("version")
-
-            outcomes = _outcomes(payers, attempted).observe(
-                totals,
-                F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
-                F.expr("count_if(failure IS NULL) AS n_files"),
-                F.expr("count(failure) AS n_failed"),
+        total = Observation()
+        with self._folder.new_version() as version:
+            self._write_by_file(prices, version)
+            ledger = (
+                self._prices([version])
+                .groupBy("source_file", "payer_name")
+                .agg(F.count("*").alias("n_rows"))
             )
-            write_parquet(outcomes, folder.path("files", version))
-        files = folder.read("files", _FILES, [version]).drop("version")
-        return Load(**totals.get, files=files, payers=payers)
+            if attempted is not None:
+                attempts = attempted.select("source_file", "failure", "unknown_columns")
+                ledger = ledger.unionByName(attempts, allowMissingColumns=True)
+            ledger = ledger.observe(total, F.expr("nvl(sum(n_rows), 0) AS n_rows"))
+            write_parquet(ledger, self._folder.path("ledger", version))
+        return Load(total.get["n_rows"], self._folder.read("ledger", _LEDGER, [version]))
 
     def read(self) -> DataFrame:
         """The tidy table: for each source file, the rows of the newest load that gave it any."""
         versions = self._folder.versions()
         prices = self._prices(versions)
         if len(versions) > 1:
-            stored = self._folder.read("files", _FILES, versions).where("failure IS NULL")
-            newest = stored.groupBy("source_file").agg(F.max("version").alias("version"))
-            replaced = lookup_table(stored.select(*newest.columns).subtract(newest))
-            prices = prices.join(replaced, newest.columns, "left_anti")
-        return prices.select(*TIDY_COLUMNS)
+            older = "slice(sort_array(collect_set(version), false), 2, int(count(*))) AS older"
+            replaced = (
+                self._stored(versions)
+                .groupBy("source_file")
+                .agg(F.expr(older))
+                .selectExpr("source_file", "explode(older) AS version")
+            )
+            prices = prices.join(lookup_table(replaced), replaced.columns, "left_anti")
+        return prices.selectExpr(*TIDY_COLUMNS)
 
     def history(self) -> DataFrame:
-        """Every attempt to load a file: ``n_rows``, ``failure``, ``unknown_columns``, ``version``."""
-        return self._folder.read("files", _FILES, self._folder.versions())
+        """Every attempt to load a file, as in ``Load.files``, with the ``version`` of the load."""
+        return _outcomes(self._folder.read("ledger", _LEDGER, self._folder.versions()))
 
     def stored_files(self) -> DataFrame:
         """The ``source_file`` of each file that has rows, found without reading any price."""
-        return self.history().where("failure IS NULL").select("source_file").distinct()
+        return self._stored(self._folder.versions()).select("source_file").distinct()
+
+    def _stored(self, versions: list[str]) -> DataFrame:
+        return self._folder.read("ledger", _LEDGER, versions).where("n_rows > 0")
+
+    def _write_by_file(self, prices: DataFrame, version: str) -> None:
+        # Folders are named by a hash because file names can hold any character.
+        by_file = prices.selectExpr(*TIDY_COLUMNS, "xxhash64(source_file) AS file_id")
+        # Rebalancing gives a small file to one task and splits a huge one over many. Creating a
+        # file costs more than its few bytes suggest, so tasks are not merged for being small.
+        with temporary_setting(
+            self._spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
+        ):
+            balanced = by_file.hint("rebalance", "file_id")
+            write_parquet(balanced, self._folder.path("prices", version), "file_id")
 
     def _prices(self, versions: list[str]) -> DataFrame:
-        """Listing one folder per source file is slow, so the last listing is kept."""
+        """There is a folder per source file, so list them with a task per core, and only once."""
         if self._last_listing is None or self._last_listing[0] != versions:
-            self._last_listing = versions, self._folder.read("prices", TIDY_SCHEMA, versions)
+            cores = self._spark.sparkContext.defaultParallelism
+            with temporary_setting(
+                self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores)
+            ):
+                self._last_listing = versions, self._folder.read("prices", TIDY_SCHEMA, versions)
         return self._last_listing[1]
 
 
-def _outcomes(payers: DataFrame, attempted: DataFrame | None) -> DataFrame:
-    notes = payers.selectExpr(
-        "source_file",
-        "count",
-        "CAST(NULL AS string) AS failure",
-        "CAST(NULL AS array<string>) AS unknown_columns",
-    )
-    if attempted is not None:
-        attempts = attempted.select("source_file", "failure", "unknown_columns")
-        notes = notes.unionByName(attempts, allowMissingColumns=True)
-    return notes.groupBy("source_file").agg(
-        F.expr("coalesce(sum(count), 0) AS n_rows"),
-        F.expr("if(sum(count) > 0, NULL, coalesce(max(failure), 'no_prices')) AS failure"),
+def _outcomes(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("source_file", "version").agg(
+        F.expr("nvl(sum(n_rows), 0) AS n_rows"),
+        F.expr("if(sum(n_rows) > 0, NULL, nvl(max(failure), 'no_prices')) AS failure"),
         F.first("unknown_columns", ignorenulls=True).alias("unknown_columns"),
     )
 
