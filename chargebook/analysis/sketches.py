@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargebook.functions.keys import row_hash
-from chargebook.operators.joins import lookup_table
+from chargebook.operators.joins import attach, lookup_table
 from chargebook.schema import CODE, ITEM, PAYER_RATE_TYPES
 from chargebook.storage.folders import VersionedFolder, write_parquet
 
@@ -79,7 +79,7 @@ class PayerReach:
         folder = self._folder
         if versions := folder.versions():
             added = lookup_table(folder.read("files", self._FILES, versions).drop("version"))
-            prices = prices.join(added, "source_file", "left_anti")
+            prices = attach(prices, added, ["source_file"], "left_anti")
         contracts = prices.where(F.col("rate_type").isin(*PAYER_RATE_TYPES))
         sketches = (
             contracts.where("payer_name IS NOT NULL")

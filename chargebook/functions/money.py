@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargebook.functions.text import as_column, strip
+from chargebook.functions.expressions import as_column
+from chargebook.functions.text import strip
 
 # What hospitals write, in upper case, to say on purpose that there is no price.
 NO_PRICE_MARKS = ("", "N/A", "NA", "NULL", "NONE", "-")

@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
+from chargebook.functions.expressions import first_match
 from chargebook.functions.text import empty_as_null, whole_word
-from chargebook.functions.vocabulary import contains_phrase, contains_word, first_match
+from chargebook.functions.vocabulary import contains_phrase, contains_word
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chargebook.functions.expressions import as_column
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
@@ -15,11 +17,6 @@ _NOT_SPACE = r"(?U)\S"
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def strip(text: Column | str, also: str = "") -> Column:
     """``text`` without outer white space and outer characters listed in ``also``."""
     return F.btrim(text, F.lit(WHITE_SPACE + also))

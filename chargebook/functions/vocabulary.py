@@ -4,11 +4,10 @@ Each function takes a *folded* text (see ``fold``) and leaves a value that it do
 as it is, so that nothing is guessed and mapping a result again changes nothing.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chargebook.functions.expressions import first_match
 from chargebook.functions.text import collapse, whole_word
 
 # Whole texts that stand for a care setting.
@@ -56,15 +55,6 @@ def fold(text: Column | str) -> Column:
     return F.lower(collapse(text))
 
 
-def first_match(cases: Iterable[tuple[Column, str]]) -> Column:
-    """An open ``CASE`` that gives the label of the first true condition."""
-    (condition, label), *others = cases
-    chain = F.when(condition, label)
-    for condition, label in others:
-        chain = chain.when(condition, label)
-    return chain
-
-
 def contains_phrase(folded: Column, phrase: str) -> Column:
     """Whether ``phrase`` occurs in the text, each of its spaces being optional."""
     first, *rest = phrase.split(" ")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from chargebook.analysis.selections import positive
 from chargebook.functions.descriptions import word_stems
-from chargebook.operators.joins import attach
+from chargebook.functions.expressions import sql_list
+from chargebook.operators.joins import attach, lookup_table
 from chargebook.operators.quantiles import median, summarise
 from chargebook.schema import CODE
 from chargebook.session import checkpoint
@@ -36,8 +37,14 @@ def matched_items(prices: DataFrame) -> DataFrame:
     ``matched_by`` is ``same_wording`` or ``one_more_word``, and ``service_name`` is the least
     abbreviated description of the service's own wording.
     """
+    matches = checkpoint(_matches(prices))
+    n_hospitals = F.count_distinct("hospital_name").alias("n_hospitals")
+    return attach(matches, matches.groupBy("service_id").agg(n_hospitals), ["service_id"])
+
+
+def _matches(prices: DataFrame) -> DataFrame:
     items = checkpoint(_with_wording(prices.select(*_ITEM).distinct()))
-    services = checkpoint(
+    services = (
         items.where("size(words) > 0")
         .groupBy(*_WORDING)
         .agg(
@@ -48,18 +55,17 @@ def matched_items(prices: DataFrame) -> DataFrame:
         .withColumn("service_id", F.md5(F.to_json(F.struct(*_WORDING))))
     )
     # A wording's hash is the XOR of its words' hashes, so leaving a word out takes one more XOR.
-    decisive = ", ".join(f"'{stem}'" for stem in DECISIVE_STEMS)
     readings = items.selectExpr(
         *_ITEM,
         "scope",
         "numbers",
         f"""posexplode(array(words_hash) || transform(
-            filter(words, word -> length(word) > 1 AND word NOT IN ({decisive})),
+            filter(words, word -> length(word) > 1 AND word NOT IN {sql_list(DECISIVE_STEMS)}),
             word -> words_hash ^ xxhash64(word)
         )) AS (left_out, words_hash)""",
     )
     best = "max(struct(left_out = 0 AS is_same, n_users, service_id, service_name)) AS best"
-    matches = checkpoint(
+    return (
         attach(readings, services, _WORDING)
         .groupBy(*_ITEM)
         .agg(F.expr(best))
@@ -70,8 +76,6 @@ def matched_items(prices: DataFrame) -> DataFrame:
             "if(best.is_same, 'same_wording', 'one_more_word') AS matched_by",
         )
     )
-    reach = matches.groupBy("service_id").agg(F.count_distinct("hospital_name").alias("n_hospitals"))
-    return attach(matches, reach, ["service_id"])
 
 
 def _with_wording(items: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def _with_wording(items: DataFrame) -> DataFrame:
             }
         )
         .withColumn("numbers", F.translate("numbers", ",", ""))
-        .withColumn("words_hash", F.expr("aggregate(words, 0L, (hash, word) -> hash ^ xxhash64(word))"))
+        .selectExpr("*", "aggregate(words, 0L, (xor, word) -> xor ^ xxhash64(word)) AS words_hash")
         .drop("stems")
     )
 
@@ -95,7 +99,7 @@ def _with_wording(items: DataFrame) -> DataFrame:
 def service_prices(prices: DataFrame) -> DataFrame:
     """For each matched service and rate type, how the hospitals' median prices compare."""
     service = ["service_id", "service_name", "rate_type"]
-    matches = matched_items(prices).select(*_ITEM, "service_id", "service_name")
+    matches = lookup_table(_matches(prices))
     rows = attach(positive(prices), matches, _ITEM).select(*service, "hospital_name", "rate_dollar")
     offers = checkpoint(summarise(rows, [*service, "hospital_name"], price=median("rate_dollar")))
     return summarise(

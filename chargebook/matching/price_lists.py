@@ -1,23 +1,25 @@
 """Hospitals that publish nearly the same gross price list, and so are no independent evidence.
 
-MinHash banding proposes pairs of lists, and each proposal is then verified exactly. Identical lists
-are folded into one beforehand, so a list that a whole chain of hospitals shares is compared once.
+MinHash banding proposes pairs of lists, and each proposal is then verified exactly. Prices that
+many hospitals share, however common, do not bring lists together: only lists that agree on a whole
+band meet. Identical lists are folded into one beforehand, so a list that a whole chain of hospitals
+publishes is compared once.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.functions.keys import fingerprint
-from chargebook.operators.joins import attach
+from chargebook.operators.joins import Measured, attach
 from chargebook.schema import CODE
 from chargebook.session import checkpoint
 
 MIN_SIMILARITY = 0.8
 
 # A pair of similarity s is proposed with probability 1 - (1 - s ** HASHES_PER_BAND) ** BANDS:
-# 99.9% at 0.8, and 0.02% at 0.1.
-BANDS = 18
-HASHES_PER_BAND = 5
+# 99.7% at 0.8, 12% at 0.5, 0.2% at 0.3, and 3 in ten million at 0.1.
+BANDS = 32
+HASHES_PER_BAND = 8
 
 _LIST = ("hospital_name", "source_file")
 _ENTRY = ("entry_high", "entry_low")
@@ -30,38 +32,37 @@ def similar_lists(prices: DataFrame) -> DataFrame:
         .select(*_LIST, *fingerprint((*CODE, "rate_dollar"), _ENTRY))
         .distinct()
     )
-    lists = checkpoint(_signatures(entries))
     # ``content`` is the same for identical lists, and the first of them stands for the others.
-    distinct = lists.groupBy("content", "size", "bands").agg(F.min(F.struct(*_LIST)).alias("first"))
-    distinct_entries = attach(entries, distinct.select("first.*", "content"), _LIST).drop(*_LIST)
-    alike = _verified(_proposals(distinct), distinct_entries).unionByName(
-        distinct.selectExpr("content AS one", "content AS other", "size AS n_shared", "1D AS similarity")
+    content = F.concat_ws("-", *(F.hex(F.bit_xor(half)) for half in _ENTRY))
+    lists = checkpoint(
+        entries.groupBy(*_LIST).agg(content.alias("content"), F.count("*").alias("size"))
     )
-    return _named_pairs(alike, lists)
-
-
-def _signatures(entries: DataFrame) -> DataFrame:
-    """Each list's size, a fingerprint of its whole ``content``, and its MinHash ``bands``."""
-    high, low = _ENTRY
-    bands = (
-        ", ".join(f"min(xxhash64({band}, {index}, {high}))" for index in range(HASHES_PER_BAND))
-        for band in range(BANDS)
+    first = F.min(F.struct(*_LIST)).alias("first")
+    distinct = Measured(
+        lists.groupBy("content", "size").agg(first).select("content", "size", "first.*")
     )
-    return entries.groupBy(*_LIST).agg(
-        F.count("*").alias("size"),
-        F.expr(f"hex(bit_xor({high})) || '-' || hex(bit_xor({low})) AS content"),
-        F.expr(f"array({', '.join(f'xxhash64({minima})' for minima in bands)}) AS bands"),
+    distinct_entries = attach(entries, distinct.for_join(), _LIST).drop(*_LIST)
+    copies = distinct.rows.selectExpr(
+        "content AS one", "content AS other", "size AS n_shared", "1D AS similarity"
     )
+    alike = _verified(_proposals(distinct_entries), distinct_entries.drop("size"))
+    return _named_pairs(alike.unionByName(copies), lists)
 
 
-def _proposals(lists: DataFrame) -> DataFrame:
+def _proposals(entries: DataFrame) -> DataFrame:
     """Pairs of different lists that agree on a band and are close enough in size."""
-    banded = lists.select("content", "size", F.explode("bands").alias("band"))
+    minima = ", ".join(f"min(xxhash64(band, {n}, {_ENTRY[0]}))" for n in range(HASHES_PER_BAND))
+    buckets = checkpoint(
+        entries.selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
+        .groupBy("content", "size", "band")
+        .agg(F.expr(f"xxhash64({minima})"))
+        .drop("band")
+    )
+    size_ratio = F.least("one_size", "other_size") / F.greatest("one_size", "other_size")
     return (
-        banded.toDF("one", "one_size", "band")
-        .join(banded.toDF("other", "other_size", "band"), "band")
-        .where("one < other")
-        .where(F.least("one_size", "other_size") / F.greatest("one_size", "other_size") >= MIN_SIMILARITY)
+        buckets.toDF("one", "one_size", "bucket")
+        .join(buckets.toDF("other", "other_size", "bucket"), "bucket")
+        .where((F.col("one") < F.col("other")) & (size_ratio >= MIN_SIMILARITY))
         .selectExpr("one", "other", "one_size + other_size AS sizes")
         .distinct()
     )
@@ -79,7 +80,7 @@ def _verified(proposals: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _named_pairs(alike: DataFrame, lists: DataFrame) -> DataFrame:
-    """Unfold pairs of contents into the pairs of files that hold them."""
+    """Unfold pairs of contents into the pairs of files that hold them, which are the result."""
     files = lists.select("content", F.struct(*_LIST))
     return (
         alike.join(files.toDF("one", "x"), "one")

@@ -1,6 +1,9 @@
 """Pricing styles: hospitals clustered by how deeply they discount for cash payers and insurers."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from chargebook.analysis.selections import positive
 from chargebook.functions.keys import ITEM_ID, item_id
 from chargebook.operators.joins import attach
 from chargebook.operators.quantiles import median, summarise
-from chargebook.session import checkpoint
+from chargebook.session import checkpoint_counting
 
 # The rate type behind each coordinate of a hospital.
 RATIOS = {"cash_ratio": "discounted_cash", "negotiated_ratio": "negotiated"}
@@ -37,20 +40,30 @@ def segments(ratios: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
 
     Segments are numbered from the deepest cash discount up, so that runs can be compared.
     """
-    points = checkpoint(ratios).withColumn("features", array_to_vector(F.array(*RATIOS)))
-    centres = [[0.0, 0.0]]
-    if not points.isEmpty():
-        fits = (KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS).fit(points) for seed in range(starts))
-        best = min(fits, key=lambda model: model.summary.trainingCost)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    points, totals = checkpoint_counting(ratios, count=F.count("*"))
+    centres = _best_centres(points, k, starts) if totals["count"] else [(0.0, 0.0)]
+    x, y = map(F.col, RATIOS)
     distances = [
         F.struct(
-            F.hypot(F.col("cash_ratio") - cash, F.col("negotiated_ratio") - negotiated).alias("distance"),
+            F.hypot(x - cash, y - negotiated).alias("distance"),
             F.lit(segment).alias("segment"),
             F.lit(cash).alias("centre_cash"),
             F.lit(negotiated).alias("centre_negotiated"),
         )
-        for segment, (cash, negotiated) in enumerate(centres)
+        for segment, (cash, negotiated) in enumerate(sorted(centres))
     ]
     nearest = points.withColumn("nearest", F.array_min(F.array(*distances)))
     return nearest.select(*ratios.columns, "nearest.*").drop("distance")
+
+
+def _best_centres(points: DataFrame, k: int, starts: int) -> list[tuple[float, float]]:
+    features = points.select(array_to_vector(F.array(*RATIOS)).alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS).fit(features)
+
+    # One point per hospital cannot fill a cluster, so the starts run side by side.
+    with ThreadPoolExecutor(starts) as pool:
+        models = pool.map(inheritable_thread_target(points.sparkSession)(fit), range(starts))
+        best = min(models, key=lambda model: model.summary.trainingCost)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]

@@ -1,8 +1,10 @@
 """Joins that attach one summary row to each of many detail rows, however skewed these are."""
 
+import copy
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.session import checkpoint_counting
@@ -17,9 +19,9 @@ def attach(
     """Join on ``keys`` with nulls equal, keeping the key columns of ``rows``.
 
     This is the stand-in for a window over ``keys``, which would sort a hot key's rows in one
-    task. Adaptive execution splits the hot partitions of a join, but only where both sides come
-    straight from a shuffle. Null-safe keys differ from the keys that the summary was grouped by,
-    so it gets that shuffle even when it has just been aggregated.
+    task. Adaptive execution splits the hot partitions of a join, but only if both sides come
+    straight from a shuffle and no later step relies on the join's partitioning. Null-safe keys
+    hash differently from grouping keys, so both hold even between aggregations on the same keys.
     """
     renamed = summary.withColumnsRenamed({key: f"_summary_{key}" for key in keys})
     same_keys = F.expr(" AND ".join(f"`{key}` <=> `_summary_{key}`" for key in keys))
@@ -35,8 +37,14 @@ class Measured:
 
     def __init__(self, rows: DataFrame):
         total_bytes = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-        self.rows, totals = checkpoint_counting(rows, size=total_bytes)
-        self.size_bytes = totals["size"]
+        self.rows, totals = checkpoint_counting(rows, size=total_bytes, count=F.count("*"))
+        self.size_bytes, self.n_rows = totals["size"], totals["count"]
+
+    def where(self, condition: Column | str) -> Self:
+        """Some of the rows; the size and number of all remain as upper bounds."""
+        part = copy.copy(self)
+        part.rows = self.rows.where(condition)
+        return part
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if small enough; else they take part in a shuffle join."""

@@ -4,11 +4,10 @@ The map is data, not code: one query plan reads any number of files with differe
 header of thousands of payer columns does not become an expression of thousands of branches.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargebook.functions.expressions import sql_list
 from chargebook.functions.text import strip
 from chargebook.schema import HOSPITAL_WIDE_RATE_TYPES
 
@@ -61,15 +60,15 @@ def header_columns(described: DataFrame, *carried: str) -> DataFrame:
     """
     kept = dict.fromkeys(("source_file", "layout", *carried))
     is_hospital_wide = "layout = 'wide' AND start = 'standard_charge' AND size(pieces) = 2"
-    is_payers = f"role IN {_listed(ROLE_ENDINGS)}"
+    is_payers = f"role IN {sql_list(ROLE_ENDINGS)}"
     endings = {**ROLE_ENDINGS, "ignored": ("negotiated_algorithm", *PRICELESS_PAYER_COLUMNS)}
     role = f"""CASE
         WHEN layout != 'wide' OR size(pieces) = 1 OR ({is_hospital_wide}) THEN 'plain'
-        WHEN start IN {_listed(ITEM_COLUMN_STARTS)} THEN 'plain'
-        WHEN start IN {_listed(PRICELESS_PAYER_COLUMNS)} THEN 'ignored'
+        WHEN start IN {sql_list(ITEM_COLUMN_STARTS)} THEN 'plain'
+        WHEN start IN {sql_list(PRICELESS_PAYER_COLUMNS)} THEN 'ignored'
         WHEN start != 'standard_charge' THEN 'unknown'
         WHEN start IS NULL THEN NULL
-        {" ".join(f"WHEN ending IN {_listed(ends)} THEN '{name}'" for name, ends in endings.items())}
+        {" ".join(f"WHEN ending IN {sql_list(ends)} THEN '{name}'" for name, ends in endings.items())}
         ELSE 'unknown'
     END AS role"""
     return (
@@ -92,10 +91,6 @@ def header_columns(described: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _listed(words: Iterable[str]) -> str:
-    return "(" + ", ".join(f"'{word}'" for word in words) + ")"
-
-
 def wide_columns(described: DataFrame, *carried: str) -> DataFrame:
     """The decoded header cells of the wide files."""
     return header_columns(described.where("layout = 'wide'"), *carried).drop("layout")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargebook.functions.csv_text import is_blank_record, split_cells
 from chargebook.functions.files import ein_in_name, is_accepted, suffix
 from chargebook.functions.text import clean
-from chargebook.operators.joins import Measured
+from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import header_columns, wide_columns
 from chargebook.parsing.layouts import describe_files, stated
 from chargebook.parsing.unpivot import classify_records, map_columns
@@ -39,7 +39,7 @@ def zip_members(raw_files: DataFrame) -> DataFrame:
 def _data_records(files: PriceFiles, headers: Measured) -> DataFrame:
     """The non-blank records that follow each file's header."""
     filled = files.records().where(~is_blank_record(F.col("record_text")))
-    return filled.join(headers.for_join(), "source_file").where("record_no > header_no")
+    return attach(filled, headers.for_join(), ["source_file"]).where("record_no > header_no")
 
 
 def data_cells(files: PriceFiles) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargebook.functions.expressions import computed_once
 from chargebook.functions.files import ein_in_name, stem
 from chargebook.functions.json_text import parse_document
 from chargebook.functions.money import amount
@@ -43,8 +44,7 @@ def json_documents(files: DataFrame) -> DataFrame:
     """Each file named ``*.json`` with its parsed ``document``; null unless it is a valid object."""
     named = file_contents(files.where(F.lower("file_name").endswith(".json")))
     text = drop_byte_order_mark(F.try_validate_utf8(F.col("content").cast("string")))
-    # Coming out of a generator, the document is parsed once however many fields are read later.
-    parsed = F.explode(F.array(parse_document(text, _DOCUMENT))).alias("document")
+    parsed = computed_once(document=parse_document(text, _DOCUMENT))
     return named.select(F.col("file_name").alias("source_file"), parsed).withColumns(
         {
             "hospital_name": F.coalesce(clean("document.hospital_name"), stem("source_file")),
@@ -56,8 +56,12 @@ def json_documents(files: DataFrame) -> DataFrame:
 
 
 def json_prices(documents: DataFrame) -> DataFrame:
-    """One row per price and code of the documents, before normalising."""
+    """One row per price and code of the documents, before normalising.
+
+    One task has to parse a document, but its items are dealt out before they multiply into prices.
+    """
     items = documents.select(*FILE_FACTS, F.inline("document.standard_charge_information"))
+    items = items.hint("rebalance")
     codes = F.transform("code_information", lambda c, n: code_entry(n + 1, c["code"], c["type"]))
     charges = items.select(
         *FILE_FACTS,

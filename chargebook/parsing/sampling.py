@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from chargebook.operators.joins import Measured
 from chargebook.parsing.unpivot import READING_ORDER, unpivot
 from chargebook.schema import TIDY_COLUMNS
-from chargebook.session import checkpoint
+from chargebook.session import checkpoint, temporary_setting
 from chargebook.sources.price_files import OPENING_RECORDS, PriceFiles
 
 _DEPTH_GROWTH = 16
+_EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_prices(files: PriceFiles, maps: Measured, per_hospital: int) -> DataFrame:
@@ -44,14 +45,17 @@ def _first_of_each_file(files: PriceFiles, maps: Measured, wanted: int) -> DataF
     found, searched, depth = None, 0, OPENING_RECORDS + wanted
     while True:
         prices = unpivot(files.records(before=depth), maps).withColumn("number", number)
-        new = checkpoint(prices.where((F.col("number") <= wanted) & (F.col("record_no") >= searched)))
+        # Up to this limit Spark keeps only the first rows within each task, ahead of the shuffle.
+        with temporary_setting(prices.sparkSession, _EARLY_LIMIT_SETTING, str(wanted)):
+            new = checkpoint(prices.where(F.col("number") <= wanted))
+        new = new.where(F.col("record_no") >= searched)
         found = new if found is None else found.unionByName(new)
         unfinished = Measured(
             files.longer_than(depth)
             .join(maps.rows.where("failure IS NULL"), "source_file", "left_semi")
             .join(new.where(F.col("number") == wanted), "source_file", "left_anti")
         )
-        if not unfinished.size_bytes:
+        if not unfinished.n_rows:
             return found
         files = files.among(unfinished.for_join())
         searched, depth = depth, depth * _DEPTH_GROWTH

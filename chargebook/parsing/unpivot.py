@@ -14,7 +14,7 @@ from chargebook.functions.csv_text import is_blank_record, split_cells
 from chargebook.functions.money import amount
 from chargebook.functions.payers import PayerRule
 from chargebook.functions.text import clean
-from chargebook.operators.joins import Measured
+from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import FILE_FACTS, ITEM_TEXTS, column_maps
 from chargebook.parsing.items import (
     code_entry,
@@ -108,7 +108,7 @@ def _items(records: DataFrame, maps: Measured) -> DataFrame:
         for name in (*ITEM_TEXTS, "payer_name", "plan_name")
     )
     return (
-        records.join(maps.for_join().where("failure IS NULL"), "source_file")
+        attach(records, maps.where("failure IS NULL").for_join(), ["source_file"])
         .withColumn("cells", split_cells(F.col("record_text")))
         .select("*", present_codes(F.transform("code_columns", entry)).alias("codes"), *texts)
     )

@@ -1,7 +1,9 @@
 """Jobs that fill the stored tidy table."""
 
 import logging
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from chargebook.errors import JobError
 from chargebook.functions.payers import PAYER_RULES, PayerRule
 from chargebook.operators.joins import Measured, lookup_table
+from chargebook.operators.portions import portions
 from chargebook.parsing.inspection import file_profiles
 from chargebook.parsing.json_files import json_documents, json_prices
 from chargebook.parsing.normalise import normalise
@@ -18,6 +21,8 @@ from chargebook.session import checkpoint
 from chargebook.sources.price_files import PriceFiles
 from chargebook.storage.price_store import Load, PriceStore
 
+FILES_PER_LOAD = 50_000
+
 
 def require_files(*file_sets: PriceFiles) -> None:
     """Stop unless there is at least one price file."""
@@ -28,13 +33,11 @@ def require_files(*file_sets: PriceFiles) -> None:
 def profile(**file_sets: PriceFiles) -> DataFrame:
     """The profiles of several sets of files, each set's name being their ``origin``."""
     require_files(*file_sets.values())
-    first, *others = (
+    per_set = (
         file_profiles(files).select(F.lit(origin).alias("origin"), "*")
         for origin, files in file_sets.items()
     )
-    for other in others:
-        first = first.unionByName(other)
-    profiles = checkpoint(first)
+    profiles = checkpoint(reduce(DataFrame.unionByName, per_set))
     failed = profiles.where("status = 'failed'").select("file_name").orderBy("file_name")
     log_rows(logging.WARNING, "Files that are unreadable or have no header:", failed)
     return profiles
@@ -60,11 +63,22 @@ def parse_files(
 
 
 def store_mapped_files(
-    files: PriceFiles, maps: Measured, store: PriceStore, rules: Sequence[PayerRule] = PAYER_RULES
+    files: PriceFiles,
+    maps: Measured,
+    store: PriceStore,
+    rules: Sequence[PayerRule] = PAYER_RULES,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> Load:
-    """Store the prices of all ``files``, given their column maps, and report on the load."""
-    with files.reusable_records() as records:
-        load = store.add(unpivot(records, maps, rules), attempted=maps.rows)
+    """Store the prices of all ``files``, given their column maps, and report on the result.
+
+    Every ``files_per_load`` files are committed together, so a restart keeps what was finished.
+    """
+    loads = []
+    for names in portions(maps.rows, "source_file", maps.n_rows, files_per_load):
+        own_maps = maps.where(names.contains("source_file"))
+        with files.within(names).reusable_records() as records:
+            loads.append(store.add(unpivot(records, own_maps, rules), attempted=own_maps.rows))
+    load = reduce(operator.add, loads)
     _report(load, rules)
     return load
 

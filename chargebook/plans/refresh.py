@@ -9,6 +9,7 @@ from chargebook.plans.parse import parse_files, store_mapped_files
 from chargebook.plans.progress import log
 from chargebook.plans.sample import ROWS_PER_HOSPITAL, export_sample
 from chargebook.plans.sources import discover, verify_downloads
+from chargebook.provenance.downloads import DEFAULT_RAW_FOLDER
 from chargebook.provenance.registry import RegistryStore, is_included
 from chargebook.session import checkpoint_counting
 from chargebook.sources.price_files import DownloadedFiles
@@ -23,6 +24,7 @@ def refresh(
     raw_files: DataFrame,
     run_folder: str,
     per_hospital: int = ROWS_PER_HOSPITAL,
+    raw_folder: str = DEFAULT_RAW_FOLDER,
 ) -> DataFrame:
     """Run every stage on the stored output of the one before, and sum up the run in one row.
 
@@ -34,11 +36,15 @@ def refresh(
     discovered = RegistryStore(spark, f"{run_folder}/discovered")
     if not discovered.exists():
         discover(health_systems, responses, discovered, registry)
-    verified = verify_downloads(raw_files, RegistryStore(spark, f"{run_folder}/registry"), discovered.read())
+    fetched = RegistryStore(spark, f"{run_folder}/registry")
+    verified = verify_downloads(raw_files, fetched, discovered.read(), raw_folder=raw_folder)
 
     files, store = DownloadedFiles(raw_files), PriceStore(spark, f"{run_folder}/charges")
     maps = map_columns(files)
-    load = parse_files(files, store) if store.has_loads() else store_mapped_files(files, maps, store)
+    if store.has_loads():
+        load = parse_files(files, store)
+    else:
+        load = store_mapped_files(files, maps, store)
     lines, stored = checkpoint_counting(
         hospital_lines(store.read()),
         tidy_rows=F.zeroifnull(F.sum("n_rows")),

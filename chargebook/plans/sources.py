@@ -1,11 +1,10 @@
 """Jobs that keep the provenance registry up to date."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
+from chargebook.operators.portions import portions
 from chargebook.plans.progress import log
 from chargebook.provenance.discovery import DISCOVERY_ORDER, Discovery
 from chargebook.provenance.downloads import DEFAULT_RAW_FOLDER, record_downloads, with_wanted
@@ -45,7 +44,7 @@ def verify_downloads(
     """Record the landed file of each registry row that is still to do, and return the registry.
 
     ``force`` checks finished rows again, and ``only`` limits the run to hospital names that contain
-    it. An edition is saved after about every ``rows_per_save`` rows, so a restart finds those
+    it. An edition is saved after every ``rows_per_save`` rows, so a restart finds those
     already ok and does not read their files again.
     """
     rows, counts = checkpoint_counting(
@@ -55,9 +54,8 @@ def verify_downloads(
     )
     if not counts["rows"]:
         raise JobError("The registry is empty. Run discovery first, or import a sheet.")
-    n_saves = max(1, math.ceil(counts["wanted"] / rows_per_save))
-    for save in range(n_saves):
-        is_due = F.col("wanted") & (F.pmod(F.xxhash64("mrf_url"), n_saves) == save)
+    for portion in portions(rows.where("wanted"), "row_no", counts["wanted"], rows_per_save):
+        is_due = F.col("wanted") & portion.contains("row_no")
         rows, counts = checkpoint_counting(
             record_downloads(rows, is_due, raw_files, raw_folder),
             ok=F.expr("count_if(status = 'ok')"),

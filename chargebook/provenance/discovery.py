@@ -69,11 +69,12 @@ class Discovery:
     def dropped(self, registry: DataFrame) -> DataFrame:
         """The rows that ``refreshed`` would lose, each with the ``reason``."""
         last_rows = named_rows(registry).groupBy("mrf_url").agg(F.max("row_no").alias("last_row"))
-        listed = self._locations.join(self._sites, "domain", "left_semi")
-        urls = listed.selectExpr("mrf_url", "true AS is_listed").distinct()
-        answered = self._locations.selectExpr("domain", "true AS has_locations").distinct()
         sites = self._sites.selectExpr("domain", "true AS is_visited").distinct()
-        rows = attach(with_blanks(registry), last_rows.join(urls, "mrf_url", "left"), ["mrf_url"], "left")
+        found = attach(self._locations, sites, ["domain"], "left_semi")
+        listed = found.selectExpr("mrf_url", "true AS is_listed").distinct()
+        answered = found.selectExpr("domain", "true AS has_locations").distinct()
+        rows = with_blanks(registry)
+        rows = attach(rows, last_rows.join(listed, "mrf_url", "left"), ["mrf_url"], "left")
         rows = attach(rows, sites.join(answered, "domain", "left"), ["domain"], "left")
         reason = (
             F.when(~is_filled("hospital_name"), "no_name")

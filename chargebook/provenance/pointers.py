@@ -8,13 +8,13 @@ and ``source_page_url``. Their windows span one response and are no larger than
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chargebook.functions.expressions import computed_once
 from chargebook.functions.files import resolve_url
 from chargebook.functions.json_text import parse_document
 from chargebook.functions.text import drop_byte_order_mark, strip, whole_word
-from chargebook.functions.vocabulary import first_match
 
 # The keys that sites use for each part of a location, a common misspelling included.
 POINTER_KEYS = {
@@ -81,44 +81,53 @@ def _part_named_by(key: Column) -> Column:
     return F.try_element_at(F.expr(f"map({pairs})"), plain)
 
 
-def _json_entries(texts: DataFrame) -> DataFrame:
-    text = F.col("text")
-    as_array = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.format_string("[%s]", text))
-    elements = texts.where(text.rlike(r"\A\s*[{\[]")).select(
-        *_RESPONSE,
-        text.rlike(r"\A\s*\[").alias("is_array"),
-        parse_document(as_array, "array<string>").alias("elements"),
-    )
+def _json_objects(texts: DataFrame) -> DataFrame:
+    """The ``entry`` that a text is, or the objects in its array, each as JSON with its ``number``."""
+    text, is_array = F.col("text"), F.col("is_array")
+    # Elements of every type come back as text, and a string might spell an object. It cannot do
+    # so without escaped quotes, so a copy with its escapes blanked out tells the two apart.
+    blanked = F.from_json(F.regexp_replace(text, r"\\.", "_"), "array<string>")
+    objects = F.expr("zip_with(elements, blanked, (json, b) -> if(contains(b, '\"'), json, NULL))")
     # Several objects in a row are not one JSON value, although brackets make them a valid array.
-    entries = elements.selectExpr(
-        *_RESPONSE, "posexplode(if(is_array OR size(elements) = 1, elements, NULL)) AS (number, entry)"
-    )
-    fields = F.transform(
-        F.map_entries(F.from_json("entry", "map<string, string>")),
-        lambda field: F.struct(_part_named_by(field["key"]).alias("part"), field["value"].alias("value")),
-    )
-    parts = {"name": "name", "mrf_url": "url", "source_page_url": "page"}
-    values = ", ".join(
-        f"get(filter(fields, field -> field.part = '{part}'), 0).value AS {column}"
-        for column, part in parts.items()
+    is_one_value = is_array | (F.size("elements") == 1)
+    return (
+        texts.where(text.rlike(r"\A\s*[{\[]"))
+        .withColumn("is_array", text.rlike(r"\A\s*\["))
+        .withColumn("text", F.expr("if(is_array, text, '[' || text || ']')"))
+        .withColumns({"elements": parse_document(text, "array<string>"), "blanked": blanked})
+        .select(*_RESPONSE, F.posexplode(F.when(is_one_value, objects)).alias("number", "entry"))
     )
+
+
+def _json_entries(texts: DataFrame) -> DataFrame:
+    def labelled(field: Column) -> Column:
+        return F.struct(_part_named_by(field["key"]).alias("part"), field["value"].alias("value"))
+
+    fields = F.transform(F.map_entries(F.from_json("entry", "map<string, string>")), labelled)
+    values = {
+        column: F.expr(f"get(filter(fields, field -> field.part = '{part}'), 0).value")
+        for column, part in (("name", "name"), ("mrf_url", "url"), ("source_page_url", "page"))
+    }
     return (
-        entries.withColumn("fields", fields)
-        .selectExpr(*_RESPONSE, "number", f"inline(array(struct({values})))")
+        _json_objects(texts)
+        .withColumn("fields", fields)
+        .select(*_RESPONSE, "number", computed_once(**values))
         .where("mrf_url != ''")
-        .withColumn("position", F.row_number().over(Window.partitionBy("response_id").orderBy("number")))
+        .withColumn("position", F.row_number().over(_in_text_order()))
     )
 
 
+def _in_text_order() -> WindowSpec:
+    return Window.partitionBy("response_id").orderBy("number")
+
+
 def _blocks(texts: DataFrame) -> DataFrame:
     """Number the blocks by counting URL lines, then reduce each block to one location.
 
     A URL closes its block to everything but page lines that follow it directly. So a line belongs
     to the block of the next URL, unless it is such a page line.
     """
-    earlier = (
-        Window.partitionBy("response_id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _in_text_order().rowsBetween(Window.unboundedPreceding, -1)
     urls_before = F.expr("count_if(part = 'url')").over(earlier)
     part_before = F.expr("last(if(part = 'page', NULL, part), true)").over(earlier)
     trails_a_url = (F.col("part") == "page") & (part_before == "url")
@@ -141,7 +150,7 @@ def _meaningful_lines(texts: DataFrame) -> DataFrame:
     line = F.col("line")
     key, value = F.col("pair")[0], F.get("pair", 1)
     is_heading = value.isNull()
-    part = first_match([(line == "", "gap"), (is_heading, "name")]).otherwise(_part_named_by(key))
+    part = F.when(line == "", "gap").when(is_heading, "name").otherwise(_part_named_by(key))
     text = F.when(is_heading, strip(line, _KEY_MARKUP)).otherwise(strip(value, _VALUE_MARKUP))
     return (
         texts.select(*_RESPONSE, F.posexplode(F.split("text", r"\R")).alias("number", "line"))
@@ -149,7 +158,7 @@ def _meaningful_lines(texts: DataFrame) -> DataFrame:
         .where(~line.startswith("#"))
         .withColumn("line", F.regexp_replace(line, _LIST_MARKER, ""))
         .withColumn("pair", F.split(line, ":", 2))
-        .select(*_RESPONSE, "number", F.inline(F.array(F.struct(part.alias("part"), text.alias("value")))))
+        .select(*_RESPONSE, "number", computed_once(part=part, value=text))
         .where("part = 'gap' OR (part IS NOT NULL AND value != '')")
     )
 

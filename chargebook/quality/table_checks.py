@@ -48,10 +48,17 @@ def offending_rows(prices: DataFrame) -> DataFrame:
 
 
 def grain_violations(prices: DataFrame) -> DataFrame:
-    """Prices stored more than once; ``n_prices`` above 1 means that the rows disagree."""
+    """Prices stored more than once; ``n_prices`` above 1 means that the rows disagree.
+
+    Nearly all prices are unique, so only their hashes are shuffled to find the suspects. The rows
+    of these are then grouped by their real values.
+    """
     grain = (*ITEM, "payer_name", "plan_name", "rate_type")
+    hashed = prices.withColumn("grain_hash", F.xxhash64(*grain))
+    suspects = lookup_table(hashed.groupBy("grain_hash").count().where("count > 1").drop("count"))
     return (
-        prices.groupBy(*grain, "rate_dollar", "rate_percent")
+        hashed.join(suspects, "grain_hash", "left_semi")
+        .groupBy(*grain, "rate_dollar", "rate_percent")
         .count()
         .groupBy(*grain)
         .agg(

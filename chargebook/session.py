@@ -2,6 +2,7 @@
 
 import atexit
 import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,10 +21,19 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs; the master and sizes come from ``spark-submit``."""
@@ -31,6 +41,19 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def single_machine(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for ``build_session`` that keep one machine's cores busy on modest inputs."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Use ``value`` within the block, unless the session has a setting of its own for ``key``."""

@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import suppress
 from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargebook.sources.file_streams import (
-    ARCHIVE_ERRORS,
     BUFFER_BYTES,
     is_archive,
     member_names,
+    open_archive,
     open_bytes,
     open_csv,
     price_member,
@@ -54,25 +55,25 @@ def read_openings(files: DataFrame, n_records: int) -> DataFrame:
     not pass for a shorter file.
     """
 
-    def opening_of(file: dict) -> tuple:
-        with open_bytes(file) as stream:
-            if not is_archive(file):
-                return None, None, list(islice(read_records(stream), n_records))
-            member = None
-            try:
-                archive = zipfile.ZipFile(stream)
-                member = price_member(member_names(archive))
-                if member is None:
-                    return None, "no_csv_member", []
-                with archive.open(member) as unpacked:
-                    while unpacked.read(BUFFER_BYTES):
-                        pass
-                return member, None, list(islice(read_records(archive.open(member)), n_records))
-            except ARCHIVE_ERRORS:
-                return member, "bad_zip", []
+    def first_records(stream: BinaryIO) -> list[str]:
+        return list(islice(read_records(stream), n_records))
+
+    def from_archive(stream: BinaryIO) -> tuple:
+        member = None
+        with suppress(zipfile.BadZipFile), open_archive(stream) as archive:
+            member = price_member(member_names(archive))
+            if member is None:
+                return None, "no_csv_member", []
+            with archive.open(member) as unpacked:
+                while unpacked.read(BUFFER_BYTES):
+                    pass
+            return member, None, first_records(archive.open(member))
+        return member, "bad_zip", []
 
     def read(file: dict) -> Iterator[tuple]:
-        yield file["file_name"], file["size_bytes"], *opening_of(file)
+        with open_bytes(file) as stream:
+            found = from_archive(stream) if is_archive(file) else (None, None, first_records(stream))
+        yield file["file_name"], file["size_bytes"], *found
 
     return map_files(files, read, _OPENINGS)
 
@@ -99,8 +100,7 @@ def read_all_records(files: DataFrame) -> DataFrame:
 def _read_piece(piece: dict) -> Iterator[tuple]:
     """``n_records`` records from a byte ``offset`` on; by default the whole file."""
     offset = piece.get("offset", 0)
-    damage = ARCHIVE_ERRORS if is_archive(piece) else ()
-    with suppress(*damage), open_csv(piece) as stream:
+    with suppress(zipfile.BadZipFile), open_csv(piece) as stream:
         if offset:
             stream.seek(offset)
         records = islice(read_records(stream, at_start=not offset), piece.get("n_records"))
@@ -114,7 +114,7 @@ def _pieces(files: DataFrame, step: int, n_ranges: int) -> DataFrame:
     def scan(file: dict) -> Iterator[tuple]:
         with open_bytes(file) as stream:
             cases = scan_range(stream, file["start"], file["start"] + step)
-        yield *(file[name] for name in _FILE), file["start"], cases
+        yield file["folder"], file["file_name"], file["size_bytes"], file["start"], cases
 
     starts = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(step).cast("long"))
     ranges = files.withColumn("start", F.explode(starts)).repartition(n_ranges)

@@ -18,9 +18,9 @@ from pyarrow import fs
 
 from chargebook.functions.csv_text import QUOTED_TEXT
 
-# How ``zipfile`` reports damaged, encrypted and unsupported archives. I/O errors are not among
-# them: these must fail the task, so that Spark tries it again.
-ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+# How ``zipfile`` and its codecs report damaged, encrypted and unsupported archives.
+_DAMAGE = (zlib.error, lzma.LZMAError, EOFError, OverflowError, RuntimeError, ValueError)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 BUFFER_BYTES = 1 << 20
 
@@ -45,6 +45,23 @@ def is_archive(file: dict) -> bool:
     return file["file_name"].lower().endswith(".zip")
 
 
+@contextmanager
+def open_archive(stream: BinaryIO) -> Iterator[zipfile.ZipFile]:
+    """A zip archive, any damage to which surfaces within the block as ``BadZipFile``.
+
+    Errors of the storage beneath it pass unchanged: they must fail the task so that it is retried.
+    """
+    try:
+        with zipfile.ZipFile(stream) as archive:
+            if any(entry.header_offset < 0 for entry in archive.infolist()):
+                raise zipfile.BadZipFile("The start of the archive is missing.")
+            yield archive
+    except (*_DAMAGE, OSError) as error:
+        if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+            raise
+        raise zipfile.BadZipFile(str(error)) from error
+
+
 def member_names(archive: zipfile.ZipFile) -> list[str]:
     """The archive's files in their order, without folder entries."""
     return [entry.filename for entry in archive.infolist() if not entry.is_dir()]
@@ -67,9 +84,9 @@ def open_csv(file: dict) -> Iterator[BinaryIO]:
         if not is_archive(file):
             yield stream
             return
-        archive = zipfile.ZipFile(stream)
-        member = price_member(member_names(archive))
-        yield archive.open(member) if member else io.BytesIO()
+        with open_archive(stream) as archive:
+            member = price_member(member_names(archive))
+            yield archive.open(member) if member else io.BytesIO()
 
 
 def ends_in_quotes(line: str, starts_in_quotes: bool) -> bool:

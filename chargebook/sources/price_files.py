@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from chargebook.functions.files import is_accepted
 from chargebook.functions.text import contains_ignoring_case
+from chargebook.operators.joins import attach
 from chargebook.operators.partitions import spread
+from chargebook.operators.portions import KeyRange
 from chargebook.sources.csv_records import read_all_records, read_leading_records, read_openings
 from chargebook.sources.tables import read_table
 from chargebook.storage.folders import staged
@@ -60,6 +62,10 @@ class PriceFiles(ABC):
             return self
         return self._narrowed_to(self.rows.where(contains_ignoring_case(self.name_column, part)))
 
+    def within(self, names: KeyRange) -> Self:
+        """The files whose name lies in a range."""
+        return self._narrowed_to(self.rows.where(names.contains(self.name_column)))
+
     def among(self, names: DataFrame) -> Self:
         """The files that ``names`` lists as ``source_file``."""
         return self._joined(names, "left_semi")
@@ -70,7 +76,7 @@ class PriceFiles(ABC):
 
     def _joined(self, names: DataFrame, how: str) -> Self:
         names = names.select(F.col("source_file").alias(self.name_column))
-        return self._narrowed_to(self.rows.join(names, self.name_column, how))
+        return self._narrowed_to(attach(self.rows, names, [self.name_column], how))
 
     def _narrowed_to(self, rows: DataFrame) -> Self:
         narrowed = copy.copy(self)

@@ -18,12 +18,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargebook.functions.files import SNIFF_BYTES, base_name, sniffed_format
 from chargebook.sources.file_streams import (
-    ARCHIVE_ERRORS,
     file_system,
     member_names,
+    open_archive,
     open_bytes,
     price_member,
 )
+from chargebook.sources.tables import file_stream_options
 
 BYTES_PER_TASK_SETTING = "spark.chargebook.bytesPerTask"
 DEFAULT_BYTES_PER_TASK = 64 << 20
@@ -80,9 +81,8 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.format("binaryFile").schema(
         "path string, modificationTime timestamp, length long, content binary"
     )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder).select(
+    arriving = reader.options(**file_stream_options(files_per_batch)).load(folder)
+    return arriving.select(
         F.lit(_absolute(folder)).alias("folder"),
         base_name("path").alias("file_name"),
         F.col("length").alias("size_bytes"),
@@ -158,12 +158,11 @@ def archive_contents(files: DataFrame) -> DataFrame:
 
     def read(file: dict) -> Iterator[tuple]:
         try:
-            with open_bytes(file) as stream:
-                archive = zipfile.ZipFile(stream)
-        except ARCHIVE_ERRORS:
+            with open_bytes(file) as stream, open_archive(stream) as archive:
+                names = member_names(archive)
+        except zipfile.BadZipFile:
             yield file["file_name"], "bad_zip", None, None, None
             return
-        names = member_names(archive)
         if member := price_member(names):
             yield file["file_name"], "ok", names, member, archive.getinfo(member).file_size
         else:

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chargebook.errors import JobError
 from chargebook.schema import REGISTRY_COLUMNS, TIDY_SCHEMA
 from chargebook.storage.folders import exists
+from chargebook.storage.price_store import PriceStore
+
+BYTES_PER_BATCH = 256 << 30
 
 _TALL_FEED_CELLS = """
     hospital_name last_updated_on description code_1 code_1_type code_2 code_2_type code_3
@@ -53,9 +56,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """The whole table, or ``None`` if the folder does not have it."""
+    """The whole table, or ``None`` if the folder does not have it.
+
+    The tidy table may also be a price store, kept as ``<folder>/charges``.
+    """
     path = table_path(folder, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path) if exists(spark, path) else None
+    if exists(spark, path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    store = PriceStore(spark, f"{folder}/charges")
+    return store.read() if name == "charges" and store.has_loads() else None
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -63,12 +72,19 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
 
+def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options with which a file stream works off a backlog in batches and skips no old file."""
+    # By default Spark ignores a file that is dated a week before the newest one it has seen.
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        return options | {"maxFilesPerTrigger": str(files_per_batch)}
+    return options | {"maxBytesPerTrigger": str(BYTES_PER_BATCH)}
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table as a stream that picks up its Parquet files as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(files_per_batch))
     # A plain path would have to be a folder; a pattern may match a single file as well.
     return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -1,9 +1,9 @@
 """CSV outputs that people open, edit and share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chargebook.errors import JobError
-from chargebook.storage.folders import VersionedFolder, exists
+from chargebook.storage.folders import VersionedFolder, require_new
 
 # Spark's defaults escape quotes with a backslash and trim values, which spreadsheets misread.
 _STANDARD_CSV = {
@@ -16,10 +16,13 @@ _STANDARD_CSV = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write UTF-8 CSV parts, each with a header, into a new folder; row order follows their names."""
-    if exists(rows.sparkSession, folder):
-        raise JobError(f"{folder} already exists. Name a new folder for the CSV output.")
-    rows.write.options(**_STANDARD_CSV).csv(folder)
+    """Write UTF-8 CSV parts, each with a header, into a new folder; lists are written as JSON.
+
+    The order of the rows follows the names of the parts.
+    """
+    require_new(rows.sparkSession, folder)
+    nested = {name: F.to_json(rows[name]) for name, kind in rows.dtypes if kind.endswith(">")}
+    rows.withColumns(nested).write.options(**_STANDARD_CSV).csv(folder)
 
 
 class CsvEditions:

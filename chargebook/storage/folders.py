@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from chargebook.errors import JobError
 from chargebook.session import new_work_folder
 
 
@@ -22,8 +23,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def require_new(spark: SparkSession, location: str) -> None:
+    """Stop if there is something at ``location`` already, since no output replaces another."""
+    if exists(spark, location):
+        raise JobError(f"{location} already exists. Name a new folder for the output.")
+
+
 def write_parquet(rows: DataFrame, location: str, *partition_by: str) -> None:
     """Write zstd Parquet to a location that must not exist yet."""
+    require_new(rows.sparkSession, location)
     rows.write.parquet(location, partitionBy=list(partition_by), compression="zstd")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chargebook.errors import JobError
-from chargebook.operators.joins import lookup_table
+from chargebook.operators.joins import attach, lookup_table
 from chargebook.schema import TIDY_COLUMNS, TIDY_SCHEMA
 from chargebook.session import temporary_setting
 from chargebook.storage.folders import VersionedFolder, exists, write_parquet
@@ -34,6 +34,9 @@ class Load:
     n_rows: int
     ledger: DataFrame
 
+    def __add__(self, other: "Load") -> "Load":
+        return Load(self.n_rows + other.n_rows, self.ledger.unionByName(other.ledger))
+
     def files(self) -> DataFrame:
         """Each ``source_file`` with its ``n_rows``, ``failure`` and ``unknown_columns``."""
         return _outcomes(self.ledger).drop("version")
@@ -89,7 +92,7 @@ class PriceStore:
                 .agg(F.expr(older))
                 .selectExpr("source_file", "explode(older) AS version")
             )
-            prices = prices.join(lookup_table(replaced), replaced.columns, "left_anti")
+            prices = attach(prices, lookup_table(replaced), replaced.columns, "left_anti")
         return prices.selectExpr(*TIDY_COLUMNS)
 
     def history(self) -> DataFrame:

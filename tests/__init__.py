@@ -1,0 +1 @@
+"""Tests of chargebook. All hospitals, payers, sites and prices in them are made up."""

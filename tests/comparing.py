@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, and running SQL on the same tables with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -50,3 +52,10 @@ def assert_same_rows(actual, expected) -> None:
         same = got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted)))
         assert same, f"got {got}, wanted {wanted} ({len(actual)} rows against {len(expected)})"
     assert len(actual) == len(expected)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as text; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
