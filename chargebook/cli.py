@@ -19,6 +19,7 @@ from chargebook.session import build_session, single_machine
 from chargebook.sources import locations
 from chargebook.sources.price_files import DownloadedFiles
 from chargebook.sources.raw_files import watch_folder
+from chargebook.sources.web import WebClient
 from chargebook.storage.csv_sheets import CsvEditions
 from chargebook.storage.folders import write_parquet
 from chargebook.storage.price_store import PriceStore, read_prices
@@ -28,6 +29,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _OPTIONS = {
     "files": {"help": "a download folder, one file, or a .parquet table of files or records"},
+    "folder": {"help": "the download folder"},
     "name": {"help": "a query that the list command shows"},
     "sql": {"nargs": "?", "help": "Spark SQL on the table charges"},
     "--csv": {"metavar": "FOLDER", "help": "write the whole result here instead of showing it"},
@@ -40,6 +42,7 @@ _OPTIONS = {
     "--only": {"help": "only names that contain this text, in any case"},
     "--out": {"required": True, "help": "the folder to write to"},
     "--parquet": {"metavar": "FOLDER", "help": "write the whole result here as Parquet"},
+    "--pause": {"type": float, "default": WebClient.pause, "help": "seconds between requests"},
     "--payer-rules": {"type": Path, "help": "a JSON list of payer rules to try after the usual"},
     "--per-hospital": {"type": int, "default": sample.ROWS_PER_HOSPITAL, "help": "sample size"},
     "--registry": {"required": True, "help": "the folder with the editions of the registry"},
@@ -76,6 +79,13 @@ def _initial(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return locations.registry_at(spark, args.initial) if args.initial else None
 
 
+@_command("visit", "--sites", "--responses", "--pause")
+def _visit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Request each site's pointer file and add the answers to the table of responses."""
+    sites = locations.sites_at(spark, args.sites)
+    sources.visit_sites(sites, args.responses, WebClient(args.pause))
+
+
 @_command("discover", "--sites", "--responses", "--registry", "--initial")
 def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the registry from each site's pointer file, keeping hand edits."""
@@ -84,6 +94,20 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
     sources.discover(sites, responses, RegistryStore(spark, args.registry), _initial(spark, args))
 
 
+@_command("fetch", "folder", "--registry", "--initial", "--force", "--only", "--pause")
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Download the included files that are still missing, and record them in the registry."""
+    sources.fetch(
+        spark,
+        args.folder,
+        RegistryStore(spark, args.registry),
+        WebClient(args.pause),
+        _initial(spark, args),
+        force=args.force,
+        only=args.only,
+    )
+
+
 @_command("verify", "files", "--registry", "--initial", "--force", "--only")
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record the path, size, checksum and real format of landed downloads in the registry."""
@@ -134,10 +158,10 @@ def _parse_json(spark: SparkSession, args: argparse.Namespace) -> None:
     parse.parse_json_files(files, PriceStore(spark, args.store), args.force, _rules(args))
 
 
-@_command("watch", "files", "--store", "--interval", "--payer-rules")
+@_command("watch", "folder", "--store", "--interval", "--payer-rules")
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add price files to the stored tidy table as they land in a folder."""
-    arriving = watch_folder(spark, args.files)
+    arriving = watch_folder(spark, args.folder)
     parse_arriving_files(arriving, PriceStore(spark, args.store), args.interval, _rules(args))
 
 

@@ -1,6 +1,8 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,17 @@ def first_match(cases: Iterable[tuple[Column, str]]) -> Column:
     return chain
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by ``OR``; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def look_up(entries: Mapping[str, str], key: Column) -> Column:
+    """The text that a short fixed table has for ``key``; null if it has none."""
+    table = F.expr("map" + sql_list(text for entry in entries.items() for text in entry))
+    return F.try_element_at(table, key)
+
+
 def computed_once(**values: Column) -> Column:
     """For ``select``: the named columns, each evaluated once per row whatever follows.
 
@@ -29,6 +42,7 @@ def computed_once(**values: Column) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
 
 
-def sql_list(words: Iterable[str]) -> str:
-    """Plain words as the right-hand side of a SQL ``IN``."""
-    return "(" + ", ".join(f"'{word}'" for word in words) + ")"
+def sql_list(texts: Iterable[str]) -> str:
+    """Texts as SQL literals in parentheses, as on the right-hand side of an ``IN``."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return "(" + ", ".join(f"'{text}'" for text in escaped) + ")"

@@ -7,12 +7,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from chargebook.functions.expressions import first_match
 from chargebook.functions.text import empty_as_null
 
 # Suffixes of files that the CSV parser takes, and of files that hospitals publish.
 PARSED_SUFFIXES = ("csv", "txt", "zip")
 PUBLISHED_FORMATS = ("csv", "json", "zip", "xlsx", "txt")
 
+# What the first bytes of a file show of its format; the first pattern that is found decides.
+FORMAT_SIGNATURES = {
+    "zip": r"\APK\x03\x04",
+    "json": r"\A(?:\xEF\xBB\xBF)?\s*[{\[]",
+    "csv": "[,|]",
+}
 SNIFF_BYTES = 4096
 
 _SUFFIX = r"(?s)(?<=.)\.([^.]+)\z"
@@ -64,12 +71,8 @@ def url_format(url: Column | str) -> Column:
 def sniffed_format(content: Column | str) -> Column:
     """``zip``, ``json``, ``csv`` or ``unknown`` by the file's signature, since suffixes lie."""
     signature = F.decode(F.substring(content, 1, SNIFF_BYTES), "ISO-8859-1")
-    return (
-        F.when(signature.startswith("PK\x03\x04"), "zip")
-        .when(signature.rlike(r"\A(?:\xEF\xBB\xBF)?\s*[{\[]"), "json")
-        .when(signature.rlike("[,|]"), "csv")
-        .otherwise("unknown")
-    )
+    cases = ((signature.rlike(pattern), name) for name, pattern in FORMAT_SIGNATURES.items())
+    return first_match(cases).otherwise("unknown")
 
 
 def _absolute(base: str | None, link: str | None) -> str | None:

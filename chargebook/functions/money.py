@@ -1,5 +1,7 @@
 """Money and percent cells as numbers. A cell that states no number is null, never zero."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,27 +11,28 @@ from chargebook.functions.text import strip
 # What hospitals write, in upper case, to say on purpose that there is no price.
 NO_PRICE_MARKS = ("", "N/A", "NA", "NULL", "NONE", "-")
 
-# Most cells are like this one, 123.45, and need no cleaning.
-_BARE_NUMBER = r"\A[0-9]{1,15}+(?:\.[0-9]*+)?+\z"
+# Most cells are like 123.45, $1,234.50 or 42%, and need no further check.
+_USUAL_AMOUNT = r"\A\$?+[0-9][0-9,]{0,20}+(?:\.[0-9]*+)?+%?+\z"
 # Checked before the cast, which would also accept 'NaN', '15d' and hexadecimal.
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_DECIMAL = r"(?U)\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 
 
 def _without_symbols(cell: Column | str) -> Column:
-    return strip(F.translate(cell, "$,%", ""))
+    """Three searches that mostly find nothing cost a fraction of one ``translate``."""
+    return reduce(F.replace, map(F.lit, "$,%"), cell)
 
 
 def amount(cell: Column | str) -> Column:
     """The finite number in a cell such as ``$1,234.50``, ``42.5%`` or ``1.2E+03``, else null."""
-    cell, text = as_column(cell), _without_symbols(cell)
-    number = text.try_cast("double")
-    is_number = (cell != "") & text.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
-    return F.when(cell.rlike(_BARE_NUMBER), cell.try_cast("double")).when(is_number, number)
+    cell, bare = as_column(cell), _without_symbols(cell)
+    number = strip(bare).try_cast("double")
+    is_number = bare.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
+    return F.when((cell != "") & (cell.rlike(_USUAL_AMOUNT) | is_number), number)
 
 
 def claims_a_price(cell: Column | str) -> Column:
     """Whether the cell was meant to state a price, readable or not; null for a null cell."""
-    return ~F.upper(_without_symbols(cell)).isin(*NO_PRICE_MARKS)
+    return ~F.upper(strip(_without_symbols(cell))).isin(*NO_PRICE_MARKS)
 
 
 def whole_number(cell: Column, max_digits: int) -> Column:

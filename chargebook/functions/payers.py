@@ -5,18 +5,16 @@ report of unrecognised names and pass the longer list to any job that normalises
 """
 
 import json
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
-from chargebook.functions.expressions import first_match
+from chargebook.functions.expressions import first_match, look_up
 from chargebook.functions.text import empty_as_null, whole_word
-from chargebook.functions.vocabulary import contains_phrase, contains_word
+from chargebook.functions.vocabulary import mentions
 
 
 @dataclass(frozen=True)
@@ -33,13 +31,10 @@ class PayerRule:
     whole_text: str | None = None
 
     def matches(self, folded: Column) -> Column:
-        """Whether the rule recognises a collapsed, lower-cased name; it always knows its own."""
-        tests = [folded == self.name.lower()]
-        tests += [contains_phrase(folded, phrase.lower()) for phrase in self.phrases]
-        tests += [contains_word(folded, word.lower()) for word in self.words]
-        if self.whole_text:
-            tests.append(folded.rlike(rf"\A(?:{self.whole_text})\z"))
-        return reduce(operator.or_, tests)
+        """Whether a collapsed, lower-cased name shows any of the clues."""
+        phrases, words = ([clue.lower() for clue in clues] for clues in (self.phrases, self.words))
+        found = mentions(folded, phrases, words)
+        return found | folded.rlike(rf"\A(?:{self.whole_text})\z") if self.whole_text else found
 
 
 # Insurers and programmes by the spellings that hospitals use. The first matching rule wins, so an
@@ -90,9 +85,11 @@ def rules_from_json(text: str) -> tuple[PayerRule, ...]:
 def recognised_payer(folded: Column, rules: Sequence[PayerRule] = PAYER_RULES) -> Column:
     """The name of the first rule that matches a collapsed, lower-cased payer; null if none does.
 
-    Every rule reads ``folded``, so pass a column that is already computed, not an expression.
+    A canonical name always stands for itself. Every rule reads ``folded``, so pass a column that
+    is already computed, not an expression.
     """
-    return first_match((rule.matches(folded), rule.name) for rule in rules)
+    canonical = look_up({rule.name.lower(): rule.name for rule in reversed(rules)}, folded)
+    return F.coalesce(canonical, first_match((rule.matches(folded), rule.name) for rule in rules))
 
 
 def payer_key(canonical_name: Column | str) -> Column:

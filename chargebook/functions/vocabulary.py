@@ -4,10 +4,12 @@ Each function takes a *folded* text (see ``fold``) and leaves a value that it do
 as it is, so that nothing is guessed and mapping a result again changes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargebook.functions.expressions import first_match
+from chargebook.functions.expressions import any_of, first_match, look_up
 from chargebook.functions.text import collapse, whole_word
 
 # Whole texts that stand for a care setting.
@@ -55,29 +57,26 @@ def fold(text: Column | str) -> Column:
     return F.lower(collapse(text))
 
 
-def contains_phrase(folded: Column, phrase: str) -> Column:
-    """Whether ``phrase`` occurs in the text, each of its spaces being optional."""
-    first, *rest = phrase.split(" ")
-    if not rest:
-        return folded.contains(phrase)
-    # The substring test is far cheaper than the pattern and settles nearly every row.
-    return folded.contains(first) & folded.rlike(" ?".join(map(literal, [first, *rest])))
-
+def mentions(folded: Column, phrases: Sequence[str] = (), words: Sequence[str] = ()) -> Column:
+    """Whether the text has one of ``phrases``, its spaces optional, or a whole one of ``words``."""
+    # The substring tests are far cheaper than the pattern and settle nearly every row.
+    starts = dict.fromkeys(clue.partition(" ")[0] for clue in (*phrases, *words))
+    may_match = any_of(map(folded.contains, starts))
+    if not words and starts.keys() == set(phrases):
+        return may_match
+    patterns = [" ?".join(map(_literal, phrase.split(" "))) for phrase in phrases]
+    patterns += [whole_word(_literal(word)) for word in words]
+    return may_match & folded.rlike("|".join(patterns))
 
-def contains_word(folded: Column, word: str) -> Column:
-    """Whether ``word`` occurs in the text as a whole word."""
-    return folded.contains(word) & folded.rlike(whole_word(literal(word)))
 
-
-def literal(text: str) -> str:
+def _literal(text: str) -> str:
     """A regular expression that matches exactly ``text``."""
     return "".join(char if char.isalnum() else f"\\{char}" for char in text)
 
 
 def standard_setting(folded: Column) -> Column:
     """``inpatient``, ``outpatient`` or ``both``."""
-    cases = ((folded == spelling, setting) for spelling, setting in SETTINGS.items())
-    return first_match(cases).otherwise(folded)
+    return F.coalesce(look_up(SETTINGS, folded), folded)
 
 
 def standard_billing_class(folded: Column) -> Column:
@@ -88,17 +87,14 @@ def standard_billing_class(folded: Column) -> Column:
 
 def standard_method(folded: Column) -> Column:
     """The contracting method as the federal template names it."""
-    cases = ((contains_phrase(folded, part), name) for part, name in METHOD_FRAGMENTS.items())
-    return first_match(cases).when(contains_word(folded, "other"), "other").otherwise(folded)
+    cases = ((mentions(folded, [part]), name) for part, name in METHOD_FRAGMENTS.items())
+    return first_match(cases).when(mentions(folded, words=["other"]), "other").otherwise(folded)
 
 
 def known_code_system(written: Column) -> Column:
     """The standard name of a code system as written in a file; null if it is not a known one."""
-    entries = ", ".join(
-        f"'{spelling}', '{name}'" for name, spellings in CODE_SYSTEMS.items() for spelling in spellings
-    )
-    spelling = F.upper(F.regexp_replace(written, r"(?U)[-\s]+", ""))
-    return F.try_element_at(F.expr(f"map({entries})"), spelling)
+    names = {spelling: name for name, spellings in CODE_SYSTEMS.items() for spelling in spellings}
+    return look_up(names, F.upper(F.regexp_replace(written, r"(?U)[-\s]+", "")))
 
 
 def standard_code_type(written: Column) -> Column:

@@ -1,16 +1,16 @@
 """Hospitals that publish nearly the same gross price list, and so are no independent evidence.
 
-MinHash banding proposes pairs of lists, and each proposal is then verified exactly. Prices that
-many hospitals share, however common, do not bring lists together: only lists that agree on a whole
-band meet. Identical lists are folded into one beforehand, so a list that a whole chain of hospitals
-publishes is compared once.
+Lists are not compared with all others. Identical ones are folded into one, and those with too many
+prices of their own to resemble any other are set aside; both steps are exact. Among the rest
+MinHash banding proposes pairs, and each proposal is verified on the whole lists. A price that many
+hospitals share does not bring them together: only lists that agree on a whole band meet.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.functions.keys import fingerprint
-from chargebook.operators.joins import Measured, attach
+from chargebook.operators.joins import attach, lookup_table, tiled_join
 from chargebook.schema import CODE
 from chargebook.session import checkpoint
 
@@ -38,17 +38,29 @@ def similar_lists(prices: DataFrame) -> DataFrame:
         entries.groupBy(*_LIST).agg(content.alias("content"), F.count("*").alias("size"))
     )
     first = F.min(F.struct(*_LIST)).alias("first")
-    distinct = Measured(
-        lists.groupBy("content", "size").agg(first).select("content", "size", "first.*")
-    )
-    distinct_entries = attach(entries, distinct.for_join(), _LIST).drop(*_LIST)
-    copies = distinct.rows.selectExpr(
+    contents = lists.groupBy("content", "size").agg(first).select("content", "size", "first.*")
+    entries = attach(entries, lookup_table(contents), _LIST).drop(*_LIST)
+    entries = entries.join(lookup_table(_too_individual(entries)), "content", "left_anti")
+    copies = contents.selectExpr(
         "content AS one", "content AS other", "size AS n_shared", "1D AS similarity"
     )
-    alike = _verified(_proposals(distinct_entries), distinct_entries.drop("size"))
+    alike = _verified(_proposals(entries), entries.drop("size"))
     return _named_pairs(alike.unionByName(copies), lists)
 
 
+def _too_individual(entries: DataFrame) -> DataFrame:
+    """The lists that would be unlike any other even if it had all the prices that they share."""
+    return (
+        entries.groupBy(*_ENTRY)
+        .agg(F.count("*").alias("n_lists"), F.first(F.struct("content", "size")).alias("list"))
+        .where("n_lists = 1")
+        .groupBy("list.content", "list.size")
+        .count()
+        .where(F.expr("(size - count) / size") < MIN_SIMILARITY)
+        .select("content")
+    )
+
+
 def _proposals(entries: DataFrame) -> DataFrame:
     """Pairs of different lists that agree on a band and are close enough in size."""
     minima = ", ".join(f"min(xxhash64(band, {n}, {_ENTRY[0]}))" for n in range(HASHES_PER_BAND))
@@ -58,10 +70,10 @@ def _proposals(entries: DataFrame) -> DataFrame:
         .agg(F.expr(f"xxhash64({minima})"))
         .drop("band")
     )
+    sides = (buckets.toDF(side, f"{side}_size", "bucket") for side in ("one", "other"))
     size_ratio = F.least("one_size", "other_size") / F.greatest("one_size", "other_size")
-    return (
-        buckets.toDF("one", "one_size", "bucket")
-        .join(buckets.toDF("other", "other_size", "bucket"), "bucket")
+    return lookup_table(
+        tiled_join(*sides, "bucket")
         .where((F.col("one") < F.col("other")) & (size_ratio >= MIN_SIMILARITY))
         .selectExpr("one", "other", "one_size + other_size AS sizes")
         .distinct()
@@ -82,9 +94,9 @@ def _verified(proposals: DataFrame, entries: DataFrame) -> DataFrame:
 def _named_pairs(alike: DataFrame, lists: DataFrame) -> DataFrame:
     """Unfold pairs of contents into the pairs of files that hold them, which are the result."""
     files = lists.select("content", F.struct(*_LIST))
+    half_named = checkpoint(alike.join(files.toDF("one", "x"), "one"))
     return (
-        alike.join(files.toDF("one", "x"), "one")
-        .join(files.toDF("other", "y"), "other")
+        tiled_join(half_named, files.toDF("other", "y"), "other")
         .where("x.hospital_name != y.hospital_name AND (one != other OR x < y)")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b", "n_shared", "similarity")
         .selectExpr(

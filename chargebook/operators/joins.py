@@ -1,4 +1,4 @@
-"""Joins that attach one summary row to each of many detail rows, however skewed these are."""
+"""Joins that stay parallel however skewed their keys are, and broadcast only what is measured."""
 
 import copy
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from chargebook.session import checkpoint_counting
 BROADCAST_SETTING = "spark.chargebook.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+ROWS_PER_TILE = 500
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,6 +30,32 @@ def attach(
     return rows.join(renamed, same_keys, how).drop(*(f"_summary_{key}" for key in keys))
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, rows_per_tile: int = ROWS_PER_TILE
+) -> DataFrame:
+    """An inner join for when both sides can have many rows of one key. Each side is read twice.
+
+    Adaptive execution judges a partition by its input, and misses one whose output is huge. Here
+    the matches of such a key are cut into a grid of tiles, which are dealt out to all tasks.
+    """
+
+    def tiles(rows: DataFrame, axis: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_tile).alias(axis))
+
+    def placed(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        return (
+            attach(rows, grid, [key])
+            .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), F.col(own_axis)))
+            .withColumn(other_axis, F.expr(f"explode(sequence(0, {other_axis} - 1))"))
+            .repartition(n_tasks, *grid.columns)
+        )
+
+    grid = tiles(left, "_across").join(tiles(right, "_down"), key)
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    across, down = placed(left, "_across", "_down"), placed(right, "_down", "_across")
+    return across.join(down.hint("merge"), grid.columns).drop("_across", "_down")
+
+
 class Measured:
     """``rows`` computed once, with their real size, which decides whether joins broadcast them.
 
@@ -47,9 +75,19 @@ class Measured:
         return part
 
     def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast if small enough; else they take part in a shuffle join."""
-        setting = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return F.broadcast(self.rows) if self.size_bytes <= int(setting) else self.rows
+        """The rows, marked for broadcast if they are small enough and else for a merge join.
+
+        Without the second mark Spark might broadcast the other side on the strength of an estimate,
+        and it estimates the records of a folder to be as small as its listing.
+        """
+        return self.rows.hint("broadcast" if self.size_bytes <= self._limit() else "merge")
+
+    def rows_per_broadcast(self) -> int:
+        """How many rows could be broadcast together, even if twice as large as the average."""
+        return self.n_rows * self._limit() // (2 * self.size_bytes or 1)
+
+    def _limit(self) -> int:
+        return int(self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

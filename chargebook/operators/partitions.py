@@ -1,6 +1,10 @@
-"""Parallelism for work that costs far more than the bytes it reads."""
+"""How rows lie in partitions, so that they are shuffled only where that pays."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MIN_RUN_SETTING = "spark.chargebook.minRowsPerRun"
+DEFAULT_MIN_RUN = 1000
 
 
 def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
@@ -15,3 +19,26 @@ def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) ->
     if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return rows
     return rows.repartition(cores, *unique_key)
+
+
+def lies_in_runs(rows: DataFrame, key: str) -> bool:
+    """Whether the tasks that read ``rows`` share them well, each holding long runs of few keys.
+
+    If so, they can be written per ``key`` without a shuffle. Otherwise that would leave a great
+    many small files, or most cores idle. Finding out costs a scan of the key column.
+    """
+    spark = rows.sparkSession
+    runs = rows.groupBy(F.spark_partition_id().alias("task"), key).count()
+    found = runs.agg(
+        F.count("*").alias("n_runs"),
+        F.zeroifnull(F.sum("count")).alias("n_rows"),
+        F.zeroifnull(F.max("count")).alias("longest"),
+        F.approx_count_distinct("task").alias("n_tasks"),
+        F.approx_count_distinct(key).alias("n_keys"),
+    ).first()
+    min_run = int(spark.conf.get(MIN_RUN_SETTING, str(DEFAULT_MIN_RUN)))
+    half_the_cores = spark.sparkContext.defaultParallelism / 2
+    # Rows sorted by their key would start a run only with a new key or a new task.
+    is_clustered = found.n_runs <= 2 * (found.n_keys + found.n_tasks)
+    is_shared = found.n_tasks >= half_the_cores and found.longest <= found.n_rows / half_the_cores
+    return is_clustered and is_shared and found.n_rows >= min_run * found.n_runs

@@ -7,18 +7,17 @@ values on or outside the bracket and gathers the few strictly inside it. Sketche
 bracket; the answer rests on exact counts.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.operators.joins import attach, lookup_table
+from chargebook.functions.expressions import any_of
+from chargebook.operators.joins import Measured, attach, lookup_table
 
 GROUP_LIMIT_SETTING = "spark.chargebook.maxValuesPerGroup"
-DEFAULT_GROUP_LIMIT = 250_000
+DEFAULT_GROUP_LIMIT = 1_000_000
 
 # A group at the limit leaves this many rows in the sample that looks for large groups; it is
 # taken for large from half as many, so the chance of overlooking it is about 1 in 10**8.
@@ -76,11 +75,11 @@ def summarise(
     quantiles = {name: spec for name, spec in results.items() if isinstance(spec, Quantile)}
     others = [spec.alias(name) for name, spec in results.items() if name not in quantiles]
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    large = _large_groups(rows if sized_by is None else sized_by, keys, limit)
-    if large.isEmpty():
+    large = Measured(_large_groups(rows if sized_by is None else sized_by, keys, limit))
+    if not large.n_rows:
         summary = _from_whole_groups(rows, keys, quantiles, others)
     else:
-        brackets = _narrow_brackets(rows, keys, quantiles, large, limit)
+        brackets = _narrow_brackets(rows, keys, quantiles, large.for_join(), limit)
         summary = _from_brackets(attach(rows, brackets, keys, "left"), keys, quantiles, others)
     return summary.select(*keys, *results)
 
@@ -146,7 +145,7 @@ def _narrow_brackets(
     for a group of hundreds of billions of values.
     """
     unbounded = F.lit(None).cast("struct<low: double, high: double>")
-    brackets = lookup_table(large.withColumns({_bracket(name): unbounded for name in quantiles}))
+    brackets = large.withColumns({_bracket(name): unbounded for name in quantiles})
     cuts = F.expr(f"array({', '.join(f'{cut / _SLICES}D' for cut in range(_SLICES + 1))})")
     tallies = [
         _tally(name, quantile, F.percentile_approx(_inside(name, quantile), cuts, _SKETCH_ACCURACY))
@@ -156,7 +155,7 @@ def _narrow_brackets(
         _narrower(F.col(name), quantile).alias(_bracket(name))
         for name, quantile in quantiles.items()
     ]
-    too_wide = reduce(operator.or_, (F.col(_bracket(name))["width"] > limit for name in quantiles))
+    too_wide = any_of(F.col(_bracket(name))["width"] > limit for name in quantiles)
     while True:
         tallied = attach(rows, brackets, keys).groupBy(*keys).agg(*tallies)
         brackets = lookup_table(tallied.select(*keys, *narrowed))

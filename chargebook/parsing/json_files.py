@@ -10,7 +10,7 @@ from chargebook.functions.money import amount
 from chargebook.functions.text import clean, drop_byte_order_mark
 from chargebook.parsing.columns import FILE_FACTS
 from chargebook.parsing.items import code_entry, has_amount, once_per_code, present_codes
-from chargebook.schema import HOSPITAL_WIDE_RATE_TYPES, TIDY_COLUMNS
+from chargebook.schema import CONTRACT_TEXTS, HOSPITAL_WIDE_RATE_TYPES, TIDY_COLUMNS
 from chargebook.sources.raw_files import file_contents
 
 # The field of a charge that holds each hospital-wide rate type.
@@ -69,7 +69,7 @@ def json_prices(documents: DataFrame) -> DataFrame:
         present_codes(codes).alias("codes"),
         "standard_charges",
     ).select(*FILE_FACTS, "description", "codes", F.inline("standard_charges"))
-    texts = ("setting", "billing_class", "payer_name", "plan_name", "contracting_method")
+    texts = ("setting", "billing_class", *CONTRACT_TEXTS)
     rates = charges.select(
         *FILE_FACTS, "description", "codes", "setting", "billing_class", F.inline(_stated_rates())
     ).withColumns(

@@ -16,6 +16,7 @@ from chargebook.functions.vocabulary import (
     standard_setting,
 )
 from chargebook.operators.joins import attach
+from chargebook.schema import CONTRACT_TEXTS
 
 TERM_RULES = {
     "setting": standard_setting,
@@ -50,9 +51,8 @@ def normalise_items(rows: DataFrame) -> DataFrame:
 
 def normalise_contracts(rows: DataFrame, rules: Sequence[PayerRule] = PAYER_RULES) -> DataFrame:
     """The part of ``normalise`` for ``payer_name``, ``plan_name`` and ``contracting_method``."""
-    texts = ("payer_name", "plan_name", "contracting_method")
     return (
-        rows.withColumns({name: collapse(name) for name in texts})
+        rows.withColumns({name: collapse(name) for name in CONTRACT_TEXTS})
         .selectExpr("*", "lower(payer_name) AS _payer", "lower(contracting_method) AS _method")
         .withColumns(
             {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargebook.operators.joins import Measured
 from chargebook.parsing.unpivot import READING_ORDER, unpivot
 from chargebook.schema import TIDY_COLUMNS
-from chargebook.session import checkpoint, temporary_setting
+from chargebook.session import checkpoint, temporary_settings
 from chargebook.sources.price_files import OPENING_RECORDS, PriceFiles
 
 _DEPTH_GROWTH = 16
@@ -46,7 +46,7 @@ def _first_of_each_file(files: PriceFiles, maps: Measured, wanted: int) -> DataF
     while True:
         prices = unpivot(files.records(before=depth), maps).withColumn("number", number)
         # Up to this limit Spark keeps only the first rows within each task, ahead of the shuffle.
-        with temporary_setting(prices.sparkSession, _EARLY_LIMIT_SETTING, str(wanted)):
+        with temporary_settings(prices.sparkSession, {_EARLY_LIMIT_SETTING: str(wanted)}):
             new = checkpoint(prices.where(F.col("number") <= wanted))
         new = new.where(F.col("record_no") >= searched)
         found = new if found is None else found.unionByName(new)

@@ -14,6 +14,7 @@ from chargebook.functions.csv_text import is_blank_record, split_cells
 from chargebook.functions.money import amount
 from chargebook.functions.payers import PayerRule
 from chargebook.functions.text import clean
+from chargebook.functions.vocabulary import standard_code_type
 from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import FILE_FACTS, ITEM_TEXTS, column_maps
 from chargebook.parsing.items import (
@@ -25,7 +26,7 @@ from chargebook.parsing.items import (
 )
 from chargebook.parsing.layouts import describe_files
 from chargebook.parsing.normalise import normalise_codes, normalise_contracts, normalise_items
-from chargebook.schema import HOSPITAL_WIDE_RATE_TYPES, TIDY_COLUMNS
+from chargebook.schema import CONTRACT_TEXTS, HOSPITAL_WIDE_RATE_TYPES, TIDY_COLUMNS
 from chargebook.sources.price_files import PriceFiles
 
 # The order in which a person reading a file would meet its prices.
@@ -51,16 +52,24 @@ def unpivot(
     Given payer ``rules``, the result is that of ``normalise`` on these rows. It costs several times
     less, because each value is normalised before it is repeated for prices and codes.
     """
+    listed, deduplicated = unpivot_in_parts(records, maps, rules)
+    return listed.unionByName(deduplicated)
+
+
+def unpivot_in_parts(
+    records: DataFrame, maps: Measured, rules: Sequence[PayerRule] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``unpivot`` that stay in the task of their record, and those that do not."""
     items = _items(records, maps).where("record_no > header_no")
-    repeated = _repeated_prices(items.where("layout = 'tall'"))
+    deduplicated = _repeated_prices(items.where("layout = 'tall'"))
     if rules is None:
         listed = _listed_prices(items)
     else:
-        listed = normalise_contracts(_listed_prices(normalise_items(items)), rules)
-        repeated = normalise_items(repeated)
-    prices = once_per_code(listed, has_amount()).unionByName(repeated, allowMissingColumns=True)
-    prices = prices.selectExpr(*TIDY_COLUMNS, "layout", *READING_ORDER)
-    return prices if rules is None else normalise_codes(prices)
+        items = normalise_items(items.withColumn("codes", F.transform("codes", _standard_code)))
+        listed = normalise_contracts(_listed_prices(items), rules)
+        deduplicated = normalise_codes(normalise_items(deduplicated))
+    columns = (*TIDY_COLUMNS, "layout", *READING_ORDER)
+    return once_per_code(listed, has_amount()).select(*columns), deduplicated.select(*columns)
 
 
 def classify_records(records: DataFrame, maps: Measured) -> DataFrame:
@@ -114,6 +123,10 @@ def _items(records: DataFrame, maps: Measured) -> DataFrame:
     )
 
 
+def _standard_code(entry: Column) -> Column:
+    return entry.withField("code_type", standard_code_type(entry["code_type"]))
+
+
 def _possible_prices() -> Column:
     """The prices that count for this record: hospital-wide ones, and others if it has a payer."""
     return F.expr(
@@ -172,4 +185,11 @@ def _repeated_prices(items: DataFrame) -> DataFrame:
     # Negative numbers put them ahead of the payer's prices on the same record.
     price_no = f"-find_in_set(rate_type, '{','.join(reversed(HOSPITAL_WIDE_RATE_TYPES))}')"
     first = first_hospital_wide_prices(cells, "record_no", FILE_FACTS)
-    return first.selectExpr("*", "'tall' AS layout", f"{price_no} AS price_no")
+    no_contract = (f"string(NULL) AS {name}" for name in CONTRACT_TEXTS)
+    return first.selectExpr(
+        "*",
+        *no_contract,
+        "double(NULL) AS rate_percent",
+        "'tall' AS layout",
+        f"{price_no} AS price_no",
+    )

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from chargebook.errors import JobError
 from chargebook.functions.payers import PAYER_RULES, PayerRule
 from chargebook.operators.joins import Measured, lookup_table
+from chargebook.operators.partitions import lies_in_runs
 from chargebook.operators.portions import portions
 from chargebook.parsing.inspection import file_profiles
 from chargebook.parsing.json_files import json_documents, json_prices
 from chargebook.parsing.normalise import normalise
-from chargebook.parsing.unpivot import map_columns, unpivot
+from chargebook.parsing.unpivot import map_columns, unpivot, unpivot_in_parts
 from chargebook.plans.progress import log, log_rows
-from chargebook.session import checkpoint
-from chargebook.sources.price_files import PriceFiles
-from chargebook.storage.price_store import Load, PriceStore
+from chargebook.session import checkpoint, temporary_settings
+from chargebook.sources.price_files import PriceFiles, RecordedFiles
+from chargebook.storage.price_store import Load, PriceStore, gathered
 
 FILES_PER_LOAD = 50_000
+_FEWEST_FILES_PER_LOAD = 2000
+
+# Stored records shrink to a few percent, so a split of the usual size would be gigabytes of text.
+_WHILE_PARSING = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 def require_files(*file_sets: PriceFiles) -> None:
@@ -71,18 +76,37 @@ def store_mapped_files(
 ) -> Load:
     """Store the prices of all ``files``, given their column maps, and report on the result.
 
-    Every ``files_per_load`` files are committed together, so a restart keeps what was finished.
+    At most ``files_per_load`` files are committed together, so a restart keeps what was finished.
+    Loads are made smaller if that lets their maps be broadcast, which saves shuffling the records.
     """
-    loads = []
-    for names in portions(maps.rows, "source_file", maps.n_rows, files_per_load):
-        own_maps = maps.where(names.contains("source_file"))
-        with files.within(names).reusable_records() as records:
-            loads.append(store.add(unpivot(records, own_maps, rules), attempted=own_maps.rows))
+    size = min(files_per_load, max(maps.rows_per_broadcast(), _FEWEST_FILES_PER_LOAD))
+    loads, own_maps = [], maps
+    for names in portions(maps.rows, "source_file", maps.n_rows, size):
+        if maps.n_rows > size:
+            own_maps = Measured(maps.rows.where(names.contains("source_file")))
+        with files.within(names).decoded() as decoded:
+            loads.append(_store_records(decoded, own_maps, store, rules))
     load = reduce(operator.add, loads)
     _report(load, rules)
     return load
 
 
+def _store_records(
+    files: RecordedFiles, maps: Measured, store: PriceStore, rules: Sequence[PayerRule]
+) -> Load:
+    """Where records lie in runs by file, the tasks that read them also write their prices."""
+    with temporary_settings(files.rows.sparkSession, _WHILE_PARSING):
+        if not lies_in_runs(files.rows, "source_file"):
+            return store.add(unpivot(files.records(), maps, rules), maps.rows)
+        listed, deduplicated = unpivot_in_parts(files.rows, maps, rules)
+        return store.add(listed.unionByName(gathered(deduplicated)), maps.rows, in_place=True)
+
+
+def import_prices(prices: DataFrame, store: PriceStore) -> Load:
+    """Store a table that has the tidy columns as it is."""
+    return store.add(prices, in_place=lies_in_runs(prices, "source_file"))
+
+
 def read_json_files(raw_files: DataFrame) -> DataFrame:
     """The prices of the JSON files, not normalised; files that are not valid are reported."""
     documents = json_documents(raw_files)
@@ -112,7 +136,7 @@ def renormalise(
     prices: DataFrame, store: PriceStore, rules: Sequence[PayerRule] = PAYER_RULES
 ) -> Load:
     """Store ``prices`` under the current rules. They may be read from the very same store."""
-    load = store.add(normalise(prices, rules))
+    load = store.add(normalise(prices, rules), in_place=lies_in_runs(prices, "source_file"))
     _report(load, rules)
     return load
 

@@ -5,7 +5,6 @@ Each function takes the folder that holds the input tables and returns one resul
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargebook.operators.partitions import spread
 from chargebook.plans import parse, refresh, reporting, sample, sources
 from chargebook.provenance.registry import RegistryStore
 from chargebook.session import new_work_folder
@@ -72,7 +71,7 @@ def parse_large_files(spark: SparkSession, tables: str) -> DataFrame:
 def parse_incremental(spark: SparkSession, tables: str) -> DataFrame:
     """What adding only the new large files to the tidy table does to each file."""
     store = _new_store(spark)
-    store.add(read_table(spark, tables, "charges"))
+    parse.import_prices(read_table(spark, tables, "charges"), store)
     files = recorded_files(spark, tables)
     return parse.file_outcomes(files, store, parse.parse_files(files, store))
 
@@ -80,7 +79,7 @@ def parse_incremental(spark: SparkSession, tables: str) -> DataFrame:
 def parse_forced_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """The tidy table after the large files have replaced their older rows."""
     store = _new_store(spark)
-    store.add(read_table(spark, tables, "charges"))
+    parse.import_prices(read_table(spark, tables, "charges"), store)
     parse.parse_files(recorded_files(spark, tables), store, force=True)
     return store.read()
 
@@ -93,7 +92,7 @@ def json_file_prices(spark: SparkSession, tables: str) -> DataFrame:
 def renormalise_charges(spark: SparkSession, tables: str) -> DataFrame:
     """The tidy table stored anew under the current normalising rules."""
     store = _new_store(spark)
-    parse.renormalise(spread(read_table(spark, tables, "charges")), store)
+    parse.renormalise(read_table(spark, tables, "charges"), store)
     return store.read()
 
 

@@ -1,18 +1,46 @@
 """Jobs that keep the provenance registry up to date."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
 from chargebook.operators.portions import portions
 from chargebook.plans.progress import log
 from chargebook.provenance.discovery import DISCOVERY_ORDER, Discovery
-from chargebook.provenance.downloads import DEFAULT_RAW_FOLDER, record_downloads, with_wanted
+from chargebook.provenance.downloads import (
+    DEFAULT_RAW_FOLDER,
+    record_downloads,
+    record_failures,
+    with_wanted,
+)
 from chargebook.provenance.registry import RegistryStore, is_included, uploaded_rows
 from chargebook.schema import REGISTRY_COLUMNS
 from chargebook.session import checkpoint, checkpoint_counting
+from chargebook.sources.locations import table_at
+from chargebook.sources.raw_files import list_files
+from chargebook.sources.web import WebClient, download_files, request_pointer_files
+from chargebook.storage.folders import exists
 
 ROWS_PER_SAVE = 100_000
+DOWNLOADS_PER_SAVE = 2000
+
+
+def visit_sites(health_systems: DataFrame, responses_folder: str, client: WebClient) -> None:
+    """Request each site's pointer file and add the answers to a Parquet table of responses."""
+    spark, first_id = health_systems.sparkSession, 0
+    if exists(spark, responses_folder):
+        earlier = table_at(spark, responses_folder, "pointer_responses")
+        first_id = earlier.selectExpr("nvl(max(response_id) + 1, 0)").first()[0]
+    answers, counts = checkpoint_counting(
+        request_pointer_files(health_systems, client, first_id),
+        asked=F.count("*"),
+        answered=F.expr("count_if(status = 200)"),
+    )
+    answers.write.parquet(responses_folder, mode="append", compression="zstd")
+    log.info("%s of %s sites answered.", f"{counts['answered']:,}", f"{counts['asked']:,}")
 
 
 def discover(
@@ -44,25 +72,55 @@ def verify_downloads(
     """Record the landed file of each registry row that is still to do, and return the registry.
 
     ``force`` checks finished rows again, and ``only`` limits the run to hospital names that contain
-    it. An edition is saved after every ``rows_per_save`` rows, so a restart finds those
-    already ok and does not read their files again.
+    it. An edition is saved after every ``rows_per_save`` rows, so a restart finds those already ok
+    and does not read their files again.
     """
-    rows, counts = checkpoint_counting(
-        with_wanted(store.read(initial), raw_files, force, only),
-        rows=F.count("*"),
-        wanted=F.count_if("wanted"),
-    )
+    rows = with_wanted(store.read(initial), raw_files, force, only)
+    record = partial(record_downloads, raw_files=raw_files, raw_folder=raw_folder)
+    return _work_off(rows, record, store, rows_per_save)
+
+
+def fetch(
+    spark: SparkSession,
+    raw_folder: str,
+    store: RegistryStore,
+    client: WebClient,
+    initial: DataFrame | None = None,
+    force: bool = False,
+    only: str | None = None,
+) -> DataFrame:
+    """Download the files that are still to do, and record them as ``verify_downloads`` does.
+
+    A row whose download fails gets the reason as its status, and the next run tries it again.
+    """
+
+    def download_and_record(rows: DataFrame, is_due: Column) -> DataFrame:
+        outcomes = checkpoint(download_files(rows.where(is_due), raw_folder, client))
+        recorded = record_downloads(rows, is_due, outcomes.where("failure IS NULL"), raw_folder)
+        return record_failures(recorded, is_due, outcomes)
+
+    rows = with_wanted(store.read(initial), list_files(spark, raw_folder), force, only)
+    return _work_off(rows, download_and_record, store, DOWNLOADS_PER_SAVE)
+
+
+def _work_off(
+    rows: DataFrame,
+    update: Callable[[DataFrame, Column], DataFrame],
+    store: RegistryStore,
+    rows_per_save: int,
+) -> DataFrame:
+    """``update`` the wanted rows portion by portion, saving the registry after each."""
+    rows, counts = checkpoint_counting(rows, rows=F.count("*"), wanted=F.count_if("wanted"))
     if not counts["rows"]:
         raise JobError("The registry is empty. Run discovery first, or import a sheet.")
     for portion in portions(rows.where("wanted"), "row_no", counts["wanted"], rows_per_save):
-        is_due = F.col("wanted") & portion.contains("row_no")
         rows, counts = checkpoint_counting(
-            record_downloads(rows, is_due, raw_files, raw_folder),
+            update(rows, F.col("wanted") & portion.contains("row_no")),
             ok=F.expr("count_if(status = 'ok')"),
             included=F.count_if(is_included()),
         )
-        folder = store.save(rows, "row_no")
-    log.info("%s rows are ok, of %s included. Saved to %s.", counts["ok"], counts["included"], folder)
+        log.info("Saved the registry to %s.", store.save(rows, "row_no"))
+    log.info("%s rows are ok, of %s included.", f"{counts['ok']:,}", f"{counts['included']:,}")
     return rows.drop("wanted")
 
 

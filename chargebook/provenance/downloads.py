@@ -84,6 +84,13 @@ def record_downloads(
     return updated.drop("file")
 
 
+def record_failures(rows: DataFrame, wanted: Column, attempts: DataFrame) -> DataFrame:
+    """Make the ``failure`` of an attempt to download a ``wanted`` row's URL the row's status."""
+    matched = attach(rows, attempts.select("mrf_url", "failure"), ["mrf_url"], "left")
+    status = F.coalesce(F.when(wanted, F.col("failure")), "status")
+    return matched.withColumn("status", status).drop("failure")
+
+
 def _quoted_list(names: Column) -> Column:
     """Like ``['a.csv', "children's.csv"]``: double quotes go round a name with an apostrophe."""
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chargebook.functions.expressions import computed_once
+from chargebook.functions.expressions import computed_once, look_up
 from chargebook.functions.files import resolve_url
 from chargebook.functions.json_text import parse_document
 from chargebook.functions.text import drop_byte_order_mark, strip, whole_word
@@ -77,8 +77,7 @@ def locations(responses: DataFrame, *forms: str) -> DataFrame:
 def _part_named_by(key: Column) -> Column:
     """``url``, ``name`` or ``page`` for a key in any spelling, such as ``**MRF URL**``."""
     plain = F.regexp_replace(F.lower(strip(key, _KEY_MARKUP)), r"(?U)[\s_]+", "-")
-    pairs = ", ".join(f"'{key}', '{part}'" for part, keys in POINTER_KEYS.items() for key in keys)
-    return F.try_element_at(F.expr(f"map({pairs})"), plain)
+    return look_up({key: part for part, keys in POINTER_KEYS.items() for key in keys}, plain)
 
 
 def _json_objects(texts: DataFrame) -> DataFrame:

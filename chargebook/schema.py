@@ -36,6 +36,9 @@ CODE = ("code", "code_type")
 # A chargemaster item: many items can share a code, and the description tells them apart.
 ITEM = ("hospital_name", "source_file", *CODE, "description", "setting", "billing_class")
 
+# What a payer's price says about its contract; all are null on a hospital-wide price.
+CONTRACT_TEXTS = ("payer_name", "plan_name", "contracting_method")
+
 # The provenance registry has one row per hospital location; every value is text.
 REGISTRY_COLUMNS = (
     "hospital_name",

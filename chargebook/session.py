@@ -2,7 +2,6 @@
 
 import atexit
 import shutil
-import sys
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,13 +26,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LOCAL_JVM_OPTIONS = (
-    "-XX:+UseParallelGC",
-    "-XX:ReservedCodeCacheSize=512m",
-    # Without its native library, Hadoop starts a process for every local file that it creates.
-    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
-)
-
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs; the master and sizes come from ``spark-submit``."""
@@ -46,25 +38,26 @@ def single_machine(cores: int, memory: str = "4g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         "spark.sql.artifact.isolation.enabled": "false",
     }
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use ``value`` within the block, unless the session has a setting of its own for ``key``."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Use ``settings`` within the block, except where the session has a value of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,7 +6,7 @@ Both kinds offer the same few views, so that one parser serves them.
 import copy
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +47,9 @@ class PriceFiles(ABC):
     def longer_than(self, n_records: int) -> DataFrame:
         """The ``source_file`` of each file that goes on after ``n_records`` records."""
 
-    @contextmanager
-    def reusable_records(self) -> Iterator[DataFrame]:
-        """All records, in a form that is cheap to read more than once while the block lasts."""
-        yield self.records()
+    @abstractmethod
+    def decoded(self) -> AbstractContextManager["RecordedFiles"]:
+        """The files as a table of records, cheap to read more than once while the block lasts."""
 
     def names(self) -> DataFrame:
         """The ``source_file`` of each file."""
@@ -106,10 +105,10 @@ class DownloadedFiles(PriceFiles):
         return leading.where(F.col("record_no") == n_records).select("source_file")
 
     @contextmanager
-    def reusable_records(self) -> Iterator[DataFrame]:
+    def decoded(self) -> Iterator["RecordedFiles"]:
         """Decode once into Parquet. One task must unpack an archive, but many can then parse it."""
         with staged(read_all_records(self.rows)) as records:
-            yield spread(records, *_RECORD_KEY)
+            yield RecordedFiles(records)
 
 
 class RecordedFiles(PriceFiles):
@@ -137,6 +136,9 @@ class RecordedFiles(PriceFiles):
     def longer_than(self, n_records: int) -> DataFrame:
         return self.rows.where(F.col("record_no") >= n_records).select("source_file").distinct()
 
+    def decoded(self) -> AbstractContextManager[Self]:
+        return nullcontext(self)
+
 
 def downloaded_files(spark: SparkSession, tables: str) -> DownloadedFiles:
     """The price files in the table ``raw_files``."""

@@ -8,7 +8,8 @@ limit on their size.
 import hashlib
 import os
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +30,8 @@ from chargebook.sources.tables import file_stream_options
 BYTES_PER_TASK_SETTING = "spark.chargebook.bytesPerTask"
 DEFAULT_BYTES_PER_TASK = 64 << 20
 
+RowReader = Callable[[dict], Iterable[tuple]]
+
 _ROWS_PER_BATCH = 1024
 _LISTING = pa.schema(
     {
@@ -61,7 +64,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``file_no`` numbers them by name and ``fetched_at`` is the time of their last change.
     """
-    folder = _absolute(path)
+    folder = absolute_path(path)
     system, inner_path = file_system(folder)
     target = system.get_file_info(inner_path)
     if target.is_file:
@@ -83,13 +86,14 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     )
     arriving = reader.options(**file_stream_options(files_per_batch)).load(folder)
     return arriving.select(
-        F.lit(_absolute(folder)).alias("folder"),
+        F.lit(absolute_path(folder)).alias("folder"),
         base_name("path").alias("file_name"),
         F.col("length").alias("size_bytes"),
     )
 
 
-def _absolute(path: str) -> str:
+def absolute_path(path: str) -> str:
+    """A URI as it is, or a local path that means the same in every working directory."""
     return path.rstrip("/") if ":/" in path else os.path.abspath(path)
 
 
@@ -99,28 +103,29 @@ def size_bytes(files: DataFrame) -> Column:
     return size.cast("long").alias("size_bytes")
 
 
-def map_files(
-    files: DataFrame, read: Callable[[dict], Iterable[tuple]], schema: pa.Schema, *extra: str
-) -> DataFrame:
+def map_files(files: DataFrame, read: RowReader, schema: pa.Schema, *extra: str) -> DataFrame:
     """The rows that ``read`` yields for each file, given its name, size, bytes and ``extra``."""
+    place = "content" if "content" in files.columns else "folder"
+    return map_rows(files.select("file_name", size_bytes(files), place, *extra), read, schema)
+
+
+def map_rows(inputs: DataFrame, read: RowReader, schema: pa.Schema) -> DataFrame:
+    """The rows that ``read`` yields for each input row, handed to Spark in small batches."""
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            for index in range(batch.num_rows):
-                for row in read(batch.slice(index, 1).to_pylist()[0]):
-                    rows.append(row)
-                    if len(rows) == _ROWS_PER_BATCH:
-                        yield _as_batch(rows, schema)
-                        rows = []
-        yield _as_batch(rows, schema)
+        rows = (
+            row
+            for batch in batches
+            for index in range(batch.num_rows)
+            for row in read(batch.slice(index, 1).to_pylist()[0])
+        )
+        for some in batched(rows, _ROWS_PER_BATCH):
+            yield _as_batch(some, schema)
 
-    place = "content" if "content" in files.columns else "folder"
-    needed = files.select("file_name", size_bytes(files), place, *extra)
-    return needed.mapInArrow(read_batches, from_arrow_schema(schema))
+    return inputs.mapInArrow(read_batches, from_arrow_schema(schema))
 
 
-def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 

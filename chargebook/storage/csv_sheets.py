@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebook.storage.folders import VersionedFolder, require_new
+from chargebook.storage.folders import VersionedFolder, writer_to
 
 # Spark's defaults escape quotes with a backslash and trim values, which spreadsheets misread.
 _STANDARD_CSV = {
@@ -20,9 +20,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     The order of the rows follows the names of the parts.
     """
-    require_new(rows.sparkSession, folder)
     nested = {name: F.to_json(rows[name]) for name, kind in rows.dtypes if kind.endswith(">")}
-    rows.withColumns(nested).write.options(**_STANDARD_CSV).csv(folder)
+    writer_to(rows.withColumns(nested), folder).save(format="csv", **_STANDARD_CSV)
 
 
 class CsvEditions:

@@ -4,12 +4,21 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chargebook.errors import JobError
 from chargebook.session import new_work_folder
 
+# On a local disk Hadoop keeps a checksum file beside every file. That doubles the cost of small
+# files, Parquet has checksums of its own, and a sheet would turn unreadable once it is edited.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# With small row groups, many tasks can read what one task has written.
+_STAGING = {"compression": "zstd", "parquet.block.size": str(1 << 20)}
+
 
 def _hadoop_path(spark: SparkSession, location: str):
     """The file system and path objects for a location, with the session's credentials."""
@@ -29,10 +38,17 @@ def require_new(spark: SparkSession, location: str) -> None:
         raise JobError(f"{location} already exists. Name a new folder for the output.")
 
 
+def writer_to(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer of ``rows`` to a location that must not exist yet."""
+    require_new(rows.sparkSession, location)
+    system, _ = _hadoop_path(rows.sparkSession, location)
+    options = _WITHOUT_CHECKSUM_FILES if system.getUri().getScheme() == "file" else {}
+    return rows.write.options(path=location, **options)
+
+
 def write_parquet(rows: DataFrame, location: str, *partition_by: str) -> None:
     """Write zstd Parquet to a location that must not exist yet."""
-    require_new(rows.sparkSession, location)
-    rows.write.parquet(location, partitionBy=list(partition_by), compression="zstd")
+    writer_to(rows, location).partitionBy(*partition_by).save(format="parquet", compression="zstd")
 
 
 @contextmanager
@@ -41,7 +57,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = new_work_folder(spark, "staged")
     try:
-        write_parquet(rows, folder)
+        writer_to(rows, folder).options(**_STAGING).save(format="parquet")
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         system, path = _hadoop_path(spark, folder)

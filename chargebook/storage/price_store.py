@@ -7,16 +7,19 @@ because readers take its newest load; no stored data is changed.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chargebook.errors import JobError
-from chargebook.operators.joins import attach, lookup_table
+from chargebook.operators.joins import Measured
 from chargebook.schema import TIDY_COLUMNS, TIDY_SCHEMA
-from chargebook.session import temporary_setting
+from chargebook.session import temporary_settings
 from chargebook.storage.folders import VersionedFolder, exists, write_parquet
 
+# Folders are named by a hash because file names can hold any character.
+_FILE_ID = "xxhash64(source_file)"
+_PRICES = StructType([*TIDY_SCHEMA.fields]).add("file_id", "long")
 _LEDGER = (
     StructType()
     .add("source_file", "string")
@@ -26,6 +29,15 @@ _LEDGER = (
     .add("unknown_columns", ArrayType(StringType()))
 )
 
+_WHILE_WRITING = {
+    # A task that holds few source files writes them side by side and need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Creating a file costs more than its bytes suggest, so tasks are not merged for being small.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # The JVM only interprets longer methods, which a long list of payer rules would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -46,6 +58,11 @@ class Load:
         return self.files().where("failure IS NOT NULL").select("source_file", "failure")
 
 
+def gathered(prices: DataFrame) -> DataFrame:
+    """``prices`` shuffled so that a small file lies in one task, and a huge one fills many."""
+    return prices.hint("rebalance", "source_file")
+
+
 class PriceStore:
     """A tidy table under ``root`` in which each source file is stored whole or not at all."""
 
@@ -59,15 +76,18 @@ class PriceStore:
         """Whether any load has been completed."""
         return bool(self._folder.versions())
 
-    def add(self, prices: DataFrame, attempted: DataFrame | None = None) -> Load:
+    def add(
+        self, prices: DataFrame, attempted: DataFrame | None = None, in_place: bool = False
+    ) -> Load:
         """Store ``prices``, replacing all earlier rows of the source files that occur in them.
 
         ``attempted`` lists the files that the prices were parsed from, with ``failure`` and
         ``unknown_columns``. Those without a price are recorded as failed and keep their old rows.
+        Prices that already lie in runs by file can be written ``in_place``, without a shuffle.
         """
         total = Observation()
         with self._folder.new_version() as version:
-            self._write_by_file(prices, version)
+            self._write_by_file(prices.select(*TIDY_COLUMNS), version, in_place)
             ledger = (
                 self._prices([version])
                 .groupBy("source_file", "payer_name")
@@ -83,17 +103,8 @@ class PriceStore:
     def read(self) -> DataFrame:
         """The tidy table: for each source file, the rows of the newest load that gave it any."""
         versions = self._folder.versions()
-        prices = self._prices(versions)
-        if len(versions) > 1:
-            older = "slice(sort_array(collect_set(version), false), 2, int(count(*))) AS older"
-            replaced = (
-                self._stored(versions)
-                .groupBy("source_file")
-                .agg(F.expr(older))
-                .selectExpr("source_file", "explode(older) AS version")
-            )
-            prices = attach(prices, lookup_table(replaced), replaced.columns, "left_anti")
-        return prices.selectExpr(*TIDY_COLUMNS)
+        prices = self._newest_prices(versions) if len(versions) > 1 else self._prices(versions)
+        return prices.select(*TIDY_COLUMNS)
 
     def history(self) -> DataFrame:
         """Every attempt to load a file, as in ``Load.files``, with the ``version`` of the load."""
@@ -106,25 +117,38 @@ class PriceStore:
     def _stored(self, versions: list[str]) -> DataFrame:
         return self._folder.read("ledger", _LEDGER, versions).where("n_rows > 0")
 
-    def _write_by_file(self, prices: DataFrame, version: str) -> None:
-        # Folders are named by a hash because file names can hold any character.
-        by_file = prices.selectExpr(*TIDY_COLUMNS, "xxhash64(source_file) AS file_id")
-        # Rebalancing gives a small file to one task and splits a huge one over many. Creating a
-        # file costs more than its few bytes suggest, so tasks are not merged for being small.
-        with temporary_setting(
-            self._spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"
-        ):
-            balanced = by_file.hint("rebalance", "file_id")
-            write_parquet(balanced, self._folder.path("prices", version), "file_id")
+    def _write_by_file(self, prices: DataFrame, version: str, in_place: bool) -> None:
+        by_file = (prices if in_place else gathered(prices)).withColumn("file_id", F.expr(_FILE_ID))
+        with temporary_settings(prices.sparkSession, _WHILE_WRITING):
+            write_parquet(by_file, self._folder.path("prices", version), "file_id")
+
+    def _newest_prices(self, versions: list[str]) -> DataFrame:
+        """Loads that are wholly replaced are not listed, and replaced folders are not opened."""
+        newest = F.max("version").over(Window.partitionBy("source_file"))
+        loaded = self._stored(versions).select("source_file", "version").distinct()
+        copies = Measured(loaded.withColumn("newest", newest))
+        is_whole = dict(
+            copies.rows.groupBy("version")
+            .agg(F.expr("every(version = newest)"), F.expr("any(version = newest) AS is_used"))
+            .where("is_used")
+            .drop("is_used")
+            .collect()
+        )
+        prices = self._prices(sorted(is_whole))
+        if all(is_whole.values()):
+            return prices
+        current = copies.where("version = newest").for_join()
+        folders = current.selectExpr("source_file", f"xxhash64(version, {_FILE_ID}) AS folder")
+        located = prices.withColumn("folder", F.xxhash64("version", "file_id"))
+        return located.join(folders, ["folder", "source_file"], "left_semi")
 
     def _prices(self, versions: list[str]) -> DataFrame:
         """There is a folder per source file, so list them with a task per core, and only once."""
         if self._last_listing is None or self._last_listing[0] != versions:
-            cores = self._spark.sparkContext.defaultParallelism
-            with temporary_setting(
-                self._spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores)
-            ):
-                self._last_listing = versions, self._folder.read("prices", TIDY_SCHEMA, versions)
+            cores = str(self._spark.sparkContext.defaultParallelism)
+            setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+            with temporary_settings(self._spark, setting):
+                self._last_listing = versions, self._folder.read("prices", _PRICES, versions)
         return self._last_listing[1]
 
 

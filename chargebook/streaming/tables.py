@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.session import temporary_setting
+from chargebook.session import temporary_settings
 from chargebook.storage.folders import VersionedFolder, write_parquet
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -26,7 +26,7 @@ def run_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     # State has no expiry here, so it is kept on disk, where it may outgrow the executors' memory.
-    with temporary_setting(changes.sparkSession, _STATE_STORE_SETTING, _ROCKS_DB):
+    with temporary_settings(changes.sparkSession, {_STATE_STORE_SETTING: _ROCKS_DB}):
         stream = writer.option("checkpointLocation", f"{root}/stream").start()
     stream.awaitTermination()
 

@@ -1,15 +1,15 @@
 """The building blocks against brute force, on skewed and odd rows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chargebook.operators.components import connected_components
-from chargebook.operators.joins import BROADCAST_SETTING, attach, lookup_table
-from chargebook.operators.partitions import spread
+from chargebook.operators.joins import BROADCAST_SETTING, attach, lookup_table, tiled_join
+from chargebook.operators.partitions import lies_in_runs, spread
 from chargebook.operators.portions import portions
 from chargebook.operators.quantiles import (
     GROUP_LIMIT_SETTING,
@@ -118,6 +118,38 @@ def test_a_lookup_table_is_broadcast_only_if_it_measures_small(spark, setting, l
     assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
 
 
+def test_the_other_side_of_a_large_lookup_table_is_not_broadcast_by_estimate(spark, setting):
+    setting(BROADCAST_SETTING, 100)
+    joined = spark.range(10).join(lookup_table(spark.range(100)), "id")
+    assert len(joined.collect()) == 10
+    assert "Broadcast" not in executed_plan(joined)
+
+
+def test_a_tiled_join_gives_every_match_once_and_shares_out_the_hot_key(spark):
+    keys = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id DIV 2 END AS key"
+    left = spark.range(600).selectExpr(keys, "id DIV 6 AS a")
+    right = spark.range(300, 750).selectExpr(keys, "id AS b")
+    tiled = tiled_join(left, right, "key", rows_per_tile=20)
+    rows = tiled.select("key", "a", "b", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:3] for row in rows], left.join(right, "key"))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
+
+
+@pytest.mark.parametrize(
+    ("key", "n_tasks", "expected"),
+    [
+        ("id DIV 9000", 8, True),
+        ("0", 8, True),
+        ("id % 9", 8, False),
+        ("id DIV 10", 8, False),
+        ("id DIV 9000", 1, False),
+    ],
+)
+def test_rows_lie_in_runs_unless_scattered_tiny_or_in_one_task(spark, key, n_tasks, expected):
+    rows = spark.range(0, 80_000, numPartitions=n_tasks).selectExpr(f"{key} AS key")
+    assert lies_in_runs(rows, "key") == expected
+
+
 def test_only_inputs_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     many = spark.range(0, 100, numPartitions=3 * cores)

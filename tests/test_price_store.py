@@ -1,16 +1,18 @@
 """The stored tidy table under repeated, forced and interrupted loads."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from chargebook.errors import JobError
 from chargebook.parsing.unpivot import map_columns
+from chargebook.plans import parse
 from chargebook.plans.parse import parse_files, store_mapped_files, unrecognised_payers
 from chargebook.schema import TIDY_COLUMNS
 from chargebook.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
-from chargebook.sources.price_files import RecordedFiles
+from chargebook.sources.price_files import RecordedFiles, recorded_files
 from chargebook.storage import price_store
 from chargebook.storage.price_store import PriceStore, read_prices
 from tests.building import TALL_FILE, WIDE_FILE, records, table
@@ -106,6 +108,27 @@ def test_force_replaces_only_the_chosen_files_that_give_prices(spark, tmp_path):
     assert all(path.read_bytes() == content for path, content in stored_before.items())
 
 
+def test_prices_written_in_place_are_those_written_after_a_shuffle(
+    spark, small_tables, tmp_path, monkeypatch
+):
+    stores = {in_runs: PriceStore(spark, f"{tmp_path}/{in_runs}") for in_runs in (True, False)}
+    for in_runs, store in stores.items():
+        monkeypatch.setattr(parse, "lies_in_runs", Mock(return_value=in_runs))
+        parse_files(recorded_files(spark, small_tables), store)
+    assert_same_rows(stores[True].read(), stores[False].read())
+
+
+def test_replaced_prices_are_never_opened(spark, tmp_path):
+    store = PriceStore(spark, str(tmp_path))
+    store.add(prices_of(spark, "a.csv", "b.csv"))
+    store.add(prices_of(spark, "a.csv", "a.csv"))
+    for part in tmp_path.glob("prices/*/*/*.parquet"):
+        if "a.csv" in pq.ParquetFile(part).read()["source_file"].to_pylist():
+            part.write_bytes(b"deliberately damaged for the test")
+    store.add(prices_of(spark, "a.csv", "a.csv", "a.csv"))
+    assert rows_per_file(store) == {"a.csv": 3, "b.csv": 1}
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert new_work_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
