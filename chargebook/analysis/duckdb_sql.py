@@ -178,6 +178,11 @@ FILE_FRESHNESS = f"""
     )
 """
 
+LATEST_EDITION_PRICES = f"""
+    SELECT * FROM charges
+    SEMI JOIN (SELECT * FROM ({FILE_FRESHNESS}) WHERE is_latest) USING (hospital_name, source_file)
+"""
+
 EDITION_PRICE_CHANGES = f"""
     WITH pairs AS (
         SELECT hospital_name, source_file AS new_file, lag(source_file) OVER (

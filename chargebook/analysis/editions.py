@@ -25,7 +25,8 @@ _PRICE_ID = ("price_high", "price_low")
 def file_dates(prices: DataFrame) -> DataFrame:
     """The latest readable date of each hospital's files; each distinct text is parsed once."""
     written = prices.select(*_FILE, "last_updated_on").distinct()
-    return written.groupBy(*_FILE).agg(F.max(published_date("last_updated_on")).alias("updated_date"))
+    latest = F.max(published_date("last_updated_on"))
+    return written.groupBy(*_FILE).agg(latest.alias("updated_date"))
 
 
 def freshness(prices: DataFrame, today: date) -> DataFrame:
@@ -42,6 +43,12 @@ def freshness(prices: DataFrame, today: date) -> DataFrame:
     )
 
 
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """The prices in each hospital's latest file, for comparisons that must not pool editions."""
+    latest = freshness(prices, REPORT_DATE).where("is_latest").select(*_FILE)
+    return attach(prices, lookup_table(latest), _FILE, "left_semi")
+
+
 def price_changes(prices: DataFrame) -> DataFrame:
     """Prices added, removed, raised and lowered between each two successive files of a hospital.
 
@@ -73,7 +80,9 @@ def price_changes(prices: DataFrame) -> DataFrame:
         )
         .where("old_file IS NOT NULL AND new_file IS NOT NULL")
     )
-    paired = sides.groupBy(*comparison, *_PRICE_ID).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    paired = sides.groupBy(*comparison, *_PRICE_ID).agg(
+        F.max("old").alias("old"), F.max("new").alias("new")
+    )
     return summarise(
         paired.withColumn("ratio", F.expr("new / old")),
         comparison,

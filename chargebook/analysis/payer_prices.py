@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.analysis.selections import payer_rates, positive
+from chargebook.analysis.selections import payer_rates, payer_rows, positive
 from chargebook.functions.keys import ITEM_ID, item_id
 from chargebook.operators.joins import attach
 from chargebook.operators.quantiles import median, summarise
-from chargebook.schema import ITEM, PAYER_RATE_TYPES
+from chargebook.schema import ITEM
 
 # The pseudo-payer under which hospitals publish one regulated rate for everyone.
 ALL_PAYERS = "All Payers"
@@ -73,10 +73,12 @@ def dispersion(prices: DataFrame) -> DataFrame:
 
 
 def payer_index(prices: DataFrame) -> DataFrame:
-    """What each payer pays at each hospital, as a multiple of the median for the very same items."""
+    """What each payer pays at each hospital, as a multiple of the median for the same items."""
     group = ["hospital_name", "payer_name"]
     rates = payer_rates(prices).select(*group, *item_id(), "rate_dollar")
-    items = summarise(rates, ITEM_ID, usual=median("rate_dollar"), is_comparable=_has_several_payers())
+    items = summarise(
+        rates, ITEM_ID, usual=median("rate_dollar"), is_comparable=_has_several_payers()
+    )
     ratios = attach(rates, items.where("is_comparable"), ITEM_ID).withColumn(
         "ratio", F.col("rate_dollar") / F.col("usual")
     )
@@ -92,7 +94,8 @@ def payer_index(prices: DataFrame) -> DataFrame:
 
 def cash_against_negotiated(prices: DataFrame) -> DataFrame:
     """Per hospital, how often paying cash beats a negotiated price for the same item."""
-    cash = positive(prices, "discounted_cash").groupBy(*item_id()).agg(F.min("rate_dollar").alias("cash"))
+    cash_rows = positive(prices, "discounted_cash")
+    cash = cash_rows.groupBy(*item_id()).agg(F.min("rate_dollar").alias("cash"))
     negotiated = positive(prices, "negotiated").select("hospital_name", *item_id(), "rate_dollar")
     return summarise(
         attach(negotiated, cash, ITEM_ID).withColumn("ratio", F.expr("cash / rate_dollar")),
@@ -111,9 +114,8 @@ def effective_prices(prices: DataFrame) -> DataFrame:
 
     A negotiated amount is preferred, then the hospital's estimate, then a percent of the gross.
     """
-    stated = prices.where(F.col("rate_type").isin(*PAYER_RATE_TYPES) & F.col("payer_name").isNotNull())
     contracts = summarise(
-        stated.selectExpr(
+        payer_rows(prices).selectExpr(
             "*",
             "if(rate_type = 'negotiated' AND rate_dollar > 0, rate_dollar, NULL) AS negotiated",
             "if(rate_type = 'estimated' AND rate_dollar > 0, rate_dollar, NULL) AS estimated",

@@ -82,11 +82,18 @@ def cheapest_hospitals(spark: SparkSession, tables: str) -> DataFrame:
     return market.cheapest(read_table(spark, tables, "charges"))
 
 
-def file_freshness(spark: SparkSession, tables: str, today: date = editions.REPORT_DATE) -> DataFrame:
+def file_freshness(
+    spark: SparkSession, tables: str, today: date = editions.REPORT_DATE
+) -> DataFrame:
     """How old each stored file is, and which is each hospital's latest."""
     return editions.freshness(read_table(spark, tables, "charges"), today)
 
 
+def latest_edition_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """The tidy table without the files that a hospital has since replaced."""
+    return editions.latest_prices(read_table(spark, tables, "charges"))
+
+
 def edition_price_changes(spark: SparkSession, tables: str) -> DataFrame:
     """What changed between each hospital's successive files."""
     return editions.price_changes(read_table(spark, tables, "charges"))

@@ -30,7 +30,8 @@ def hospital_lines(prices: DataFrame) -> DataFrame:
         )
     )
     codes = prices.groupBy("hospital_name").agg(F.count_distinct(*CODE).alias("n_codes"))
-    gross = summarise(prices.where("rate_type = 'gross'"), ["hospital_name"], gross=median("rate_dollar"))
+    gross_rows = prices.where("rate_type = 'gross'")
+    gross = summarise(gross_rows, ["hospital_name"], gross=median("rate_dollar"))
     return (
         contracts.join(codes, "hospital_name")
         .join(gross, "hospital_name", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.schema import PROCEDURE_CODE_TYPES
+from chargebook.schema import PAYER_RATE_TYPES, PROCEDURE_CODE_TYPES
 
 
 def positive(prices: DataFrame, *rate_types: str) -> DataFrame:
@@ -12,6 +12,11 @@ def positive(prices: DataFrame, *rate_types: str) -> DataFrame:
     return rows.where(F.col("rate_type").isin(*rate_types)) if rate_types else rows
 
 
+def payer_rows(prices: DataFrame) -> DataFrame:
+    """Negotiated and estimated prices that name their payer, with or without a dollar amount."""
+    return prices.where(F.col("rate_type").isin(*PAYER_RATE_TYPES)).where("payer_name IS NOT NULL")
+
+
 def payer_rates(prices: DataFrame) -> DataFrame:
     """Positive negotiated dollar amounts that name their payer."""
     return positive(prices, "negotiated").where("payer_name IS NOT NULL")

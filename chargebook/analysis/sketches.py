@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargebook.analysis.selections import payer_rows
 from chargebook.functions.keys import row_hash
 from chargebook.operators.joins import attach, lookup_table
-from chargebook.schema import CODE, ITEM, PAYER_RATE_TYPES
+from chargebook.schema import CODE, ITEM
 from chargebook.storage.folders import VersionedFolder, write_parquet
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
@@ -80,9 +81,8 @@ class PayerReach:
         if versions := folder.versions():
             added = lookup_table(folder.read("files", self._FILES, versions).drop("version"))
             prices = attach(prices, added, ["source_file"], "left_anti")
-        contracts = prices.where(F.col("rate_type").isin(*PAYER_RATE_TYPES))
         sketches = (
-            contracts.where("payer_name IS NOT NULL")
+            payer_rows(prices)
             .select("payer_name", *(row_hash(key).alias(name) for name, key in _REACH.items()))
             .groupBy("payer_name")
             .agg(F.count("*").alias("n_prices"), *(_sketch(F.col(n)).alias(n) for n in _REACH))

@@ -6,7 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("plans", "parsing", "provenance", "analysis", "quality", "matching", "models", "streaming")
+PACKAGES = (
+    "plans",
+    "parsing",
+    "provenance",
+    "analysis",
+    "quality",
+    "matching",
+    "models",
+    "streaming",
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

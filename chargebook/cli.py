@@ -8,10 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargebook.analysis.editions import latest_prices
 from chargebook.catalog import named_queries
 from chargebook.errors import JobError
 from chargebook.functions.payers import PAYER_RULES, PayerRule, rules_from_json
+from chargebook.parsing.columns import header_columns
 from chargebook.parsing.inspection import file_shapes
+from chargebook.parsing.layouts import describe_files
 from chargebook.plans import parse, refresh, reporting, sample, sources
 from chargebook.plans.progress import log
 from chargebook.provenance.registry import RegistryStore
@@ -32,12 +35,14 @@ _OPTIONS = {
     "folder": {"help": "the download folder"},
     "name": {"help": "a query that the list command shows"},
     "sql": {"nargs": "?", "help": "Spark SQL on the table charges"},
+    "--columns": {"action": "store_true", "help": "list each header cell with its role and payer"},
     "--csv": {"metavar": "FOLDER", "help": "write the whole result here instead of showing it"},
     "--file": {"type": Path, "help": "read the SQL from this file"},
     "--force": {"action": "store_true", "help": "do again what is already done"},
     "--initial": {"help": "a CSV sheet or .parquet table to start a new registry from"},
     "--interval": {"help": "keep looking for files this often, such as '1 minute'"},
     "--into": {"help": "write to this store instead, leaving replaced rows behind"},
+    "--latest": {"action": "store_true", "help": "use only each hospital's latest file"},
     "--limit": {"type": int, "default": reporting.ROWS_DISPLAYED, "help": "rows to show"},
     "--only": {"help": "only names that contain this text, in any case"},
     "--out": {"required": True, "help": "the folder to write to"},
@@ -79,6 +84,11 @@ def _initial(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return locations.registry_at(spark, args.initial) if args.initial else None
 
 
+def _prices(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    prices = read_prices(spark, args.store)
+    return latest_prices(prices) if args.latest else prices
+
+
 @_command("visit", "--sites", "--responses", "--pause")
 def _visit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Request each site's pointer file and add the answers to the table of responses."""
@@ -128,11 +138,13 @@ def _import_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     sources.import_uploads(uploads, RegistryStore(spark, args.registry))
 
 
-@_command("inspect", "files", *_RESULT_OPTIONS)
+@_command("inspect", "files", "--columns", *_RESULT_OPTIONS)
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the metadata, layout, payers and unknown columns of price files."""
     files = DownloadedFiles(locations.raw_files_at(spark, args.files))
     parse.require_files(files)
+    if args.columns:
+        return header_columns(describe_files(files)).orderBy("source_file", "column_no")
     return file_shapes(files).orderBy("file_name")
 
 
@@ -172,18 +184,18 @@ def _renormalise(spark: SparkSession, args: argparse.Namespace) -> None:
     parse.renormalise(read_prices(spark, args.store), target, _rules(args))
 
 
-@_command("report", "--store", *_RESULT_OPTIONS)
+@_command("report", "--store", "--latest", *_RESULT_OPTIONS)
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one line per hospital of the stored tidy table."""
-    return reporting.report_hospitals(read_prices(spark, args.store))
+    return reporting.report_hospitals(_prices(spark, args))
 
 
-@_command("query", "sql", "--file", "--store", *_RESULT_OPTIONS)
+@_command("query", "sql", "--file", "--store", "--latest", *_RESULT_OPTIONS)
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL against the stored tidy table, which is called charges."""
     if bool(args.sql) == bool(args.file):
         raise JobError("Give the SQL either as text or with --file.")
-    return reporting.run_sql(read_prices(spark, args.store), args.sql or _read_text(args.file))
+    return reporting.run_sql(_prices(spark, args), args.sql or _read_text(args.file))
 
 
 @_command("validate", "--store", "--out", *_RESULT_OPTIONS)

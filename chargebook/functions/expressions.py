@@ -27,6 +27,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by ``AND``; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def look_up(entries: Mapping[str, str], key: Column) -> Column:
     """The text that a short fixed table has for ``key``; null if it has none."""
     table = F.expr("map" + sql_list(text for entry in entries.items() for text in entry))

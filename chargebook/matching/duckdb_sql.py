@@ -42,7 +42,8 @@ PAYER_SPELLING_CLUSTERS = f"""
     ),
     {_REACH}
     SELECT own.node AS spelling, own.n_rows,
-        first(other ORDER BY member.n_rows DESC, other) AS proposed_spelling, count(*) AS cluster_size
+        first(other ORDER BY member.n_rows DESC, other) AS proposed_spelling,
+        count(*) AS cluster_size
     FROM nodes own JOIN reach USING (node) JOIN nodes member ON member.node = other
     GROUP BY ALL
 """

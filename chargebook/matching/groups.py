@@ -93,11 +93,12 @@ def code_crosswalk(tall_rows: DataFrame) -> DataFrame:
         .select(*nodes)
         .toDF(*CODE_CELLS)
     )
-    slot_pairs = [F.struct(F.least(*pair), F.greatest(*pair)) for pair in combinations(CODE_CELLS, 2)]
+    slot_pairs = [F.struct(F.least(a, b), F.greatest(a, b)) for a, b in combinations(CODE_CELLS, 2)]
+    mentioned = listed.select(F.explode(F.array(*CODE_CELLS)).alias("node"))
     edges = listed.select(F.inline(F.array(*slot_pairs))).where("col1 != col2").distinct()
     codes = (
         edges.selectExpr("explode(array(col1, col2)) AS node", "1 AS link")
-        .unionByName(listed.select(F.explode(F.array(*CODE_CELLS)).alias("node")), allowMissingColumns=True)
+        .unionByName(mentioned, allowMissingColumns=True)
         .where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.count("link").alias("n_links"))

@@ -71,7 +71,8 @@ class CodeTypeModel:
 def classified_codes(prices: DataFrame) -> DataFrame:
     """Predictions for the codes stored as ``UNKNOWN``, and for held-out codes to judge them by."""
     is_labelled = F.col("code_type").isin(*LABELS)
-    codes = checkpoint(prices.where(is_labelled | (F.col("code_type") == "UNKNOWN")).select(*CODE).distinct())
+    relevant = prices.where(is_labelled | (F.col("code_type") == "UNKNOWN"))
+    codes = checkpoint(relevant.select(*CODE).distinct())
     is_training = is_labelled & ~is_held_out("code")
     asked = codes.where(~is_training)
     return asked.join(CodeTypeModel.fit(codes.where(is_training)).predict(asked), "code", "left")

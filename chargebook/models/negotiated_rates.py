@@ -24,11 +24,12 @@ _CONTRACT = ["hospital_name", "payer_name"]
 
 
 def rate_examples(prices: DataFrame) -> DataFrame:
-    """The median gross and negotiated price for each hospital, procedure and payer that has both."""
+    """The median gross and negotiated price of each hospital, procedure and payer with both."""
     offer, rows = ["hospital_name", *CODE], procedures(prices)
     gross = summarise(positive(rows, "gross"), offer, gross_dollar=median("rate_dollar"))
-    actual = summarise(payer_rates(rows), [*offer, "payer_name"], actual_dollar=median("rate_dollar"))
-    return attach(actual, gross, offer).select(*offer, "payer_name", "gross_dollar", "actual_dollar")
+    example = [*offer, "payer_name"]
+    actual = summarise(payer_rates(rows), example, actual_dollar=median("rate_dollar"))
+    return attach(actual, gross, offer).select(*example, "gross_dollar", "actual_dollar")
 
 
 def _typical(value: str) -> Column:
@@ -54,7 +55,9 @@ class RateModel:
                 F.count("*").alias("n_examples"),
             )
         )
-        hospitals = contracts.groupBy("hospital_name").agg(_typical("contract_share").alias("hospital_share"))
+        hospitals = contracts.groupBy("hospital_name").agg(
+            _typical("contract_share").alias("hospital_share")
+        )
         payers = (
             attach(contracts, hospitals, ["hospital_name"])
             .groupBy("payer_name")
@@ -71,7 +74,8 @@ class RateModel:
         prior = F.coalesce("hospital_share", F.lit(self.overall)) + F.zeroifnull("payer_shift")
         trust = F.col("n_examples") / (F.col("n_examples") + PRIOR_EXAMPLES)
         share = prior + F.zeroifnull(trust * (F.col("contract_share") - prior))
-        return known.select(*rows.columns, (F.col("gross_dollar") * F.exp(share)).alias("predicted_dollar"))
+        predicted = F.col("gross_dollar") * F.exp(share)
+        return known.select(*rows.columns, predicted.alias("predicted_dollar"))
 
 
 def held_out_predictions(prices: DataFrame) -> DataFrame:

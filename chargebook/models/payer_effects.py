@@ -1,8 +1,8 @@
 """How much more or less each payer pays, after allowing for the items that it has contracts on.
 
-The model is ``ln(price) = item effect + payer effect``, fitted by least squares with a ridge penalty
-of 1 on the payer effects. An item's best effect is its mean residual, so the item effects drop out
-and leave one linear equation per payer::
+The model is ``ln(price) = item effect + payer effect``, fitted by least squares with a ridge
+penalty of 1 on the payer effects. An item's best effect is its mean residual, so the item effects
+drop out and leave one linear equation per payer::
 
     (sum over its prices of the payer effect's deviation from the item mean) + payer effect
         = sum over its prices of ln(price)'s deviation from the item mean
@@ -64,7 +64,8 @@ def _solve_directly(cells: DataFrame, names: pa.Array) -> np.ndarray:
         yield pa.record_batch({"entry": used, "term": equations.flat[used]})
 
     # An item has at most one cell per payer, and the number of payers has been checked.
-    items = cells.groupBy(*ITEM_ID).agg(F.expr("collect_list(struct(payer_name, n, value)) AS cells"))
+    cell = F.struct("payer_name", "n", "value")
+    items = cells.groupBy(*ITEM_ID).agg(F.collect_list(cell).alias("cells"))
     terms = items.select("cells").mapInArrow(sum_equations, "entry long, term double")
     summed = terms.groupBy("entry").agg(F.sum("term").alias("term")).toArrow()
     equations = np.zeros((size, size + 1))
@@ -87,7 +88,9 @@ def _add_items(equations: np.ndarray, items: pa.ListArray, names: pa.Array) -> N
 
 def _deviations(cells: DataFrame) -> DataFrame:
     """Per payer, the summed ``deviation`` of ``value`` from item means, and the matrix diagonal."""
-    items = cells.groupBy(*ITEM_ID).agg(F.expr("sum(n * value) / sum(n) AS mean"), F.sum("n").alias("total"))
+    items = cells.groupBy(*ITEM_ID).agg(
+        F.expr("sum(n * value) / sum(n) AS mean"), F.sum("n").alias("total")
+    )
     return (
         attach(cells, items, ITEM_ID)
         .groupBy("payer_name")
@@ -105,12 +108,14 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     )
     state, last_norm = checkpoint(state), 1.0
     for _ in range(_MAX_ITERATIONS):
-        worst, norm = state.selectExpr("max(abs(residual))", "sum(residual * residual / diagonal)").first()
+        errors = state.selectExpr("max(abs(residual))", "sum(residual * residual / diagonal)")
+        worst, norm = errors.first()
         if worst < TOLERANCE:
             return state.select("payer_name", "effect")
         direction = F.expr("residual / diagonal") + F.col("direction") * (norm / last_norm)
         state, last_norm = state.withColumn("direction", direction), norm
-        moved = attach(cells.drop("value"), state.selectExpr("payer_name", "direction AS value"), ["payer_name"])
+        directions = state.selectExpr("payer_name", "direction AS value")
+        moved = attach(cells.drop("value"), directions, ["payer_name"])
         state = checkpoint(
             state.join(_deviations(moved).drop("diagonal"), "payer_name")
             .withColumn("change", F.expr("deviation + direction"))

@@ -23,7 +23,9 @@ _MAX_ITERATIONS = 200
 def discount_ratios(prices: DataFrame) -> DataFrame:
     """Each hospital's median cash and negotiated price as a share of the item's gross charge."""
     gross = positive(prices, "gross").groupBy(*item_id()).agg(F.max("rate_dollar").alias("gross"))
-    discounted = positive(prices, *RATIOS.values()).select("hospital_name", *item_id(), "rate_type", "rate_dollar")
+    discounted = positive(prices, *RATIOS.values()).select(
+        "hospital_name", *item_id(), "rate_type", "rate_dollar"
+    )
     shares = attach(discounted, gross, ITEM_ID).selectExpr(
         "hospital_name",
         *(

@@ -47,7 +47,9 @@ TALL_ROLE_COLUMNS = {
 ITEM_TEXTS = ("description", "modifiers", "setting", "billing_class")
 FILE_FACTS = ("source_file", "hospital_name", "hospital_ein", "last_updated_on")
 
-_BAR = r"(?U)\s*+\|\s*+"
+# What separates the pieces of a header cell.
+BAR = r"(?U)\s*+\|\s*+"
+
 _ROLE_COLUMNS = tuple(f"{role}_column" for role in ROLE_ENDINGS)
 
 
@@ -62,19 +64,20 @@ def header_columns(described: DataFrame, *carried: str) -> DataFrame:
     is_hospital_wide = "layout = 'wide' AND start = 'standard_charge' AND size(pieces) = 2"
     is_payers = f"role IN {sql_list(ROLE_ENDINGS)}"
     endings = {**ROLE_ENDINGS, "ignored": ("negotiated_algorithm", *PRICELESS_PAYER_COLUMNS)}
+    by_ending = (f"WHEN ending IN {sql_list(ends)} THEN '{name}'" for name, ends in endings.items())
     role = f"""CASE
         WHEN layout != 'wide' OR size(pieces) = 1 OR ({is_hospital_wide}) THEN 'plain'
         WHEN start IN {sql_list(ITEM_COLUMN_STARTS)} THEN 'plain'
         WHEN start IN {sql_list(PRICELESS_PAYER_COLUMNS)} THEN 'ignored'
         WHEN start != 'standard_charge' THEN 'unknown'
         WHEN start IS NULL THEN NULL
-        {" ".join(f"WHEN ending IN {sql_list(ends)} THEN '{name}'" for name, ends in endings.items())}
+        {" ".join(by_ending)}
         ELSE 'unknown'
     END AS role"""
     return (
         described.selectExpr(*kept, "posexplode_outer(header) AS (column_no, cell)")
         .withColumn("column_name", strip("cell"))
-        .withColumn("pieces", F.split("column_name", _BAR))
+        .withColumn("pieces", F.split("column_name", BAR))
         .selectExpr("*", "lower(pieces[0]) AS start", "lower(nvl(get(pieces, 3), '')) AS ending")
         .selectExpr("*", role)
         .selectExpr(
@@ -188,7 +191,9 @@ def _contract(dollar: str, percent: str, method: str, estimated: str, **names: s
 
 
 def _hospital_wide_columns() -> str:
-    prices = (_price(name, _position(f"standard_charge|{name}")) for name in HOSPITAL_WIDE_RATE_TYPES)
+    prices = (
+        _price(name, _position(f"standard_charge|{name}")) for name in HOSPITAL_WIDE_RATE_TYPES
+    )
     return f"array({', '.join(prices)})"
 
 

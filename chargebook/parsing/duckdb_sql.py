@@ -57,7 +57,8 @@ FILE_TABLES = rf"""
     ),
     layouts AS MATERIALIZED (
         SELECT source_file, header_no, n_columns, layout,
-            coalesce(stated_name, regexp_replace(source_file, '(.)\.[^.]+$', '\1')) AS hospital_name,
+            coalesce(stated_name, regexp_replace(source_file, '(.)\.[^.]+$', '\1'))
+                AS hospital_name,
             {ein("source_file")} AS hospital_ein, last_updated_on
         FROM (SELECT DISTINCT source_file FROM mrf_records)
         LEFT JOIN headers USING (source_file) LEFT JOIN stated USING (source_file)
@@ -109,7 +110,8 @@ FILE_TABLES = rf"""
         FROM (
             SELECT source_file, plain_key, column_no FROM wide_columns WHERE role = 'plain'
             UNION ALL
-            SELECT source_file, lower(column_name), column_no FROM header_cells WHERE layout = 'tall'
+            SELECT source_file, lower(column_name), column_no
+            FROM header_cells WHERE layout = 'tall'
         ) GROUP BY ALL
     ),
     named AS MATERIALIZED (
@@ -227,7 +229,8 @@ RECORD_RECONCILIATION = f"""
 _SLOTS = f"""
     slots AS (
         SELECT * REPLACE (
-            {cleaned("code")} AS code, upper(coalesce({cleaned("code_type")}, 'UNKNOWN')) AS code_type,
+            {cleaned("code")} AS code,
+            upper(coalesce({cleaned("code_type")}, 'UNKNOWN')) AS code_type,
             {cleaned("payer_name")} AS payer_name, {cleaned("plan_name")} AS plan_name
         )
         FROM (
@@ -284,25 +287,55 @@ HOSPITAL_WIDE_DEDUP = f"""
     GROUP BY ALL
 """
 
-ALLOWED_AMOUNT_STATISTICS = f"""
-    WITH {_SLOTS},
-    numbers AS (
-        SELECT *, {stripped("allowed_count")} AS claims,
-            [{amount("percentile_10")}, {amount("median_amount")}, {amount("percentile_90")}] AS stats,
-            list_filter(stats, lambda x: x IS NOT NULL) AS readable
-        FROM slots WHERE payer_name IS NOT NULL
-    )
-    SELECT * FROM (
-        SELECT row_id, slot, unnest(['allowed_p10', 'allowed_median', 'allowed_p90']) AS rate_type,
-            code, code_type, payer_name, plan_name, unnest(stats) AS rate_dollar,
-            CASE WHEN regexp_full_match(claims, '[0-9]{{1,9}}') THEN claims::bigint END AS n_claims,
-            readable = list_sort(readable) AS in_order
-        FROM numbers
-    ) WHERE rate_dollar IS NOT NULL
+
+def _allowed_amounts(origin: str) -> str:
+    """The statistics in a table ``slots`` that has the cells of the feed and one code per row."""
+    return f"""
+        SELECT * FROM (
+            SELECT {origin}, slot::int AS slot,
+                unnest(['allowed_p10', 'allowed_median', 'allowed_p90']) AS rate_type,
+                code, code_type, payer_name, plan_name, unnest(stats) AS rate_dollar,
+                if(regexp_full_match(claims, '[0-9]{{1,9}}'), claims, NULL)::bigint AS n_claims,
+                readable = list_sort(readable) AS in_order
+            FROM (
+                SELECT *, {stripped("allowed_count")} AS claims,
+                    list_transform([percentile_10, median_amount, percentile_90],
+                        lambda written: {amount("written")}) AS stats,
+                    list_filter(stats, lambda x: x IS NOT NULL) AS readable
+                FROM slots WHERE payer_name IS NOT NULL
+            )
+        ) WHERE rate_dollar IS NOT NULL
+    """
+
+
+ALLOWED_AMOUNT_STATISTICS = f"WITH {_SLOTS} {_allowed_amounts('row_id')}"
+
+FILE_ALLOWED_AMOUNTS = f"""
+    WITH {FILE_TABLES},
+    statistics AS (
+        SELECT source_file, record_no, pieces[2] AS payer_name, pieces[3] AS plan_name,
+            arg_max_null(value, column_no) FILTER (statistic = '10th_percentile') AS percentile_10,
+            arg_max_null(value, column_no) FILTER (statistic = 'median_amount') AS median_amount,
+            arg_max_null(value, column_no) FILTER (statistic = '90th_percentile') AS percentile_90,
+            arg_max_null(value, column_no) FILTER (statistic = 'count') AS allowed_count
+        FROM (
+            SELECT source_file, record_no, pieces, column_no, cells[column_no + 1] AS value,
+                if(head = 'standard_charge', tail, head) AS statistic
+            FROM roles JOIN records USING (source_file) WHERE role = 'ignored'
+        )
+        GROUP BY ALL
+        UNION ALL
+        SELECT source_file, record_no, cell['payer_name'], cell['plan_name'],
+            cell['10th_percentile'], cell['median_amount'], cell['90th_percentile'], cell['count']
+        FROM named WHERE layout = 'tall'
+    ),
+    slots AS (SELECT * FROM coded JOIN statistics USING (source_file, record_no))
+    {_allowed_amounts("hospital_name, source_file, record_no")}
 """
 
 UNMAPPED_PAYERS = f"""
-    SELECT (row_number() OVER (ORDER BY count(*) DESC, min((source_file, row_id))))::int AS position,
+    SELECT
+        (row_number() OVER (ORDER BY count(*) DESC, min((source_file, row_id))))::int AS position,
         name AS payer_name, count(*) AS n_prices
     FROM (SELECT *, {collapsed("payer_name")} AS name FROM ({TALL_PAYER_PRICES}))
     WHERE {recognised_payer("name")} IS NULL

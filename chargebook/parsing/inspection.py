@@ -1,4 +1,4 @@
-"""Looking at price files before and after parsing: their shape, their size, and what is left out."""
+"""Looking at price files before and after parsing: their shape and size, and what is left out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.functions.money import amount
-from chargebook.functions.text import clean
+from chargebook.functions.text import strip
 from chargebook.schema import CODE, HOSPITAL_WIDE_RATE_TYPES
 
 # What makes a hospital-wide price of a tall file distinct. The code alone would not do: one code
@@ -23,26 +23,26 @@ HOSPITAL_WIDE_KEY = (
 
 
 def code_entry(slot: Column, code: Column | str, code_type: Column | str) -> Column:
-    """``struct<slot, code, code_type>`` from two cells; a missing type is ``UNKNOWN``."""
+    """``struct<slot, code, code_type>`` from two cells, stripped and the type in upper case."""
     return F.struct(
-        slot.alias("slot"),
-        clean(code).alias("code"),
-        F.coalesce(F.upper(clean(code_type)), F.lit("UNKNOWN")).alias("code_type"),
+        slot.alias("slot"), strip(code).alias("code"), F.upper(strip(code_type)).alias("code_type")
     )
 
 
 def present_codes(entries: Column) -> Column:
     """The code entries that have a code."""
-    return F.filter(entries, lambda entry: entry["code"].isNotNull())
+    return F.filter(entries, lambda entry: entry["code"] != "")
 
 
-def once_per_code(rows: DataFrame, wanted: Column) -> DataFrame:
-    """Repeat each ``wanted`` row for every entry of its array ``codes``.
+def once_per_code(rows: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Repeat each ``wanted`` row for every entry of its ``codes``; a missing type is ``UNKNOWN``.
 
     The condition is part of the generator rather than a filter, which the optimizer would push
     beneath the parsing that it depends on and so run that parsing twice.
     """
-    return rows.select("*", F.inline(F.when(wanted, F.col("codes")))).drop("codes")
+    codes = F.col("codes") if wanted is None else F.when(wanted, F.col("codes"))
+    repeated = rows.select("*", F.inline(codes)).drop("codes")
+    return repeated.withColumn("code_type", F.expr("if(code_type != '', code_type, 'UNKNOWN')"))
 
 
 def has_amount() -> Column:

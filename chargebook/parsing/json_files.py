@@ -101,5 +101,6 @@ def _stated_rates() -> Column:
         "negotiated", "p.standard_charge_dollar", "p.standard_charge_percentage", payer=True
     )
     estimated = rate("estimated", "p.estimated_amount", payer=True)
-    per_payer = f"transform(nvl(payers_information, array()), p -> array({negotiated}, {estimated}))"
+    payers = "nvl(payers_information, array())"
+    per_payer = f"transform({payers}, p -> array({negotiated}, {estimated}))"
     return F.expr(f"array({hospital_wide}) || flatten({per_payer})")

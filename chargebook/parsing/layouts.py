@@ -1,7 +1,7 @@
 """What the opening records of a price file say: hospital facts, header and layout.
 
 Records 0 and 1 hold metadata keys and values, and the header follows somewhere in the opening. A
-*tall* file names the payer in a column; a *wide* one has a group of columns for each payer and plan.
+*tall* file names the payer in a column; a *wide* one has a group of columns per payer and plan.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -28,7 +28,7 @@ TERM_RULES = {
 def with_recognised_payer(
     rows: DataFrame, name: str, rules: Sequence[PayerRule] = PAYER_RULES
 ) -> DataFrame:
-    """``rows`` with ``recognised``: the canonical name for the column ``name``, if a rule has one."""
+    """``rows`` with ``recognised``: the canonical name that a rule has for the column ``name``."""
     folded = rows.withColumn("recognised", fold(name))
     return folded.withColumn("recognised", recognised_payer(F.col("recognised"), rules))
 

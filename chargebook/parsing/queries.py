@@ -6,6 +6,7 @@ Each function takes the folder that holds the input tables and returns one resul
 from pyspark.sql import DataFrame, SparkSession
 
 from chargebook.parsing import columns, inspection, layouts, normalise, tall_feed, unpivot
+from chargebook.parsing.allowed_amounts import allowed_amounts_in_files
 from chargebook.sources.price_files import downloaded_files, recorded_files
 from chargebook.sources.tables import read_table
 
@@ -75,6 +76,11 @@ def tall_file_prices(spark: SparkSession, tables: str) -> DataFrame:
     return unpivot.file_prices(recorded_files(spark, tables), "tall")
 
 
+def file_allowed_amounts(spark: SparkSession, tables: str) -> DataFrame:
+    """The allowed-amount statistics of the large wide and tall files."""
+    return allowed_amounts_in_files(recorded_files(spark, tables))
+
+
 def code_unpivot(spark: SparkSession, tables: str) -> DataFrame:
     """A row for each billing code in the feed."""
     return tall_feed.row_codes(read_table(spark, tables, "tall_rows"))
@@ -97,7 +103,7 @@ def hospital_wide_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 def allowed_amount_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """The feed's allowed-amount statistics as rate types of their own."""
-    return tall_feed.allowed_amounts(read_table(spark, tables, "tall_rows"))
+    return tall_feed.allowed_amounts_in_feed(read_table(spark, tables, "tall_rows"))
 
 
 def unmapped_payers(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_prices(files: PriceFiles, maps: Measured, per_hospital: int) -> DataFrame:
-    """``position`` and the tidy columns of each hospital's first prices, its files taken by name."""
+    """``position`` and tidy columns of each hospital's first prices, its files taken by name."""
     prices = _first_of_each_file(files, maps, per_hospital)
     # Only one row per file passes through this window, however many prices a hospital has.
     earlier_files = (

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargebook.functions.money import amount, claims_a_price, whole_number
+from chargebook.functions.money import amount, claims_a_price
 from chargebook.functions.payers import PAYER_RULES, PayerRule
-from chargebook.functions.text import clean, collapse, is_filled, strip
+from chargebook.functions.text import clean, collapse, is_filled
+from chargebook.parsing.allowed_amounts import STATISTIC_CELLS, allowed_amounts
 from chargebook.parsing.columns import ITEM_TEXTS
 from chargebook.parsing.items import (
     HOSPITAL_WIDE_KEY,
@@ -33,11 +34,6 @@ HOSPITAL_WIDE_CELLS = {
     "min": "min_charge",
     "max": "max_charge",
 }
-ALLOWED_AMOUNT_CELLS = {
-    "allowed_median": "median_amount",
-    "allowed_p10": "percentile_10",
-    "allowed_p90": "percentile_90",
-}
 
 
 def _codes() -> Column:
@@ -56,7 +52,7 @@ def _amounts(*names: str) -> list[Column]:
 
 def row_codes(rows: DataFrame) -> DataFrame:
     """One row for each billing code of a feed row."""
-    return rows.select("row_id", F.inline(_codes()))
+    return once_per_code(rows.select("row_id", _codes()))
 
 
 def row_amounts(rows: DataFrame) -> DataFrame:
@@ -77,7 +73,7 @@ def item_cells(rows: DataFrame) -> DataFrame:
 
 
 def distinct_hospital_wide_prices(rows: DataFrame) -> DataFrame:
-    """Each gross, cash, minimum and maximum price once per item, with the row that first gave it."""
+    """Each gross, cash, minimum and maximum price once per item, with the first row to give it."""
     first = first_hospital_wide_prices(item_cells(rows), "row_id")
     return first.select(*HOSPITAL_WIDE_KEY, "billing_class", F.col("row_id").alias("first_row_id"))
 
@@ -113,36 +109,12 @@ def payer_prices(rows: DataFrame) -> DataFrame:
     )
 
 
-def allowed_amounts(rows: DataFrame) -> DataFrame:
-    """What payers really allowed, as the 2026 template reports it: one rate type per statistic.
-
-    ``in_order`` is false where a row's percentiles and median contradict each other.
-    """
-    statistics = rows.where(is_filled("payer_name")).select(
-        "row_id",
-        _codes(),
-        *_cleaned("payer_name", "plan_name"),
-        *_amounts(*ALLOWED_AMOUNT_CELLS.values()),
-        whole_number(strip("allowed_count"), max_digits=9).alias("n_claims"),
-    )
-    cells = ", ".join(f"'{rate_type}', {cell}" for rate_type, cell in ALLOWED_AMOUNT_CELLS.items())
-    rates = statistics.selectExpr(
-        "*",
-        f"stack({len(ALLOWED_AMOUNT_CELLS)}, {cells}) AS (rate_type, rate_dollar)",
-        """(percentile_10 > median_amount OR median_amount > percentile_90
-            OR percentile_10 > percentile_90) IS NOT TRUE AS in_order""",
-    )
-    return once_per_code(rates, F.col("rate_dollar").isNotNull()).select(
-        "row_id",
-        "slot",
-        "rate_type",
-        *CODE,
-        "payer_name",
-        "plan_name",
-        "rate_dollar",
-        "n_claims",
-        "in_order",
+def allowed_amounts_in_feed(rows: DataFrame) -> DataFrame:
+    """The allowed-amount statistics of the rows that name a payer, by ``row_id``."""
+    contracts = rows.where(is_filled("payer_name")).select(
+        "row_id", _codes(), *_cleaned("payer_name", "plan_name"), *STATISTIC_CELLS.values()
     )
+    return allowed_amounts(contracts, "row_id")
 
 
 def commonest_unmapped_payers(
@@ -161,11 +133,12 @@ def commonest_unmapped_payers(
     # Recognised names are ranked last and dropped after the limit. A filter ahead of it would be
     # pushed beneath the aggregation and run the rules on every row.
     order = [F.col("recognised").isNotNull(), F.desc("n_prices"), "first_seen"]
+    among_the_top = Window.partitionBy("recognised").orderBy(*order)
     return (
         with_recognised_payer(per_name, "payer_name", rules)
         .orderBy(*order)
         .limit(top)
         .where("recognised IS NULL")
-        .withColumn("position", F.row_number().over(Window.partitionBy("recognised").orderBy(*order)))
+        .withColumn("position", F.row_number().over(among_the_top))
         .select("position", "payer_name", "n_prices")
     )

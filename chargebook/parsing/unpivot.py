@@ -14,7 +14,6 @@ from chargebook.functions.csv_text import is_blank_record, split_cells
 from chargebook.functions.money import amount
 from chargebook.functions.payers import PayerRule
 from chargebook.functions.text import clean
-from chargebook.functions.vocabulary import standard_code_type
 from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import FILE_FACTS, ITEM_TEXTS, column_maps
 from chargebook.parsing.items import (
@@ -60,16 +59,16 @@ def unpivot_in_parts(
     records: DataFrame, maps: Measured, rules: Sequence[PayerRule] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of ``unpivot`` that stay in the task of their record, and those that do not."""
-    items = _items(records, maps).where("record_no > header_no")
+    items = record_items(records, maps).where("record_no > header_no")
     deduplicated = _repeated_prices(items.where("layout = 'tall'"))
     if rules is None:
-        listed = _listed_prices(items)
+        listed = once_per_code(_listed_prices(items), has_amount())
     else:
-        items = normalise_items(items.withColumn("codes", F.transform("codes", _standard_code)))
-        listed = normalise_contracts(_listed_prices(items), rules)
+        contracts = normalise_contracts(_listed_prices(normalise_items(items)), rules)
+        listed = normalise_codes(once_per_code(contracts, has_amount()))
         deduplicated = normalise_codes(normalise_items(deduplicated))
     columns = (*TIDY_COLUMNS, "layout", *READING_ORDER)
-    return once_per_code(listed, has_amount()).select(*columns), deduplicated.select(*columns)
+    return listed.selectExpr(*columns), deduplicated.selectExpr(*columns)
 
 
 def classify_records(records: DataFrame, maps: Measured) -> DataFrame:
@@ -84,7 +83,7 @@ def classify_records(records: DataFrame, maps: Measured) -> DataFrame:
         .when(F.exists(_possible_prices(), _is_stated), "priced")
         .otherwise("no_price")
     )
-    return _items(records, maps).select("source_file", "layout", fate.alias("fate"))
+    return record_items(records, maps).select("source_file", "layout", fate.alias("fate"))
 
 
 def stated_rate_types(records: DataFrame, maps: Measured) -> DataFrame:
@@ -95,14 +94,14 @@ def stated_rate_types(records: DataFrame, maps: Measured) -> DataFrame:
 
     types = F.when(F.size("codes") > 0, F.filter(F.array_distinct("prices.rate_type"), is_stated))
     return (
-        _items(records, maps)
+        record_items(records, maps)
         .where("record_no > header_no")
         .withColumn("prices", _possible_prices())
         .select("source_file", F.explode(types).alias("rate_type"))
     )
 
 
-def _items(records: DataFrame, maps: Measured) -> DataFrame:
+def record_items(records: DataFrame, maps: Measured) -> DataFrame:
     """Each record with its file's map, its ``cells``, its ``codes`` and its named texts.
 
     A cell is null if the file has no such column or the record is too short.
@@ -123,10 +122,6 @@ def _items(records: DataFrame, maps: Measured) -> DataFrame:
     )
 
 
-def _standard_code(entry: Column) -> Column:
-    return entry.withField("code_type", standard_code_type(entry["code_type"]))
-
-
 def _possible_prices() -> Column:
     """The prices that count for this record: hospital-wide ones, and others if it has a payer."""
     return F.expr(

@@ -35,14 +35,16 @@ _SHEET_VALUES = ", ".join(
 REGISTRY_CSV_IMPORT = rf"""
     WITH sheets AS (
         SELECT upload_id, regexp_extract_all(
-            ltrim(body, chr(65279)) || chr(10), '({_SHEET_CELL}(?:,{_SHEET_CELL})*)(?:\r\n|\r|\n)', 1
+            ltrim(body, chr(65279)) || chr(10),
+            '({_SHEET_CELL}(?:,{_SHEET_CELL})*)(?:\r\n|\r|\n)', 1
         ) AS records
         FROM registry_uploads
     ),
     records AS (
         SELECT upload_id, record_no, {csv_cells("record")} AS cells
         FROM (
-            SELECT upload_id, unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+            SELECT upload_id, unnest(records) AS record,
+                generate_subscripts(records, 1) AS record_no
             FROM sheets
         )
     ),
@@ -52,7 +54,8 @@ REGISTRY_CSV_IMPORT = rf"""
         JOIN (SELECT upload_id, cells AS names FROM records WHERE record_no = 1) USING (upload_id)
         WHERE record_no > 1
     )
-    SELECT upload_id, (row_number() OVER (PARTITION BY upload_id ORDER BY record_no))::int AS position,
+    SELECT upload_id,
+        (row_number() OVER (PARTITION BY upload_id ORDER BY record_no))::int AS position,
         * EXCLUDE (upload_id, record_no)
     FROM named WHERE {cleaned("hospital_name")} IS NOT NULL
 """
@@ -74,7 +77,8 @@ PARSE_INCREMENTAL = f"""
             WHEN source_file IN (SELECT source_file FROM charges) THEN 'skipped'
             ELSE if(count(code) > 0, 'parsed', 'failed')
         END AS action,
-        count(code) AS n_rows, count(DISTINCT payer_name) AS n_payers, max(rate_dollar) AS max_dollar
+        count(code) AS n_rows, count(DISTINCT payer_name) AS n_payers,
+        max(rate_dollar) AS max_dollar
     FROM (SELECT source_file FROM charges UNION SELECT source_file FROM mrf_records)
     LEFT JOIN stored USING (source_file)
     GROUP BY source_file
@@ -114,7 +118,8 @@ CHARGES_VALIDATION = """
         count(*) FILTER (a OR b OR c OR d OR e) AS n_invalid
     FROM (
         SELECT source_file, rate_type IN ('gross', 'discounted_cash', 'min', 'max') AS payerless,
-            rate_type IN ('negotiated', 'estimated') AS per_payer, NOT (payerless OR per_payer) AS a,
+            rate_type IN ('negotiated', 'estimated') AS per_payer,
+            NOT (payerless OR per_payer) AS a,
             if(payerless, coalesce(payer_name, plan_name) IS NOT NULL,
                 per_payer AND payer_name IS NULL) AS b,
             coalesce(rate_dollar, if(rate_type = 'negotiated', rate_percent, NULL)) IS NULL AS c,

@@ -156,7 +156,8 @@ def file_outcomes(files: PriceFiles, store: PriceStore, load: Load) -> DataFrame
         )
     )
     offered = files.names().withColumn("passed_over", F.lit("skipped"))
-    attempted = load.files().selectExpr("source_file", "if(failure IS NULL, 'parsed', 'failed') AS tried")
+    outcome = "if(failure IS NULL, 'parsed', 'failed') AS tried"
+    attempted = load.files().selectExpr("source_file", outcome)
     return (
         stored.join(offered.join(attempted, "source_file", "left"), "source_file", "full")
         .fillna(0, ["n_rows", "n_payers"])
@@ -177,7 +178,8 @@ def unrecognised_payers(load: Load, rules: Sequence[PayerRule] = PAYER_RULES) ->
 
 def _report(load: Load, rules: Sequence[PayerRule]) -> None:
     log_rows(logging.WARNING, "Files that gave no prices:", load.failures().orderBy("source_file"))
-    unknown = load.ledger.where("size(unknown_columns) > 0").select("source_file", "unknown_columns")
+    with_unknown = load.ledger.where("size(unknown_columns) > 0")
+    unknown = with_unknown.select("source_file", "unknown_columns")
     log_rows(logging.INFO, "Columns that could not be interpreted:", unknown.orderBy("source_file"))
     log_rows(logging.INFO, "Payer names that no rule matched:", unrecognised_payers(load, rules))
     log.info("Stored %s prices.", f"{load.n_rows:,}")

@@ -101,7 +101,9 @@ def hospital_report(spark: SparkSession, tables: str) -> DataFrame:
     return reporting.report_hospitals(read_table(spark, tables, "charges"))
 
 
-def charges_sql_query(spark: SparkSession, tables: str, sql: str = reporting.OFFICE_VISIT_SQL) -> DataFrame:
+def charges_sql_query(
+    spark: SparkSession, tables: str, sql: str = reporting.OFFICE_VISIT_SQL
+) -> DataFrame:
     """Any SQL on the tidy table; by default the price of an office visit by payer."""
     return reporting.run_sql(read_table(spark, tables, "charges"), sql)
 

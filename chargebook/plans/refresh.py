@@ -52,7 +52,8 @@ def refresh(
     )
     folder = CsvEditions(spark, f"{run_folder}/report").save(lines.orderBy("hospital_name"))
     log.info("Wrote the report on %s hospitals to %s.", f"{stored['hospitals']:,}", folder)
-    sample = export_sample(files, CsvEditions(spark, f"{run_folder}/sample"), per_hospital, maps=maps)
+    sample_editions = CsvEditions(spark, f"{run_folder}/sample")
+    sample = export_sample(files, sample_editions, per_hospital, maps=maps)
 
     totals = {
         "files_parsed": store.stored_files().count(),

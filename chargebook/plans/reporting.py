@@ -26,7 +26,9 @@ OFFICE_VISIT_SQL = """
 
 def report_hospitals(prices: DataFrame) -> DataFrame:
     """The line of each hospital, by name. The totals are logged."""
-    lines, totals = checkpoint_counting(hospital_lines(prices), hospitals=F.count("*"), rows=F.sum("n_rows"))
+    lines, totals = checkpoint_counting(
+        hospital_lines(prices), hospitals=F.count("*"), rows=F.sum("n_rows")
+    )
     if not totals["hospitals"]:
         raise JobError("No prices are stored. Parse some price files first.")
     log.info("%s hospitals, %s prices.", f"{totals['hospitals']:,}", f"{totals['rows']:,}")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.functions.files import url_format
+from chargebook.functions.files import ein_in_name, url_file_name, url_format
 from chargebook.functions.text import empty_as_null, is_filled, strip
+from chargebook.functions.vocabulary import fold
 from chargebook.operators.joins import attach
 from chargebook.provenance.pointers import locations
 from chargebook.provenance.registry import named_rows, with_blanks
@@ -63,7 +64,8 @@ class Discovery:
         locations keeps its old rows, or gets a placeholder that asks a person to look.
         """
         known = _known_rows(registry)
-        rows = self._listed_rows(known).unionByName(self._kept_rows(known), allowMissingColumns=True)
+        listed, kept = self._listed_rows(known), self._kept_rows(known)
+        rows = listed.unionByName(kept, allowMissingColumns=True)
         return with_blanks(rows.select(*DISCOVERY_ORDER, *REGISTRY_COLUMNS))
 
     def dropped(self, registry: DataFrame) -> DataFrame:
@@ -86,6 +88,31 @@ class Discovery:
         shown = ("row_no", "hospital_name", "domain", "mrf_url", "include", "notes")
         return rows.select(*shown, reason.alias("reason")).where("reason IS NOT NULL")
 
+    def moved(self, registry: DataFrame) -> DataFrame:
+        """The rows whose URL is gone, each with the ``new_url`` that has taken its place.
+
+        Many sites put a date in the file name, so that every edition loses the row's hand edits.
+        The successor is the one unknown URL that the same site lists under the same name, or else
+        with the same tax number; where there are several, none is proposed.
+        """
+        known_urls = named_rows(registry).select("mrf_url").distinct()
+        unknown = attach(self._locations, known_urls, ["mrf_url"], "left_anti")
+        successors = (
+            _with_clues(unknown, "name")
+            .groupBy("domain", "matched_by", "clue")
+            .agg(F.min("mrf_url").alias("new_url"), F.max("mrf_url").alias("last_url"))
+            .where("new_url = last_url")
+        )
+        gone = _with_clues(self.dropped(registry).where("reason = 'url_gone'"), "hospital_name")
+        shown = ("row_no", "hospital_name", "domain", "include", "notes", "mrf_url")
+        best = "min(struct(matched_by != 'name', new_url, matched_by)) AS best"
+        return (
+            attach(gone, successors, ["domain", "matched_by", "clue"])
+            .groupBy(*shown)
+            .agg(F.expr(best))
+            .select(*shown, "best.new_url", "best.matched_by")
+        )
+
     def _listed_rows(self, known: DataFrame) -> DataFrame:
         found = self._locations.withColumnRenamed("source_page_url", "listed_page")
         sites = self._sites.withColumnRenamed("row_no", "site_no")
@@ -113,7 +140,8 @@ class Discovery:
             "notes": F.lit(PLACEHOLDER_NOTE),
         }
         kept = failed.join(known.withColumnRenamed("row_no", "position"), "domain", "left")
-        return kept.withColumns({name: F.coalesce(name, value) for name, value in placeholder.items()})
+        filled = {name: F.coalesce(name, default) for name, default in placeholder.items()}
+        return kept.withColumns(filled)
 
 
 def _known_rows(registry: DataFrame) -> DataFrame:
@@ -122,6 +150,13 @@ def _known_rows(registry: DataFrame) -> DataFrame:
     return named_rows(registry).groupBy("mrf_url").agg(last.alias("last")).select("last.*")
 
 
+def _with_clues(rows: DataFrame, name: str) -> DataFrame:
+    """Each row once for its name and once for the tax number in its URL, as far as it has them."""
+    clues = {"name_clue": fold(name), "ein_clue": ein_in_name(url_file_name("mrf_url"))}
+    stacked = "stack(2, 'name', name_clue, 'ein', ein_clue) AS (matched_by, clue)"
+    return rows.withColumns(clues).selectExpr("*", stacked).where("clue IS NOT NULL")
+
+
 def _first_given(*values: Column | str) -> Column:
     return F.coalesce(*map(empty_as_null, values))
 

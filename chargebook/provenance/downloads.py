@@ -66,7 +66,8 @@ def record_downloads(
     zipped = raw_files.join(digests.where("sniffed_format = 'zip'"), "file_name", "left_semi")
     members = archive_contents(zipped).select("file_name", "members")
     found = chosen.join(digests, "file_name").join(members, "file_name", "left")
-    matched = attach(rows, found.select("mrf_url", F.struct("*").alias("file")), ["mrf_url"], "left")
+    by_url = found.select("mrf_url", F.struct("*").alias("file"))
+    matched = attach(rows, by_url, ["mrf_url"], "left")
 
     file = F.when(wanted, F.col("file"))
     is_known = file["sniffed_format"] != "unknown"
@@ -172,7 +173,7 @@ def progress(registry: DataFrame) -> DataFrame:
 
 
 def coverage(registry: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per health system, how many wanted files have reached the tidy table, with how many prices."""
+    """Per health system, how many wanted files and how many prices have reached the tidy table."""
     wanted = named_rows(registry).where(is_included())
     url = F.when(is_filled("mrf_url"), F.col("mrf_url"))
     urls = wanted.groupBy("system").agg(F.count_distinct(url).alias("n_urls"))

@@ -4,10 +4,13 @@ from chargebook.functions.duckdb_sql import (
     NOT_WORD,
     SPACE,
     cleaned,
+    collapsed,
+    ein,
     included,
     last_segment,
     stripped,
     url_format,
+    url_segment,
 )
 
 NAMED_ROWS = f"""(
@@ -38,7 +41,8 @@ def _resolved(link: str) -> str:
         WHEN {link} = '' THEN base_url
         WHEN {link} LIKE '//%' THEN split_part(base_url, '//', 1) || {link}
         WHEN {link} LIKE '/%' THEN {origin} || {link}
-        WHEN {link} LIKE '../%' THEN {origin} || regexp_replace({folder}, '[^/]+/$', '') || {link}[4:]
+        WHEN {link} LIKE '../%'
+            THEN {origin} || regexp_replace({folder}, '[^/]+/$', '') || {link}[4:]
         ELSE {origin} || {folder} || regexp_replace({link}, '^[.]/', '')
     END"""
 
@@ -55,8 +59,9 @@ POINTER_TABLES = rf"""
             {stripped(f"ltrim({stripped('raw')}, '-*•')")}, '^[0-9]+[.)]{SPACE}*', ''
         ) AS line
         FROM (
-            SELECT response_id, unnest(all_lines) AS raw, generate_subscripts(all_lines, 1) AS line_no
-            FROM (SELECT response_id, string_split_regex(text, '\r\n|\r|\n') AS all_lines FROM texts)
+            SELECT response_id, unnest(all_lines) AS raw,
+                generate_subscripts(all_lines, 1) AS line_no
+            FROM (SELECT *, string_split_regex(text, '\r\n|\r|\n') AS all_lines FROM texts)
         )
         WHERE NOT starts_with({stripped("raw")}, '#')
     ),
@@ -155,7 +160,9 @@ POINTER_TABLES = rf"""
             SELECT DISTINCT ON (domain) * FROM pointer_responses
             ORDER BY domain, fetched_at DESC, response_id DESC
         ) r USING (domain)
-        LEFT JOIN (SELECT response_id, count(*) AS n FROM locations GROUP BY ALL) USING (response_id)
+        LEFT JOIN (
+            SELECT response_id, count(*) AS n FROM locations GROUP BY ALL
+        ) USING (response_id)
         WHERE domain IS NOT NULL
     ),
     known AS (
@@ -194,6 +201,27 @@ DROPPED_SOURCES = f"""
     WHERE reason IS NOT NULL
 """
 
+MOVED_SOURCES = f"""
+    WITH {POINTER_TABLES},
+    candidates AS (
+        SELECT gone.* EXCLUDE reason, found.mrf_url AS new_url,
+            unnest(['name', 'ein']) AS matched_by,
+            unnest([
+                lower({collapsed("hospital_name")}) = lower({collapsed("name")}),
+                {ein(url_segment("gone.mrf_url"))} = {ein(url_segment("found.mrf_url"))}
+            ]) AS is_match
+        FROM ({DROPPED_SOURCES}) gone JOIN locations found USING (domain)
+        WHERE reason = 'url_gone' AND response_id IN (SELECT response_id FROM sites)
+            AND found.mrf_url NOT IN (SELECT mrf_url FROM known)
+    )
+    SELECT DISTINCT ON (row_no) * FROM (
+        SELECT row_no, hospital_name, domain, include, notes, mrf_url, min(new_url) AS new_url,
+            matched_by
+        FROM candidates WHERE is_match GROUP BY ALL HAVING count(DISTINCT new_url) = 1
+    )
+    ORDER BY row_no, matched_by DESC
+"""
+
 FETCH_WORKLIST = f"""
     SELECT row_no, hospital_name, mrf_url, CASE
         WHEN NOT {included()} THEN 'excluded'

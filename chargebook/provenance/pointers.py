@@ -1,9 +1,9 @@
 """Hospital locations from pointer files.
 
 Every hospital must publish ``cms-hpt.txt``, which points to its current price files. Sites write it
-as JSON, as loose ``key: value`` blocks, or not at all, leaving only links in a web page. Each reader
-here gives rows of ``response_id``, ``domain``, ``fetched_at``, ``position``, ``name``, ``mrf_url``
-and ``source_page_url``. Their windows span one response and are no larger than its body.
+as JSON, as loose ``key: value`` blocks, or not at all, leaving only links in a web page. Each
+reader here gives a response's locations as ``position``, ``name``, ``mrf_url`` and
+``source_page_url``. Their windows span one response and are no larger than its body.
 """
 
 from functools import reduce
@@ -81,7 +81,7 @@ def _part_named_by(key: Column) -> Column:
 
 
 def _json_objects(texts: DataFrame) -> DataFrame:
-    """The ``entry`` that a text is, or the objects in its array, each as JSON with its ``number``."""
+    """The ``entry`` that a text is, or the objects in its array, as JSON with a ``number``."""
     text, is_array = F.col("text"), F.col("is_array")
     # Elements of every type come back as text, and a string might spell an object. It cannot do
     # so without escaped quotes, so a copy with its escapes blanked out tells the two apart.
@@ -145,7 +145,7 @@ def _blocks(texts: DataFrame) -> DataFrame:
 
 
 def _meaningful_lines(texts: DataFrame) -> DataFrame:
-    """The lines that are a ``gap`` or give a ``url``, ``name`` or ``page``, with their ``value``."""
+    """The lines that are a ``gap``, or give the ``value`` of a ``url``, ``name`` or ``page``."""
     line = F.col("line")
     key, value = F.col("pair")[0], F.get("pair", 1)
     is_heading = value.isNull()

@@ -46,6 +46,11 @@ def dropped_sources(spark: SparkSession, tables: str) -> DataFrame:
     return _discovery(spark, tables).dropped(read_table(spark, tables, "source_registry"))
 
 
+def moved_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """The new URL of each file that has moved, so that hand edits can follow it."""
+    return _discovery(spark, tables).moved(read_table(spark, tables, "source_registry"))
+
+
 def fetch_worklist(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each registry row's file still has to be fetched."""
     registry = read_table(spark, tables, "source_registry")

@@ -60,5 +60,5 @@ class RegistryStore:
         return empty_table(self._spark, "source_registry") if default is None else default
 
     def save(self, registry: DataFrame, *order: str) -> str:
-        """Write the registry's columns, sorted by ``order``, as a new edition; return its folder."""
+        """Write the registry, sorted by ``order``, as a new edition and return its folder."""
         return self._editions.save(registry.orderBy(*order).select(*REGISTRY_COLUMNS))

@@ -88,7 +88,8 @@ def _with_pointer(registry: DataFrame, responses: DataFrame) -> DataFrame:
     sites = answers.join(listed.groupBy("domain").count(), "domain", "left").selectExpr(
         "domain", "if(status IN (200, 404, 410), count IS NOT NULL, NULL) AS has_pointer_file"
     )
-    rows = attach(named_rows(registry).withColumn("domain", strip("domain")), sites, ["domain"], "left")
+    rows = named_rows(registry).withColumn("domain", strip("domain"))
+    rows = attach(rows, sites, ["domain"], "left")
     rows = attach(rows, listed.withColumn("is_listed", F.lit(True)), ["domain", "mrf_url"], "left")
     # If a pointer file lists other URLs, it may be the registry that is out of date.
     lists_file = F.expr("CASE WHEN is_listed THEN true WHEN NOT has_pointer_file THEN false END")

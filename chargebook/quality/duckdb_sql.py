@@ -61,7 +61,8 @@ TEMPLATE_READINESS = f"""
         coalesce(regexp_matches(version, '^[vV]?3([.]|$)'), false) AS is_version_3,
         coalesce(layout != 'unknown', false) AS has_layout,
         coalesce(list_has_all(ends.ends,
-            ['median_amount', '10th_percentile', '90th_percentile', 'count']), false) AS has_statistics,
+            ['median_amount', '10th_percentile', '90th_percentile', 'count']), false)
+            AS has_statistics,
         has_ein AND has_standard_name AND has_metadata AND is_version_3 AND has_layout
             AND has_statistics AS is_ready
     FROM layouts LEFT JOIN stated USING (source_file) LEFT JOIN ends USING (source_file)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargebook.functions.expressions import all_of
 from chargebook.parsing.columns import STATISTICS
 from chargebook.parsing.layouts import PRICE_LAYOUTS, describe_files, stated
 from chargebook.parsing.unpivot import map_columns, unpivot
@@ -40,11 +41,10 @@ def is_version_3(version: Column) -> Column:
 
 def has_statistics() -> Column:
     """Whether a described file's header has all allowed-amount columns, for any payer."""
-    found = (
+    return all_of(
         F.exists("header_keys", lambda key: key.rlike(rf"(?U)\A{name}\s*(?:\||\z)|\|\s*{name}\z"))
         for name in STATISTICS
     )
-    return F.least(*found)
 
 
 def template_marks(files: PriceFiles) -> DataFrame:
@@ -58,4 +58,5 @@ def template_marks(files: PriceFiles) -> DataFrame:
         "has_statistics": has_statistics(),
     }
     shown = (mark.eqNullSafe(True).alias(name) for name, mark in marks.items())
-    return describe_files(files).select("source_file", *shown).withColumn("is_ready", F.least(*marks))
+    marked = describe_files(files).select("source_file", *shown)
+    return marked.withColumn("is_ready", all_of(map(F.col, marks)))

@@ -38,7 +38,9 @@ def template_readiness(spark: SparkSession, tables: str) -> DataFrame:
     return file_checks.template_marks(recorded_files(spark, tables))
 
 
-def regulatory_compliance_verdict(spark: SparkSession, tables: str, today: date = editions.REPORT_DATE) -> DataFrame:
+def regulatory_compliance_verdict(
+    spark: SparkSession, tables: str, today: date = editions.REPORT_DATE
+) -> DataFrame:
     """Which hospitals meet the 2026 federal requirements, and which ones the others fail."""
     inputs = ("source_registry", "pointer_responses", "raw_files", "mrf_records")
     return compliance.verdicts(*(read_table(spark, tables, name) for name in inputs), today)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.analysis.selections import positive, procedures
+from chargebook.functions.expressions import any_of
 from chargebook.functions.keys import ITEM_ID, item_id
 from chargebook.operators.joins import attach, lookup_table
 from chargebook.operators.quantiles import median, summarise
@@ -26,17 +27,13 @@ def _breaches() -> dict[str, Column]:
     }
 
 
-def _breaks_any(breaches: dict[str, Column]) -> Column:
-    return F.greatest(*breaches.values())
-
-
 def breach_counts(prices: DataFrame) -> DataFrame:
     """For each source file, how many rows break each rule and how many break any."""
     breaches = _breaches()
     return prices.groupBy("source_file").agg(
         F.count("*").alias("n_rows"),
         *(F.count_if(broken).alias(f"n_{rule}") for rule, broken in breaches.items()),
-        F.count_if(_breaks_any(breaches)).alias("n_invalid"),
+        F.count_if(any_of(breaches.values())).alias("n_invalid"),
     )
 
 
@@ -44,7 +41,8 @@ def offending_rows(prices: DataFrame) -> DataFrame:
     """The rows that break a rule, with the names of these in ``broken_rules``."""
     breaches = _breaches()
     broken = F.array(*(F.when(condition, rule) for rule, condition in breaches.items()))
-    return prices.where(_breaks_any(breaches)).withColumn("broken_rules", F.array_compact(broken))
+    offending = prices.where(any_of(breaches.values()))
+    return offending.withColumn("broken_rules", F.array_compact(broken))
 
 
 def grain_violations(prices: DataFrame) -> DataFrame:
@@ -100,7 +98,9 @@ def outliers(prices: DataFrame, factor: float = 10, min_peers: int = 10) -> Data
     """Prices more than ``factor`` times above or below the median of their code and rate type."""
     peer_group = [*CODE, "rate_type"]
     rows = procedures(prices).where("rate_dollar IS NOT NULL")
-    peers = summarise(positive(rows), peer_group, n_peers=F.count("*"), peer_median=median("rate_dollar"))
+    peers = summarise(
+        positive(rows), peer_group, n_peers=F.count("*"), peer_median=median("rate_dollar")
+    )
     ratio = F.col("rate_dollar") / F.col("peer_median")
     return (
         rows.join(lookup_table(peers.where(F.col("n_peers") >= min_peers)), peer_group)

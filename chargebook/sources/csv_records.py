@@ -55,7 +55,7 @@ def read_openings(files: DataFrame, n_records: int) -> DataFrame:
     not pass for a shorter file.
     """
 
-    def first_records(stream: BinaryIO) -> list[str]:
+    def opening(stream: BinaryIO) -> list[str]:
         return list(islice(read_records(stream), n_records))
 
     def from_archive(stream: BinaryIO) -> tuple:
@@ -67,12 +67,12 @@ def read_openings(files: DataFrame, n_records: int) -> DataFrame:
             with archive.open(member) as unpacked:
                 while unpacked.read(BUFFER_BYTES):
                     pass
-            return member, None, first_records(archive.open(member))
+            return member, None, opening(archive.open(member))
         return member, "bad_zip", []
 
     def read(file: dict) -> Iterator[tuple]:
         with open_bytes(file) as stream:
-            found = from_archive(stream) if is_archive(file) else (None, None, first_records(stream))
+            found = from_archive(stream) if is_archive(file) else (None, None, opening(stream))
         yield file["file_name"], file["size_bytes"], *found
 
     return map_files(files, read, _OPENINGS)

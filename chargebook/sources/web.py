@@ -121,7 +121,7 @@ def request_pointer_files(sites: DataFrame, client: WebClient, first_id: int = 0
 
 
 def download_files(rows: DataFrame, folder: str, client: WebClient) -> DataFrame:
-    """Download each distinct ``mrf_url`` into ``folder``; gives raw files, or else a ``failure``."""
+    """Download each distinct ``mrf_url`` into ``folder``: a raw file, or else a ``failure``."""
     folder = absolute_path(folder)
 
     def download(link: dict) -> Iterator[tuple]:
@@ -160,11 +160,17 @@ def _land(blocks: Iterator[bytes], folder: str, link: dict) -> tuple[str, int]:
                 file.write(block)
                 digest.update(block)
                 signature += block[: SNIFF_BYTES - len(signature)]
-        formats = (f for f, sign in FORMAT_SIGNATURES.items() if re.search(sign.encode(), signature))
-        name = f"{link['stem']}_{digest.hexdigest()[:12]}.{next(formats, 'bin')}"
+        name = f"{link['stem']}_{digest.hexdigest()[:12]}.{_suffix_for(signature)}"
         if not system.get_file_info(f"{folder}/{name}").is_file:
             system.move(unfinished, f"{folder}/{name}")
     finally:
         if system.get_file_info(unfinished).is_file:
             system.delete_file(unfinished)
     return name, system.get_file_info(f"{folder}/{name}").size
+
+
+def _suffix_for(signature: bytes) -> str:
+    for name, pattern in FORMAT_SIGNATURES.items():
+        if re.search(pattern.encode(), signature):
+            return name
+    return "bin"

@@ -26,7 +26,9 @@ def stream_discovery_health(spark: SparkSession, tables: str, root: str | None =
     return arrivals.daily_outcomes(requests.update())
 
 
-def stream_hospital_wide_dedup(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+def stream_hospital_wide_dedup(
+    spark: SparkSession, tables: str, root: str | None = None
+) -> DataFrame:
     """Each hospital-wide price of the feed once."""
     root = root or new_work_folder(spark, "hospital-wide")
     rows = stream_table(spark, tables, "tall_rows")

@@ -82,7 +82,9 @@ class UpsertTable(AppendTable):
     is stored instead, so that readers never merge more than that many versions.
     """
 
-    def __init__(self, changes: DataFrame, root: str, keys: Sequence[str], snapshot_every: int = 50):
+    def __init__(
+        self, changes: DataFrame, root: str, keys: Sequence[str], snapshot_every: int = 50
+    ):
         super().__init__(changes, root)
         self._keys = keys
         self._snapshot_every = snapshot_every

@@ -109,21 +109,25 @@ def test_watch_parses_the_files_of_a_folder(spark, run, raw, tmp_path):
 
 def test_a_repeated_refresh_ends_with_the_same_summary(spark, run, raw, tmp_path):
     (tmp_path / "sites.csv").write_text("hospital_name,domain\nAlder Group,a.example\n")
-    land(spark, tmp_path, "pointer_responses", [{"body": "mrf: /00-1234567_wide.ashx\nmrf: /b.csv"}])
-    inputs = ("--sites", tmp_path / "sites.csv", "--responses", tmp_path / "pointer_responses.parquet")
+    pointer_file = "mrf: /00-1234567_wide.ashx\nmrf: /b.csv"
+    land(spark, tmp_path, "pointer_responses", [{"body": pointer_file}])
+    responses = tmp_path / "pointer_responses.parquet"
+    inputs = ("--sites", tmp_path / "sites.csv", "--responses", responses)
     for attempt in ("first", "second"):
         run("refresh", raw, *inputs, "--out", tmp_path / "run", "--csv", tmp_path / attempt)
         assert read_csv_parts(tmp_path / attempt)[1] == [["2", "2", "1", "2", "1", "21", "2", "21"]]
 
     _, rows = read_csv_parts(max((tmp_path / "run/registry/editions").iterdir()))
     fetched = dict(zip(REGISTRY_COLUMNS, rows[0]))
-    assert (fetched["system"], fetched["local_path"]) == ("Alder Group", f"{raw}/00-1234567_wide.csv")
+    assert fetched["system"] == "Alder Group"
+    assert fetched["local_path"] == f"{raw}/00-1234567_wide.csv"
 
 
 def test_mistakes_end_with_a_message(run, store, tmp_path):
     nowhere = tmp_path / "nowhere"
+    discovery_inputs = ("--sites", nowhere, "--responses", nowhere, "--registry", nowhere)
     cases = {
-        ("discover", "--sites", nowhere, "--responses", nowhere, "--registry", nowhere): "list of sites",
+        ("discover", *discovery_inputs): "list of sites",
         ("profile", tmp_path): "no CSV, text or zip price files",
         ("report", "--store", nowhere): "No prices are stored",
         ("query", "SELEC 1", "--store", store): "The SQL is faulty",

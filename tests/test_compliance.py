@@ -1,4 +1,4 @@
-"""Compliance verdicts for made-up hospitals, each of which differs from a faultless one in one way."""
+"""Verdicts for made-up hospitals, each of which differs from a faultless one in one way."""
 
 import json
 from datetime import date
@@ -17,7 +17,10 @@ Visit,1,Birch,100,77,50,90,60,60,55,65,20
 
 _PAYER = {"payer_name": "Birch", "standard_charge_percentage": 60, "median_amount": 60}
 _CHARGE = {"gross_charge": 100, "discounted_cash": 77, "minimum": 50, "maximum": 90}
-_ITEM = {"code_information": [{"code": "1"}], "standard_charges": [_CHARGE | {"payers_information": [_PAYER]}]}
+_ITEM = {
+    "code_information": [{"code": "1"}],
+    "standard_charges": [_CHARGE | {"payers_information": [_PAYER]}],
+}
 _FACTS = {"hospital_name": "Alder", "last_updated_on": "2026-01-05", "version": "3.0"}
 
 # Each hospital's file, with the requirements that it fails.
@@ -51,8 +54,15 @@ def test_verdicts(spark):
     contents = {name: content for name, (content, _) in FILES.items()}
     contents |= {"no_pointer.csv": FAULTLESS, "refuses.csv": FAULTLESS}
     registry = [{"hospital_name": name, "domain": name, "mrf_url": url(name)} for name in statuses]
-    outdated = {"hospital_name": "faultless.csv ", "domain": "faultless.csv", "mrf_url": url("stale.csv")}
-    responses = [{"domain": name, "status": s, "body": f"mrf: {url(name)}"} for name, s in statuses.items()]
+    outdated = {
+        "hospital_name": "faultless.csv ",
+        "domain": "faultless.csv",
+        "mrf_url": url("stale.csv"),
+    }
+    responses = [
+        {"domain": name, "status": status, "body": f"mrf: {url(name)}"}
+        for name, status in statuses.items()
+    ]
     downloads = [
         {"file_name": file_name(name), "mrf_url": url(name), "content": as_bytes(content)}
         for name, content in contents.items()
@@ -68,7 +78,8 @@ def test_verdicts(spark):
 
     rows = {row.hospital_name: row for row in result.collect()}
     expected = {
-        name: ("non_compliant" if failed else "compliant", failed) for name, (_, failed) in FILES.items()
+        name: ("non_compliant" if failed else "compliant", failed)
+        for name, (_, failed) in FILES.items()
     }
     assert {name: (row.verdict, row.failed) for name, row in rows.items()} == expected | {
         "large.csv": ("compliant", []),

@@ -25,7 +25,7 @@ from chargebook.schema import REGISTRY_COLUMNS, TIDY_COLUMNS
 from chargebook.sources.tables import SCHEMAS
 from chargebook.streaming import queries as streaming
 from tests.building import csv_rows, raw_files
-from tests.comparing import assert_same_rows, run_duckdb
+from tests.comparing import as_rows, assert_same_rows, run_duckdb
 
 
 def by_name(sql: str, tables: str, key: str = "file_name") -> dict:
@@ -47,7 +47,8 @@ def downloads(tables) -> dict:
             archive, content = open_archive(content), b""
             for name in reversed(archive.namelist() if archive else []):
                 is_named = "standardcharges" in "".join(filter(str.isalpha, name.lower()))
-                if name.lower().endswith((".csv", ".txt")) and is_named >= file.get("is_named", False):
+                is_table = name.lower().endswith((".csv", ".txt"))
+                if is_table and is_named >= file.get("is_named", False):
                     content, file["member"], file["is_named"] = archive.read(name), name, is_named
         file["rows"] = csv_rows(content.decode("utf-8-sig", "replace")) if file["accepted"] else []
     return files
@@ -124,8 +125,8 @@ def test_profiles(spark, tables, accepted, decoded):
         profile("raw_files", name, len(file["content"]), file["rows"], small.get(name))
         for name, file in accepted.items()
     ] + [
-        profile("mrf_records", name, len(row["text"].encode()), csv_rows(row["text"]), large.get(name))
-        for name, row in by_name(texts, tables).items()
+        profile("mrf_records", name, len(text.encode()), csv_rows(text), large.get(name))
+        for name, text in as_rows(run_duckdb(texts, tables))
     ]
     assert_same_rows(plans.profile_files(spark, tables), expected)
 
@@ -144,7 +145,7 @@ def test_shapes(spark, tables, accepted, decoded):
             wide.* EXCLUDE source_file
         FROM headers LEFT JOIN stated USING (source_file) LEFT JOIN wide USING (source_file)
     """
-    shapes = {name: list(row.values())[1:] for name, row in by_name(sql, decoded, "source_file").items()}
+    shapes = {name: shape for name, *shape in as_rows(run_duckdb(sql, decoded))}
     expected = [
         (name, len(file["content"]), file["member"], *shapes.get(name, [None] * 10))
         for name, file in accepted.items()
@@ -158,12 +159,19 @@ def test_every_accepted_file_gives_prices_or_a_failure(spark, tables, accepted,
     assert_same_rows(parsing.parse_failures(spark, tables).drop("reason"), expected)
 
 
+def is_included(row: dict) -> bool:
+    return row["include"].strip().lower() in ("yes", "y", "true", "1")
+
+
 def verified(row: dict, downloads: dict, inventory: dict) -> dict:
     """A registry row as it should be once its download has been looked for."""
-    is_included = row["include"].strip().lower() in ("yes", "y", "true", "1")
     is_done = row["status"] == "ok" and row["local_path"].split("/")[-1] in downloads
-    landed = [(f["fetched_at"], name) for name, f in downloads.items() if f["mrf_url"] == row["mrf_url"]]
-    if is_done or not (is_included and row["mrf_url"].strip() and landed):
+    landed = [
+        (file["fetched_at"], name)
+        for name, file in downloads.items()
+        if file["mrf_url"] == row["mrf_url"]
+    ]
+    if is_done or not (is_included(row) and row["mrf_url"].strip() and landed):
         return row
     fetched_at, name = max(landed)
     kind, archive = inventory[name]["sniffed_format"], open_archive(downloads[name]["content"])
@@ -195,7 +203,7 @@ def test_full_refresh(spark, tables, downloads, accepted, decoded):
     n_parsed = len(prices["source_file"].unique())
     assert plans.full_refresh_run(spark, tables).first().asDict() == {
         "registry_rows": len(registry),
-        "included_rows": sum(r["include"].strip().lower() in ("yes", "y", "true", "1") for r in registry),
+        "included_rows": sum(map(is_included, registry)),
         "ok_rows": sum(row["status"] == "ok" for row in registry),
         "files_parsed": n_parsed,
         "files_failed": len(accepted) - n_parsed,
@@ -214,9 +222,13 @@ def json_rates(charge: dict) -> list[dict]:
     for entry in charge.get("payers_information", []):
         if entry.get("payer_name"):
             payer = entry | {"contracting_method": entry.get("methodology")}
-            dollar, percent = entry.get("standard_charge_dollar"), entry.get("standard_charge_percentage")
-            rates.append(dict(payer, rate_type="negotiated", rate_dollar=dollar, rate_percent=percent))
-            rates.append(dict(payer, rate_type="estimated", rate_dollar=entry.get("estimated_amount")))
+            negotiated = {
+                "rate_type": "negotiated",
+                "rate_dollar": entry.get("standard_charge_dollar"),
+                "rate_percent": entry.get("standard_charge_percentage"),
+            }
+            estimated = {"rate_type": "estimated", "rate_dollar": entry.get("estimated_amount")}
+            rates += [payer | negotiated, payer | estimated]
     return [rate for rate in rates if {rate["rate_dollar"], rate.get("rate_percent")} != {None}]
 
 
@@ -235,14 +247,16 @@ def test_json_prices(spark, tables, downloads):
         for item in document["standard_charge_information"]:
             codes = [entry for entry in item["code_information"] if entry.get("code")]
             for code, charge in product(codes, item["standard_charges"]):
-                row = facts | item | charge | code | {"code_type": (code.get("type") or "unknown").upper()}
+                code_type = (code.get("type") or "unknown").upper()
+                row = facts | item | charge | code | {"code_type": code_type}
                 expected += [map((row | rate).get, TIDY_COLUMNS) for rate in json_rates(charge)]
     assert expected
     assert_same_rows(plans.json_file_prices(spark, tables), expected)
 
 
 def test_odd_json_files_are_reported_and_harm_no_other(spark, caplog):
-    charge = {"minimum": 0, "maximum": "$1,200", "payers_information": [{"estimated_amount": 1}, None]}
+    nameless_payers = [{"estimated_amount": 1}, None]
+    charge = {"minimum": 0, "maximum": "$1,200", "payers_information": nameless_payers}
     item = {"code_information": [{"code": 7}, {"type": "CPT"}], "standard_charges": [charge, {}]}
     text = json.dumps({"standard_charge_information": [item, {}, None], "hospital_name": " "})
     # Deliberately damaged for the test.

@@ -19,11 +19,8 @@ def assert_maps(spark, function, cases: dict, kind: str = "string") -> None:
 
 def test_white_space_is_that_of_unicode(spark):
     assert_maps(spark, text.clean, {"\xa0 a  b\t\n": "a  b", "\N{EM SPACE}": None, None: None})
-    assert_maps(
-        spark,
-        text.collapse,
-        {"a b": "a b", "a b ": "a b", " a\xa0\tb\r\nc": "a b c", "é  è": "é è", " ": None, "": None},
-    )
+    spaced = {"a b": "a b", "a b ": "a b", " a\xa0\tb\r\nc": "a b c", "é  è": "é è"}
+    assert_maps(spark, text.collapse, spaced | {" ": None, "": None})
     assert_maps(spark, text.is_filled, {" x": True, text.WHITE_SPACE: False, None: False})
 
 
@@ -51,7 +48,8 @@ def test_no_price_is_null_and_never_zero(spark):
 
 def test_only_real_dates_in_two_forms_are_readable(spark):
     readable = {"2025-03-09": date(2025, 3, 9), " 3/9/2025\n": date(2025, 3, 9)}
-    unreadable = ["2025-3-9", "3/9/25", "2025-02-30", "13/1/2025", "March 2025", "2025-03-09T10", None]
+    impossible = ["2025-02-30", "13/1/2025"]
+    unreadable = ["2025-3-9", "3/9/25", *impossible, "March 2025", "2025-03-09T10", None]
     assert_maps(spark, dates.published_date, readable | dict.fromkeys(unreadable))
 
 
@@ -62,7 +60,8 @@ def test_instants_are_read_in_utc(spark):
 
 
 def test_a_tax_number_needs_exactly_nine_digits_and_a_separator(spark):
-    found = dict.fromkeys(["00-1234567_a.csv", "001234567-a", "001234567.csv", "001234567 a"], "00-1234567")
+    names = ["00-1234567_a.csv", "001234567-a", "001234567.csv", "001234567 a"]
+    found = dict.fromkeys(names, "00-1234567")
     missed = dict.fromkeys(["0012345678_a.csv", "001234567", " 001234567_a", "a_001234567_b"])
     assert_maps(spark, files.ein_in_name, found | missed)
 
@@ -117,7 +116,8 @@ def test_the_first_payer_rule_that_matches_wins(spark):
 
 
 def test_payer_rules_can_be_added_as_json(spark):
-    added = payers.rules_from_json('[{"name": "Birch", "phrases": ["b.m. (trust)"], "words": ["BM"]}]')
+    written = '[{"name": "Birch", "phrases": ["b.m. (trust)"], "words": ["BM"]}]'
+    added = payers.rules_from_json(written)
     cases = {"B.M.(Trust)": "Birch", "bxmx trust": None, "bm gold": "Birch", "BIRCH": "Birch"}
     assert_maps(spark, lambda name: payers.recognised_payer(fold(name), added), cases)
 
@@ -157,7 +157,8 @@ def test_terms_are_standardised_or_left_alone(spark, standard, cases):
 
 
 def test_code_systems_are_looked_up_without_hyphens_and_spaces(spark):
-    cases = {"icd-10 pcs": "ICD10", "Drg": "MS-DRG", "RC": "RC", " own-list  b": "OWN-LIST B", "": None}
+    known = {"icd-10 pcs": "ICD10", "Drg": "MS-DRG", "RC": "RC"}
+    cases = known | {" own-list  b": "OWN-LIST B", "": None}
     assert_maps(spark, vocabulary.standard_code_type, cases)
 
 

@@ -18,7 +18,8 @@ def tables_with(spark, folder, charges: list[dict]) -> str:
 def test_no_one_character_slip_is_missed_or_invented(spark, tmp_path):
     rng = random.Random(6)
     names = ["".join(rng.choices("ab😀é", k=rng.randint(5, 8))) for _ in range(500)]
-    names += ["Birch  Mutual", "BIRCH MUTUAL", "birch mutaul", "birch mutuals", "irch mutual", " ", None]
+    names += ["Birch  Mutual", "BIRCH MUTUAL", "birch mutaul", "birch mutuals", "irch mutual"]
+    names += [" ", None]
     folder = tables_with(spark, tmp_path, [{"payer_name": name} for name in names])
     expected = run_duckdb(duckdb_sql.PAYER_SPELLING_CLUSTERS, folder)
     assert max(expected["cluster_size"].to_pylist()) > 3

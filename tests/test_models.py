@@ -19,7 +19,8 @@ from tests.comparing import assert_same_rows, run_duckdb
 
 def factors_by_dense_algebra(rates: pd.DataFrame) -> dict:
     """Ridge regression of log prices on payers, both taken as deviations from item means."""
-    columns = pd.get_dummies(rates["payer_name"], dtype=float).assign(_y=np.log(rates["rate_dollar"]))
+    payers = pd.get_dummies(rates["payer_name"], dtype=float)
+    columns = payers.assign(_y=np.log(rates["rate_dollar"]))
     centred = columns - columns.groupby(rates["description"].to_numpy()).transform("mean")
     x, y = centred.drop(columns="_y"), centred["_y"]
     effects = np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ y)
@@ -32,7 +33,8 @@ def test_payer_effects_are_the_least_squares_solution(spark, tables):
     rates = run_duckdb(sql, tables).to_pandas()
     rows = queries.adjusted_payer_effects(spark, tables).collect()
     assert {row[0]: row.n_prices for row in rows} == rates["payer_name"].value_counts().to_dict()
-    assert {row[0]: row.price_factor for row in rows} == pytest.approx(factors_by_dense_algebra(rates))
+    factors = {row.payer_name: row.price_factor for row in rows}
+    assert factors == pytest.approx(factors_by_dense_algebra(rates))
 
 
 @pytest.mark.parametrize("max_direct_payers", [0, 10])
@@ -68,7 +70,8 @@ def test_predicted_rates_halve_the_error_of_one_share_for_all(spark, tables):
 
     one_share = (training.actual / training.gross).median()
     plain_error = np.median(np.abs(np.log(held_out.gross * one_share / held_out.actual)))
-    error = np.median(np.abs(np.log(np.divide(result["predicted_dollar"], result["actual_dollar"]))))
+    ratios = np.divide(result["predicted_dollar"], result["actual_dollar"])
+    error = np.median(np.abs(np.log(ratios)))
     assert error <= plain_error / 2
 
 

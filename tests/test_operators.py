@@ -103,7 +103,8 @@ def test_attaching_a_summary_matches_nulls_and_splits_the_hot_key(spark, setting
     setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    rows = numbers.selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
     result = attach(rows, rows.groupBy("key").count(), ["key"]).groupBy("count").agg(F.max("id"))
     assert_same_rows(result, [(20_000, 59_997), (1, 59_999)])
     assert "skew=true" in executed_plan(result)

@@ -1,6 +1,7 @@
 """Unpivoting and normalising, on small files whose prices can be counted by eye."""
 
 from collections import Counter
+from operator import attrgetter
 
 import pytest
 
@@ -58,12 +59,14 @@ def prices(files, maps):
 
 
 def rates(rows) -> Counter:
-    return Counter((r.rate_type, r.payer_name, r.plan_name, r.rate_dollar, r.rate_percent) for r in rows)
+    rate = attrgetter("rate_type", "payer_name", "plan_name", "rate_dollar", "rate_percent")
+    return Counter(map(rate, rows))
 
 
 def test_a_wide_record_gives_each_price_once_per_code(prices):
     wide = prices["00-1234567_wide.csv"]
-    assert Counter((row.code, row.code_type) for row in wide) == {("73721", "CPT"): 7, ("0610", "REV"): 7}
+    codes = Counter((row.code, row.code_type) for row in wide)
+    assert codes == {("73721", "CPT"): 7, ("0610", "REV"): 7}
     assert set(rates(wide)) == {
         ("gross", None, None, 2400.0, None),
         ("discounted_cash", None, None, 1500.0, None),
@@ -112,7 +115,8 @@ def test_normalising_early_late_or_twice_gives_the_same_rows(files, maps):
     rows = early.collect()
     assert_same_rows(normalise(unpivot(files.records(), maps)), rows)
     assert_same_rows(normalise(early.sparkSession.createDataFrame(rows, early.schema)), rows)
-    terms = {(r.description, r.code_type, r.setting, r.payer_name, r.contracting_method) for r in rows}
+    texts = attrgetter("description", "code_type", "setting", "payer_name", "contracting_method")
+    terms = set(map(texts, rows))
     assert ("Knee scan", "RC", "outpatient", "Cigna", "case rate") in terms
 
 
@@ -156,7 +160,10 @@ def test_layouts_of_files_with_odd_openings(spark):
 def test_a_sample_reads_on_through_sparse_files_and_across_files(spark):
     opening = "hospital_name\nAlder\ndescription,code|1,payer_name,standard_charge|gross\n"
     repeats = "Visit,1,A,1\n" * 40
-    texts = {"b.csv": opening + "Visit,1,A,3\nVisit,1,A,4\n", "a.csv": opening + repeats + "Visit,1,A,2"}
+    texts = {
+        "b.csv": opening + "Visit,1,A,3\nVisit,1,A,4\n",
+        "a.csv": opening + repeats + "Visit,1,A,2",
+    }
     files = RecordedFiles(records(spark, texts))
     sample = first_prices(files, map_columns(files), per_hospital=3)
     assert_same_rows(sample.select("position", "rate_dollar"), [(1, 1.0), (2, 2.0), (3, 3.0)])

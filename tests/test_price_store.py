@@ -70,7 +70,8 @@ def test_new_files_are_added_and_failed_ones_tried_again(spark, tmp_path):
 
     load = parse_files(RecordedFiles(records(spark, texts)), store)
     assert_same_rows(
-        load.files(), [("new.csv", 14, None, ["ledger|east|wing"]), ("mended.csv", 0, "no_header", [])]
+        load.files(),
+        [("new.csv", 14, None, ["ledger|east|wing"]), ("mended.csv", 0, "no_header", [])],
     )
     assert_same_rows(unrecognised_payers(load), [("Birch Mutual", 4)])
 

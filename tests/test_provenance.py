@@ -19,15 +19,18 @@ SITE = "https://a.example"
 # Made-up pointer files, each with the (name, file URL, page URL) of its locations.
 POINTER_FILES = {
     "blocks": (
-        "location-name: A\nsource-page-url: /p\nmrf-url: /a.csv\n\nlocation-name: B\nmfr-url: b.zip",
+        "location-name: A\nsource-page-url: /p\nmrf-url: /a.csv\n\n"
+        "location-name: B\nmfr-url: b.zip",
         [("A", f"{SITE}/a.csv", "/p"), ("B", f"{SITE}/site/b.zip", None)],
     ),
     "double-spaced title case": (
-        "\N{BYTE ORDER MARK}**A**\r\n\r\nLocation Name: A, Inc.\r\n\r\nMRF  URL: ../a\r\n\r\nContact: x",
+        "\N{BYTE ORDER MARK}**A**\r\n\r\nLocation Name: A, Inc.\r\n\r\n"
+        "MRF  URL: ../a\r\n\r\nContact: x",
         [("A", f"{SITE}/a", None)],
     ),
     "markdown": (
-        "# Title\n__A__\n- Source: /p\n• **MRF:** /a\n* Source: /q\n**B**\n- `mrf_url`: //b.example/b",
+        "# Title\n__A__\n- Source: /p\n• **MRF:** /a\n* Source: /q\n"
+        "**B**\n- `mrf_url`: //b.example/b",
         [("A", f"{SITE}/a", "/q"), ("B", "https://b.example/b", None)],
     ),
     "numbered under a shared page": (
@@ -42,13 +45,20 @@ POINTER_FILES = {
         '[1, "x", {"mrf": ""}, {"Location Name": " A ", "MRF_URL": "/a", "source": "p", "x": [1]}]',
         [(" A ", f"{SITE}/a", f"{SITE}/site/p")],
     ),
-    "json object": ('\N{BYTE ORDER MARK} {"mrf": "/a", "x": 1, "x": 2}', [(None, f"{SITE}/a", None)]),
+    "json object": (
+        '\N{BYTE ORDER MARK} {"mrf": "/a", "x": 1, "x": 2}',
+        [(None, f"{SITE}/a", None)],
+    ),
     "json text that only quotes an object": ('["{\\"mrf\\": \\"/a\\"}"]', []),
     "two json values": ('{"mrf": "/a"}, {"mrf": "/b"}', []),
     "cut-off json": (f'[{{"mrf": "{SITE}/hpt/a"}}, {{', [(None, f"{SITE}/hpt/a", None)]),
     "web page": (
-        f"<a href='HTTP://a.example/../Standard_Charges?'>x</a> ({SITE}/hptx) [{SITE}/price-transparency]",
-        [(None, "HTTP://a.example/../Standard_Charges?", None), (None, f"{SITE}/price-transparency", None)],
+        "<a href='HTTP://a.example/../Standard_Charges?'>x</a> "
+        f"({SITE}/hptx) [{SITE}/price-transparency]",
+        [
+            (None, "HTTP://a.example/../Standard_Charges?", None),
+            (None, f"{SITE}/price-transparency", None),
+        ],
     ),
     "blank": (" \n", []),
 }
@@ -70,7 +80,7 @@ def test_locations_of_a_pointer_file(found, case):
 
 def test_discovery_keeps_hand_edits_and_the_rows_of_failed_sites(spark, tmp_path):
     domains = [" a.example ", "refuses.example", "new.example", " "]
-    sites = table(spark, "health_systems", [{"system": "S", "domain": domain} for domain in domains])
+    sites = table(spark, "health_systems", [{"system": "S", "domain": name} for name in domains])
     answers = [
         {"body": "name: Listed\nmrf: /kept.csv\n\nmrf: /new.zip"},
         {"domain": "refuses.example", "status": 403},
@@ -79,7 +89,12 @@ def test_discovery_keeps_hand_edits_and_the_rows_of_failed_sites(spark, tmp_path
     responses = table(spark, "pointer_responses", answers)
     old_rows = [
         {"hospital_name": "Older", "mrf_url": f"{SITE}/kept.csv"},
-        {"hospital_name": "Edited", "mrf_url": f"{SITE}/kept.csv", "include": "no", "notes": "shut"},
+        {
+            "hospital_name": "Edited",
+            "mrf_url": f"{SITE}/kept.csv",
+            "include": "no",
+            "notes": "shut",
+        },
         {"hospital_name": "Gone", "mrf_url": f"{SITE}/gone.csv", "domain": "a.example"},
         {"hospital_name": "Pasted", "mrf_url": "by hand", "domain": "refuses.example"},
         {"hospital_name": "Elsewhere", "mrf_url": "other", "domain": "other.example"},
@@ -97,7 +112,8 @@ def test_discovery_keeps_hand_edits_and_the_rows_of_failed_sites(spark, tmp_path
         ("S", "yes", "", "discovery-not-run", PLACEHOLDER_NOTE),
     ]
     dropped = Discovery(sites, responses).dropped(registry).select("row_no", "reason")
-    assert dict(dropped.collect()) == {1: "superseded", 3: "url_gone", 5: "domain_unlisted", 6: "no_name"}
+    reasons = {1: "superseded", 3: "url_gone", 5: "domain_unlisted", 6: "no_name"}
+    assert dict(dropped.collect()) == reasons
 
 
 def test_sheets_are_written_and_read_back_without_losing_a_character(spark, tmp_path):
@@ -121,7 +137,8 @@ def test_verification_saves_progress_and_a_restart_skips_what_is_ok(spark, tmp_p
     names = ("Alder", "Birch", "Cedar", "Damson")
     rows = [{"hospital_name": name, "mrf_url": name, "include": " Y"} for name in names]
     content = zipped({"a.csv": "", "children's.csv": ""})
-    files = table(spark, "raw_files", [{"file_name": n, "mrf_url": n, "content": content} for n in names])
+    landed = [{"file_name": name, "mrf_url": name, "content": content} for name in names]
+    files = table(spark, "raw_files", landed)
     registry, store = table(spark, "source_registry", rows), RegistryStore(spark, str(tmp_path))
     save = store.save
 

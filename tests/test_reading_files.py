@@ -86,13 +86,19 @@ def test_a_large_file_is_read_in_pieces_with_the_same_result(spark, setting, tmp
 
 
 def test_a_folder_and_a_table_give_the_same_digests(spark, tmp_path):
-    files = {".hidden": "a,b", "_x [1] 100%.csv": "x" * 9000, "empty": "", "a.zip": zipped({"a": ""})}
+    files = {".hidden": "a,b", "_x [1] 100%.csv": "x" * 9000, "empty": ""}
+    files["a.zip"] = zipped({"a": ""})
     listed = list_files(spark, download_folder(tmp_path, files))
     assert_same_rows(file_digests(listed), file_digests(raw_files(spark, files)))
 
 
 def test_the_price_file_is_found_inside_an_archive(spark):
-    several = {"notes.txt": "a", "out/": "", "out/Standard_Charges.CSV": "abc", "standardcharges.csv": ""}
+    several = {
+        "notes.txt": "a",
+        "out/": "",
+        "out/Standard_Charges.CSV": "abc",
+        "standardcharges.csv": "",
+    }
     files = {
         "named.ZIP": zipped(several),
         "first.zip": zipped({"logo.svg": "", "b.txt": "ab", "a.csv": ""}),
@@ -127,7 +133,8 @@ def test_each_file_without_prices_gets_its_reason(spark, tmp_path, in_folder):
         "no_data.csv": "description,code|1,standard_charge|gross\nTea,1,N/A",
         "ignored.json": "",
     }
-    rows = list_files(spark, download_folder(tmp_path, files)) if in_folder else raw_files(spark, files)
+    folder = download_folder(tmp_path, files)
+    rows = list_files(spark, folder) if in_folder else raw_files(spark, files)
     failures = files_without_prices(DownloadedFiles(rows)).select("file_name", "reason")
     assert dict(failures.collect()) == {
         "late_damage.zip": "bad_zip",

@@ -34,12 +34,14 @@ def assert_is_quantile(estimate: float, values: list[float], fraction: float) ->
 
 def test_hospital_lines(spark, tables):
     sql = """
-        SELECT hospital_name, count(*), count(DISTINCT (code, code_type)), count(DISTINCT payer_name),
+        SELECT hospital_name, count(*), count(DISTINCT (code, code_type)),
+            count(DISTINCT payer_name),
             count(DISTINCT plan_name),
             list(rate_dollar) FILTER (rate_type = 'gross' AND rate_dollar IS NOT NULL)
         FROM charges GROUP BY hospital_name
     """
-    exact, lines = keyed(run_duckdb(sql, tables)), keyed(queries.approx_hospital_report(spark, tables))
+    exact = keyed(run_duckdb(sql, tables))
+    lines = keyed(queries.approx_hospital_report(spark, tables))
     assert lines.keys() == exact.keys()
     for hospital, (*counts, gross) in exact.items():
         *estimates, median_gross = lines[hospital]
@@ -57,7 +59,8 @@ def test_a_hospital_without_payers_or_gross_charges(spark):
 def test_code_quantiles(spark, tables):
     sql = """SELECT code, code_type, rate_type, list(rate_dollar) FROM charges
         WHERE rate_dollar IS NOT NULL GROUP BY ALL"""
-    exact, result = keyed(run_duckdb(sql, tables), 3), keyed(queries.approx_code_quantiles(spark, tables), 3)
+    exact = keyed(run_duckdb(sql, tables), 3)
+    result = keyed(queries.approx_code_quantiles(spark, tables), 3)
     assert result.keys() == exact.keys()
     for key, (values,) in exact.items():
         n_prices, low, high, *cuts = result[key]

@@ -76,7 +76,8 @@ def test_a_response_delivered_again_counts_once(spark, tmp_path):
 
 
 def test_each_alert_is_raised_once(spark, tmp_path):
-    land(spark, tmp_path, "charges", [{"rate_type": "gross", "rate_dollar": x} for x in (50.0, 100.0)])
+    stored = [{"rate_type": "gross", "rate_dollar": amount} for amount in (50.0, 100.0)]
+    land(spark, tmp_path, "charges", stored)
     first, *second = (
         {"row_id": row_id, "code_1": "10001", "gross": gross}
         for row_id, gross in enumerate(["116", "115", "85", "0", "N/A"])
@@ -89,7 +90,8 @@ def test_each_alert_is_raised_once(spark, tmp_path):
 def test_each_arriving_file_is_added_once_and_failures_are_recorded(spark, tmp_path):
     first = file_rows({"a.csv": WIDE_FILE, "cut.zip": "PK"})
     second = file_rows({"b.zip": zipped({"b.csv": TALL_FILE}), ".c.csv": TALL_FILE})
-    result = run_in_two_parts(spark, tmp_path, queries.stream_parse_files, "raw_files", first, second)
+    query = queries.stream_parse_files
+    result = run_in_two_parts(spark, tmp_path, query, "raw_files", first, second)
     assert_same_rows(result.groupBy("source_file").count(), [("a.csv", 14), ("b.zip", 7)])
     failed = PriceStore(spark, str(tmp_path / "output")).history().where("failure IS NOT NULL")
     assert_same_rows(failed.select("source_file", "failure").distinct(), [("cut.zip", "bad_zip")])
