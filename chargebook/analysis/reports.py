@@ -59,18 +59,23 @@ def totals(prices: DataFrame) -> DataFrame:
     files = prices.groupBy(*cell, "hospital_name", "source_file").count()
     codes = prices.select(*cell, F.struct(*CODE).alias("typed_code")).distinct()
     payers = prices.select(*cell, "payer_name").distinct()
-    return (
+    counts = {
+        "n_rows": F.sum("count"),
+        "n_hospitals": F.count_distinct("hospital_name"),
+        "n_files": F.count_distinct("source_file"),
+        "n_codes": F.count_distinct("typed_code"),
+        "n_payers": F.count_distinct("payer_name"),
+    }
+    cube = (
         files.unionByName(codes, allowMissingColumns=True)
         .unionByName(payers, allowMissingColumns=True)
         .cube(*cell)
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.count_distinct("hospital_name").alias("n_hospitals"),
-            F.count_distinct("source_file").alias("n_files"),
-            F.count_distinct("typed_code").alias("n_codes"),
-            F.count_distinct("payer_name").alias("n_payers"),
-        )
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
+    # The cube of an empty table has no grand total, so one of zeros is merged in.
+    zeros = prices.limit(0).agg(*(F.count("*").alias(name) for name in counts))
+    merged = cube.unionByName(zeros, allowMissingColumns=True).groupBy(*cell)
+    return merged.agg(*(F.max(name).alias(name) for name in counts))
 
 
 def payer_medians(prices: DataFrame) -> DataFrame:

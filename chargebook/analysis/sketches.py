@@ -94,7 +94,9 @@ class PayerReach:
     def estimates(self) -> DataFrame:
         """One row per payer, and one with a null ``payer_name`` for all payers together."""
         stored = self._folder.read("sketches", self._SKETCHES, self._folder.versions())
-        return stored.rollup("payer_name").agg(
-            F.sum("n_prices").alias("n_prices"),
+        merged = [
+            F.zeroifnull(F.sum("n_prices")).alias("n_prices"),
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _REACH),
-        )
+        ]
+        per_payer = stored.groupBy("payer_name").agg(*merged)
+        return per_payer.unionByName(stored.agg(*merged), allowMissingColumns=True)

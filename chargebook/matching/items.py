@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chargebook.analysis.selections import positive
 from chargebook.functions.descriptions import word_stems
 from chargebook.functions.expressions import sql_list
+from chargebook.functions.keys import fingerprint, row_hash
 from chargebook.operators.joins import attach, lookup_table
 from chargebook.operators.quantiles import median, summarise
 from chargebook.schema import CODE
@@ -28,7 +29,8 @@ DECISIVE_STEMS = (
 )
 
 _ITEM = ("hospital_name", *CODE, "description")
-_WORDING = ("scope", "numbers", "words_hash")
+_ITEM_ID = ("named_high", "named_low")
+_WORDING = ("context", "words_hash")
 
 
 def matched_items(prices: DataFrame) -> DataFrame:
@@ -37,14 +39,18 @@ def matched_items(prices: DataFrame) -> DataFrame:
     ``matched_by`` is ``same_wording`` or ``one_more_word``, and ``service_name`` is the least
     abbreviated description of the service's own wording.
     """
-    matches = checkpoint(_matches(prices))
-    n_hospitals = F.count_distinct("hospital_name").alias("n_hospitals")
-    return attach(matches, matches.groupBy("service_id").agg(n_hospitals), ["service_id"])
+    items = _worded_items(prices)
+    services = _services(items)
+    matches = checkpoint(_matches(items, services))
+    n_hospitals = F.count_distinct("hospital_id").alias("n_hospitals")
+    sizes = matches.groupBy("service_id").agg(n_hospitals).join(services, "service_id")
+    named = attach(matches, sizes, ["service_id"]).join(items, list(_ITEM_ID))
+    return named.select("service_id", "service_name", *_ITEM, "matched_by", "n_hospitals")
 
 
-def _matches(prices: DataFrame) -> DataFrame:
-    items = checkpoint(_with_wording(prices.select(*_ITEM).distinct()))
-    services = (
+def _services(items: DataFrame) -> DataFrame:
+    """The wordings that several hospitals use."""
+    return checkpoint(
         items.where("size(words) > 0")
         .groupBy(*_WORDING)
         .agg(
@@ -54,60 +60,74 @@ def _matches(prices: DataFrame) -> DataFrame:
         .where("n_users > 1")
         .withColumn("service_id", F.md5(F.to_json(F.struct(*_WORDING))))
     )
+
+
+def _matches(items: DataFrame, services: DataFrame) -> DataFrame:
+    """The best service for each item. Only hashes are repeated per word, never the description."""
     # A wording's hash is the XOR of its words' hashes, so leaving a word out takes one more XOR.
     readings = items.selectExpr(
-        *_ITEM,
-        "scope",
-        "numbers",
+        *_ITEM_ID,
+        "xxhash64(hospital_name) AS hospital_id",
+        "context",
         f"""posexplode(array(words_hash) || transform(
             filter(words, word -> length(word) > 1 AND word NOT IN {sql_list(DECISIVE_STEMS)}),
             word -> words_hash ^ xxhash64(word)
         )) AS (left_out, words_hash)""",
     )
-    best = "max(struct(left_out = 0 AS is_same, n_users, service_id, service_name)) AS best"
     return (
         attach(readings, services, _WORDING)
-        .groupBy(*_ITEM)
-        .agg(F.expr(best))
+        .groupBy(*_ITEM_ID, "hospital_id")
+        .agg(F.expr("max(struct(left_out = 0 AS is_same, n_users, service_id)) AS best"))
         .selectExpr(
+            *_ITEM_ID,
+            "hospital_id",
             "best.service_id",
-            "best.service_name",
-            *_ITEM,
             "if(best.is_same, 'same_wording', 'one_more_word') AS matched_by",
         )
     )
 
 
-def _with_wording(items: DataFrame) -> DataFrame:
+def _worded_items(prices: DataFrame) -> DataFrame:
+    """The distinct items with their ``words``; ``context`` is a hash of what must agree exactly."""
     is_shared_code = ~F.col("code_type").isin(*HOSPITAL_OWN_CODE_TYPES)
     is_number = r"stem RLIKE '^\\p{N}'"
-    return (
-        items.withColumn("stems", word_stems("description"))
+    numbers = f"replace(array_join(filter(stems, stem -> {is_number}), ' '), ',')"
+    return checkpoint(
+        prices.select(*_ITEM)
+        .distinct()
+        .withColumn("stems", word_stems("description"))
         .withColumns(
             {
                 "scope": F.when(is_shared_code, F.concat_ws(" ", "code_type", "code")),
-                "numbers": F.expr(f"array_join(filter(stems, stem -> {is_number}), ' ')"),
+                "numbers": F.expr(numbers),
                 "words": F.expr(f"array_distinct(filter(stems, stem -> NOT {is_number}))"),
             }
         )
-        .withColumn("numbers", F.translate("numbers", ",", ""))
-        .selectExpr("*", "aggregate(words, 0L, (xor, word) -> xor ^ xxhash64(word)) AS words_hash")
-        .drop("stems")
+        .select(
+            *_ITEM,
+            *fingerprint(_ITEM, _ITEM_ID),
+            row_hash(("scope", "numbers")).alias("context"),
+            "words",
+            F.expr("aggregate(words, 0L, (xor, word) -> xor ^ xxhash64(word)) AS words_hash"),
+        )
     )
 
 
 def service_prices(prices: DataFrame) -> DataFrame:
     """For each matched service and rate type, how the hospitals' median prices compare."""
-    service = ["service_id", "service_name", "rate_type"]
-    matches = lookup_table(_matches(prices))
-    rows = attach(positive(prices), matches, _ITEM).select(*service, "hospital_name", "rate_dollar")
-    offers = checkpoint(summarise(rows, [*service, "hospital_name"], price=median("rate_dollar")))
-    return summarise(
-        offers,
-        service,
+    items = _worded_items(prices)
+    services = _services(items)
+    matches = lookup_table(_matches(items, services).select(*_ITEM_ID, "service_id"))
+    rows = attach(positive(prices).select("*", *fingerprint(_ITEM, _ITEM_ID)), matches, _ITEM_ID)
+    market = ["service_id", "rate_type"]
+    compared = summarise(
+        checkpoint(summarise(rows, [*market, "hospital_name"], price=median("rate_dollar"))),
+        market,
         n_hospitals=F.count("*"),
         low_dollar=F.min("price"),
         median_dollar=median("price"),
         high_dollar=F.max("price"),
         cheapest_hospital=F.expr("min(struct(price, hospital_name)).hospital_name"),
-    ).where("n_hospitals > 1")
+    )
+    names = services.select("service_id", "service_name")
+    return names.join(compared.where("n_hospitals > 1"), "service_id")

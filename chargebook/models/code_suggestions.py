@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.functions.descriptions import word_stems
+from chargebook.functions.keys import fingerprint
 from chargebook.functions.text import is_filled
 from chargebook.models.holdout import is_held_out
 from chargebook.operators.joins import attach
@@ -20,14 +21,24 @@ from chargebook.session import checkpoint
 SUGGESTED_CODE_TYPES = ("CPT", "HCPCS")
 MAX_PHRASE_WORDS = 4
 
+_TEXT_ID = ("text_high", "text_low")
 
-def _phrases(rows: DataFrame, kept: str) -> DataFrame:
+
+def _phrases(rows: DataFrame, *kept: str) -> DataFrame:
     """One row for each distinct phrase of a ``description``, as a hash, with its length."""
-    runs = f"""array_distinct(flatten(transform(stems, (stem, start) -> transform(
-        sequence(1, least({MAX_PHRASE_WORDS}, size(stems) - start)),
-        n -> struct(xxhash64(slice(stems, start + 1, n)) AS phrase, n AS n_words)
-    ))))"""
-    return rows.withColumn("stems", word_stems("description")).selectExpr(kept, f"inline({runs})")
+
+    def runs(n_words: int) -> str:
+        words = ", ".join(f"stems[start + {offset}]" for offset in range(n_words))
+        ends = f"slice(stems, {n_words}, size(stems))"
+        hashes = f"array_distinct(transform({ends}, (stem, start) -> xxhash64({words})))"
+        return f"struct({n_words} AS n_words, {hashes} AS hashes)"
+
+    every_length = ", ".join(map(runs, range(1, MAX_PHRASE_WORDS + 1)))
+    return (
+        rows.withColumn("stems", word_stems("description"))
+        .selectExpr(*kept, f"inline(array({every_length}))")
+        .selectExpr(*kept, "n_words", "explode(hashes) AS phrase")
+    )
 
 
 @dataclass(frozen=True)
@@ -50,15 +61,16 @@ class CodeSuggester:
 
     def suggest(self, items: DataFrame) -> DataFrame:
         """``items`` with ``suggested_code``; null if no phrase of the description is known."""
-        asked = _phrases(items.select("description").distinct(), "description")
+        identified = items.select("*", *fingerprint(("description",), _TEXT_ID))
+        asked = _phrases(identified.select("description", *_TEXT_ID).distinct(), *_TEXT_ID)
         suggestions = (
             attach(asked, self.phrases, ["phrase"])
-            .groupBy("description", "code")
+            .groupBy(*_TEXT_ID, "code")
             .agg(F.round(F.sum("weight"), 9).alias("score"))
-            .groupBy("description")
+            .groupBy(*_TEXT_ID)
             .agg(F.expr("max(struct(score, code)).code AS suggested_code"))
         )
-        return attach(items, suggestions, ["description"], "left")
+        return attach(identified, suggestions, _TEXT_ID, "left").drop(*_TEXT_ID)
 
 
 def held_out_suggestions(prices: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from chargebook.session import CHECKPOINT_SETTING, build_session, single_machine
 def spark(tmp_path_factory):
     settings = {
         **single_machine(4),
+        # Two attempts per task, as some tests make the first one fail.
+        "spark.master": "local[4, 2]",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that a job which depends on the session's time zone fails.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -8,6 +8,8 @@ import pytest
 from chargebook.catalog import named_queries
 from chargebook.operators.joins import BROADCAST_SETTING
 from chargebook.operators.quantiles import GROUP_LIMIT_SETTING
+from chargebook.sources.tables import SCHEMAS
+from tests.building import land
 from tests.comparing import assert_same_rows, run_duckdb
 
 QUERIES = named_queries()
@@ -39,3 +41,11 @@ def test_plans_for_huge_inputs_give_the_same_rows(spark, small_tables, setting,
     setting(BROADCAST_SETTING, -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_agrees(spark, small_tables, name)
+
+
+@pytest.mark.parametrize("name", ["charges_totals", "fetch_status", "parse_incremental"])
+def test_empty_tables_give_empty_results_or_totals_of_zero(spark, tmp_path, name):
+    for table in SCHEMAS:
+        land(spark, tmp_path, table, [])
+    expected = run_duckdb(statement_of(name), str(tmp_path))
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), expected)

@@ -44,6 +44,19 @@ def test_inspect_one_file(run, raw):
     assert "Alder Wide" in shown and "ledger|east|wing" in shown and "Alder Tall" not in shown
 
 
+def test_inspect_lists_the_payers_behind_the_columns(run, raw):
+    assert "|CIGNA west " in run("inspect", f"{raw}/00-1234567_wide.csv", "--columns")
+
+
+def test_older_editions_can_be_left_out(spark, run, tmp_path):
+    dates = {"older.csv": "12/1/2025", "newer.csv": "2026-01-01", "undated.csv": "lately"}
+    editions = [{"source_file": name, "last_updated_on": date} for name, date in dates.items()]
+    land(spark, tmp_path, "charges", editions)
+    sql = "SELECT source_file FROM charges"
+    shown = run("query", sql, "--store", tmp_path / "charges.parquet", "--latest")
+    assert [name for name in dates if name in shown] == ["newer.csv"]
+
+
 def test_profile_reports_a_bad_file_and_goes_on(run, raw, tmp_path, caplog):
     run("profile", raw, "--csv", tmp_path / "out")
     _, rows = read_csv_parts(tmp_path / "out")

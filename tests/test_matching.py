@@ -1,6 +1,8 @@
 """Matching on small made-up rows with known answers."""
 
 import random
+from itertools import product
+from string import ascii_lowercase
 
 from chargebook.matching import duckdb_sql, queries
 from chargebook.matching.items import matched_items, service_prices
@@ -91,6 +93,15 @@ def test_items_match_across_wording_but_not_across_sides_numbers_or_codes(spark)
     ]
 
 
+def test_very_long_descriptions_are_matched_on_all_their_words(spark):
+    words = " ".join(map("".join, product(ascii_lowercase, repeat=3)))
+    endings = {"Alder": "knee", "Birch": "KNEE", "Cedar": "knee routine", "Damson": "knee left"}
+    rows = [{"hospital_name": name, "description": f"{words} {endings[name]}"} for name in endings]
+    matches = matched_items(table(spark, "charges", rows)).select("hospital_name", "matched_by")
+    expected = {"Alder": "same_wording", "Birch": "same_wording", "Cedar": "one_more_word"}
+    assert dict(matches.collect()) == expected
+
+
 def test_prices_are_compared_within_matched_services(spark):
     result = service_prices(table(spark, "charges", service_rows())).drop("service_id")
     expected = [

@@ -120,6 +120,7 @@ def test_suggestions_ignore_case_and_abbreviation_and_may_abstain(spark):
     examples = [("Sonogram of the knee", "1"), ("Sonogram of the shoulder", "2"), ("?", "3")]
     model = CodeSuggester.fit(spark.createDataFrame(examples, "description string, code string"))
     expected = {"HB SONOG  SHOUL": "2", "knee": "1", "parking": None, "!": None, None: None}
+    expected["word " * 50_000 + "shoulder"] = "2"
     asked = spark.createDataFrame([(text,) for text in expected], "description string")
     assert dict(model.suggest(asked).collect()) == expected
 

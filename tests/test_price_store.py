@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from chargebook.errors import JobError
 from chargebook.parsing.unpivot import map_columns
@@ -63,6 +64,21 @@ def test_a_stopped_load_is_never_taken_for_done(spark, tmp_path, monkeypatch):
     assert_same_rows(store.stored_files(), [("a.csv",)])
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_tasks_that_fail_halfway_neither_lose_nor_double_prices(spark, tmp_path, in_place):
+    def fail_at_first(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("A failure made up for the test.")
+            yield batch
+
+    copies = prices_of(spark, "a.csv", "b.csv").selectExpr("*", "explode(sequence(1, 50000))")
+    store = PriceStore(spark, str(tmp_path))
+    load = store.add(copies.mapInArrow(fail_at_first, copies.schema), in_place=in_place)
+    assert load.n_rows == 100_000
+    assert rows_per_file(store) == {"a.csv": 50_000, "b.csv": 50_000}
+
+
 def test_new_files_are_added_and_failed_ones_tried_again(spark, tmp_path):
     store = PriceStore(spark, str(tmp_path))
     store.add(prices_of(spark, "stored.csv"))
