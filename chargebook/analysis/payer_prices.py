@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargebook.analysis.selections import payer_rates, payer_rows, positive
 from chargebook.functions.keys import ITEM_ID, item_id
 from chargebook.operators.joins import attach
-from chargebook.operators.quantiles import median, summarise
+from chargebook.operators.quantiles import DistinctCount, median, summarise
 from chargebook.schema import ITEM
 
 # The pseudo-payer under which hospitals publish one regulated rate for everyone.
@@ -55,7 +55,7 @@ def dispersion(prices: DataFrame) -> DataFrame:
     items = summarise(
         payer_rates(prices),
         ITEM,
-        n_payers=F.count_distinct("payer_name"),
+        n_payers=DistinctCount("payer_name"),
         median_dollar=median("rate_dollar"),
         low=F.expr("min(struct(rate_dollar, payer_name))"),
         high=F.expr("min(struct(-rate_dollar AS negated, payer_name))"),

@@ -1,8 +1,12 @@
 """How rows lie in partitions, so that they are shuffled only where that pays."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargebook.session import temporary_settings
+
 MIN_RUN_SETTING = "spark.chargebook.minRowsPerRun"
 DEFAULT_MIN_RUN = 1000
 
@@ -21,6 +25,19 @@ def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) ->
     return rows.repartition(cores, *unique_key)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, files are read in several small splits per core.
+
+    A split of the usual size unpacks to gigabytes of prices, and some hold far more than others.
+    """
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.minPartitionNum": str(6 * spark.sparkContext.defaultParallelism),
+    }
+    return temporary_settings(spark, settings)
+
+
 def lies_in_runs(rows: DataFrame, key: str) -> bool:
     """Whether the tasks that read ``rows`` share them well, each holding long runs of few keys.
 
@@ -37,8 +54,8 @@ def lies_in_runs(rows: DataFrame, key: str) -> bool:
         F.approx_count_distinct(key).alias("n_keys"),
     ).first()
     min_run = int(spark.conf.get(MIN_RUN_SETTING, str(DEFAULT_MIN_RUN)))
-    half_the_cores = spark.sparkContext.defaultParallelism / 2
+    cores = spark.sparkContext.defaultParallelism
     # Rows sorted by their key would start a run only with a new key or a new task.
     is_clustered = found.n_runs <= 2 * (found.n_keys + found.n_tasks)
-    is_shared = found.n_tasks >= half_the_cores and found.longest <= found.n_rows / half_the_cores
+    is_shared = found.n_tasks >= cores and found.longest <= found.n_rows / cores
     return is_clustered and is_shared and found.n_rows >= min_run * found.n_runs

@@ -50,6 +50,19 @@ class Quantile:
         return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
 
+@dataclass(frozen=True)
+class DistinctCount:
+    """The exact number of a column's different non-null values."""
+
+    column: str
+
+    def aggregate(self, may_gather: bool) -> Column:
+        """Groups that are gathered anyway can do without the second shuffle of a distinct count."""
+        if may_gather:
+            return F.size(F.collect_set(self.column)).cast("long")
+        return F.count_distinct(self.column)
+
+
 def median(column: str) -> Quantile:
     """The middle value, or the mean of the middle two."""
     return Quantile(column, 0.5)
@@ -64,18 +77,24 @@ def summarise(
     rows: DataFrame,
     keys: Sequence[str],
     sized_by: DataFrame | None = None,
-    **results: Column | Quantile,
+    **results: Column | Quantile | DistinctCount,
 ) -> DataFrame:
-    """``rows.groupBy(keys).agg(...)``, where each named result is an aggregate or a ``Quantile``.
+    """``rows.groupBy(keys).agg(...)``, where a result may also be one of the classes above.
 
     Looking for large groups costs one pass over the key columns. If ``rows`` is costly to compute,
     give the table it derives from as ``sized_by``: it must have the key columns, and at least as
     many rows for each group.
     """
-    quantiles = {name: spec for name, spec in results.items() if isinstance(spec, Quantile)}
-    others = [spec.alias(name) for name, spec in results.items() if name not in quantiles]
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     large = Measured(_large_groups(rows if sized_by is None else sized_by, keys, limit))
+    quantiles, others = {}, []
+    for name, wanted in results.items():
+        if isinstance(wanted, Quantile):
+            quantiles[name] = wanted
+        elif isinstance(wanted, DistinctCount):
+            others.append(wanted.aggregate(may_gather=not large.n_rows).alias(name))
+        else:
+            others.append(wanted.alias(name))
     if not large.n_rows:
         summary = _from_whole_groups(rows, keys, quantiles, others)
     else:

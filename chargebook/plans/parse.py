@@ -11,23 +11,20 @@ from pyspark.sql import functions as F
 from chargebook.errors import JobError
 from chargebook.functions.payers import PAYER_RULES, PayerRule
 from chargebook.operators.joins import Measured, lookup_table
-from chargebook.operators.partitions import lies_in_runs
+from chargebook.operators.partitions import lies_in_runs, small_splits
 from chargebook.operators.portions import portions
 from chargebook.parsing.inspection import file_profiles
 from chargebook.parsing.json_files import json_documents, json_prices
 from chargebook.parsing.normalise import normalise
 from chargebook.parsing.unpivot import map_columns, unpivot, unpivot_in_parts
 from chargebook.plans.progress import log, log_rows
-from chargebook.session import checkpoint, temporary_settings
+from chargebook.session import checkpoint
 from chargebook.sources.price_files import PriceFiles, RecordedFiles
 from chargebook.storage.price_store import Load, PriceStore, gathered
 
 FILES_PER_LOAD = 50_000
 _FEWEST_FILES_PER_LOAD = 2000
 
-# Stored records shrink to a few percent, so a split of the usual size would be gigabytes of text.
-_WHILE_PARSING = {"spark.sql.files.maxPartitionBytes": "32m"}
-
 
 def require_files(*file_sets: PriceFiles) -> None:
     """Stop unless there is at least one price file."""
@@ -95,7 +92,7 @@ def _store_records(
     files: RecordedFiles, maps: Measured, store: PriceStore, rules: Sequence[PayerRule]
 ) -> Load:
     """Where records lie in runs by file, the tasks that read them also write their prices."""
-    with temporary_settings(files.rows.sparkSession, _WHILE_PARSING):
+    with small_splits(files.rows.sparkSession):
         if not lies_in_runs(files.rows, "source_file"):
             return store.add(unpivot(files.records(), maps, rules), maps.rows)
         listed, deduplicated = unpivot_in_parts(files.rows, maps, rules)
@@ -104,7 +101,8 @@ def _store_records(
 
 def import_prices(prices: DataFrame, store: PriceStore) -> Load:
     """Store a table that has the tidy columns as it is."""
-    return store.add(prices, in_place=lies_in_runs(prices, "source_file"))
+    with small_splits(prices.sparkSession):
+        return store.add(prices, in_place=lies_in_runs(prices, "source_file"))
 
 
 def read_json_files(raw_files: DataFrame) -> DataFrame:
@@ -136,7 +134,7 @@ def renormalise(
     prices: DataFrame, store: PriceStore, rules: Sequence[PayerRule] = PAYER_RULES
 ) -> Load:
     """Store ``prices`` under the current rules. They may be read from the very same store."""
-    load = store.add(normalise(prices, rules), in_place=lies_in_runs(prices, "source_file"))
+    load = import_prices(normalise(prices, rules), store)
     _report(load, rules)
     return load
 

@@ -11,7 +11,7 @@ from chargebook.operators.joins import attach, lookup_table
 from chargebook.provenance.registry import is_included, named_rows, noted_file
 from chargebook.schema import REGISTRY_COLUMNS
 from chargebook.session import checkpoint
-from chargebook.sources.raw_files import archive_contents, file_digests
+from chargebook.sources.raw_files import digests_with_members, file_digests
 
 DEFAULT_RAW_FOLDER = "data/raw"
 
@@ -62,10 +62,8 @@ def record_downloads(
         raw_files = with_urls_by_name(raw_files, rows)
     urls = rows.where(wanted).select("mrf_url").distinct()
     chosen = lookup_table(latest_downloads(raw_files).join(urls, "mrf_url"))
-    digests = lookup_table(file_digests(raw_files.join(chosen, "file_name", "left_semi")))
-    zipped = raw_files.join(digests.where("sniffed_format = 'zip'"), "file_name", "left_semi")
-    members = archive_contents(zipped).select("file_name", "members")
-    found = chosen.join(digests, "file_name").join(members, "file_name", "left")
+    digests = digests_with_members(raw_files.join(chosen, "file_name", "left_semi"))
+    found = digests.join(chosen, "file_name")
     by_url = found.select("mrf_url", F.struct("*").alias("file"))
     matched = attach(rows, by_url, ["mrf_url"], "left")
 

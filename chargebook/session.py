@@ -13,24 +13,29 @@ from chargebook.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_GIVEN = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates take compressed bytes for rows and miss all fan-out, so only real sizes may decide.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+}
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to these jobs; the master and sizes come from ``spark-submit``."""
     builder = SparkSession.builder.appName("chargebook")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map=_AT_START | (settings or {})).getOrCreate()
+    _set_missing(spark, _UNLESS_GIVEN)
+    return spark
 
 
 def single_machine(cores: int, memory: str = "4g") -> dict[str, str]:
@@ -50,16 +55,21 @@ def single_machine(cores: int, memory: str = "4g") -> dict[str, str]:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Use ``settings`` within the block, except where the session has a value of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    added = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in added:
             spark.conf.unset(key)
 
 
+def _set_missing(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargebook.functions.files import SNIFF_BYTES, base_name, sniffed_format
 from chargebook.sources.file_streams import (
+    BUFFER_BYTES,
     file_system,
     member_names,
     open_archive,
@@ -42,7 +44,15 @@ _LISTING = pa.schema(
         "file_no": pa.int64(),
     }
 )
-_DIGESTS = pa.schema({"file_name": pa.string(), "size_bytes": pa.int64(), "sha256": pa.string()})
+_DIGESTS = pa.schema(
+    {
+        "file_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "signature": pa.binary(),
+        "members": pa.list_(pa.string()),
+    }
+)
 _ARCHIVES = pa.schema(
     {
         "file_name": pa.string(),
@@ -143,19 +153,36 @@ def file_contents(files: DataFrame) -> DataFrame:
 
 def file_digests(files: DataFrame) -> DataFrame:
     """``file_name``, ``size_bytes``, ``sha256`` and ``sniffed_format`` of each file."""
+    if "content" not in files.columns:
+        return digests_with_members(files).drop("members")
+    return files.select(
+        "file_name",
+        size_bytes(files),
+        F.sha2("content", 256).alias("sha256"),
+        sniffed_format("content").alias("sniffed_format"),
+    )
+
+
+def digests_with_members(files: DataFrame) -> DataFrame:
+    """``file_digests`` and, from the same pass, the ``members`` of each readable zip archive."""
 
     def read(file: dict) -> Iterator[tuple]:
+        members = None
         with open_bytes(file) as stream:
             signature = stream.read(SNIFF_BYTES)
-            digest = hashlib.file_digest(stream, lambda: hashlib.sha256(signature))
-        yield file["file_name"], file["size_bytes"], digest.hexdigest(), signature
-
-    if "content" in files.columns:
-        sha256 = F.sha2("content", 256).alias("sha256")
-        hashed = files.select("file_name", size_bytes(files), sha256, "content")
-    else:
-        hashed = map_files(files, read, _DIGESTS.append(pa.field("content", pa.binary())))
-    return hashed.select(*_DIGESTS.names, sniffed_format("content").alias("sniffed_format"))
+            digest = hashlib.sha256(signature)
+            while block := stream.read(BUFFER_BYTES):
+                digest.update(block)
+            with suppress(zipfile.BadZipFile), open_archive(stream) as archive:
+                members = member_names(archive)
+        yield file["file_name"], file["size_bytes"], digest.hexdigest(), signature, members
+
+    return (
+        map_files(files, read, _DIGESTS)
+        .withColumn("sniffed_format", sniffed_format("signature"))
+        .withColumn("members", F.expr("if(sniffed_format = 'zip', members, NULL)"))
+        .drop("signature")
+    )
 
 
 def archive_contents(files: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# With small row groups, many tasks can read what one task has written.
-_STAGING = {"compression": "zstd", "parquet.block.size": str(1 << 20)}
+# Small row groups let many tasks read what one has written, and light compression keeps a split's
+# size in step with the work that it holds.
+_STAGING = {"compression": "snappy", "parquet.block.size": str(2 << 20)}
 
 
 def _hadoop_path(spark: SparkSession, location: str):

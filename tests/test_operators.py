@@ -13,6 +13,7 @@ from chargebook.operators.partitions import lies_in_runs, spread
 from chargebook.operators.portions import portions
 from chargebook.operators.quantiles import (
     GROUP_LIMIT_SETTING,
+    DistinctCount,
     Quantile,
     lower_median,
     median,
@@ -46,6 +47,7 @@ def test_quantiles_are_exact_whether_or_not_groups_are_narrowed(spark, setting,
         spark.createDataFrame(rows, "key string, value double"),
         ["key"],
         n=F.count("*"),
+        different=DistinctCount("value"),
         middle=median("value"),
         lower=lower_median("value"),
         **{f"q{number}": Quantile("value", fraction) for number, fraction in enumerate(FRACTIONS)},
@@ -53,10 +55,11 @@ def test_quantiles_are_exact_whether_or_not_groups_are_narrowed(spark, setting,
 
     def expected(key, values):
         known = sorted(value for value in values if value is not None)
+        counts = key, len(values), len(set(known))
         if not known:
-            return key, len(values), *[None] * 6
+            return *counts, *[None] * 6
         middle, *others = np.quantile(known, [0.5, *FRACTIONS]).tolist()
-        return key, len(values), middle, known[(len(known) - 1) // 2], *others
+        return *counts, middle, known[(len(known) - 1) // 2], *others
 
     assert_same_rows(result, [expected(*group) for group in groups.items()])
     assert ("_bracket_" in executed_plan(result)) == (limit == 20)
