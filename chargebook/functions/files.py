@@ -32,6 +32,11 @@ def suffix(name: Column | str) -> Column:
     return empty_as_null(F.lower(F.regexp_extract(name, _SUFFIX, 1)))
 
 
+def has_suffix(name: Column | str, ending: str) -> Column:
+    """Whether the name ends in a dot and ``ending``, in any case."""
+    return F.lower(name).endswith(f".{ending}")
+
+
 def stem(name: Column | str) -> Column:
     """The name without its suffix and the dot before it."""
     return F.regexp_replace(name, _SUFFIX, "")

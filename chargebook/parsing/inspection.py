@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.functions.csv_text import is_blank_record, split_cells
-from chargebook.functions.files import ein_in_name, is_accepted, suffix
+from chargebook.functions.files import ein_in_name, has_suffix, is_accepted, suffix
 from chargebook.functions.text import clean
 from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import header_columns, wide_columns
@@ -33,7 +33,7 @@ def folder_listing(raw_files: DataFrame) -> DataFrame:
 
 def zip_members(raw_files: DataFrame) -> DataFrame:
     """The members of each file named ``*.zip``, and which of them is the price file."""
-    return archive_contents(raw_files.where(F.lower("file_name").endswith(".zip")))
+    return archive_contents(raw_files.where(has_suffix("file_name", "zip")))
 
 
 def _data_records(files: PriceFiles, headers: Measured) -> DataFrame:

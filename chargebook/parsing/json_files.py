@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.functions.expressions import computed_once
-from chargebook.functions.files import ein_in_name, stem
-from chargebook.functions.json_text import parse_document
+from chargebook.functions.files import ein_in_name, has_suffix, stem
 from chargebook.functions.money import amount
-from chargebook.functions.text import clean, drop_byte_order_mark
+from chargebook.functions.text import clean
+from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import FILE_FACTS
 from chargebook.parsing.items import code_entry, has_amount, once_per_code, present_codes
 from chargebook.schema import CONTRACT_TEXTS, HOSPITAL_WIDE_RATE_TYPES, TIDY_COLUMNS
-from chargebook.sources.raw_files import file_contents
+from chargebook.sources.json_records import FACT_FIELDS, read_facts, read_items
 
 # The field of a charge that holds each hospital-wide rate type.
 HOSPITAL_WIDE_FIELDS = {
@@ -22,46 +22,51 @@ HOSPITAL_WIDE_FIELDS = {
 }
 
 # Amounts are read as text, so that one written as "$1,200" is a price like any CSV cell.
-_DOCUMENT = """struct<
-    hospital_name: string, last_updated_on: string, version: string,
-    standard_charge_information: array<struct<
-        description: string,
-        code_information: array<struct<code: string, type: string>>,
-        standard_charges: array<struct<
-            setting: string, billing_class: string,
-            gross_charge: string, discounted_cash: string, minimum: string, maximum: string,
-            payers_information: array<struct<
-                payer_name: string, plan_name: string, methodology: string,
-                standard_charge_dollar: string, standard_charge_percentage: string,
-                estimated_amount: string, median_amount: string
-            >>
+_ITEM = """struct<
+    description: string,
+    code_information: array<struct<code: string, type: string>>,
+    standard_charges: array<struct<
+        setting: string, billing_class: string,
+        gross_charge: string, discounted_cash: string, minimum: string, maximum: string,
+        payers_information: array<struct<
+            payer_name: string, plan_name: string, methodology: string,
+            standard_charge_dollar: string, standard_charge_percentage: string,
+            estimated_amount: string, median_amount: string
         >>
     >>
 >"""
 
 
-def json_documents(files: DataFrame) -> DataFrame:
-    """Each file named ``*.json`` with its parsed ``document``; null unless it is a valid object."""
-    named = file_contents(files.where(F.lower("file_name").endswith(".json")))
-    text = drop_byte_order_mark(F.try_validate_utf8(F.col("content").cast("string")))
-    parsed = computed_once(document=parse_document(text, _DOCUMENT))
-    return named.select(F.col("file_name").alias("source_file"), parsed).withColumns(
-        {
-            "hospital_name": F.coalesce(clean("document.hospital_name"), stem("source_file")),
+class JsonFiles:
+    """The raw files named ``*.json``.
+
+    ``described`` has a row for each with its hospital facts, what it ``stated`` of them, and the
+    ``failure`` of one that is not a valid JSON object.
+    """
+
+    def __init__(self, raw_files: DataFrame):
+        self._files = raw_files.where(has_suffix("file_name", "json"))
+        stated = F.from_json("facts", ", ".join(f"{name} string" for name in FACT_FIELDS))
+        facts = {
+            "hospital_name": F.coalesce(clean("stated.hospital_name"), stem("source_file")),
             "hospital_ein": ein_in_name("source_file"),
-            "last_updated_on": clean("document.last_updated_on"),
-            "failure": F.when(F.col("document").isNull(), "invalid_json"),
+            "last_updated_on": clean("stated.last_updated_on"),
+            "failure": F.when(F.col("stated").isNull(), "invalid_json"),
         }
-    )
+        files = read_facts(self._files).select("source_file", stated.alias("stated"))
+        self.described = Measured(files.withColumns(facts))
 
+    def items(self) -> DataFrame:
+        """The parsed items of the valid files, dealt out to all tasks while they are still text."""
+        texts = read_items(self._files).hint("rebalance")
+        valid = self.described.where("failure IS NULL").for_join()
+        parsed = computed_once(parsed=F.from_json("item", _ITEM))
+        items = attach(texts, valid, ["source_file"]).select(*FILE_FACTS, parsed)
+        return items.select(*FILE_FACTS, "parsed.*")
 
-def json_prices(documents: DataFrame) -> DataFrame:
-    """One row per price and code of the documents, before normalising.
 
-    One task has to parse a document, but its items are dealt out before they multiply into prices.
-    """
-    items = documents.select(*FILE_FACTS, F.inline("document.standard_charge_information"))
-    items = items.hint("rebalance")
+def json_prices(items: DataFrame) -> DataFrame:
+    """One row per price and code of the items, before normalising."""
     codes = F.transform("code_information", lambda c, n: code_entry(n + 1, c["code"], c["type"]))
     charges = items.select(
         *FILE_FACTS,

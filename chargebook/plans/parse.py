@@ -14,7 +14,7 @@ from chargebook.operators.joins import Measured, lookup_table
 from chargebook.operators.partitions import lies_in_runs, small_splits
 from chargebook.operators.portions import portions
 from chargebook.parsing.inspection import file_profiles
-from chargebook.parsing.json_files import json_documents, json_prices
+from chargebook.parsing.json_files import JsonFiles, json_prices
 from chargebook.parsing.normalise import normalise
 from chargebook.parsing.unpivot import map_columns, unpivot, unpivot_in_parts
 from chargebook.plans.progress import log, log_rows
@@ -107,10 +107,10 @@ def import_prices(prices: DataFrame, store: PriceStore) -> Load:
 
 def read_json_files(raw_files: DataFrame) -> DataFrame:
     """The prices of the JSON files, not normalised; files that are not valid are reported."""
-    documents = json_documents(raw_files)
-    invalid = documents.where("failure IS NOT NULL").select("source_file").orderBy("source_file")
-    log_rows(logging.WARNING, "Files that are not one valid JSON object:", invalid)
-    return json_prices(documents)
+    files = JsonFiles(raw_files)
+    invalid = files.described.rows.where("failure IS NOT NULL").select("source_file")
+    log_rows(logging.WARNING, "Files that are no valid JSON object:", invalid.sort("source_file"))
+    return json_prices(files.items())
 
 
 def parse_json_files(
@@ -123,9 +123,9 @@ def parse_json_files(
     if store.has_loads() and not force:
         stored = lookup_table(store.stored_files().toDF("file_name"))
         raw_files = raw_files.join(stored, "file_name", "left_anti")
-    documents = json_documents(raw_files)
-    attempted = documents.withColumn("unknown_columns", F.lit([]).cast("array<string>"))
-    load = store.add(normalise(json_prices(documents), rules), attempted)
+    files = JsonFiles(raw_files)
+    attempted = files.described.rows.withColumn("unknown_columns", F.lit([]).cast("array<string>"))
+    load = store.add(normalise(json_prices(files.items()), rules), attempted)
     _report(load, rules)
     return load
 

@@ -19,7 +19,7 @@ from chargebook.functions.files import ein_in_name, suffix, url_file_name
 from chargebook.functions.text import clean, collapse, is_filled, strip
 from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import column_maps
-from chargebook.parsing.json_files import json_documents, json_prices
+from chargebook.parsing.json_files import JsonFiles, json_prices
 from chargebook.parsing.layouts import describe_files, stated
 from chargebook.parsing.unpivot import stated_rate_types
 from chargebook.provenance.discovery import latest_answers
@@ -163,18 +163,16 @@ def _csv_facts(files: PriceFiles) -> DataFrame:
 
 
 def _json_facts(raw_files: DataFrame) -> DataFrame:
-    documents = json_documents(raw_files)
-    has_median = """exists(document.standard_charge_information, item ->
-        exists(item.standard_charges, charge ->
-            exists(charge.payers_information, payer -> payer.median_amount IS NOT NULL)))"""
-    described = documents.withColumns(
-        {
-            "is_named": is_filled("document.hospital_name"),
-            "version": clean("document.version"),
-            "has_statistics": F.expr(has_median),
-        }
+    files = JsonFiles(raw_files)
+    items = files.items()
+    has_median = """any(exists(standard_charges, charge ->
+        exists(charge.payers_information, payer -> payer.median_amount IS NOT NULL)
+    )) AS has_statistics"""
+    statistics = items.groupBy("source_file").agg(F.expr(has_median))
+    described = files.described.rows.join(statistics, "source_file", "left").withColumns(
+        {"is_named": is_filled("stated.hospital_name"), "version": clean("stated.version")}
     )
-    return _with_rate_types(described, json_prices(documents))
+    return _with_rate_types(described, json_prices(items))
 
 
 def _with_rate_types(described: DataFrame, prices: DataFrame) -> DataFrame:

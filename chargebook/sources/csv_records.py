@@ -12,10 +12,11 @@ from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from chargebook.functions.files import has_suffix
 from chargebook.sources.file_streams import (
     BUFFER_BYTES,
     is_archive,
@@ -27,7 +28,10 @@ from chargebook.sources.file_streams import (
     read_records,
     scan_range,
 )
-from chargebook.sources.raw_files import bytes_per_task, map_files
+from chargebook.sources.raw_files import bytes_per_task, map_files, size_bytes
+
+# How many times larger a zipped price file usually is once unpacked.
+_USUAL_COMPRESSION = 20
 
 _RECORDS = pa.schema(
     {"source_file": pa.string(), "record_no": pa.int64(), "record_text": pa.string()}
@@ -88,7 +92,7 @@ def read_all_records(files: DataFrame) -> DataFrame:
     if "content" in files.columns:
         return map_files(files, _read_piece, _RECORDS)
     step = bytes_per_task(files.sparkSession)
-    is_large = (F.col("size_bytes") > step) & ~F.lower("file_name").endswith(".zip")
+    is_large = (F.col("size_bytes") > step) & ~has_suffix("file_name", "zip")
     whole = map_files(files.where(~is_large), _read_piece, _RECORDS)
     n_ranges = files.where(is_large).agg(F.sum(F.ceil(F.col("size_bytes") / step))).first()[0]
     if not n_ranges:
@@ -97,6 +101,13 @@ def read_all_records(files: DataFrame) -> DataFrame:
     return whole.unionByName(map_files(pieces, _read_piece, _RECORDS, *_PIECE))
 
 
+def is_large_and_unsplittable(files: DataFrame) -> Column:
+    """Whether a file holds more than a task's share of records that only one task can decode."""
+    step, size = bytes_per_task(files.sparkSession), size_bytes(files)
+    is_large_archive = has_suffix("file_name", "zip") & (size * _USUAL_COMPRESSION > step)
+    return is_large_archive | (size > step) if "content" in files.columns else is_large_archive
+
+
 def _read_piece(piece: dict) -> Iterator[tuple]:
     """``n_records`` records from a byte ``offset`` on; by default the whole file."""
     offset = piece.get("offset", 0)

@@ -17,7 +17,12 @@ from chargebook.functions.text import contains_ignoring_case
 from chargebook.operators.joins import attach
 from chargebook.operators.partitions import spread
 from chargebook.operators.portions import KeyRange
-from chargebook.sources.csv_records import read_all_records, read_leading_records, read_openings
+from chargebook.sources.csv_records import (
+    is_large_and_unsplittable,
+    read_all_records,
+    read_leading_records,
+    read_openings,
+)
 from chargebook.sources.tables import read_table
 from chargebook.storage.folders import staged
 
@@ -96,9 +101,13 @@ class DownloadedFiles(PriceFiles):
         return read_openings(self.rows, OPENING_RECORDS).repartition("source_file")
 
     def records(self, before: int | None = None) -> DataFrame:
-        rows = self.rows
-        decoded = read_all_records(rows) if before is None else read_leading_records(rows, before)
-        return spread(decoded, *_RECORD_KEY, scan=self._scan)
+        if before is not None:
+            return spread(read_leading_records(self.rows, before), *_RECORD_KEY, scan=self._scan)
+        # One task must decode a bulky file, but then it deals the records out to be parsed.
+        is_bulky = is_large_and_unsplittable(self.rows)
+        dealt_out = read_all_records(self.rows.where(is_bulky)).hint("rebalance")
+        others = read_all_records(self.rows.where(~is_bulky))
+        return spread(others, *_RECORD_KEY, scan=self._scan).unionByName(dealt_out)
 
     def longer_than(self, n_records: int) -> DataFrame:
         leading = read_leading_records(self.rows, n_records + 1)

@@ -139,18 +139,6 @@ def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def file_contents(files: DataFrame) -> DataFrame:
-    """``file_name`` and ``content``, for formats that can only be parsed in one piece."""
-    if "content" in files.columns:
-        return files.select("file_name", "content")
-
-    def read(file: dict) -> Iterator[tuple]:
-        with open_bytes(file) as stream:
-            yield file["file_name"], stream.read()
-
-    return map_files(files, read, pa.schema({"file_name": pa.string(), "content": pa.binary()}))
-
-
 def file_digests(files: DataFrame) -> DataFrame:
     """``file_name``, ``size_bytes``, ``sha256`` and ``sniffed_format`` of each file."""
     if "content" not in files.columns:

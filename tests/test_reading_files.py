@@ -1,6 +1,7 @@
-"""Records and cells of CSV files, against Python's own CSV reader."""
+"""Records, cells and items of price files, against Python's own CSV and JSON readers."""
 
 import io
+import json
 import random
 import zipfile
 
@@ -13,12 +14,18 @@ from chargebook.functions.csv_text import is_blank_record, split_cells, split_re
 from chargebook.parsing.inspection import files_without_prices, zip_members
 from chargebook.sources.csv_records import read_all_records
 from chargebook.sources.file_streams import read_records, scan_range
+from chargebook.sources.json_records import ITEMS_FIELD, read_fields
 from chargebook.sources.price_files import DownloadedFiles
 from chargebook.sources.raw_files import BYTES_PER_TASK_SETTING, file_digests, list_files
 from tests.building import TALL_FILE, csv_rows, download_folder, evaluate, raw_files, zipped
 from tests.comparing import assert_same_rows
 
 ANY_TEXT = st.text(alphabet='aé ,"\\\r\n', max_size=40)
+ANY_JSON = st.recursive(
+    st.none() | st.booleans() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(ANY_TEXT, inner, max_size=3),
+    max_leaves=8,
+)
 
 
 def random_csv(rng: random.Random, n_records: int) -> str:
@@ -53,6 +60,34 @@ def test_byte_ranges_account_for_every_record_once(text, step):
     assert n_records == len(csv_rows(text))
 
 
+@settings(database=None, max_examples=300, deadline=None)
+@given(st.lists(ANY_JSON, max_size=4), ANY_JSON, st.sampled_from([None, 1]), st.integers(1, 40))
+def test_json_items_are_found_wherever_the_buffer_ends(items, fact, indent, step):
+    text = json.dumps({"before": fact, ITEMS_FIELD: items, "after": fact}, indent=indent)
+    fields = read_fields(io.BytesIO(text.encode()), step)
+    expected = [("before", fact), *((ITEMS_FIELD, item) for item in items), ("after", fact)]
+    assert [(name, json.loads(value)) for name, value in fields] == expected
+
+
+def test_json_is_refused_exactly_if_the_standard_reader_refuses_it():
+    def accepts(read, text: str) -> bool:
+        try:
+            return isinstance(read(text), dict)
+        except ValueError:
+            return False
+
+    whole = json.dumps({"a": -1.5e30, ITEMS_FIELD: [{"b": [None]}, "é", 20], "c": {}})
+    # Deliberately damaged for the test: cut off, or with one character dropped or replaced.
+    texts = [whole[:at] for at in range(len(whole))] + [
+        whole[:at] + mark + whole[at + 1 :]
+        for at in range(len(whole) + 1)
+        for mark in ("", *',:"[]{}1 ')
+    ]
+    for text in texts:
+        in_pieces = accepts(lambda text: dict(read_fields(io.BytesIO(text.encode()), 4)), text)
+        assert in_pieces == accepts(json.loads, text), text
+
+
 def test_cells_are_those_of_the_standard_reader(spark):
     rng = random.Random(3)
     texts = [random_csv(rng, 6) for _ in range(300)] + ["", "a", '"a"b,c']
@@ -85,6 +120,15 @@ def test_a_large_file_is_read_in_pieces_with_the_same_result(spark, setting, tmp
     assert len({row.task for row in rows}) > 5
 
 
+def test_the_records_of_a_large_archive_are_dealt_out(spark, setting, tmp_path):
+    setting(BYTES_PER_TASK_SETTING, 500)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder = download_folder(tmp_path, {"large.zip": zipped({"a.csv": "a,b\n" * 400})})
+    records = DownloadedFiles(list_files(spark, folder)).records()
+    per_task = dict(records.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == 400 and max(per_task) < 200
+
+
 def test_a_folder_and_a_table_give_the_same_digests(spark, tmp_path):
     files = {".hidden": "a,b", "_x [1] 100%.csv": "x" * 9000, "empty": ""}
     files["a.zip"] = zipped({"a": ""})
