@@ -93,10 +93,10 @@ def _store_records(
 ) -> Load:
     """Where records lie in runs by file, the tasks that read them also write their prices."""
     with small_splits(files.rows.sparkSession):
-        if not lies_in_runs(files.rows, "source_file"):
-            return store.add(unpivot(files.records(), maps, rules), maps.rows)
-        listed, deduplicated = unpivot_in_parts(files.rows, maps, rules)
-        return store.add(listed.unionByName(gathered(deduplicated)), maps.rows, in_place=True)
+        if lies_in_runs(files.rows, "source_file"):
+            listed, deduplicated = unpivot_in_parts(files.rows, maps, rules)
+            return store.add(listed.unionByName(gathered(deduplicated)), maps.rows, in_place=True)
+    return store.add(unpivot(files.records(), maps, rules), maps.rows)
 
 
 def import_prices(prices: DataFrame, store: PriceStore) -> Load:

@@ -82,7 +82,8 @@ class VersionedFolder:
         system, commits = _hadoop_path(self.spark, f"{self.root}/commits")
         if not system.exists(commits):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(commits))
+        names = (status.getPath().getName() for status in system.listStatus(commits))
+        return sorted(name for name in names if name[0].isdigit())
 
     def next_number(self) -> int:
         """One more than the number of the newest committed version; 0 if there is none."""

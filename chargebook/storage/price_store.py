@@ -30,8 +30,8 @@ _LEDGER = (
 )
 
 _WHILE_WRITING = {
-    # A task that holds few source files writes them side by side and need not sort its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A task that holds one or two source files writes them side by side and need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Creating a file costs more than its bytes suggest, so tasks are not merged for being small.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # The JVM only interprets longer methods, which a long list of payer rules would generate.

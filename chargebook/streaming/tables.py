@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from chargebook.session import temporary_settings
 from chargebook.storage.folders import VersionedFolder, write_parquet
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State has no expiry here, so it is kept on disk, and each batch saves only what it has changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def run_stream(
@@ -25,8 +30,7 @@ def run_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    # State has no expiry here, so it is kept on disk, where it may outgrow the executors' memory.
-    with temporary_settings(changes.sparkSession, {_STATE_STORE_SETTING: _ROCKS_DB}):
+    with temporary_settings(changes.sparkSession, _STATE_STORE):
         stream = writer.option("checkpointLocation", f"{root}/stream").start()
     stream.awaitTermination()
 

@@ -47,3 +47,10 @@ def setting(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_automatic_broadcasts(setting):
+    """Make Spark treat every table as large, before and during execution."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
@@ -10,7 +11,7 @@ from chargebook.operators.joins import BROADCAST_SETTING
 from chargebook.operators.quantiles import GROUP_LIMIT_SETTING
 from chargebook.sources.tables import SCHEMAS
 from tests.building import land
-from tests.comparing import assert_same_rows, run_duckdb
+from tests.comparing import assert_same_rows, executed_plan, run_duckdb
 
 QUERIES = named_queries()
 
@@ -28,6 +29,7 @@ def assert_agrees(spark, tables: str, name: str) -> None:
     assert actual.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(actual))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
@@ -35,11 +37,13 @@ def test_query_agrees_with_sql(spark, tables, name):
     assert_agrees(spark, tables, name)
 
 
-@pytest.mark.parametrize("name", ["payer_price_index", "hospital_report", "tall_file_prices"])
+@pytest.mark.parametrize(
+    "name", ["payer_price_index", "payer_price_dispersion", "hospital_report", "tall_file_prices"]
+)
+@pytest.mark.usefixtures("no_automatic_broadcasts")
 def test_plans_for_huge_inputs_give_the_same_rows(spark, small_tables, setting, name):
     setting(GROUP_LIMIT_SETTING, 16)
     setting(BROADCAST_SETTING, -1)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_agrees(spark, small_tables, name)
 
 

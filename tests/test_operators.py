@@ -100,8 +100,8 @@ def test_components_of_texts_are_named_in_code_point_order(spark, edges):
     assert_same_rows(result, components_by_search(edges))
 
 
+@pytest.mark.usefixtures("no_automatic_broadcasts")
 def test_attaching_a_summary_matches_nulls_and_splits_the_hot_key(spark, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.shuffle.partitions", 32)
     setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -114,8 +114,8 @@ def test_attaching_a_summary_matches_nulls_and_splits_the_hot_key(spark, setting
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
+@pytest.mark.usefixtures("no_automatic_broadcasts")
 def test_a_lookup_table_is_broadcast_only_if_it_measures_small(spark, setting, limit, is_broadcast):
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting(BROADCAST_SETTING, limit)
     joined = spark.range(1000).join(lookup_table(spark.range(100)), "id")
     assert len(joined.collect()) == 100

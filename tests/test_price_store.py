@@ -11,13 +11,14 @@ from chargebook.errors import JobError
 from chargebook.parsing.unpivot import map_columns
 from chargebook.plans import parse
 from chargebook.plans.parse import parse_files, store_mapped_files, unrecognised_payers
+from chargebook.plans.reporting import run_sql
 from chargebook.schema import TIDY_COLUMNS
 from chargebook.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
 from chargebook.sources.price_files import RecordedFiles, recorded_files
 from chargebook.storage import price_store
 from chargebook.storage.price_store import PriceStore, read_prices
 from tests.building import TALL_FILE, WIDE_FILE, records, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 
 
 def rows_per_file(store: PriceStore) -> dict:
@@ -146,6 +147,15 @@ def test_replaced_prices_are_never_opened(spark, tmp_path):
     assert rows_per_file(store) == {"a.csv": 3, "b.csv": 1}
 
 
+def test_sql_on_a_reloaded_store_reads_only_the_rows_and_columns_it_needs(spark, tmp_path):
+    store = PriceStore(spark, str(tmp_path))
+    store.add(prices_of(spark, "a.csv", "b.csv"))
+    store.add(prices_of(spark, "a.csv"))
+    plan = executed_plan(run_sql(store.read(), "SELECT rate_dollar FROM charges WHERE code = '1'"))
+    assert "EqualTo(code,1)" in plan
+    assert "ReadSchema: struct<code:string,rate_dollar:double,source_file:string>" in plan
+
+
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert new_work_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
