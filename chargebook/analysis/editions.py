@@ -14,7 +14,7 @@ from chargebook.schema import CODE
 
 # Hospitals must update their file at least once a year.
 MAX_AGE_DAYS = 365
-# The day on which reports judge the age of files unless they are given another.
+# The day on which reports measure the age of files unless they are given another.
 REPORT_DATE = date(2026, 9, 30)
 
 _FILE = ["hospital_name", "source_file"]

@@ -69,7 +69,7 @@ class CodeTypeModel:
 
 
 def classified_codes(prices: DataFrame) -> DataFrame:
-    """Predictions for the codes stored as ``UNKNOWN``, and for held-out codes to judge them by."""
+    """Predictions for the codes stored as ``UNKNOWN``, and for held-out codes to score them by."""
     is_labelled = F.col("code_type").isin(*LABELS)
     relevant = prices.where(is_labelled | (F.col("code_type") == "UNKNOWN"))
     codes = checkpoint(relevant.select(*CODE).distinct())

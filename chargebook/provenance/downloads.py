@@ -91,7 +91,7 @@ def record_failures(rows: DataFrame, wanted: Column, attempts: DataFrame) -> Dat
 
 
 def _quoted_list(names: Column) -> Column:
-    """Like ``['a.csv', "children's.csv"]``: double quotes go round a name with an apostrophe."""
+    """Like ``['a.csv', "children's.csv"]``: double quotes enclose a name with an apostrophe."""
 
     def quoted(name: Column) -> Column:
         mark = F.when(name.contains("'"), '"').otherwise("'")
@@ -101,14 +101,15 @@ def _quoted_list(names: Column) -> Column:
 
 
 def with_urls_by_name(raw_files: DataFrame, registry: DataFrame) -> DataFrame:
-    """Give the files of a plain folder the registry URLs whose last segment they are named after.
+    """Give each file of a plain folder the URL that it is named after or that notes it as fetched.
 
     Suffixes are ignored, because a download is often saved under its real format. Unfinished
     downloads, named ``*.part``, get no URL.
     """
-    urls = named_rows(registry).where(is_filled("mrf_url")).select("mrf_url").distinct()
-    by_stem = urls.groupBy(stem(url_file_name("mrf_url")).alias("stem")).agg(
-        # A name that several URLs end in proves nothing about where a file came from.
+    stems = F.explode(F.array(stem(url_file_name("mrf_url")), stem(noted_file()))).alias("stem")
+    urls = named_rows(registry).where(is_filled("mrf_url")).select("mrf_url", stems).distinct()
+    by_stem = urls.groupBy("stem").agg(
+        # A name that several URLs lead to proves nothing about where a file came from.
         F.expr("if(count(*) = 1, max(mrf_url), NULL) AS mrf_url")
     )
     finished_stem = F.when(~suffix("file_name").eqNullSafe("part"), stem("file_name"))

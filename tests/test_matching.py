@@ -112,7 +112,7 @@ def test_prices_are_compared_within_matched_services(spark):
 
 
 def test_items_matched_under_a_revenue_code_share_their_procedure_code(spark, tables):
-    """Matching within a revenue code never sees procedure codes, so these can judge it."""
+    """Matching within a revenue code never sees procedure codes, so these can score it."""
     sql = """SELECT DISTINCT hospital_name, description, code FROM charges
         WHERE code_type IN ('CPT', 'HCPCS')"""
     procedure = {row[:2]: row[2] for row in zip(*run_duckdb(sql, tables).to_pydict().values())}

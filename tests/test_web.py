@@ -10,10 +10,12 @@ from urllib.error import HTTPError
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from chargebook.plans.sources import discover, fetch, visit_sites
+from chargebook.plans.sources import discover, fetch, verify_downloads, visit_sites
 from chargebook.provenance.registry import RegistryStore
 from chargebook.sources.locations import table_at
+from chargebook.sources.raw_files import list_files
 from chargebook.sources.web import DownloadError, WebClient
 from tests.building import TALL_FILE, WIDE_FILE, as_bytes, table, zipped
 from tests.comparing import assert_same_rows
@@ -108,6 +110,11 @@ def test_downloads_are_recorded_and_only_failed_ones_tried_again(spark, tmp_path
         ("00-1234567_prices_", ".zip"),
     ]
 
+    unrecorded = store.read().withColumn("sha256", F.lit(""))
+    elsewhere = RegistryStore(spark, str(tmp_path / "elsewhere"))
+    checked = verify_downloads(list_files(spark, str(raw)), elsewhere, unrecorded, force=True)
+    assert [row.sha256 for row in sorted(checked.collect())] == [row.sha256 for row in first]
+
     assert [row.status for row in run({URL: TALL_FILE})][:5] == ["ok"] * 5
     run(pages | {URL: WIDE_FILE}, force=True)
     assert len(list(raw.iterdir())) == 4
