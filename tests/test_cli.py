@@ -1,5 +1,7 @@
 """The commands, run on plain folders and sheets as a team would keep them."""
 
+import json
+
 import pytest
 
 from chargebook.cli import main
@@ -115,6 +117,19 @@ def test_sample_writes_the_first_prices_of_each_hospital(run, raw, tmp_path):
     ]
 
 
+def test_json_files_are_stored_once_and_a_cut_one_adds_nothing(spark, run, tmp_path):
+    codes = [{"code": "1", "type": "rev"}]
+    item = {"code_information": codes, "standard_charges": [{"minimum": 5}]}
+    text = json.dumps({"standard_charge_information": [item, item], "hospital_name": "Alder"})
+    # Deliberately cut off for the test, behind items that are whole.
+    folder = download_folder(tmp_path / "raw", {"whole.json": text, "cut.json": text[:-5]})
+    for _ in range(2):
+        run("parse-json", folder, "--store", tmp_path / "store")
+    prices = read_prices(spark, str(tmp_path / "store"))
+    rows = prices.select("source_file", "hospital_name", "code_type", "rate_dollar").collect()
+    assert rows == [("whole.json", "Alder", "RC", 5.0)] * 2
+
+
 def test_watch_parses_the_files_of_a_folder(spark, run, raw, tmp_path):
     run("watch", raw, "--store", tmp_path)
     assert read_prices(spark, str(tmp_path)).count() == 21

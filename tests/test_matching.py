@@ -6,6 +6,7 @@ from string import ascii_lowercase
 
 from chargebook.matching import duckdb_sql, queries
 from chargebook.matching.items import matched_items, service_prices
+from chargebook.matching.price_lists import similar_lists
 from chargebook.sources.tables import SCHEMAS
 from tests.building import land, table
 from tests.comparing import assert_same_rows, run_duckdb
@@ -49,6 +50,17 @@ def test_identical_and_nearly_identical_price_lists(spark, tmp_path):
     assert_same_rows(queries.similar_price_lists(spark, folder), expected)
 
 
+def test_a_list_is_set_aside_only_beyond_a_fifth_of_prices_of_its_own(spark):
+    own_prices = {"Alder": [], "Birch": [101, 102], "Cedar": [201, 202, 203]}
+    rows = [
+        {"hospital_name": name, "rate_type": "gross", "rate_dollar": float(amount)}
+        for name, own in own_prices.items()
+        for amount in (*range(8), *own)
+    ]
+    pairs = similar_lists(table(spark, "charges", rows)).drop("file_a", "file_b")
+    assert_same_rows(pairs, [("Alder", "Birch", 8, 0.8)])
+
+
 # Items of one code as (hospital, description, gross charge), by the service that they are.
 SERVICES = {
     "knee": [

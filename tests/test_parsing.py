@@ -6,6 +6,7 @@ from operator import attrgetter
 import pytest
 
 from chargebook.functions.payers import PAYER_RULES
+from chargebook.parsing.allowed_amounts import allowed_amounts_in_files
 from chargebook.parsing.columns import wide_columns
 from chargebook.parsing.layouts import describe_files, layout_summary
 from chargebook.parsing.normalise import normalise
@@ -157,6 +158,32 @@ def test_layouts_of_files_with_odd_openings(spark):
     )
 
 
+def test_allowed_amounts_are_found_under_either_wide_name_and_in_tall_files(spark):
+    texts = {
+        "wide.csv": (
+            "description,code|1,median_amount|A|Gold,Count | A | Gold,"
+            "standard_charge|B||10th_percentile,standard_charge|B||90th_percentile\n"
+            "Visit,1,$50,12,90,80\n"
+            "Short,2,N/A\n"
+        ),
+        "tall.csv": (
+            "description,code|1,payer_name,median_amount,count\n"
+            "Visit,1,C,70,1 through 10\n"
+            "Visit,1, ,60,5\n"
+        ),
+    }
+    found = allowed_amounts_in_files(RecordedFiles(records(spark, texts)))
+    assert_same_rows(
+        found.select("payer_name", "plan_name", "rate_type", "rate_dollar", "n_claims", "in_order"),
+        [
+            ("A", "Gold", "allowed_median", 50.0, 12, True),
+            ("B", "", "allowed_p10", 90.0, None, False),
+            ("B", "", "allowed_p90", 80.0, None, False),
+            ("C", None, "allowed_median", 70.0, None, True),
+        ],
+    )
+
+
 def test_a_sample_reads_on_through_sparse_files_and_across_files(spark):
     opening = "hospital_name\nAlder\ndescription,code|1,payer_name,standard_charge|gross\n"
     repeats = "Visit,1,A,1\n" * 40

@@ -161,3 +161,22 @@ def test_verification_saves_progress_and_a_restart_skips_what_is_ok(spark, tmp_p
 def test_verification_stops_on_an_empty_registry(spark, tmp_path):
     with pytest.raises(JobError, match="registry is empty"):
         verify_downloads(table(spark, "raw_files", []), RegistryStore(spark, str(tmp_path)))
+
+
+def test_a_moved_file_is_followed_by_name_or_tax_number_unless_in_doubt(spark):
+    listed = [("ALDER", "a2"), ("Renamed", "001234567_b2"), ("Cedar", "c2"), ("Cedar", "c3")]
+    known = [("Alder", "a1"), ("Birch", "00-1234567_b1"), ("Cedar", "c1")]
+    body = "\n".join(f"name: {name}\nmrf: /{file}" for name, file in listed)
+    discovery = Discovery(
+        table(spark, "health_systems", [{"domain": "a.example"}]),
+        table(spark, "pointer_responses", [{"body": body}]),
+    )
+    rows = [
+        {"hospital_name": name, "domain": "a.example", "mrf_url": f"{SITE}/{file}"}
+        for name, file in known
+    ]
+    moved = discovery.moved(table(spark, "source_registry", rows))
+    assert_same_rows(
+        moved.select("hospital_name", "new_url", "matched_by"),
+        [("Alder", f"{SITE}/a2", "name"), ("Birch", f"{SITE}/001234567_b2", "ein")],
+    )
