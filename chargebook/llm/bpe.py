@@ -1,7 +1,7 @@
 """Encoding documents to token ids and back, with the streaming transducers and no shuffle.
 
-Ids are kept as one binary value per document, of little-endian unsigned 32-bit integers. The encoder
-is back in its initial state after every word, so each worker remembers its output by word.
+Ids are kept as one binary value per document, of little-endian unsigned 32-bit integers. The
+encoder is back in its initial state after every word, so each worker remembers its output by word.
 """
 
 import struct
@@ -30,8 +30,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False)
     column ``decoded`` shows what the ids give back, which reveals what the vocabulary loses.
 
     A null or empty text has no ids, and long texts are encoded whole. Ids are passed on as they
-    are, so repeated rows give repeated results. Other columns are not read, and an empty table gives
-    no rows.
+    are, so repeated rows give repeated results. Other columns are not read, and an empty table
+    gives no rows.
     """
     codec = PerWorker(docs.sparkSession, tokenizer_file, _Codec)
 

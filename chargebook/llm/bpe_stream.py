@@ -37,9 +37,10 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 def sufficient_lookahead(merges: Iterable[Sequence[str]]) -> int:
     """How many symbols must follow a token before no further text can change it.
 
-    Let the text be known up to some point. A merge ``(left, right)`` spreads the doubt over ``left``
-    if a doubtful token may have grown into ``right``. That token is then the left part of an earlier
-    merge and a prefix of ``right``. One symbol is added as the last one may turn out to end its word.
+    Let the text be known up to some point. A merge ``(left, right)`` spreads the doubt over
+    ``left`` if a doubtful token may have grown into ``right``. That token is then the left part of
+    an earlier merge and a prefix of ``right``. One symbol is added as the last one may turn out to
+    end its word.
     """
     reach: dict[str, int] = {}
     for left, right in merges:
@@ -67,7 +68,7 @@ class Vocabulary:
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         made_at = {left + right: rank for rank, (left, right) in enumerate(merges)}
         if any(made_at.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
-            raise ValueError("A merge comes before one that makes its parts: no lookahead suffices.")
+            raise ValueError("A merge comes before one that makes its parts.")
         self.lookahead = sufficient_lookahead(merges)
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._products = [ids[left + right] for left, right in merges]
@@ -82,7 +83,8 @@ class Vocabulary:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self.longest_special = max(map(len, longest_first), default=1)
-        library = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
+        without_merges = spec | {"model": model | {"vocab": {}, "merges": []}}
+        library = Tokenizer.from_str(json.dumps(without_merges))
         self.normalise = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
 
@@ -92,7 +94,8 @@ class Vocabulary:
         spellings = [b""] * (max((ids | self.special_ids).values()) + 1)
         for token, number in (ids | self.special_ids).items():
             is_bytes = all(letter in byte_of for letter in token)
-            spellings[number] = self.separator + (bytes(map(byte_of.get, token)) if is_bytes else token.encode())
+            spelling = bytes(map(byte_of.get, token)) if is_bytes else token.encode()
+            spellings[number] = self.separator + spelling
         self.spellings = pa.array(spellings, pa.binary())
 
     def merged(self, symbols: bytes, ends_word: bool) -> list[int]:
@@ -195,4 +198,5 @@ class Decoder:
 
 def _may_combine(character: str) -> bool:
     """Whether normalising might join the character with the one before, or swap the two."""
-    return unicodedata.category(character) in ("Mn", "Mc", "Me", "Cn") or ord(character) in _JOINING_JAMO
+    is_mark_or_unknown = unicodedata.category(character) in ("Mn", "Mc", "Me", "Cn")
+    return is_mark_or_unknown or ord(character) in _JOINING_JAMO

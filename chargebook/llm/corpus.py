@@ -22,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Every run of white space except a single blank, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
-# A stored result never goes back to its shuffle files, so they need not wait for garbage collection.
+# A stored result never goes back to its shuffle files, so they can be freed at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_BITS = 33

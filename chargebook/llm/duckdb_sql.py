@@ -9,14 +9,18 @@ texts AS (
 )"""
 
 _WORDS = """
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)"""
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+)"""
 
 
 def _windows(size: int) -> str:
     return f"""
 windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER following AS phrase FROM words
-    WINDOW following AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING)
+    WINDOW following AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+    )
     QUALIFY count(*) OVER following = {size}
 )"""
 
@@ -55,7 +59,8 @@ REPEATED_LINES = rf"""
 WITH {_TEXTS},
 lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts),
 filled AS (
-    SELECT doc_id, place, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
+    SELECT doc_id, place,
+           regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
     FROM lines WHERE bare != ''
 ),
 windows AS (
@@ -95,7 +100,8 @@ ruled AS (
            concat_ws(',', if(n_words < 10, 'too_short', NULL),
                      if(100 * n_repeat_words > 20 * n_words, 'repeated_words', NULL),
                      if(100 * n_symbols > 10 * n_words, 'symbols', NULL),
-                     if(100 * n_dup_lines > 30 * len(filled), 'repeated_lines', NULL)) AS failed_rules
+                     if(100 * n_dup_lines > 30 * len(filled), 'repeated_lines', NULL)
+           ) AS failed_rules
     FROM measured
 ),
 hosts AS (
@@ -104,9 +110,11 @@ hosts AS (
 ),
 prior AS (
     SELECT round(avg(failures / n), 10) AS usual, round(avg(1 / n), 10) AS by_chance,
-           round(coalesce(var_samp(failures / n), 0), 10) - by_chance * usual * (1 - usual) AS spread,
+           round(coalesce(var_samp(failures / n), 0), 10) AS observed,
+           observed - by_chance * usual * (1 - usual) AS spread,
            if(spread <= 0 OR by_chance = 1, 1000,
-              least(greatest(usual * (1 - usual) * (1 - by_chance) / spread - 1, 2), 1000)) AS strength
+              least(greatest(usual * (1 - usual) * (1 - by_chance) / spread - 1, 2), 1000)
+           ) AS strength
     FROM hosts
 ),
 verdicts AS (

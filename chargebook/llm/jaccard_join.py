@@ -38,7 +38,7 @@ from chargebook.llm.words import (
 from chargebook.operators.components import connected_components
 from chargebook.operators.joins import attach, tiled_join
 
-# A token is a shingle's hash beneath a few bits for its frequency, so that tokens sort rarest first.
+# A token is a shingle's hash beneath a few bits for its frequency, so tokens sort rarest first.
 _HASH_BITS = 56
 # Pivots are tried again while more pairs than this remain for each posting.
 _FEW_PAIRS_PER_POSTING = 8
@@ -114,7 +114,8 @@ def _ordered_tokens(shared: pa.Table) -> pa.Table:
     offsets = run_offsets(keys)
     for first, end in pairwise(offsets.tolist()):
         tokens[first:end].sort()
-    return pa.table({"key": keys[offsets[:-1]], "tokens": pa.ListArray.from_arrays(offsets, tokens)})
+    by_document = pa.ListArray.from_arrays(offsets, tokens)
+    return pa.table({"key": keys[offsets[:-1]], "tokens": by_document})
 
 
 def _with_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -126,6 +127,7 @@ def _with_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     """
     size, n_shared = F.col("size"), F.size("tokens").cast("long")
     least_overlap = F.expr(f"({min_percent} * size + 99) DIV 100")
+    links_its_like = _suffices(n_shared, size, size, min_percent)
 
     def signature(tokens: str) -> Column:
         first, rest = F.col(tokens)[0].alias("first"), F.xxhash64(tokens).alias("hash")
@@ -135,7 +137,7 @@ def _with_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
         sets.where(n_shared >= least_overlap)
         .withColumn("prefix", F.slice("tokens", 1, (n_shared - least_overlap + 1).cast("int")))
         .withColumn("group", signature("prefix"))
-        .withColumn("twin", F.when(_suffices(n_shared, size, size, min_percent), signature("tokens")))
+        .withColumn("twin", F.when(links_its_like, signature("tokens")))
     )
 
 
@@ -157,12 +159,9 @@ class _GroupJoin:
 
     def components(self) -> DataFrame:
         """``(node, component)`` for the keys that have a link."""
-        firsts = self.sets.where("twin IS NOT NULL").groupBy("twin").agg(F.min("key").alias("first"))
-        twins = saved(
-            attach(self.sets.where("twin IS NOT NULL"), firsts, ["twin"])
-            .where("key != first")
-            .select("key", "first")
-        )
+        alike = self.sets.where("twin IS NOT NULL").select("key", "twin")
+        firsts = alike.groupBy("twin").agg(F.min("key").alias("first"))
+        twins = saved(attach(alike, firsts, ["twin"]).where("key != first").drop("twin"))
         distinct = saved(self.sets.select("key", "group").join(twins, "key", "left_anti"))
 
         members = self._members(distinct.withColumn("component", F.lit(0)))
@@ -171,7 +170,8 @@ class _GroupJoin:
             found = self._verified(self._pivot_pairs(postings, members, attempt))
             links = saved(connected_components(links.union(found)))
             labelled = distinct.join(links.withColumnRenamed("node", "key"), "key", "left")
-            members = self._members(labelled.withColumn("component", F.coalesce("component", "key")))
+            labelled = labelled.withColumn("component", F.coalesce("component", "key"))
+            members = self._members(labelled)
             postings, n_postings, n_pairs = self._unsettled(self._postings(members))
             if not n_pairs:
                 return links
@@ -188,9 +188,8 @@ class _GroupJoin:
     def _postings(self, members: DataFrame) -> DataFrame:
         """The prefixes of the groups; ``early`` tokens can begin the overlap with a larger set."""
         groups = self.sets.join(members.where("key = leader"), "key")
-        postings = groups.select(
-            "leader", "component", "size", "group.n_shared", F.posexplode("prefix").alias("at", "token")
-        )
+        tokens = F.posexplode("prefix").alias("at", "token")
+        postings = groups.select("leader", "component", "size", "group.n_shared", tokens)
         rest, size = F.col("n_shared") - F.col("at"), F.col("size")
         early = _suffices(rest, size, size, self.min_percent)
         return postings.withColumns({"rest": rest, "early": early}).drop("at")
@@ -218,7 +217,7 @@ class _GroupJoin:
         return attach(members, group_pairs, ["leader"]).select("key", "other").where("key != other")
 
     def _unsettled(self, postings: DataFrame) -> tuple[DataFrame, int, int]:
-        """The postings of tokens that pair different components, their number, and that of pairs."""
+        """The postings whose token spans components, their number, and that of their pairs."""
         n, n_early = F.col("n"), F.col("n_early").cast("double")
         tokens = (
             postings.groupBy("token", "component")

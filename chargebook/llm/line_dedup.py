@@ -55,10 +55,11 @@ def _lines() -> Column:
 
 def _windows(rows: DataFrame, size: int) -> DataFrame:
     """``(key, first, last, digest)`` for each window."""
-    placed = F.transform(
-        _lines(), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(SPACES)).alias("body"))
-    )
-    filled = F.filter(placed, lambda line: line["body"] != "")
+
+    def placed(line: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), F.btrim(line, F.lit(SPACES)).alias("body"))
+
+    filled = F.filter(F.transform(_lines(), placed), lambda line: line["body"] != "")
     starts = F.explode(F.sequence(F.lit(1), F.size("filled") - size + 1))
     lines = F.slice("filled", F.col("start"), size)
     digest = F.unhex(F.sha2(F.concat_ws("\n", lines["body"]), 256)).substr(1, _DIGEST_BYTES)

@@ -34,8 +34,8 @@ _EDGE = 0
 class MaskedModel:
     """A trained model. Its size depends on the vocabulary size and the shape alone.
 
-    A *unit* is one of the known ``words``, given by their hashes, or else a possible ending. Each has
-    an input symbol, a class, and the logarithm of a word's share of that class.
+    A *unit* is one of the known ``words``, given by their hashes, or else a possible ending. Each
+    has an input symbol, a class, and the logarithm of a word's share of that class.
     """
 
     shape: Shape
@@ -89,7 +89,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
                 logs[step] += network.log_probabilities(*examples.masked(step))
             text = np.repeat(np.arange(chunk.num_rows), examples.lengths)
             totals = np.bincount(text, logs, chunk.num_rows).astype(np.float64)
-            yield pa.record_batch([chunk["doc_id"], examples.lengths, totals], ["doc_id", "n", "total"])
+            scores = {"doc_id": chunk["doc_id"], "n": examples.lengths, "total": totals}
+            yield pa.record_batch(scores)
 
     return (
         ids_and_texts(docs)
@@ -177,14 +178,15 @@ def _averaged_weights(texts: DataFrame, model: MaskedModel, seed: int) -> np.nda
             )
 
     copies = texts.mapInArrow(train, "place long, weight float, n long")
-    means = copies.groupBy("place").agg(F.expr("sum(double(weight) * n) / sum(n) AS mean")).toArrow()
+    mean = F.expr("sum(double(weight) * n) / sum(n) AS mean")
+    means = copies.groupBy("place").agg(mean).toArrow()
     weights = model.weights.copy()
     weights[means["place"].to_numpy()] = means["mean"].to_numpy()
     return weights
 
 
 class _Examples(NamedTuple):
-    """The words of some texts. Word ``i`` is at ``places[i]`` in ``inputs``, which has edges too."""
+    """The words of some texts. Word ``i`` is ``inputs[places[i]]``; the other inputs are edges."""
 
     lengths: np.ndarray
     inputs: np.ndarray
@@ -214,7 +216,8 @@ class _Reader:
         inputs = np.full(starts[-1], _EDGE, np.int32)
         inputs[places] = model.inputs[units]
         sides = np.delete(np.arange(-reach, reach + 1), reach)
-        return _Examples(lengths, inputs, places, sides, model.classes[units], model.log_shares[units])
+        classes, log_shares = model.classes[units], model.log_shares[units]
+        return _Examples(lengths, inputs, places, sides, classes, log_shares)
 
 
 class _Shared:

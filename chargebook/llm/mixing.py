@@ -10,10 +10,18 @@ so the mix for a smaller budget is always part of the mix for a larger one.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargebook.llm.corpus import WORD, keyed, numbered, saved, saved_counting, text_of, with_results
+from chargebook.llm.corpus import (
+    WORD,
+    keyed,
+    numbered,
+    saved,
+    saved_counting,
+    text_of,
+    with_results,
+)
 from chargebook.operators.joins import attach, lookup_table
 
 _DRAW_BITS = 60
@@ -30,11 +38,11 @@ def mix_sources(
 ) -> DataFrame:
     """Every row of ``docs`` with ``size``, ``source_size``, ``target``, ``copies`` and ``taken``.
 
-    ``weights`` has the columns ``source`` and ``weight``. The sources share ``share`` times the size
-    of all documents by weight, but none gives more than ``max_epochs`` times its own size; what it
-    cannot give is shared out again. A document's size is its number of words, or the column named by
-    ``size``. The mix holds it ``copies`` times, which makes ``taken`` words. Each source comes
-    within half a document of its ``target``, and the same table always gives the same mix.
+    ``weights`` has the columns ``source`` and ``weight``. The sources share ``share`` times the
+    size of all documents by weight, but none gives more than ``max_epochs`` times its own size;
+    what it cannot give is shared out again. A document's size is its number of words, or the column
+    named by ``size``. The mix holds it ``copies`` times, which makes ``taken`` words. Each source
+    comes within half a document of its ``target``, and the same table always gives the same mix.
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null or
     empty text has size 0 and goes by its draw like the rest; no text is cut, however long. Repeated
@@ -64,11 +72,10 @@ def nested_mixes(
     )
     draws, totals = saved_counting(rows.drop("row"), size=F.sum("size"))
     sources = saved(_weighed_sources(draws, weights))
-    budgets = [
-        _with_targets(sources, share * totals["size"], max_epochs).withColumn("budget", F.lit(number))
-        for number, share in enumerate(shares)
-    ]
-    plans = lookup_table(_with_thresholds(reduce(DataFrame.union, budgets), draws.where("size > 0")))
+    targets = (_with_targets(sources, share * totals["size"], max_epochs) for share in shares)
+    budgets = (own.withColumn("budget", F.lit(number)) for number, own in enumerate(targets))
+    plans = _with_thresholds(reduce(DataFrame.union, budgets), draws.where("size > 0"))
+    plans = lookup_table(plans)
 
     copies = F.zeroifnull(F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long"))
     return [

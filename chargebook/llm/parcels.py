@@ -67,8 +67,9 @@ def per_bucket(parcels: DataFrame, function, schema: str) -> DataFrame:
 def unpack(parcels: pa.Table) -> pa.Table:
     """The records in one or more parcels."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    streams = (pa.ipc.open_stream(parcel.as_buffer(), options=options) for parcel in parcels["parcel"])
-    return pa.concat_tables(stream.read_all() for stream in streams).combine_chunks()
+    buffers = (parcel.as_buffer() for parcel in parcels["parcel"])
+    tables = (pa.ipc.open_stream(buffer, options=options).read_all() for buffer in buffers)
+    return pa.concat_tables(tables).combine_chunks()
 
 
 def parcel_of(records: pa.Table) -> bytes:
@@ -91,7 +92,8 @@ def _packed(records: pa.Table, buckets: np.ndarray, width: int) -> pa.RecordBatc
     records, buckets = records.take(order), buckets[order]
     offsets = run_offsets(buckets)
     parcels = [parcel_of(records.slice(first, end - first)) for first, end in pairwise(offsets)]
-    return pa.record_batch({"bucket": buckets[offsets[:-1]], "parcel": pa.array(parcels, pa.binary())})
+    addresses = buckets[offsets[:-1]]
+    return pa.record_batch({"bucket": addresses, "parcel": pa.array(parcels, pa.binary())})
 
 
 def _forwarded(records: pa.Table, width: int) -> pa.Table:

@@ -92,10 +92,11 @@ def judge_by_host(
 
     A document is kept unless it fails a base rule or its host is blocked. ``host`` may be any
     expression, such as the domain of a URL. Documents with a null host have nothing in common: they
-    get no rate and are never blocked. A repeated row counts each time, ids are not looked at, and an
-    empty table gives no rows. The results replace input columns of the same name.
+    get no rate and are never blocked. A repeated row counts each time, ids are not looked at, and
+    an empty table gives no rows. The results replace input columns of the same name.
 
-    The rows are stored so that they are measured only once; drop the text first if it is not needed.
+    The rows are stored so that they are measured only once; drop the text first if it is not
+    needed.
     """
     rows = saved(measured.select(F.struct("*").alias("row"), as_column(host).alias("host")))
     failed = (F.size("row.failed_rules") > 0).alias("failed")

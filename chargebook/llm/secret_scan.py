@@ -25,14 +25,17 @@ BASE_KINDS = ("assign", "access", "hex")
 RANDOM = "random"
 
 # The known shapes: a value assigned to a telling name, a cloud access key, a long hex string.
-_ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _MIN_ASSIGNED = 12
 _ACCESS = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
 
 # Strings that may look random but are no secrets.
+_DIGEST_DIGITS = (32, 40, 56, 64, 96, 128)
 _HARMLESS = {
-    "MD5, SHA-1 or SHA-2 digest": r"(?i:(?:0x)?[0-9a-f]{32}(?:[0-9a-f]{8}|[0-9a-f]{24}|(?:[0-9a-f]{32}){1,3})?)",
+    "MD5, SHA-1 or SHA-2 digest": "|".join(f"(?:0x)?[0-9a-fA-F]{{{n}}}" for n in _DIGEST_DIGITS),
     "subresource integrity digest": r"sha(?:1|256|384|512)-[A-Za-z0-9+/]+=*",
     "content identifier": r"Qm[1-9A-HJ-NP-Za-km-z]{44}|baf[a-z2-7]{56}",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
@@ -66,13 +69,13 @@ def scan_for_secrets(
     """``(doc_id, secrets)`` for every row; a secret is ``(kind, start, end)`` in code points.
 
     The end is exclusive, and an ``assign`` span includes the name that is assigned to. Spans are
-    sorted by start and then by kind, ``random`` last. The base kinds are found independently of each
-    other and may overlap. A ``random`` span is added unless one of them already covers it.
+    sorted by start and then by kind, ``random`` last. The base kinds are found independently of
+    each other and may overlap. A ``random`` span is added unless one of them already covers it.
     ``ranks_file`` is a vocabulary in tiktoken's format.
 
     A null or empty text has no secrets, and long texts are scanned whole. Ids are passed on as they
-    are, so repeated rows give repeated results. Other columns are not read, and an empty table gives
-    no rows.
+    are, so repeated rows give repeated results. Other columns are not read, and an empty table
+    gives no rows.
     """
     vocabulary = PerWorker(docs.sparkSession, ranks_file, _encoding)
 
@@ -87,15 +90,15 @@ def scan_for_secrets(
 
 def listed(secrets: Column) -> Column:
     """Spans as one text: ``kind:start:end``, with commas between."""
-    spelled = F.transform(secrets, lambda span: F.concat_ws(":", *(span[name] for name in _SPAN.names)))
+    spelled = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(spelled, ",")
 
 
 def is_harmless(string: str) -> bool:
     """Whether the string is a digest or identifier, or a path or name made of such and of words."""
     parts = _JOINTS.split(_UUID.sub("", string))
-    is_plain = all(_WORD_OR_NUMBER.fullmatch(part) or _IS_HARMLESS.fullmatch(part) for part in parts)
-    return is_plain or bool(_IS_HARMLESS.fullmatch(string))
+    odd_parts = (part for part in parts if not _WORD_OR_NUMBER.fullmatch(part))
+    return bool(_IS_HARMLESS.fullmatch(string)) or all(map(_IS_HARMLESS.fullmatch, odd_parts))
 
 
 def chars_per_token(string: str, encoding: tiktoken.Encoding) -> float:

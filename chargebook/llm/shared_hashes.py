@@ -81,9 +81,8 @@ def _totals(counts: pa.Table, buckets: Buckets) -> pa.Table:
     codes, hashes = pd.factorize(counts["hash"].to_numpy())
     n_documents = np.bincount(codes, counts["n_documents"].to_numpy()).astype(np.int64)
     shared = pa.table({"hash": hashes, "n_documents": n_documents}).filter(n_documents > 1)
-    return pa.table(
-        {"bucket": buckets.of(hashes[:1]), "parcel": [parcel_of(shared)], "load": [n_documents.sum()]}
-    )
+    bucket, load = buckets.of(hashes[:1]), n_documents.sum()
+    return pa.table({"bucket": bucket, "parcel": [parcel_of(shared)], "load": [load]})
 
 
 def _with_counts(records: pa.Table, shared: pa.Table) -> pa.Table:

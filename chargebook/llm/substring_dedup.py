@@ -36,6 +36,7 @@ from chargebook.llm.words import (
 # Prose has a new minimizer about every 30 bytes; this leaves room for text with shorter words.
 _BYTES_PER_MINIMIZER = 16
 _LAST_RANK = 2**63 - 1
+_RUNS = "key long, starts array<int>, sizes array<int>"
 _CLEANED = "n_words long, n_removed long, clean_text string"
 
 
@@ -45,8 +46,8 @@ def remove_repeated_passages(
     """Every row of ``docs`` with ``n_words``, ``n_removed``, ``clean_text`` and ``repeats``.
 
     A word is removed if it lies in ``min_words`` consecutive words that a document with a smaller
-    id has too, whatever the white space between them. All is judged on the input, and repeats within
-    one document stay. ``clean_text`` lacks the removed words and the white space after each.
+    id has too, whatever the white space between them. All is judged on the input, and repeats
+    within one document stay. ``clean_text`` lacks the removed words and the white space after each.
     ``repeats`` lists ``(start, n_words, source_id, source_start)`` with the earliest occurrence as
     the source, counting words from 0.
 
@@ -67,13 +68,14 @@ def remove_repeated_passages(
 
     repeat = F.struct("start", "n_words", F.col("source_rank").alias("source_id"), "source_start")
     with shared_occurrences(texts, partial(_minimizers, window=min_words), buckets) as shared:
-        suspects = per_bucket(shared, _suspect_runs, "key long, starts array<int>, sizes array<int>")
-        with scratch_table(texts.join(suspects, "key").mapInArrow(cut_passages, PASSAGES)) as passages:
+        suspects = texts.join(per_bucket(shared, _suspect_runs, _RUNS), "key")
+        with scratch_table(suspects.mapInArrow(cut_passages, PASSAGES)) as passages:
             found = maximal_repeats(passages, min_words, suffixes_per_group)
             found = found.groupBy("key").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
             repeats = saved(found)
 
-    marked = rows.join(repeats, "key", "left").withColumn("repeats", F.coalesce("repeats", F.array()))
+    marked = rows.join(repeats, "key", "left")
+    marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
     cleaned = F.arrow_udf(_cleaned, _CLEANED)(text_of(), "repeats.start", "repeats.n_words")
     marked = marked.withColumn("cleaned", cleaned).select("row", "repeats", "cleaned.*")
     return with_results(marked, "n_words", "n_removed", "clean_text", "repeats")
@@ -156,10 +158,11 @@ def _without_spans(texts: pa.RecordBatch) -> pa.RecordBatch:
     next_starts = np.append(words.starts, len(words.data))[removed + 1]
     n_bytes = np.minimum(next_starts, text_ends) - words.starts[removed]
     kept = np.delete(words.data, counting_from(words.starts[removed], n_bytes))
+    kept_offsets = text_offsets - offsets_of(n_bytes)[removed_offsets]
     return pa.record_batch(
         {
             "n_words": np.diff(words.firsts),
             "n_removed": np.diff(removed_offsets),
-            "clean_text": cut_at(kept, text_offsets - offsets_of(n_bytes)[removed_offsets], pa.string()),
+            "clean_text": cut_at(kept, kept_offsets, pa.string()),
         }
     )

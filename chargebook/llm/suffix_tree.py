@@ -44,6 +44,9 @@ _MAX_LISTED_CELLS = 1 << 20
 # Each word is copied into many suffixes, so passages are taken in small chunks.
 _PASSAGE_CHUNK_BYTES = 2 << 20
 _UNPLACED = -1
+_LEAVES = pa.schema(
+    {"key": pa.int64(), "start": pa.int32(), "source_rank": pa.int64(), "source_start": pa.int32()}
+)
 
 
 def maximal_repeats(passages: DataFrame, depth: int, suffixes_per_group: int) -> DataFrame:
@@ -67,7 +70,7 @@ def maximal_repeats(passages: DataFrame, depth: int, suffixes_per_group: int) ->
 
     def send_batches_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from send_home(pa.table(batch.to_pandas()).cast(_LEAVES)).to_batches()
+            yield from send_home(pa.table(batch).cast(_LEAVES)).to_batches()
 
     suffixes = groups.routed(passages.mapInArrow(send_suffixes, PARCELS))
     leaves = per_bucket(suffixes, lambda group: send_home(_later_leaves(group, depth)), PARCELS)
@@ -77,11 +80,6 @@ def maximal_repeats(passages: DataFrame, depth: int, suffixes_per_group: int) ->
     return per_bucket(groups.routed(leaves), lambda found: _chained(found, depth), REPEATS)
 
 
-_LEAVES = pa.schema(
-    {"key": pa.int64(), "start": pa.int32(), "source_rank": pa.int64(), "source_start": pa.int32()}
-)
-
-
 class _Suffixes:
     """The suffixes of a batch of passages that have at least ``depth`` words."""
 
@@ -105,12 +103,13 @@ class _Suffixes:
         """``(key, rank, start, text)`` of the chosen suffixes, cut to the depth."""
         words, first, passage = self._words, self._first_word[chosen], self._passage[chosen]
         start = self._passages["start"].to_numpy()[passage] + first - words.firsts[passage]
+        last = first + self._depth - 1
         return pa.table(
             {
                 "key": self._passages["key"].to_numpy()[passage],
                 "rank": self._passages["rank"].to_numpy()[passage],
                 "start": start.astype(np.int32),
-                "text": excerpts(words.data, words.starts[first], words.ends[first + self._depth - 1]),
+                "text": excerpts(words.data, words.starts[first], words.ends[last]),
             }
         )
 
@@ -162,7 +161,8 @@ def _unplaced_by_cell(passages: DataFrame, partition: Partition, n_words: int) -
         for chunk in chunks(batches):
             suffixes = _Suffixes(chunk, partition.depth)
             cells = suffixes.cells(n_words, partition.n_groups * _CELLS_PER_GROUP)
-            cell, n = np.unique(cells[partition.groups_of(suffixes) == _UNPLACED], return_counts=True)
+            is_unplaced = partition.groups_of(suffixes) == _UNPLACED
+            cell, n = np.unique(cells[is_unplaced], return_counts=True)
             yield pa.record_batch({"cell": cell, "n": n})
 
     counts = passages.mapInArrow(count_cells, "cell long, n long")

@@ -1,13 +1,15 @@
 """A corpus as raw token ids on shared storage, with constant-time access by document key.
 
-Texts are range-partitioned in corpus order, and each task encodes its share straight into one shard.
-Only the documents' places pass through Spark again. They are dealt out by key to the parts of the
-index, and a task builds the minimal perfect hash function of each. See ``token_files`` for the format.
+Texts are range-partitioned in corpus order, and each task encodes its share straight into one
+shard. Only the documents' places pass through Spark again. They are dealt out by key to the parts
+of the index, and a task builds the minimal perfect hash function of each. See ``token_files`` for
+the format.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 from typing import Self
 
@@ -32,6 +34,7 @@ _MAX_KEYS_PER_PART = 1_000_000
 _MIN_KEYS_PER_PART = 500
 _IDS_PER_BATCH = 1 << 21
 
+_WRITTEN = "key long, doc_id long, shard long, offset long, n_tokens long"
 _CATALOG = "doc_key string, doc_id long"
 _PLACES = ", ".join(f"{field} long" for field in PLACE)
 
@@ -71,7 +74,7 @@ class TokenStore:
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shard, offset, size = (batch[name].to_numpy() for name in ("shard", "offset", "n_tokens"))
+                _, offset, shard, size = (batch[field].to_numpy() for field in PLACE)
                 for a, b in pairwise(run_offsets(shard, np.cumsum(size) // _IDS_PER_BATCH)):
                     ids = files.read_documents(shard[a], offset[a:b], size[a:b]).astype("<u4")
                     found = batch.slice(a, b - a).select(["doc_key", "start", "n_tokens"])
@@ -79,10 +82,11 @@ class TokenStore:
 
         keys = wanted.select(F.col("doc_key").cast("string")).dropna().distinct()
         parts = keys.withColumn("part", _index_part(files)).groupBy("part")
+        block = F.expr(f"offset DIV {IDS_PER_BLOCK}")
         # The number of tasks is given, since these small rows stand for large reads.
         return (
             parts.applyInArrow(look_up, f"doc_key string, {_PLACES}")
-            .repartition(shuffle_partitions(self.spark), "shard", F.expr(f"offset DIV {IDS_PER_BLOCK}"))
+            .repartition(shuffle_partitions(self.spark), "shard", block)
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(read, "doc_key string, start long, n_tokens long, ids binary")
         )
@@ -91,13 +95,13 @@ class TokenStore:
 def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> TokenStore:
     """Encode every text with the tokenizers library, append ``end_id``, and store all in order.
 
-    ``folder`` is an absolute path or a URI that all executors can reach, and must not exist yet. Ids
-    take two bytes if they all fit, and else four.
+    ``folder`` is an absolute path or a URI that all executors can reach, and must not exist yet.
+    Ids take two bytes if they all fit, and else four.
 
-    A null or empty text is stored as the end id alone, and long texts are stored whole. Every row is
-    stored, in corpus order. Of rows with the same id the first has it as its key; the others, and
-    rows without id, get ``<doc_id>#<row number>``. Other columns are not stored, and an empty table
-    gives a store in which nothing is found.
+    A null or empty text is stored as the end id alone, and long texts are stored whole. Every row
+    is stored, in corpus order. Of rows with the same id the first has it as its key; the others,
+    and rows without id, get ``<doc_id>#<row number>``. Other columns are not stored, and an empty
+    table gives a store in which nothing is found.
     """
     spark = docs.sparkSession
     require_new(spark, folder)
@@ -107,7 +111,8 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     written = _written_shards(keyed(docs), files, tokenizer_file, end_id)
     places, totals = saved_counting(written, keys=F.count("*"))
     for_all_tasks = min(shuffle_partitions(spark), totals["keys"] // _MIN_KEYS_PER_PART)
-    files = replace(files, n_index_parts=max(totals["keys"] // _MAX_KEYS_PER_PART + 1, for_all_tasks))
+    n_parts = max(totals["keys"] // _MAX_KEYS_PER_PART + 1, for_all_tasks)
+    files = replace(files, n_index_parts=n_parts)
 
     catalog = _written_index(_with_keys_and_starts(places), files)
     write_parquet(catalog, f"{files.folder}/catalog")
@@ -115,9 +120,11 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     return TokenStore(spark, files)
 
 
-def _written_shards(rows: DataFrame, files: TokenFiles, tokenizer_file: str, end_id: int) -> DataFrame:
+def _written_shards(
+    rows: DataFrame, files: TokenFiles, tokenizer_file: str, end_id: int
+) -> DataFrame:
     """The place of each row in its shard; computing them writes the shards."""
-    encoder = PerWorker(rows.sparkSession, tokenizer_file, lambda text: _encoder(text, files.id_type))
+    encoder = PerWorker(rows.sparkSession, tokenizer_file, partial(_encoder, files.id_type))
     end = np.array([end_id], files.id_type).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +145,12 @@ def _written_shards(rows: DataFrame, files: TokenFiles, tokenizer_file: str, end
                 )
                 n_written += len(data) // files.id_bytes
 
-    texts = rows.select("key", F.col("row.doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    ordered = texts.repartitionByRange("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(write, "key long, doc_id long, shard long, offset long, n_tokens long")
+    doc_id = F.col("row.doc_id").cast("long").alias("doc_id")
+    texts = rows.select("key", doc_id, text_of().alias("text"))
+    return texts.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, _WRITTEN)
 
 
-def _encoder(tokenizer_json: str, id_type: np.dtype):
+def _encoder(id_type: np.dtype, tokenizer_json: str) -> Callable[[pa.Array], pa.Array]:
     """A function from an array of texts to a binary array of their ids."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()

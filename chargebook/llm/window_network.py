@@ -32,7 +32,7 @@ class Shape:
     def unpacked(self, vector: np.ndarray) -> list[np.ndarray]:
         """The layers as views of the vector."""
         ends = np.cumsum([math.prod(layer) for layer in self.layers()])
-        return [part.reshape(layer) for part, layer in zip(np.split(vector, ends[:-1]), self.layers())]
+        return list(map(np.reshape, np.split(vector, ends[:-1]), self.layers()))
 
 
 def initial_weights(shape: Shape, output_counts: np.ndarray, seed: int) -> np.ndarray:

@@ -68,7 +68,7 @@ class WordCache:
         return cut_at(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        # Hashing the few wanted words and probing with the many known ones is the cheaper way round.
+        # It is cheaper to hash the few wanted words and probe with the many known ones.
         wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         hits = np.flatnonzero(wanted >= 0)
         self._uses[hits] += 1

@@ -19,7 +19,7 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``firsts[t]:firsts[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` begins with word ``firsts[t]``."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -33,8 +33,8 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     is_large = values.type in (pa.large_string(), pa.large_binary())
     _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64 if is_large else np.int32, values.offset + len(values) + 1)
-    offsets = offsets[values.offset :].astype(np.int64)
+    kind, n_offsets = np.int64 if is_large else np.int32, values.offset + len(values) + 1
+    offsets = np.frombuffer(offsets, kind, n_offsets)[values.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
