@@ -1,9 +1,10 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder and
-read again by the next, so a lost executor costs at most some tasks of one stage. All stages but the
-last return the columns of ``docs`` unchanged, whatever else it has and whatever those are called.
-Null and empty texts, long texts, null and repeated ids and empty tables are as each operator says.
+Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder
+and read again by the next, so a lost executor costs at most some tasks of one stage. All stages but
+the last return the columns of ``docs`` unchanged, whatever else it has and whatever those are
+called. Null and empty texts, long texts, null and repeated ids and empty tables are as each
+operator says.
 """
 
 from collections.abc import Callable
@@ -26,7 +27,7 @@ _READ_BY_OPERATORS = ("doc_id", "text", "source")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without documents that are too short or repetitive, empty ones too, or from a blocked source."""
+    """Without the documents that are empty, too short, repetitive or from a blocked source."""
     return _chosen(docs, lambda rows: judge_by_host(measure_documents(rows)).where("kept"))
 
 
@@ -45,7 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     def repeated(rows: DataFrame) -> DataFrame:
         mixed = mix_sources(rows, cycling_weights(rows, MIX_WEIGHTS), MIX_SHARE, MIX_EPOCHS)
-        return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+        return mixed.withColumn("copy", F.expr("explode(array_repeat(true, int(copies)))"))
 
     return _chosen(docs, repeated)
 
