@@ -65,10 +65,14 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def with_results(rows: DataFrame, /, *names: str, **results: Column) -> DataFrame:
     """The columns inside ``row`` and the given results, which replace columns of the same name."""
-    row = F.col("row")
-    for name, value in ({name: F.col(name) for name in names} | results).items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+    results = {name: F.col(name) for name in names} | results
+    given = rows.schema["row"].dataType.names
+    kept = {place: name for place, name in enumerate(given) if name.lower() not in results}
+    kept |= dict(enumerate(results, start=len(given)))
+    # Columns are picked by their place, and one by one so that unused ones are never shuffled.
+    flat = rows.select("row.*", *results.values())
+    flat = flat.toDF(*(f"_{place}" for place in range(len(flat.columns))))
+    return flat.select(*(F.col(f"_{place}").alias(name) for place, name in kept.items()))
 
 
 def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
@@ -85,7 +89,8 @@ def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
 def saved(rows: DataFrame) -> DataFrame:
     """``rows`` computed once into the shared folder; the shuffle files behind them are freed."""
     with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
-        return checkpoint(rows)
+        # A frame takes the setting when it is made.
+        return checkpoint(rows.select("*"))
 
 
 def saved_counting(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
