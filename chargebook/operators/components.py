@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.operators.joins import attach
-from chargebook.session import checkpoint
+from chargebook.session import checkpoint, checkpoint_counting
 
 _EDGES_PER_CONTRACTION = 2_000_000
 
@@ -65,8 +65,14 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
+    """Links that lie thinly in many tasks are brought together and contracted once more."""
     distinct = links.where(F.col("node") != F.col("parent")).distinct()
-    return checkpoint(distinct.mapInArrow(_contract_batches, distinct.schema))
+    stars = distinct.mapInArrow(_contract_batches, distinct.schema)
+    stars, totals = checkpoint_counting(stars, links=F.count("*"))
+    n_tasks = totals["links"] // _EDGES_PER_CONTRACTION + 1
+    if stars.rdd.getNumPartitions() < 2 * n_tasks:
+        return stars
+    return checkpoint(stars.coalesce(n_tasks).mapInArrow(_contract_batches, stars.schema))
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
