@@ -3,20 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Chargemasters abbreviate by cutting words short, so words are compared by this many letters.
-STEM_LETTERS = 5
+from chargebook.functions.text import whole_word
 
 # Tags that billing systems put before a description: hospital or professional billing or charge.
 BILLING_TAGS = ("HB", "HC", "PB", "PR")
 
 _TAG = rf"(?U)\A\s*(?:{'|'.join(BILLING_TAGS)})\s+(?=\S)"
-_NUMBER_OR_STEM = rf"\p{{N}}++(?:[.,]\p{{N}}++)*+|(?<!\p{{L}})\p{{L}}{{1,{STEM_LETTERS}}}"
+_NEGATION = whole_word("WITHOUT|W/OUT|W/O|WO|NON|NO") + r"[\s-]*+(?=\p{L})"
+_NUMBER_OR_WORD = r"\p{N}++(?:[.,]\p{N}++)*+|¬?\p{L}++"
 
 
-def word_stems(description: Column | str) -> Column:
-    """Every number and word stem of a description, in order and in upper case.
+def description_words(description: Column | str) -> Column:
+    """Every number and whole word of a description, in order and in upper case.
 
-    ``Sonogram hip, with dye`` and ``HB SONOG HIP WITH DYE`` give the same array.
+    ``W/`` is spelled ``WITH``. A negation becomes the sign ``¬`` on the word that it denies, so
+    that it stays with that word in any order: ``CT hip w/o dye`` gives ``CT``, ``HIP``, ``¬DYE``.
     """
     untagged = F.regexp_replace(F.upper(description), _TAG, "")
-    return F.regexp_extract_all(untagged, F.lit(_NUMBER_OR_STEM), 0)
+    spelled = F.regexp_replace(F.regexp_replace(untagged, _NEGATION, "¬"), whole_word("W"), "WITH")
+    return F.regexp_extract_all(spelled, F.lit(_NUMBER_OR_WORD), 0)

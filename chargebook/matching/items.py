@@ -1,18 +1,19 @@
 """Chargemaster items that are the same service at different hospitals, despite their wording.
 
-Items are never compared in pairs. Each description is reduced to a *wording*: its set of word stems
-and its numbers, which ignores case, punctuation, word order, abbreviation and billing tags. Within
-a billing code, a wording that several hospitals use is a service. A wording of only one hospital
-joins a service if it merely adds one word that does not change what is billed.
+Items are never compared in pairs. Each description is reduced to a *wording*: its whole words and
+its numbers, without case, punctuation, word order, billing tags and filler words. Abbreviations are
+spelled out where other descriptions leave no doubt. Within a billing code, a wording that several
+hospitals use is a service.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargebook.analysis.selections import positive
-from chargebook.functions.descriptions import word_stems
+from chargebook.functions.descriptions import description_words
 from chargebook.functions.expressions import sql_list
 from chargebook.functions.keys import fingerprint, row_hash
+from chargebook.operators.completions import SHORTEST_ABBREVIATION, sole_completions
 from chargebook.operators.joins import attach, lookup_table
 from chargebook.operators.quantiles import median, summarise
 from chargebook.schema import CODE
@@ -21,95 +22,88 @@ from chargebook.session import checkpoint
 # Code systems that each hospital makes up for itself; such items match by their wording alone.
 HOSPITAL_OWN_CODE_TYPES = ("CDM", "LOCAL")
 
-# Stems for side, contrast and extent. An item with one of these more is a different service.
-DECISIVE_STEMS = (
-    *("LEFT", "LT", "RIGHT", "RT", "BILAT", "UNILA"),
-    *("WITH", "WITHO", "WO", "NO", "NON", "CONTR", "DYE"),
-    *("SIMPL", "COMPL", "LIMIT", "EXTEN", "INITI", "ADDIT", "ADDL", "STAGE"),
-)
+# Words that say nothing about what is billed. Any other extra word makes a different service.
+FILLER_WORDS = ("THE", "OF", "FOR", "ROUTINE", "STANDARD", "SERVICE", "PROCEDURE", "CHARGE")
 
 _ITEM = ("hospital_name", *CODE, "description")
 _ITEM_ID = ("named_high", "named_low")
-_WORDING = ("context", "words_hash")
 
 
 def matched_items(prices: DataFrame) -> DataFrame:
     """Each item that has a counterpart at another hospital, with the ``service_id`` they share.
 
-    ``matched_by`` is ``same_wording`` or ``one_more_word``, and ``service_name`` is the least
-    abbreviated description of the service's own wording.
+    ``service_name`` is the least abbreviated of its descriptions with the fewest filler words.
     """
     items = _worded_items(prices)
-    services = _services(items)
-    matches = checkpoint(_matches(items, services))
-    n_hospitals = F.count_distinct("hospital_id").alias("n_hospitals")
-    sizes = matches.groupBy("service_id").agg(n_hospitals).join(services, "service_id")
-    named = attach(matches, sizes, ["service_id"]).join(items, list(_ITEM_ID))
-    return named.select("service_id", "service_name", *_ITEM, "matched_by", "n_hospitals")
+    matched = attach(items, _services(items), ["service_id"])
+    return matched.select("service_id", "service_name", *_ITEM, "n_hospitals")
 
 
 def _services(items: DataFrame) -> DataFrame:
     """The wordings that several hospitals use."""
-    return checkpoint(
-        items.where("size(words) > 0")
-        .groupBy(*_WORDING)
-        .agg(
-            F.count_distinct("hospital_name").alias("n_users"),
-            F.expr("max(struct(length(description), description)).description AS service_name"),
-        )
-        .where("n_users > 1")
-        .withColumn("service_id", F.md5(F.to_json(F.struct(*_WORDING))))
-    )
+    name = "max(struct(-n_parts, length(description), description)).description AS service_name"
+    n_hospitals = F.count_distinct("hospital_name").alias("n_hospitals")
+    services = items.groupBy("service_id").agg(n_hospitals, F.expr(name))
+    return checkpoint(services.where("n_hospitals > 1"))
 
 
-def _matches(items: DataFrame, services: DataFrame) -> DataFrame:
-    """The best service for each item. Only hashes are repeated per word, never the description."""
-    # A wording's hash is the XOR of its words' hashes, so leaving a word out takes one more XOR.
-    readings = items.selectExpr(
-        *_ITEM_ID,
-        "xxhash64(hospital_name) AS hospital_id",
-        "context",
-        f"""posexplode(array(words_hash) || transform(
-            filter(words, word -> length(word) > 1 AND word NOT IN {sql_list(DECISIVE_STEMS)}),
-            word -> words_hash ^ xxhash64(word)
-        )) AS (left_out, words_hash)""",
-    )
-    return (
-        attach(readings, services, _WORDING)
-        .groupBy(*_ITEM_ID, "hospital_id")
-        .agg(F.expr("max(struct(left_out = 0 AS is_same, n_users, service_id)) AS best"))
-        .selectExpr(
-            *_ITEM_ID,
-            "hospital_id",
-            "best.service_id",
-            "if(best.is_same, 'same_wording', 'one_more_word') AS matched_by",
-        )
-    )
+def _worded_items(prices: DataFrame) -> DataFrame:
+    """The distinct items that have any words, with a digest of their wording as ``service_id``."""
+    items = _written_items(prices).where("size(words) > 0")
+    spelled_out = F.expr("sort_array(transform(words, word -> nvl(completions[word], word)))")
+    wording = F.md5(F.to_json(F.struct("context", spelled_out))).alias("service_id")
+    completed = attach(items, _completions(items), ["outline"], "left")
+    return checkpoint(completed.select(*_ITEM, *_ITEM_ID, "n_parts", wording))
 
 
-def _worded_items(prices: DataFrame) -> DataFrame:
-    """The distinct items with their ``words``; ``context`` is a hash of what must agree exactly."""
+def _written_items(prices: DataFrame) -> DataFrame:
+    """The distinct items with their ``words`` as written.
+
+    ``context`` is a hash of what must agree exactly. ``outline`` adds how the words begin, so the
+    descriptions that could abbreviate each other share it. It only says where to look for those.
+    """
     is_shared_code = ~F.col("code_type").isin(*HOSPITAL_OWN_CODE_TYPES)
-    is_number = r"stem RLIKE '^\\p{N}'"
-    numbers = f"replace(array_join(filter(stems, stem -> {is_number}), ' '), ',')"
+    is_number = r"part RLIKE '^\\p{N}'"
+    is_filler = f"part IN {sql_list(FILLER_WORDS)}"
+    numbers = f"replace(array_join(filter(parts, part -> {is_number}), ' '), ',')"
+    beginnings = F.sort_array(F.transform("words", lambda w: w.substr(1, SHORTEST_ABBREVIATION)))
     return checkpoint(
         prices.select(*_ITEM)
         .distinct()
-        .withColumn("stems", word_stems("description"))
+        .withColumn("parts", description_words("description"))
         .withColumns(
             {
                 "scope": F.when(is_shared_code, F.concat_ws(" ", "code_type", "code")),
                 "numbers": F.expr(numbers),
-                "words": F.expr(f"array_distinct(filter(stems, stem -> NOT {is_number}))"),
+                "words": F.expr(f"filter(parts, part -> NOT ({is_number} OR {is_filler}))"),
+                "n_parts": F.size("parts"),
             }
         )
-        .select(
-            *_ITEM,
-            *fingerprint(_ITEM, _ITEM_ID),
-            row_hash(("scope", "numbers")).alias("context"),
-            "words",
-            F.expr("aggregate(words, 0L, (xor, word) -> xor ^ xxhash64(word)) AS words_hash"),
-        )
+        .withColumn("context", row_hash(("scope", "numbers")))
+        .withColumn("outline", F.xxhash64("context", beginnings))
+        .select(*_ITEM, *fingerprint(_ITEM, _ITEM_ID), "context", "outline", "words", "n_parts")
+    )
+
+
+def _completions(items: DataFrame) -> DataFrame:
+    """For each outline, a map from its abbreviations to their whole words.
+
+    A word is an abbreviation if it begins exactly one of the longest words in its outline, unless
+    half of the hospitals that write it have another item with that longer word.
+    """
+    uses = items.select("outline", "hospital_name", F.explode("words").alias("word")).distinct()
+    goes_on = F.lead("word").over(Window.partitionBy("outline").orderBy("word"))
+    is_whole = ~goes_on.startswith(F.col("word")).eqNullSafe(True)
+    words = uses.select("outline", "word").distinct().withColumn("is_whole", is_whole)
+    of_short = attach(uses, sole_completions(words, "outline"), ["outline", "word"])
+    of_whole = uses.selectExpr("outline", "hospital_name", "word AS whole", "true AS writes_both")
+    return (
+        attach(of_short, of_whole, ["outline", "hospital_name", "whole"], "left")
+        .groupBy("outline", "word", "whole")
+        .agg(F.expr("2 * count(writes_both) < count(*) AS is_abbreviation"))
+        .where("is_abbreviation")
+        .groupBy("outline")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "whole"))).alias("completions"))
     )
 
 
@@ -117,7 +111,8 @@ def service_prices(prices: DataFrame) -> DataFrame:
     """For each matched service and rate type, how the hospitals' median prices compare."""
     items = _worded_items(prices)
     services = _services(items)
-    matches = lookup_table(_matches(items, services).select(*_ITEM_ID, "service_id"))
+    matched = attach(items, services, ["service_id"], "left_semi")
+    matches = lookup_table(matched.select(*_ITEM_ID, "service_id"))
     rows = attach(positive(prices).select("*", *fingerprint(_ITEM, _ITEM_ID)), matches, _ITEM_ID)
     market = ["service_id", "rate_type"]
     compared = summarise(

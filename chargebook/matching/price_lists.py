@@ -2,8 +2,9 @@
 
 Lists are not compared with all others. Identical ones are folded into one, and those with too many
 prices of their own to resemble any other are set aside; both steps are exact. Among the rest
-MinHash banding proposes pairs, and each proposal is verified on the whole lists. A price that many
-hospitals share does not bring them together: only lists that agree on a whole band meet.
+MinHash banding proposes pairs. A price that many hospitals share does not bring them together: only
+lists that agree on a whole band meet. Proposals whose signatures differ too much are discarded, and
+only the others are verified on the whole lists.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ MIN_SIMILARITY = 0.8
 # 99.7% at 0.8, 12% at 0.5, 0.2% at 0.3, and 3 in ten million at 0.1.
 BANDS = 32
 HASHES_PER_BAND = 8
+# Lists of similarity 0.8 agree on fewer of all their hashes than this share twice in 1,000 times.
+_MIN_AGREEMENT = 0.725
 
 _LIST = ("hospital_name", "source_file")
 _ENTRY = ("entry_high", "entry_low")
@@ -62,22 +65,27 @@ def _too_individual(entries: DataFrame) -> DataFrame:
 
 
 def _proposals(entries: DataFrame) -> DataFrame:
-    """Pairs of different lists that agree on a band and are close enough in size."""
+    """Pairs of different lists that agree on a band, and nearly so in size and whole signature."""
     minima = ", ".join(f"min(xxhash64(band, {n}, {_ENTRY[0]}))" for n in range(HASHES_PER_BAND))
-    buckets = checkpoint(
+    bands = checkpoint(
         entries.selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
         .groupBy("content", "size", "band")
-        .agg(F.expr(f"xxhash64({minima})"))
-        .drop("band")
+        .agg(F.expr(f"array({minima}) AS minima"))
     )
+    buckets = bands.select("content", "size", F.xxhash64("minima"))
     sides = (buckets.toDF(side, f"{side}_size", "bucket") for side in ("one", "other"))
     size_ratio = F.least("one_size", "other_size") / F.greatest("one_size", "other_size")
-    return lookup_table(
+    pairs = (
         tiled_join(*sides, "bucket")
         .where((F.col("one") < F.col("other")) & (size_ratio >= MIN_SIMILARITY))
         .selectExpr("one", "other", "one_size + other_size AS sizes")
         .distinct()
     )
+    signatures = bands.groupBy("content").agg(F.flatten(F.collect_list("minima")))
+    for side in ("one", "other"):
+        pairs = attach(pairs, signatures.toDF(side, f"{side}_hashes"), [side])
+    agreement = F.size(F.array_intersect("one_hashes", "other_hashes")) / (BANDS * HASHES_PER_BAND)
+    return lookup_table(pairs.where(agreement >= _MIN_AGREEMENT).select("one", "other", "sizes"))
 
 
 def _verified(proposals: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Suggesting a procedure code from an item's description.
 
-Every run of up to four word stems is a *phrase*. The model keeps, for each phrase, the code that it
-most often stood for and how reliably. The phrases of a new description then vote. As a phrase has
-one code, even the commonest word adds just one row to the join per description.
+Every run of up to four whole words is a *phrase*. The model keeps, for each phrase, the code that
+it most often stood for and how reliably. The phrases of a new description then vote. As a phrase
+has one code, even the commonest word adds just one row to the join per description. A word that the
+model has never seen is read as the known word that it abbreviates, if there is exactly one.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.functions.descriptions import word_stems
+from chargebook.functions.descriptions import description_words
 from chargebook.functions.keys import fingerprint
 from chargebook.functions.text import is_filled
 from chargebook.models.holdout import is_held_out
+from chargebook.operators.completions import SHORTEST_ABBREVIATION, sole_completions
 from chargebook.operators.joins import attach
 from chargebook.session import checkpoint
 
@@ -25,20 +27,21 @@ _TEXT_ID = ("text_high", "text_low")
 
 
 def _phrases(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row for each distinct phrase of a ``description``, as a hash, with its length."""
+    """One row for each distinct phrase of the ``words``, as a hash, with its length."""
 
     def runs(n_words: int) -> str:
-        words = ", ".join(f"stems[start + {offset}]" for offset in range(n_words))
-        ends = f"slice(stems, {n_words}, size(stems))"
-        hashes = f"array_distinct(transform({ends}, (stem, start) -> xxhash64({words})))"
+        words = ", ".join(f"words[start + {offset}]" for offset in range(n_words))
+        ends = f"slice(words, {n_words}, size(words))"
+        hashes = f"array_distinct(transform({ends}, (word, start) -> xxhash64({words})))"
         return f"struct({n_words} AS n_words, {hashes} AS hashes)"
 
     every_length = ", ".join(map(runs, range(1, MAX_PHRASE_WORDS + 1)))
-    return (
-        rows.withColumn("stems", word_stems("description"))
-        .selectExpr(*kept, f"inline(array({every_length}))")
-        .selectExpr(*kept, "n_words", "explode(hashes) AS phrase")
-    )
+    by_length = rows.selectExpr(*kept, f"inline(array({every_length}))")
+    return by_length.selectExpr(*kept, "n_words", "explode(hashes) AS phrase")
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("words", description_words("description"))
 
 
 @dataclass(frozen=True)
@@ -46,23 +49,27 @@ class CodeSuggester:
     """``phrases`` holds the likeliest ``code`` of each phrase and the ``weight`` of its vote."""
 
     phrases: DataFrame
+    known_words: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         """Learn from rows of ``description`` and ``code``."""
+        examples = _with_words(examples)
         counts = _phrases(examples, "code").groupBy("phrase", "n_words", "code").count()
         return cls(
             counts.groupBy("phrase").agg(
                 F.expr("max(struct(count, code)).code AS code"),
                 # Longer phrases count more, and those that many codes share next to nothing.
                 F.expr("max(n_words) * pow(max(count) / (sum(count) + 0.5D), 2) AS weight"),
-            )
+            ),
+            examples.select(F.explode("words").alias("word")).distinct(),
         )
 
     def suggest(self, items: DataFrame) -> DataFrame:
         """``items`` with ``suggested_code``; null if no phrase of the description is known."""
         identified = items.select("*", *fingerprint(("description",), _TEXT_ID))
-        asked = _phrases(identified.select("description", *_TEXT_ID).distinct(), *_TEXT_ID)
+        texts = checkpoint(_with_words(identified.select("description", *_TEXT_ID).distinct()))
+        asked = _phrases(self._spelled_out(texts), *_TEXT_ID)
         suggestions = (
             attach(asked, self.phrases, ["phrase"])
             .groupBy(*_TEXT_ID, "code")
@@ -72,6 +79,22 @@ class CodeSuggester:
         )
         return attach(identified, suggestions, _TEXT_ID, "left").drop(*_TEXT_ID)
 
+    def _spelled_out(self, texts: DataFrame) -> DataFrame:
+        uses = texts.select(*_TEXT_ID, F.explode(F.array_distinct("words")).alias("word"))
+        words = (
+            uses.selectExpr("word", "false AS is_known")
+            .union(self.known_words.selectExpr("word", "true"))
+            .groupBy("word", F.substring("word", 1, SHORTEST_ABBREVIATION).alias("beginning"))
+            .agg(F.expr("any(is_known) AS is_whole"))
+        )
+        completions = (
+            attach(uses, sole_completions(words, "beginning"), ["word"])
+            .groupBy(*_TEXT_ID)
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "whole"))).alias("completions"))
+        )
+        spelled_out = F.expr("transform(words, word -> nvl(completions[word], word))")
+        return attach(texts, completions, _TEXT_ID, "left").withColumn("words", spelled_out)
+
 
 def held_out_suggestions(prices: DataFrame) -> DataFrame:
     """Suggested beside true codes for the items of hospitals that the model has never seen."""

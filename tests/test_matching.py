@@ -100,18 +100,40 @@ def test_items_match_across_wording_but_not_across_sides_numbers_or_codes(spark)
     ]
     expected = [[item[:2] for item in items] for name, items in SERVICES.items() if name]
     assert sorted(groups) == sorted(expected)
-    assert [row.description for row in rows if row.matched_by == "one_more_word"] == [
-        "Knee sonogram 2 views routine"
+
+
+def test_only_certain_abbreviations_and_filler_words_are_overlooked(spark):
+    apart = [
+        ("Knee arthroscopy", "Knee arthroplasty", "KNEE ARTHRO"),
+        ("Hydrocodone 5 mg tablet", "Hydrocortisone 5 mg tablet"),
+        ("CT HEAD W/O CONTRAST", "CT HEAD W & W/O CONTRAST", "CT HEAD W/ CONTRAST"),
+        ("Hip replacement", "Hip replacement revision"),
+        ("Scope with biopsy without stent", "Scope with stent without biopsy"),
+        ("Plate, large",),
     ]
+    together = [
+        ("MRI BRAIN W/O CONTR", "Brain MRI without contrast"),
+        ("Platelet, large", "LARGE PLATELET"),
+        ("ELBOW ARTHRO", "Elbow arthroscopy", "ELB ARTHROSC"),
+    ]
+    rows = [
+        {"hospital_name": name, "description": text, "code_type": "CDM", "code": text}
+        for texts in apart + together
+        for name, text in zip(("Alder", "Birch", "Cedar"), texts)
+    ] + [{"hospital_name": "Cedar", "description": "HIP REPLACEMENT", "code_type": "CDM"}]
+    services = {}
+    for row in matched_items(table(spark, "charges", rows)).collect():
+        services.setdefault(row.service_id, []).append(row.description)
+    expected = [*together, ("Hip replacement", "HIP REPLACEMENT")]
+    assert sorted(map(sorted, services.values())) == sorted(map(sorted, expected))
 
 
 def test_very_long_descriptions_are_matched_on_all_their_words(spark):
     words = " ".join(map("".join, product(ascii_lowercase, repeat=3)))
     endings = {"Alder": "knee", "Birch": "KNEE", "Cedar": "knee routine", "Damson": "knee left"}
     rows = [{"hospital_name": name, "description": f"{words} {endings[name]}"} for name in endings]
-    matches = matched_items(table(spark, "charges", rows)).select("hospital_name", "matched_by")
-    expected = {"Alder": "same_wording", "Birch": "same_wording", "Cedar": "one_more_word"}
-    assert dict(matches.collect()) == expected
+    matches = matched_items(table(spark, "charges", rows)).select("hospital_name", "n_hospitals")
+    assert dict(matches.collect()) == {"Alder": 3, "Birch": 3, "Cedar": 3}
 
 
 def test_prices_are_compared_within_matched_services(spark):
