@@ -7,125 +7,104 @@ drop out and leave one linear equation per payer::
     (sum over its prices of the payer effect's deviation from the item mean) + payer effect
         = sum over its prices of ln(price)'s deviation from the item mean
 
-For a few thousand payers these equations are summed in one pass and solved directly. Beyond that
-they are solved by conjugate gradients, with all vectors kept as DataFrames.
+The equations are never written down, as any two payers may have a term in them. They are solved by
+conjugate gradients, which only need to apply them to a vector: a join and two aggregations. All
+vectors are DataFrames, so the number of payers makes no difference to the method.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.analysis.selections import payer_rates
-from chargebook.errors import JobError
 from chargebook.functions.keys import ITEM_ID, item_id
 from chargebook.operators.joins import attach
-from chargebook.session import checkpoint
+from chargebook.session import checkpoint, checkpoint_counting
 
-# The equations of this many payers take 72 MB as a dense matrix.
-MAX_DIRECT_PAYERS = 3000
 # Each row of the inverse matrix sums to 1, so no effect is off by more than the largest residual.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-6
 
-_MAX_ITERATIONS = 500
-_ITEMS_PER_BLOCK = 256
+_PATTERN = ("pattern_high", "pattern_low")
 
 
-def payer_factors(prices: DataFrame, max_direct_payers: int = MAX_DIRECT_PAYERS) -> DataFrame:
+def payer_factors(prices: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each payer's number of prices and ``price_factor``; 1.1 means a tenth above the usual."""
-    cells = checkpoint(
-        payer_rates(prices)
-        .groupBy(*item_id(), "payer_name")
-        .agg(F.count("*").alias("n"), F.avg(F.ln("rate_dollar")).alias("value"))
+    cells = _pattern_cells(prices)
+    payers = cells.groupBy("payer_name").agg(
+        F.sum("n").alias("n_prices"),
+        F.sum("deviation").alias("residual"),
+        F.expr("1 + sum(n * (1 - share)) AS diagonal"),
     )
-    payers = cells.groupBy("payer_name").agg(F.sum("n").alias("n_prices"))
-    few = payers.limit(max_direct_payers + 1).toArrow()
-    if len(few) <= max_direct_payers:
-        effects = _solve_directly(cells, few["payer_name"].combine_chunks())
-        solved = cells.sparkSession.createDataFrame(few.append_column("effect", pa.array(effects)))
-    else:
-        solved = payers.join(_solve_iteratively(cells), "payer_name")
+    solved = _conjugate_gradients(cells.drop("deviation"), payers, tolerance)
     return solved.select("payer_name", "n_prices", F.exp("effect").alias("price_factor"))
 
 
-def _solve_directly(cells: DataFrame, names: pa.Array) -> np.ndarray:
-    """Sum the equations in the tasks; the last column of the matrix is their right-hand side."""
-    size = len(names)
-
-    def sum_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        equations = np.zeros((size, size + 1))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ITEMS_PER_BLOCK):
-                _add_items(equations, batch["cells"].slice(start, _ITEMS_PER_BLOCK), names)
-        used = np.flatnonzero(equations)
-        yield pa.record_batch({"entry": used, "term": equations.flat[used]})
-
-    # An item has at most one cell per payer, and the number of payers has been checked.
-    cell = F.struct("payer_name", "n", "value")
-    items = cells.groupBy(*ITEM_ID).agg(F.collect_list(cell).alias("cells"))
-    terms = items.select("cells").mapInArrow(sum_equations, "entry long, term double")
-    summed = terms.groupBy("entry").agg(F.sum("term").alias("term")).toArrow()
-    equations = np.zeros((size, size + 1))
-    equations.flat[summed["entry"].to_numpy()] = summed["term"].to_numpy()
-    return np.linalg.solve(equations[:, :-1] + np.eye(size), equations[:, -1])
-
-
-def _add_items(equations: np.ndarray, items: pa.ListArray, names: pa.Array) -> None:
-    cells = items.flatten()
-    item = np.repeat(np.arange(len(items)), items.value_lengths().to_numpy())
-    payers, column = np.unique(pc.index_in(cells.field("payer_name"), names), return_inverse=True)
-    counts, values = np.zeros((2, len(items), len(payers)))
-    counts[item, column] = cells.field("n").to_numpy()
-    values[item, column] = cells.field("value").to_numpy()
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    deviations = values - (shares * values).sum(axis=1, keepdims=True)
-    equations[np.ix_(payers, payers)] += np.diag(counts.sum(axis=0)) - counts.T @ shares
-    equations[payers, -1] += (counts * deviations).sum(axis=0)
-
-
-def _deviations(cells: DataFrame) -> DataFrame:
-    """Per payer, the summed ``deviation`` of ``value`` from item means, and the matrix diagonal."""
+def _pattern_cells(prices: DataFrame) -> DataFrame:
+    """Per payer and *pattern*: its ``n`` prices, their ``share`` and their summed ``deviation``.
+
+    Items on which the same payers have the same numbers of prices add the same terms to the
+    equations. Most items of a hospital do, so they are folded into one pattern.
+    """
+    cells = checkpoint(
+        payer_rates(prices)
+        .groupBy(*item_id(), "payer_name")
+        .agg(F.count("*").alias("n"), F.sum(F.ln("rate_dollar")).alias("logs"))
+    )
     items = cells.groupBy(*ITEM_ID).agg(
-        F.expr("sum(n * value) / sum(n) AS mean"), F.sum("n").alias("total")
+        F.sum("n").alias("total"),
+        F.expr("sum(logs) / sum(n) AS mean"),
+        *(F.expr(f"bit_xor(xxhash64('{half}', payer_name, n)) AS {half}") for half in _PATTERN),
     )
-    return (
+    return checkpoint(
         attach(cells, items, ITEM_ID)
-        .groupBy("payer_name")
+        .groupBy(*_PATTERN, "payer_name")
         .agg(
-            F.expr("sum(n * (value - mean)) AS deviation"),
-            F.expr("1 + sum(n * (1 - n / total)) AS diagonal"),
+            F.sum("n").alias("n"),
+            F.expr("max(n / total) AS share"),
+            F.expr("sum(logs - n * mean) AS deviation"),
         )
     )
 
 
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal; one row of state per payer."""
-    state = _deviations(cells).selectExpr(
-        "payer_name", "diagonal", "0D AS effect", "deviation AS residual", "0D AS direction"
-    )
-    state, last_norm = checkpoint(state), 1.0
-    for _ in range(_MAX_ITERATIONS):
-        errors = state.selectExpr("max(abs(residual))", "sum(residual * residual / diagonal)")
-        worst, norm = errors.first()
-        if worst < TOLERANCE:
-            return state.select("payer_name", "effect")
-        direction = F.expr("residual / diagonal") + F.col("direction") * (norm / last_norm)
-        state, last_norm = state.withColumn("direction", direction), norm
-        directions = state.selectExpr("payer_name", "direction AS value")
-        moved = attach(cells.drop("value"), directions, ["payer_name"])
-        state = checkpoint(
-            state.join(_deviations(moved).drop("diagonal"), "payer_name")
-            .withColumn("change", F.expr("deviation + direction"))
-            .drop("deviation")
+def _conjugate_gradients(cells: DataFrame, payers: DataFrame, tolerance: float) -> DataFrame:
+    """``payers`` with their ``effect``. The matrix is positive definite, so this always ends.
+
+    The steps are preconditioned by the diagonal, and ordered as by Chronopoulos and Gear (1989) so
+    that each takes one pass: ``image`` is the matrix times ``scaled``, and ``change`` the matrix
+    times ``direction``.
+    """
+    state = payers.withColumns(dict.fromkeys(("effect", "direction", "change"), F.lit(0.0)))
+    last_norm, step = float("inf"), 1.0
+    while True:
+        state, found = checkpoint_counting(
+            _with_image(cells, state.withColumn("scaled", F.expr("residual / diagonal"))),
+            worst=F.expr("max(abs(residual))"),
+            norm=F.expr("sum(residual * scaled)"),
+            curvature=F.expr("sum(image * scaled)"),
         )
-        step = norm / state.selectExpr("sum(direction * change)").first()[0]
+        if (found.get("worst") or 0) < tolerance:
+            return state
+        kept = found["norm"] / last_norm
+        last_norm = found["norm"]
+        step = last_norm / (found["curvature"] - kept * last_norm / step)
+        direction = F.col("scaled") + kept * F.col("direction")
+        change = F.col("image") + kept * F.col("change")
         state = state.withColumns(
             {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("change"),
+                "direction": direction,
+                "change": change,
+                "effect": F.col("effect") + step * direction,
+                "residual": F.col("residual") - step * change,
             }
         )
-    raise JobError(f"The payer effects did not settle within {_MAX_ITERATIONS} iterations.")
+
+
+def _with_image(cells: DataFrame, state: DataFrame) -> DataFrame:
+    """The left-hand side of each payer's equation, were the effects those in ``scaled``."""
+    means = (
+        attach(cells, state.select("payer_name", "scaled"), ["payer_name"])
+        .groupBy(*_PATTERN)
+        .agg(F.expr("sum(share * scaled) AS mean"))
+    )
+    met = attach(cells, means, _PATTERN).groupBy("payer_name").agg(F.expr("sum(n * mean) AS met"))
+    image = F.expr("(n_prices + 1) * scaled - met")
+    return state.join(met, "payer_name").withColumn("image", image).drop("met")

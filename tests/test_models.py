@@ -37,8 +37,7 @@ def test_payer_effects_are_the_least_squares_solution(spark, tables):
     assert factors == pytest.approx(factors_by_dense_algebra(rates))
 
 
-@pytest.mark.parametrize("max_direct_payers", [0, 10])
-def test_both_solvers_find_the_same_effects(spark, max_direct_payers):
+def test_item_levels_and_unusable_rows_do_not_move_the_effects(spark):
     rng = random.Random(5)
     rates = [
         {"description": str(item), "payer_name": payer, "rate_dollar": 10**item * rng.uniform(1, 3)}
@@ -46,12 +45,30 @@ def test_both_solvers_find_the_same_effects(spark, max_direct_payers):
         for payer in rng.choices("ABCD", k=4)
     ] + [{"description": "own", "payer_name": "Alone", "rate_dollar": x} for x in (5.0, 7.0)]
     ignored = [{"payer_name": "A", "rate_dollar": 0.0}, {"description": "1", "rate_dollar": 9.0}]
-    rows = payer_factors(table(spark, "charges", rates + ignored), max_direct_payers).collect()
+    rows = payer_factors(table(spark, "charges", rates + ignored)).collect()
     factors = {row.payer_name: row.price_factor for row in rows}
     assert factors == pytest.approx(factors_by_dense_algebra(pd.DataFrame(rates)), rel=2e-3)
     assert factors["Alone"] == pytest.approx(1)
 
 
+def test_thousands_of_payers_that_are_linked_only_in_a_chain(spark):
+    rng, n_payers = np.random.default_rng(2), 3500
+    counts, logs = rng.integers(1, 4, n_payers - 1), rng.normal(5, 1, (n_payers - 1, 2))
+    rates = [
+        {"description": str(item), "payer_name": str(item + side), "rate_dollar": np.exp(log)}
+        for item, pair in enumerate(logs)
+        for side, log in list(enumerate(pair)) * counts[item]
+    ]
+    # An item with n prices of each of its two payers ties their difference with the weight n / 2.
+    weights = np.pad(counts / 2, 1)
+    matrix = np.diag(1 + weights[:-1] + weights[1:])
+    matrix -= np.diag(counts / 2, 1) + np.diag(counts / 2, -1)
+    exact = np.linalg.solve(matrix, np.diff(weights * np.pad(logs[:, 0] - logs[:, 1], 1)))
+    rows = payer_factors(table(spark, "charges", rates), tolerance=5e-3).collect()
+    factors = {int(row.payer_name): row.price_factor for row in rows}
+    assert factors == pytest.approx(dict(enumerate(np.exp(exact))), rel=0.01)
+
+
 def test_predicted_rates_halve_the_error_of_one_share_for_all(spark, tables):
     sql = f"""
         SELECT hospital_name, code, code_type, payer_name, gross, actual, sha256(code) < '3' AS held
