@@ -1,6 +1,7 @@
 """The command line: one command for each job."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chargebook.analysis.editions import latest_prices
 from chargebook.catalog import named_queries
 from chargebook.errors import JobError
-from chargebook.functions.payers import PAYER_RULES, PayerRule, rules_from_json
+from chargebook.functions.payers import BUILT_IN, PayerRule, PayerVocabulary, vocabulary_from_json
 from chargebook.parsing.columns import header_columns
 from chargebook.parsing.inspection import file_shapes
 from chargebook.parsing.layouts import describe_files
-from chargebook.plans import parse, refresh, reporting, sample, sources
+from chargebook.plans import history, parse, refresh, reporting, sample, sources
 from chargebook.plans.progress import log
 from chargebook.provenance.registry import RegistryStore
 from chargebook.session import build_session, single_machine
@@ -48,7 +49,8 @@ _OPTIONS = {
     "--out": {"required": True, "help": "the folder to write to"},
     "--parquet": {"metavar": "FOLDER", "help": "write the whole result here as Parquet"},
     "--pause": {"type": float, "default": WebClient.pause, "help": "seconds between requests"},
-    "--payer-rules": {"type": Path, "help": "a JSON list of payer rules to try after the usual"},
+    "--payer-rules": {"type": Path, "help": "a JSON file of further payer rules and noise words"},
+    "--payers": {"action": "store_true", "help": "list the payer names that no rule matched"},
     "--per-hospital": {"type": int, "default": sample.ROWS_PER_HOSPITAL, "help": "sample size"},
     "--registry": {"required": True, "help": "the folder with the editions of the registry"},
     "--responses": {"required": True, "help": "a Parquet table of landed pointer responses"},
@@ -76,8 +78,12 @@ def _read_text(path: Path) -> str:
         raise JobError(f"{path} cannot be read: {error.strerror}.") from error
 
 
+def _payers(args: argparse.Namespace) -> PayerVocabulary:
+    return vocabulary_from_json(_read_text(args.payer_rules)) if args.payer_rules else BUILT_IN
+
+
 def _rules(args: argparse.Namespace) -> Sequence[PayerRule]:
-    return PAYER_RULES + (rules_from_json(_read_text(args.payer_rules)) if args.payer_rules else ())
+    return _payers(args).rules
 
 
 def _initial(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -184,6 +190,21 @@ def _renormalise(spark: SparkSession, args: argparse.Namespace) -> None:
     parse.renormalise(read_prices(spark, args.store), target, _rules(args))
 
 
+@_command("history", "--store", "--payers", "--csv", "--parquet")
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Show what every parse run did with every file."""
+    reports = PriceStore(spark, args.store).reports.read()
+    files = history.run_history(reports).orderBy("run_no", "file_name")
+    shown = history.unrecognised_payers(reports) if args.payers else files
+    return shown if args.csv or args.parquet else reporting.print_all(shown)
+
+
+@_command("compact", "--store", *_RESULT_OPTIONS)
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the stored tidy table a data folder with only its current rows."""
+    return parse.compact(PriceStore(spark, args.store)).orderBy("source_file", "rate_type")
+
+
 @_command("report", "--store", "--latest", *_RESULT_OPTIONS)
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one line per hospital of the stored tidy table."""
@@ -213,7 +234,11 @@ def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
     sample.export_sample(files, CsvEditions(spark, args.out), args.per_hospital, _rules(args))
 
 
-@_command("refresh", "files", "--sites", "--responses", "--initial", "--out", *_RESULT_OPTIONS)
+@_command(
+    "refresh",
+    *("files", "--sites", "--responses", "--initial", "--out", "--payer-rules"),
+    *_RESULT_OPTIONS,
+)
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run discovery, verification, parsing, report and sample in order."""
     return refresh.refresh(
@@ -223,16 +248,22 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         locations.raw_files_at(spark, args.files),
         args.out,
         raw_folder=args.files,
+        rules=_rules(args),
     )
 
 
-@_command("run", "name", "--tables", *_RESULT_OPTIONS)
+@_command("run", "name", "--tables", "--payer-rules", *_RESULT_OPTIONS)
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of tables."""
     queries = named_queries()
     if args.name not in queries:
         raise JobError(f"There is no query named {args.name}. The list command shows them all.")
-    return queries[args.name](spark, args.tables)
+    query = queries[args.name]
+    if "payers" in inspect.signature(query).parameters:
+        return query(spark, args.tables, payers=_payers(args))
+    if args.payer_rules:
+        raise JobError(f"{args.name} applies no payer rules. Renormalise the stored prices first.")
+    return query(spark, args.tables)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -98,7 +98,7 @@ def recognised_payer(name: str) -> str:
         "Kaiser Permanente": "kaiser",
         "Johns Hopkins Health Plans": f"johns ?hopkins|priority ?partners|{_word('jhhc|ehp')}",
         "Medicare": _word("medicare"),
-        "Medicaid": f"medicaid|{_word('mco')}",
+        "Medicaid": f"medicaid|{_word('mco')}|maryland ?physicians ?care",
         "TRICARE": "tricare|champus",
         "Veterans Affairs": f"{_word('va')}|veterans",
         "Workers Compensation": "worker''?s? ?comp",

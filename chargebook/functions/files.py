@@ -3,11 +3,12 @@
 from urllib.parse import urljoin
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from chargebook.functions.expressions import first_match
+from chargebook.functions.expressions import as_column, first_match
 from chargebook.functions.text import empty_as_null
 
 # Suffixes of files that the CSV parser takes, and of files that hospitals publish.
@@ -24,6 +25,8 @@ SNIFF_BYTES = 4096
 
 _SUFFIX = r"(?s)(?<=.)\.([^.]+)\z"
 _LEADING_EIN = r"(?U)\A([0-9]{2}-?[0-9]{7})[-_.\s]"
+# A link that resolving would give back as it is.
+_PLAIN_URL = r"\Ahttps?://[\w.-]++(?:/[\w.%/-]*+)?+(?:\?[\w.%=&-]++)?+\z"
 _URL_PATH = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
 
 
@@ -80,14 +83,25 @@ def sniffed_format(content: Column | str) -> Column:
     return first_match(cases).otherwise("unknown")
 
 
-def _absolute(base: str | None, link: str | None) -> str | None:
+def _absolute(base: str, link: str) -> str:
     try:
-        return link if base is None or link is None else urljoin(base, link)
+        return urljoin(base, link)
     except ValueError:
         return link
 
 
 @F.arrow_udf(StringType())
-def resolve_url(bases: pa.Array, links: pa.Array) -> pa.Array:
-    """Each link made absolute; it stays as written without a base or if it is malformed."""
-    return pa.array(map(_absolute, bases.to_pylist(), links.to_pylist()), pa.string())
+def _resolved(bases: pa.Array, links: pa.Array) -> pa.Array:
+    is_given = links.is_valid()
+    resolved = map(_absolute, bases.filter(is_given).to_pylist(), links.drop_null().to_pylist())
+    return pc.replace_with_mask(links, is_given, pa.array(resolved, pa.string()))
+
+
+def resolve_url(base: Column | str, link: Column | str) -> Column:
+    """The link made absolute; it stays as written without a base or if it is malformed.
+
+    Most links are absolute already, and only the others are handed to Python.
+    """
+    base, link = as_column(base), as_column(link)
+    is_open = base.isNotNull() & ~link.rlike(_PLAIN_URL)
+    return F.coalesce(_resolved(F.when(is_open, base), F.when(is_open, link)), link)

@@ -7,6 +7,7 @@ report of unrecognised names and pass the longer list to any job that normalises
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from chargebook.errors import JobError
 from chargebook.functions.expressions import first_match, look_up
 from chargebook.functions.text import empty_as_null, whole_word
-from chargebook.functions.vocabulary import mentions
+from chargebook.functions.vocabulary import literal_pattern, mentions
 
 
 @dataclass(frozen=True)
@@ -22,13 +23,15 @@ class PayerRule:
     """A canonical name and the lower-case clues, any of which identifies it.
 
     ``phrases`` may occur anywhere, with or without their spaces; ``words`` must stand as whole
-    words; ``whole_text`` is a regular expression for the entire name.
+    words; ``whole_text`` is a regular expression for the entire name. A rule marked ``first`` is
+    tried before all that are not.
     """
 
     name: str
     phrases: Sequence[str] = ()
     words: Sequence[str] = ()
     whole_text: str | None = None
+    first: bool = False
 
     def matches(self, folded: Column) -> Column:
         """Whether a collapsed, lower-cased name shows any of the clues."""
@@ -57,7 +60,7 @@ PAYER_RULES = (
         words=("jhhc", "ehp"),
     ),
     PayerRule("Medicare", words=("medicare",)),
-    PayerRule("Medicaid", phrases=("medicaid",), words=("mco",)),
+    PayerRule("Medicaid", phrases=("medicaid", "maryland physicians care"), words=("mco",)),
     PayerRule("TRICARE", phrases=("tricare", "champus")),
     PayerRule("Veterans Affairs", phrases=("veterans",), words=("va",)),
     PayerRule(
@@ -67,33 +70,62 @@ PAYER_RULES = (
 )
 
 # Words that say what kind of company a payer is, not which one.
-CORPORATE_WORDS = ("inc", "llc", "corp", "company", "md", "health ?plans?")
+NOISE_WORDS = (
+    *("inc", "llc", "corp", "company", "of maryland", "md"),
+    *("health plan", "health plans", "healthplan", "healthplans"),
+)
+
+
+@dataclass(frozen=True)
+class PayerVocabulary:
+    """The rules and noise words that are in force."""
+
+    rules: Sequence[PayerRule] = PAYER_RULES
+    noise_words: Sequence[str] = NOISE_WORDS
+
+    def grown(self, rules: Sequence[PayerRule] = (), noise_words: Sequence[str] = ()) -> Self:
+        """This vocabulary and more."""
+        return type(self)((*self.rules, *rules), (*self.noise_words, *noise_words))
 
 
-def rules_from_json(text: str) -> tuple[PayerRule, ...]:
-    """Rules from a JSON list such as ``[{"name": "Acme", "words": ["acme"]}]``."""
+BUILT_IN = PayerVocabulary()
+
+
+def vocabulary_from_json(text: str) -> PayerVocabulary:
+    """The built-in vocabulary grown by ``{"rules": [...], "noise_words": [...]}``.
+
+    A rule is written like ``{"name": "Acme", "words": ["acme"]}``. A bare list is a list of rules.
+    """
     try:
-        rules = tuple(PayerRule(**entry) for entry in json.loads(text))
+        written = json.loads(text)
+        written = {"rules": written} if isinstance(written, list) else dict(written)
+        rules = [PayerRule(**entry) for entry in written.pop("rules", ())]
+        vocabulary = BUILT_IN.grown(rules, **written)
     except (TypeError, ValueError) as error:
         raise JobError(f"The payer rules cannot be read: {error}") from error
-    for rule in rules:
-        if isinstance(rule.phrases, str) or isinstance(rule.words, str):
-            raise JobError(f"The phrases and words of payer rule {rule.name!r} must be lists.")
-    return rules
+    lists = [*written.values(), *(clues for rule in rules for clues in (rule.phrases, rule.words))]
+    if any(isinstance(entries, str) for entries in lists):
+        raise JobError("The phrases, words and noise words of payer rules must be lists.")
+    return vocabulary
 
 
 def recognised_payer(folded: Column, rules: Sequence[PayerRule] = PAYER_RULES) -> Column:
     """The name of the first rule that matches a collapsed, lower-cased payer; null if none does.
 
-    A canonical name always stands for itself. Every rule reads ``folded``, so pass a column that
-    is already computed, not an expression.
+    A canonical name stands for itself, unless a rule marked ``first`` takes it. Every rule reads
+    ``folded``, so pass a column that is already computed, not an expression.
     """
-    canonical = look_up({rule.name.lower(): rule.name for rule in reversed(rules)}, folded)
-    return F.coalesce(canonical, first_match((rule.matches(folded), rule.name) for rule in rules))
-
-
-def payer_key(canonical_name: Column | str) -> Column:
-    """A join key without case, punctuation and corporate words; null if nothing is left."""
-    corporate = "(?iu)" + whole_word("|".join(CORPORATE_WORDS))
-    distinctive = F.regexp_replace(canonical_name, corporate, " ")
+    attempts = []
+    for is_first in (True, False):
+        if some := [rule for rule in rules if rule.first == is_first]:
+            attempts.append(look_up({rule.name.lower(): rule.name for rule in some[::-1]}, folded))
+            attempts.append(first_match((rule.matches(folded), rule.name) for rule in some))
+    return F.coalesce(*attempts)
+
+
+def payer_key(canonical_name: Column | str, noise_words: Sequence[str] = NOISE_WORDS) -> Column:
+    """A join key without case, punctuation and noise words; null if nothing is left."""
+    longest_first = sorted(noise_words, key=len, reverse=True)
+    noise = "(?iu)" + whole_word("|".join(map(literal_pattern, longest_first)))
+    distinctive = F.regexp_replace(canonical_name, noise, " ")
     return empty_as_null(F.lower(F.trim(F.regexp_replace(distinctive, "[^A-Za-z0-9]+", " "))))

@@ -64,12 +64,12 @@ def mentions(folded: Column, phrases: Sequence[str] = (), words: Sequence[str] =
     may_match = any_of(map(folded.contains, starts))
     if not words and starts.keys() == set(phrases):
         return may_match
-    patterns = [" ?".join(map(_literal, phrase.split(" "))) for phrase in phrases]
-    patterns += [whole_word(_literal(word)) for word in words]
+    patterns = [" ?".join(map(literal_pattern, phrase.split(" "))) for phrase in phrases]
+    patterns += [whole_word(literal_pattern(word)) for word in words]
     return may_match & folded.rlike("|".join(patterns))
 
 
-def _literal(text: str) -> str:
+def literal_pattern(text: str) -> str:
     """A regular expression that matches exactly ``text``."""
     return "".join(char if char.isalnum() else f"\\{char}" for char in text)
 

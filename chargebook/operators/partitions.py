@@ -2,14 +2,18 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargebook.session import temporary_settings
+from chargebook.operators.joins import lookup_table
+from chargebook.session import checkpoint, temporary_settings
 
 MIN_RUN_SETTING = "spark.chargebook.minRowsPerRun"
 DEFAULT_MIN_RUN = 1000
 
+# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) -> DataFrame:
     """Deal ``rows`` out to all cores if they come from too few small files to keep these busy.
@@ -25,6 +29,17 @@ def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) ->
     return rows.repartition(cores, *unique_key)
 
 
+def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``rows`` numbered from 0 in the given order, without bringing them into one task."""
+    placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = placed.withColumn("_task", F.shiftright(name, _ROW_BITS))
+    rows_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
+    tasks = placed.groupBy("_task").count().select("_task", rows_before.alias("_before"))
+    number = F.col("_before") + F.col(name) % (1 << _ROW_BITS)
+    joined = placed.join(lookup_table(tasks), "_task")
+    return joined.withColumn(name, number).drop("_task", "_before")
+
+
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, files are read in several small splits per core.
 

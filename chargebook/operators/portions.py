@@ -1,34 +1,50 @@
 """Cutting a long job into portions that are saved one by one, so that a stop loses little."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargebook.operators.partitions import numbered
+from chargebook.storage.folders import staged
 
-@dataclass(frozen=True)
-class KeyRange:
-    """The keys above ``after``, up to and including ``through``; ``None`` leaves an end open."""
+Key = str | int
 
-    after: str | int | None = None
-    through: str | int | None = None
 
-    def contains(self, key: str) -> Column:
-        """Whether a row's ``key`` is in the range. Parquet scans can skip data by this test."""
-        above = F.lit(True) if self.after is None else F.col(key) > self.after
-        return above if self.through is None else above & (F.col(key) <= self.through)
+def portion_ends(rows: DataFrame, key: str, n_rows: int, size: int) -> list[Key]:
+    """The last key of each portion of ``size`` rows, but for the last portion, which has no end.
 
+    ``key`` must be unique and never null, and ``n_rows`` is the number of ``rows``.
+    """
+    if n_rows <= size:
+        return []
+    keys = numbered(rows.select(key), "number", F.col(key))
+    ends = keys.where(f"(number + 1) % {size} = 0 AND number + 1 < {n_rows}")
+    return sorted(row[key] for row in ends.collect())
 
-def portions(rows: DataFrame, key: str, n_rows: int, size: int) -> Iterator[KeyRange]:
-    """Ranges that together cover every possible key, each with at most ``size`` of the rows.
 
-    ``key`` must be unique and never null, and ``n_rows`` is the number of ``rows``.
+@contextmanager
+def in_portions(rows: DataFrame, key: str, ends: Sequence[Key]) -> Iterator[list[DataFrame]]:
+    """The rows of each portion, valid within the block.
+
+    If there are several, every row is routed once to a folder for its portion. Filtering ``rows``
+    for each would read them as many times as there are portions.
     """
-    after = None
-    for _ in range((n_rows - 1) // size):
-        remaining = rows.where(KeyRange(after).contains(key)).select(key)
-        through = remaining.orderBy(key).offset(size - 1).first()[0]
-        yield KeyRange(after, through)
-        after = through
-    yield KeyRange(after)
+    if not ends:
+        yield [rows]
+        return
+    routed = rows.withColumn("_portion", _portion_of(F.col(key), ends, 0))
+    with staged(routed.hint("rebalance", "_portion"), "_portion") as stored:
+        numbers = range(len(ends) + 1)
+        yield [stored.where(F.col("_portion") == number).drop("_portion") for number in numbers]
+
+
+def _portion_of(key: Column, ends: Sequence[Key], first: int) -> Column:
+    """A binary search among the ends."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    lower = _portion_of(key, ends[:middle], first)
+    upper = _portion_of(key, ends[middle + 1 :], first + middle + 1)
+    return F.when(key <= ends[middle], lower).otherwise(upper)

@@ -3,14 +3,13 @@
 These statistics describe past claims and are no prices, so they are kept out of the tidy table.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.functions.expressions import sql_list
 from chargebook.functions.money import amount, whole_number
 from chargebook.functions.text import strip
 from chargebook.operators.joins import Measured
-from chargebook.parsing.columns import BAR, column_maps, header_columns
+from chargebook.parsing.columns import BAR, TALL_ROLE_COLUMNS, column_maps, header_columns
 from chargebook.parsing.items import once_per_code
 from chargebook.parsing.layouts import describe_files
 from chargebook.parsing.unpivot import record_items
@@ -57,10 +56,12 @@ def allowed_amounts(contracts: DataFrame, *origin: str) -> DataFrame:
 def allowed_amounts_in_files(files: PriceFiles) -> DataFrame:
     """The statistics in wide and tall CSV files, by ``source_file`` and ``record_no``."""
     described = describe_files(files)
-    maps = Measured(column_maps(described).join(_statistic_columns(described), "source_file"))
+    maps = Measured(column_maps(described).join(contract_columns(described), "source_file"))
+    any_statistic = ", ".join(f"payer.{cell}" for cell in AMOUNT_CELLS.values())
+    maps = maps.where(f"exists(contract_columns, payer -> coalesce({any_statistic}) IS NOT NULL)")
     cells = ", ".join(f"get(cells, payer.{cell}) AS {cell}" for cell in STATISTIC_CELLS.values())
     stated = f"""transform(
-        filter(statistic_columns, payer -> coalesce(payer.payer_name, payer_name) IS NOT NULL),
+        filter(contract_columns, payer -> coalesce(payer.payer_name, payer_name) IS NOT NULL),
         payer -> struct(
             coalesce(payer.payer_name, payer_name) AS payer_name,
             coalesce(payer.plan_name, plan_name) AS plan_name,
@@ -77,31 +78,44 @@ def allowed_amounts_in_files(files: PriceFiles) -> DataFrame:
     return allowed_amounts(contracts, *origin)
 
 
-def _statistic_columns(described: DataFrame) -> DataFrame:
-    """Per file, where the statistics of each payer and plan lie; a tall file has one such group.
+def contract_columns(described: DataFrame) -> DataFrame:
+    """Per file, where each payer and plan has its price and statistics; a tall file has one group.
 
-    Wide files write ``count|PAYER|PLAN`` or ``standard_charge|PAYER|PLAN|count``.
+    The price is a ``dollar`` amount, a ``percent`` or an ``algorithm``. Wide files write a
+    statistic as ``count|PAYER|PLAN`` or ``standard_charge|PAYER|PLAN|count``.
     """
-    statistic = "if(lower(pieces[0]) = 'standard_charge', get(pieces, 3), pieces[0])"
-    positions = (
-        F.expr(f"max(if(statistic = '{name}', column_no, NULL)) AS {cell}")
-        for name, cell in STATISTIC_CELLS.items()
-    )
-    group = F.struct("payer_name", "plan_name", *STATISTIC_CELLS.values())
+    is_charge = "lower(pieces[0]) = 'standard_charge'"
+    meaning = f"""CASE
+        WHEN layout = 'tall' THEN plain_key
+        WHEN role IN ('dollar', 'percent') THEN '*' || role
+        WHEN role = 'ignored' THEN '*' || lower(if({is_charge}, get(pieces, 3), pieces[0]))
+    END AS meaning"""
+    # For each cell its meaning in a wide file, then its names in a tall one by precedence.
+    meanings = {
+        "dollar": ("*dollar", *TALL_ROLE_COLUMNS["dollar"]),
+        "percent": ("*percent", *TALL_ROLE_COLUMNS["percent"]),
+        "algorithm": ("*negotiated_algorithm", "standard_charge|negotiated_algorithm"),
+        **{cell: (f"*{name}", name) for name, cell in STATISTIC_CELLS.items()},
+    }
+
+    def last_column(name: str) -> Column:
+        return F.max(F.when(F.col("meaning") == name, F.col("column_no")))
+
+    positions = (F.coalesce(*map(last_column, meanings[cell])).alias(cell) for cell in meanings)
+    group = F.struct("payer_name", "plan_name", *meanings)
     return (
         header_columns(described)
         .withColumn("pieces", F.split("column_name", BAR))
-        .where("(layout = 'tall') = (size(pieces) = 1)")
         .selectExpr(
             "source_file",
             "column_no",
-            f"lower({statistic}) AS statistic",
-            "get(pieces, 1) AS payer_name",
-            "get(pieces, 2) AS plan_name",
+            meaning,
+            "if(layout = 'wide', get(pieces, 1), NULL) AS payer_name",
+            "if(layout = 'wide', get(pieces, 2), NULL) AS plan_name",
         )
-        .where(f"statistic IN {sql_list(STATISTIC_CELLS)}")
+        .where(F.col("meaning").isin([name for names in meanings.values() for name in names]))
         .groupBy("source_file", "payer_name", "plan_name")
         .agg(*positions)
         .groupBy("source_file")
-        .agg(F.collect_list(group).alias("statistic_columns"))
+        .agg(F.collect_list(group).alias("contract_columns"))
     )

@@ -353,13 +353,15 @@ PAYER_NAME_MAPPING = f"""
 PAYER_JOIN_KEYS = rf"""
     WITH tokens AS (
         SELECT raw_name, string_split_regex(
-            regexp_replace(lower(canonical_name), 'health plan', 'health_ø_plan', 'g'), '{NOT_WORD}'
+            lower(canonical_name)
+                .replace('health plan', 'health_ø_plan').replace('of maryland', 'of_ø_maryland'),
+            '{NOT_WORD}'
         ) AS words
         FROM ({PAYER_NAME_MAPPING})
     ),
     keyed AS (
         SELECT raw_name, nullif(trim(regexp_replace(array_to_string(list_filter(words, lambda word:
-            NOT regexp_full_match(word, 'inc|llc|corp|company|md|health(_ø_)?plans?')
+            NOT regexp_full_match(word, 'inc|llc|corp|company|of_ø_maryland|md|health(_ø_)?plans?')
         ), ' '), '[^a-z0-9]+', ' ', 'g')), '') AS payer_key
         FROM tokens
     )

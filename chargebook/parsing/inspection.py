@@ -10,6 +10,7 @@ from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import header_columns, wide_columns
 from chargebook.parsing.layouts import describe_files, stated
 from chargebook.parsing.unpivot import classify_records, map_columns
+from chargebook.session import checkpoint
 from chargebook.sources.price_files import DownloadedFiles, PriceFiles, RecordedFiles
 from chargebook.sources.raw_files import archive_contents
 
@@ -89,19 +90,20 @@ def file_profiles(files: PriceFiles) -> DataFrame:
     )
     is_ragged = F.size(split_cells(F.col("record_text"))) != F.col("n_columns")
     rows = _data_records(files, headers).select(*headers.rows.columns, is_ragged.alias("is_ragged"))
-    return (
+    counts = checkpoint(
         rows.unionByName(headers.rows, allowMissingColumns=True)
         .groupBy(*headers.rows.columns)
         .agg(F.count("is_ragged").alias("n_rows"), F.count_if("is_ragged").alias("n_ragged"))
-        .selectExpr(
-            "source_file AS file_name",
-            "size_bytes",
-            "if(header_no IS NULL, 'failed', 'ok') AS status",
-            "layout",
-            "n_columns",
-            "if(header_no IS NULL, NULL, n_rows) AS n_rows",
-            "if(header_no IS NULL, NULL, n_ragged) AS n_ragged",
-        )
+    )
+    damaged = files.damaged(counts.where("header_no IS NOT NULL AND n_rows = 0"))
+    is_ok = "header_no IS NOT NULL AND damaged IS NULL"
+    facts = ("layout", "n_columns", "n_rows", "n_ragged")
+    checked = counts.join(damaged.withColumn("damaged", F.lit(True)), "source_file", "left")
+    return checked.selectExpr(
+        "source_file AS file_name",
+        "size_bytes",
+        f"if({is_ok}, 'ok', 'failed') AS status",
+        *(f"if({is_ok}, {name}, NULL) AS {name}" for name in facts),
     )
 
 
@@ -115,12 +117,26 @@ def files_without_prices(files: DownloadedFiles) -> DataFrame:
         .where("has_price")
     )
     url = "mrf_url" if "mrf_url" in files.rows.columns else "string(NULL) AS mrf_url"
-    return (
+    failures = checkpoint(
         files.rows.selectExpr("file_name AS source_file", url)
         .join(priced, "source_file", "left_anti")
         .join(maps.rows, "source_file")
-        .selectExpr("source_file AS file_name", "mrf_url", "nvl(failure, 'no_prices') AS reason")
+        .selectExpr("source_file", "mrf_url", "nvl(failure, 'no_prices') AS failure")
     )
+    explained = with_damage_explained(failures, files)
+    return explained.selectExpr("source_file AS file_name", "mrf_url", "failure AS reason")
+
+
+def with_damage_explained(
+    outcomes: DataFrame, files: PriceFiles, is_suspect: str = "failure = 'no_prices'"
+) -> DataFrame:
+    """The ``failure`` of a damaged archive made ``bad_zip``. It gave no records.
+
+    Only the few archives without prices are looked at again to find that out.
+    """
+    damaged = files.damaged(outcomes.where(is_suspect))
+    checked = outcomes.join(damaged.withColumn("damage", F.lit("bad_zip")), "source_file", "left")
+    return checked.withColumn("failure", F.coalesce("damage", "failure")).drop("damage")
 
 
 def reconcile_records(files: PriceFiles) -> DataFrame:

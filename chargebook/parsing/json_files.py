@@ -11,7 +11,8 @@ from chargebook.operators.joins import Measured, attach
 from chargebook.parsing.columns import FILE_FACTS
 from chargebook.parsing.items import code_entry, has_amount, once_per_code, present_codes
 from chargebook.schema import CONTRACT_TEXTS, HOSPITAL_WIDE_RATE_TYPES, TIDY_COLUMNS
-from chargebook.sources.json_records import FACT_FIELDS, read_facts, read_items
+from chargebook.session import checkpoint
+from chargebook.sources.json_records import FACT_FIELDS, read_parts
 
 # The field of a charge that holds each hospital-wide rate type.
 HOSPITAL_WIDE_FIELDS = {
@@ -31,7 +32,9 @@ _ITEM = """struct<
         payers_information: array<struct<
             payer_name: string, plan_name: string, methodology: string,
             standard_charge_dollar: string, standard_charge_percentage: string,
-            estimated_amount: string, median_amount: string
+            standard_charge_algorithm: string, estimated_amount: string,
+            median_amount: string, `10th_percentile`: string, `90th_percentile`: string,
+            count: string
         >>
     >>
 >"""
@@ -41,11 +44,13 @@ class JsonFiles:
     """The raw files named ``*.json``.
 
     ``described`` has a row for each with its hospital facts, what it ``stated`` of them, and the
-    ``failure`` of one that is not a valid JSON object.
+    ``failure`` of one that is not a valid JSON object. Each file is read once, and its items are
+    dealt out to all tasks while they are still text.
     """
 
     def __init__(self, raw_files: DataFrame):
-        self._files = raw_files.where(has_suffix("file_name", "json"))
+        parts = read_parts(raw_files.where(has_suffix("file_name", "json")))
+        self._parts = checkpoint(parts.hint("rebalance"))
         stated = F.from_json("facts", ", ".join(f"{name} string" for name in FACT_FIELDS))
         facts = {
             "hospital_name": F.coalesce(clean("stated.hospital_name"), stem("source_file")),
@@ -53,12 +58,12 @@ class JsonFiles:
             "last_updated_on": clean("stated.last_updated_on"),
             "failure": F.when(F.col("stated").isNull(), "invalid_json"),
         }
-        files = read_facts(self._files).select("source_file", stated.alias("stated"))
+        files = self._parts.where("item IS NULL").select("source_file", stated.alias("stated"))
         self.described = Measured(files.withColumns(facts))
 
     def items(self) -> DataFrame:
-        """The parsed items of the valid files, dealt out to all tasks while they are still text."""
-        texts = read_items(self._files).hint("rebalance")
+        """The parsed items of the valid files."""
+        texts = self._parts.where("item IS NOT NULL")
         valid = self.described.where("failure IS NULL").for_join()
         parsed = computed_once(parsed=F.from_json("item", _ITEM))
         items = attach(texts, valid, ["source_file"]).select(*FILE_FACTS, parsed)

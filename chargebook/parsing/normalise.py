@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.functions.payers import PAYER_RULES, PayerRule, payer_key, recognised_payer
+from chargebook.functions.payers import (
+    NOISE_WORDS,
+    PAYER_RULES,
+    PayerRule,
+    payer_key,
+    recognised_payer,
+)
 from chargebook.functions.text import collapse, is_filled
 from chargebook.functions.vocabulary import (
     fold,
@@ -81,10 +87,14 @@ def payer_spellings(rows: DataFrame, rules: Sequence[PayerRule] = PAYER_RULES) -
     )
 
 
-def payer_keys(rows: DataFrame, rules: Sequence[PayerRule] = PAYER_RULES) -> DataFrame:
+def payer_keys(
+    rows: DataFrame,
+    rules: Sequence[PayerRule] = PAYER_RULES,
+    noise_words: Sequence[str] = NOISE_WORDS,
+) -> DataFrame:
     """Each ``payer_name`` as written with its join key, and how many spellings share that key."""
     keyed = payer_spellings(rows, rules).select(
-        "raw_name", payer_key("canonical_name").alias("payer_key")
+        "raw_name", payer_key("canonical_name", noise_words).alias("payer_key")
     )
     sizes = keyed.groupBy("payer_key").agg(F.nullifzero(F.count("payer_key")).alias("n_spellings"))
     return attach(keyed, sizes, ["payer_key"])

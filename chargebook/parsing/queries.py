@@ -5,6 +5,7 @@ Each function takes the folder that holds the input tables and returns one resul
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargebook.functions.payers import BUILT_IN, PayerVocabulary
 from chargebook.parsing import columns, inspection, layouts, normalise, tall_feed, unpivot
 from chargebook.parsing.allowed_amounts import allowed_amounts_in_files
 from chargebook.sources.price_files import downloaded_files, recorded_files
@@ -106,19 +107,27 @@ def allowed_amount_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return tall_feed.allowed_amounts_in_feed(read_table(spark, tables, "tall_rows"))
 
 
-def unmapped_payers(spark: SparkSession, tables: str) -> DataFrame:
+def unmapped_payers(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The feed's 40 commonest payer names that no rule recognises."""
-    return tall_feed.commonest_unmapped_payers(read_table(spark, tables, "tall_rows"))
+    rows = read_table(spark, tables, "tall_rows")
+    return tall_feed.commonest_unmapped_payers(rows, rules=payers.rules)
 
 
-def payer_name_mapping(spark: SparkSession, tables: str) -> DataFrame:
+def payer_name_mapping(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The canonical name of each payer spelling in the feed."""
-    return normalise.payer_spellings(read_table(spark, tables, "tall_rows"))
+    return normalise.payer_spellings(read_table(spark, tables, "tall_rows"), payers.rules)
 
 
-def payer_join_keys(spark: SparkSession, tables: str) -> DataFrame:
+def payer_join_keys(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The join key of each payer spelling in the feed."""
-    return normalise.payer_keys(read_table(spark, tables, "tall_rows"))
+    rows = read_table(spark, tables, "tall_rows")
+    return normalise.payer_keys(rows, payers.rules, payers.noise_words)
 
 
 def term_mapping(spark: SparkSession, tables: str) -> DataFrame:

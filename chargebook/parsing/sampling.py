@@ -1,61 +1,78 @@
-"""The first prices of each hospital in reading order, found without parsing more than needed."""
+"""The first prices of each hospital in reading order, found without parsing more than needed.
+
+A record's prices depend on no later record, so reading can stop as soon as a hospital has enough.
+At first only its first file is opened, and the wider that is, the fewer records are read. Hospitals
+that stay short are read again, with more files and to a greater depth.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargebook.operators.joins import Measured
+from chargebook.operators.joins import Measured, lookup_table
 from chargebook.parsing.unpivot import READING_ORDER, unpivot
 from chargebook.schema import TIDY_COLUMNS
-from chargebook.session import checkpoint, temporary_settings
-from chargebook.sources.price_files import OPENING_RECORDS, PriceFiles
+from chargebook.session import checkpoint, checkpoint_counting, temporary_settings
+from chargebook.sources.price_files import PriceFiles
 
-_DEPTH_GROWTH = 16
+# The first depth suffices if one in this many price cells is filled.
+_SPARSENESS = 4
+_GROWTH = 32
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_prices(files: PriceFiles, maps: Measured, per_hospital: int) -> DataFrame:
     """``position`` and tidy columns of each hospital's first prices, its files taken by name."""
-    prices = _first_of_each_file(files, maps, per_hospital)
-    # Only one row per file passes through this window, however many prices a hospital has.
-    earlier_files = (
-        Window.partitionBy("hospital_name")
-        .orderBy("source_file")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = (
-        prices.groupBy("hospital_name", "source_file")
-        .count()
-        .select("source_file", F.zeroifnull(F.sum("count").over(earlier_files)).alias("offset"))
+    # Only one row per file passes through the windows by hospital, however many prices it has.
+    file_no = F.row_number().over(Window.partitionBy("hospital_name").orderBy("source_file"))
+    width = F.expr("greatest(size(price_columns), 1) AS width")
+    waiting = maps.rows.where("failure IS NULL").select(
+        "hospital_name", "source_file", "header_no", width, file_no.alias("file_no")
     )
+    samples, effort = [], 1
+    while True:
+        depth = f"header_no + 1 + ceil({_SPARSENESS * effort * per_hospital} / width) AS n_records"
+        opened = waiting.where(f"file_no <= {effort}")
+        depths = lookup_table(opened.selectExpr("source_file", depth))
+        prices = _first_of_each_file(files.leading_records(depths), maps, per_hospital)
+        unread = waiting.where(f"file_no > {effort}").select("source_file")
+        unread = unread.union(files.longer_than(depths))
+        tally, counts = checkpoint_counting(
+            _tally(waiting, prices, unread, per_hospital), short=F.count_if("is_short")
+        )
+        offsets = tally.where("NOT is_short").select("source_file", "offset")
+        samples.append(prices.join(offsets, "source_file"))
+        if not counts.get("short"):
+            break
+        waiting, effort = tally.where("is_short").select(*waiting.columns), effort * _GROWTH
+
     position = F.col("offset") + F.col("number")
-    return (
-        prices.join(offsets, "source_file")
-        .where(position <= per_hospital)
-        .select(position.cast("int").alias("position"), *TIDY_COLUMNS)
-    )
+    sample = reduce(DataFrame.union, samples).where(position <= per_hospital)
+    return sample.select(position.cast("int").alias("position"), *TIDY_COLUMNS)
 
 
-def _first_of_each_file(files: PriceFiles, maps: Measured, wanted: int) -> DataFrame:
-    """Each file's first ``wanted`` prices with their ``number``.
+def _first_of_each_file(records: DataFrame, maps: Measured, wanted: int) -> DataFrame:
+    """Each file's first ``wanted`` prices with their ``number``."""
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy(*READING_ORDER))
+    prices = unpivot(records, maps).withColumn("number", number)
+    # Up to this limit Spark keeps only the first rows within each task, ahead of the shuffle.
+    with temporary_settings(prices.sparkSession, {_EARLY_LIMIT_SETTING: str(wanted)}):
+        return checkpoint(prices.where(F.col("number") <= wanted))
+
 
-    A record's prices depend on no later record, so reading can stop as soon as a file has given
-    enough. The few files that have not, and go on, are read again to a greater depth.
+def _tally(files: DataFrame, prices: DataFrame, unread: DataFrame, wanted: int) -> DataFrame:
+    """Each file's ``offset`` in its hospital's sample, and whether that hospital ``is_short``.
+
+    It is short if a file has ``unread`` records where the sample is not yet full.
     """
-    number = F.row_number().over(Window.partitionBy("source_file").orderBy(*READING_ORDER))
-    found, searched, depth = None, 0, OPENING_RECORDS + wanted
-    while True:
-        prices = unpivot(files.records(before=depth), maps).withColumn("number", number)
-        # Up to this limit Spark keeps only the first rows within each task, ahead of the shuffle.
-        with temporary_settings(prices.sparkSession, {_EARLY_LIMIT_SETTING: str(wanted)}):
-            new = checkpoint(prices.where(F.col("number") <= wanted))
-        new = new.where(F.col("record_no") >= searched)
-        found = new if found is None else found.unionByName(new)
-        unfinished = Measured(
-            files.longer_than(depth)
-            .join(maps.rows.where("failure IS NULL"), "source_file", "left_semi")
-            .join(new.where(F.col("number") == wanted), "source_file", "left_anti")
-        )
-        if not unfinished.n_rows:
-            return found
-        files = files.among(unfinished.for_join())
-        searched, depth = depth, depth * _DEPTH_GROWTH
+    hospital = Window.partitionBy("hospital_name")
+    so_far = F.zeroifnull(F.sum("count").over(hospital.orderBy("source_file")))
+    n_gaps = F.count_if(F.col("goes_on") & (F.col("so_far") < wanted)).over(hospital)
+    return (
+        files.join(prices.groupBy("source_file").count(), "source_file", "left")
+        .join(unread.withColumn("goes_on", F.lit(True)), "source_file", "left")
+        .withColumn("so_far", so_far)
+        .withColumn("offset", F.col("so_far") - F.zeroifnull("count"))
+        .withColumn("is_short", n_gaps > 0)
+    )

@@ -86,19 +86,14 @@ def classify_records(records: DataFrame, maps: Measured) -> DataFrame:
     return record_items(records, maps).select("source_file", "layout", fate.alias("fate"))
 
 
-def stated_rate_types(records: DataFrame, maps: Measured) -> DataFrame:
-    """``source_file`` and ``rate_type``, once for each record that states a price of that type."""
+def with_rate_types(items: DataFrame) -> DataFrame:
+    """The rows of ``record_items`` with the ``rate_types`` of the prices that each yields."""
 
     def is_stated(rate_type: Column) -> Column:
         return F.exists("prices", lambda p: (p["rate_type"] == rate_type) & _is_stated(p))
 
     types = F.when(F.size("codes") > 0, F.filter(F.array_distinct("prices.rate_type"), is_stated))
-    return (
-        record_items(records, maps)
-        .where("record_no > header_no")
-        .withColumn("prices", _possible_prices())
-        .select("source_file", F.explode(types).alias("rate_type"))
-    )
+    return items.withColumn("prices", _possible_prices()).withColumn("rate_types", types)
 
 
 def record_items(records: DataFrame, maps: Measured) -> DataFrame:

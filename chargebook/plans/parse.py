@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
-from chargebook.functions.payers import PAYER_RULES, PayerRule
-from chargebook.operators.joins import Measured, lookup_table
+from chargebook.functions.files import has_suffix
+from chargebook.functions.payers import PAYER_RULES, PayerRule, PayerVocabulary, payer_key
+from chargebook.functions.text import collapse, is_filled
+from chargebook.operators.joins import Measured, attach, lookup_table
 from chargebook.operators.partitions import lies_in_runs, small_splits
-from chargebook.operators.portions import portions
-from chargebook.parsing.inspection import file_profiles
+from chargebook.operators.portions import in_portions, portion_ends
+from chargebook.parsing.inspection import file_profiles, with_damage_explained
 from chargebook.parsing.json_files import JsonFiles, json_prices
-from chargebook.parsing.normalise import normalise
+from chargebook.parsing.normalise import normalise, with_recognised_payer
 from chargebook.parsing.unpivot import map_columns, unpivot, unpivot_in_parts
-from chargebook.plans.progress import log, log_rows
-from chargebook.session import checkpoint
-from chargebook.sources.price_files import PriceFiles, RecordedFiles
+from chargebook.plans.history import attempted_files, report_run
+from chargebook.plans.progress import log, log_examples
+from chargebook.schema import TIDY_SCHEMA
+from chargebook.session import checkpoint, new_work_folder
+from chargebook.sources.price_files import PriceFiles
+from chargebook.storage.csv_sheets import write_csv
 from chargebook.storage.price_store import Load, PriceStore, gathered
 
 FILES_PER_LOAD = 50_000
@@ -41,7 +46,8 @@ def profile(**file_sets: PriceFiles) -> DataFrame:
     )
     profiles = checkpoint(reduce(DataFrame.unionByName, per_set))
     failed = profiles.where("status = 'failed'").select("file_name").orderBy("file_name")
-    log_rows(logging.WARNING, "Files that are unreadable or have no header:", failed)
+    title = "The result marks all files as failed that are unreadable or have no header; the first:"
+    log_examples(logging.WARNING, title, failed)
     return profiles
 
 
@@ -51,17 +57,25 @@ def parse_files(
     force: bool = False,
     only: str | None = None,
     rules: Sequence[PayerRule] = PAYER_RULES,
+    maps: Measured | None = None,
 ) -> Load:
     """Parse, normalise and store CSV price files.
 
     Files that are already stored are skipped, unless ``force`` asks to replace them. ``only``
-    limits the run to names that contain it. A file that gives no price is recorded with the
-    reason, affects no other, keeps any rows it had, and is tried again by the next run.
+    limits the run to names that contain it. A file that gives no price is recorded with the reason,
+    affects no other, keeps any rows it had, and is tried again by the next run. A caller that has
+    the column ``maps`` of exactly these files may pass them.
     """
     files = files.named_like(only)
+    passed_over = {"ignored": files.ignored()}
     if store.has_loads() and not force:
-        files = files.apart_from(lookup_table(store.stored_files()))
-    return store_mapped_files(files, map_columns(files), store, rules)
+        stored = lookup_table(store.stored_files())
+        passed_over["skipped"], files = files.among(stored).names(), files.apart_from(stored)
+        maps = None
+    load = store_mapped_files(files, maps or map_columns(files), store, rules)
+    attempted = with_damage_explained(attempted_files(load, rules), files)
+    report_run(store, load.n_rows, attempted, **passed_over)
+    return load
 
 
 def store_mapped_files(
@@ -71,30 +85,27 @@ def store_mapped_files(
     rules: Sequence[PayerRule] = PAYER_RULES,
     files_per_load: int = FILES_PER_LOAD,
 ) -> Load:
-    """Store the prices of all ``files``, given their column maps, and report on the result.
+    """Store the prices of all ``files``, given their column maps.
 
     At most ``files_per_load`` files are committed together, so a restart keeps what was finished.
     Loads are made smaller if that lets their maps be broadcast, which saves shuffling the records.
     """
     size = min(files_per_load, max(maps.rows_per_broadcast(), _FEWEST_FILES_PER_LOAD))
-    loads, own_maps = [], maps
-    for names in portions(maps.rows, "source_file", maps.n_rows, size):
-        if maps.n_rows > size:
-            own_maps = Measured(maps.rows.where(names.contains("source_file")))
-        with files.within(names).decoded() as decoded:
-            loads.append(_store_records(decoded, own_maps, store, rules))
-    load = reduce(operator.add, loads)
-    _report(load, rules)
-    return load
+    ends = portion_ends(maps.rows, "source_file", maps.n_rows, size)
+    if not ends:
+        return _store_records(files, maps, store, rules)
+    with files.in_portions(ends) as portions, in_portions(maps.rows, "source_file", ends) as own:
+        loads = (_store_records(*both, store, rules) for both in zip(portions, map(Measured, own)))
+        return reduce(operator.add, loads)
 
 
 def _store_records(
-    files: RecordedFiles, maps: Measured, store: PriceStore, rules: Sequence[PayerRule]
+    files: PriceFiles, maps: Measured, store: PriceStore, rules: Sequence[PayerRule]
 ) -> Load:
     """Where records lie in runs by file, the tasks that read them also write their prices."""
     with small_splits(files.rows.sparkSession):
-        if lies_in_runs(files.rows, "source_file"):
-            listed, deduplicated = unpivot_in_parts(files.rows, maps, rules)
+        if (records := files.records_in_runs()) is not None:
+            listed, deduplicated = unpivot_in_parts(records, maps, rules)
             return store.add(listed.unionByName(gathered(deduplicated)), maps.rows, in_place=True)
     return store.add(unpivot(files.records(), maps, rules), maps.rows)
 
@@ -105,11 +116,18 @@ def import_prices(prices: DataFrame, store: PriceStore) -> Load:
         return store.add(prices, in_place=lies_in_runs(prices, "source_file"))
 
 
-def read_json_files(raw_files: DataFrame) -> DataFrame:
-    """The prices of the JSON files, not normalised; files that are not valid are reported."""
+def read_json_files(raw_files: DataFrame, report_folder: str | None = None) -> DataFrame:
+    """The prices of the JSON files, not normalised.
+
+    The names of all files that are not valid are written as CSV to ``report_folder``, by default a
+    new one in the shared folder.
+    """
     files = JsonFiles(raw_files)
-    invalid = files.described.rows.where("failure IS NOT NULL").select("source_file")
-    log_rows(logging.WARNING, "Files that are no valid JSON object:", invalid.sort("source_file"))
+    invalid = files.described.rows.where("failure IS NOT NULL").select("source_file", "failure")
+    folder = report_folder or new_work_folder(raw_files.sparkSession, "invalid-json")
+    write_csv(invalid, folder)
+    title = f"{invalid.count():,} files are no valid JSON. All are listed in {folder}; the first:"
+    log_examples(logging.WARNING, title, invalid.orderBy("source_file"))
     return json_prices(files.items())
 
 
@@ -120,13 +138,15 @@ def parse_json_files(
     rules: Sequence[PayerRule] = PAYER_RULES,
 ) -> Load:
     """Parse, normalise and store JSON price files, on the same terms as ``parse_files``."""
+    raw_files, passed_over = raw_files.where(has_suffix("file_name", "json")), {}
     if store.has_loads() and not force:
         stored = lookup_table(store.stored_files().toDF("file_name"))
+        passed_over["skipped"] = raw_files.select("file_name").join(stored, "file_name")
         raw_files = raw_files.join(stored, "file_name", "left_anti")
     files = JsonFiles(raw_files)
     attempted = files.described.rows.withColumn("unknown_columns", F.lit([]).cast("array<string>"))
     load = store.add(normalise(json_prices(files.items()), rules), attempted)
-    _report(load, rules)
+    report_run(store, load.n_rows, attempted_files(load, rules), **passed_over)
     return load
 
 
@@ -135,7 +155,7 @@ def renormalise(
 ) -> Load:
     """Store ``prices`` under the current rules. They may be read from the very same store."""
     load = import_prices(normalise(prices, rules), store)
-    _report(load, rules)
+    report_run(store, load.n_rows, attempted_files(load, rules))
     return load
 
 
@@ -164,20 +184,42 @@ def file_outcomes(files: PriceFiles, store: PriceStore, load: Load) -> DataFrame
     )
 
 
-def unrecognised_payers(load: Load, rules: Sequence[PayerRule] = PAYER_RULES) -> DataFrame:
-    """The payer names of a load that no rule matched, those with most prices first."""
-    return (
-        load.ledger.where(~F.col("payer_name").isin([rule.name for rule in rules]))
+def stored_payers(store: PriceStore, load: Load, vocabulary: PayerVocabulary) -> DataFrame:
+    """Each stored payer: what the vocabulary makes of it, and how many rows ``load`` gave it."""
+    refreshed = load.files().where("n_rows > 0").selectExpr("source_file", "true AS is_refreshed")
+    named = store.read().where(is_filled("payer_name")).groupBy("source_file", "payer_name").count()
+    payers = (
+        attach(named, refreshed, ["source_file"], "left")
         .groupBy("payer_name")
-        .agg(F.sum("n_rows").alias("n_prices"))
-        .orderBy(F.desc("n_prices"), "payer_name")
+        .agg(
+            F.expr("sum(if(is_refreshed, count, 0)) AS n_refreshed"),
+            F.expr("sum(if(is_refreshed, 0, count)) AS n_kept"),
+        )
+    )
+    canonical = F.coalesce("recognised", collapse("payer_name"))
+    return with_recognised_payer(payers, "payer_name", vocabulary.rules).select(
+        "payer_name",
+        F.col("recognised").isNotNull().alias("matched"),
+        payer_key(canonical, vocabulary.noise_words).alias("payer_key"),
+        "n_refreshed",
+        "n_kept",
     )
 
 
-def _report(load: Load, rules: Sequence[PayerRule]) -> None:
-    log_rows(logging.WARNING, "Files that gave no prices:", load.failures().orderBy("source_file"))
-    with_unknown = load.ledger.where("size(unknown_columns) > 0")
-    unknown = with_unknown.select("source_file", "unknown_columns")
-    log_rows(logging.INFO, "Columns that could not be interpreted:", unknown.orderBy("source_file"))
-    log_rows(logging.INFO, "Payer names that no rule matched:", unrecognised_payers(load, rules))
-    log.info("Stored %s prices.", f"{load.n_rows:,}")
+def compact(store: PriceStore) -> DataFrame:
+    """Compact the store, and sum up by file and rate type what a plain Parquet reader sees."""
+    for folder in store.compact():
+        log.info("%s is no longer part of the table.", folder)
+    log.info("%s holds just the current prices.", store.data_folder())
+    reader = store.spark.read.schema(TIDY_SCHEMA)
+    return (
+        reader.parquet(store.data_folder(), recursiveFileLookup=True)
+        .groupBy("source_file", "rate_type")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("rate_dollar").alias("n_dollar"),
+            F.count_distinct("payer_name").alias("n_payers"),
+            F.min("rate_dollar").alias("min_dollar"),
+            F.max("rate_dollar").alias("max_dollar"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""How jobs report to the person who runs them."""
+"""How jobs report to the person who runs them: the log says where a whole list is kept."""
 
 import logging
 
@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger("chargebook")
 
-# A log shows this many lines of a list; the job's stored or returned tables hold all of them.
-LINES_SHOWN = 25
+_EXAMPLES_SHOWN = 10
 
 
-def log_rows(level: int, title: str, rows: DataFrame) -> None:
-    """Log the first rows of a list under a title, or nothing if it is empty."""
-    if not log.isEnabledFor(level):
-        return
-    lines = [": ".join(map(str, row)) for row in rows.take(LINES_SHOWN + 1)]
-    if len(lines) > LINES_SHOWN:
-        lines[-1] = "and more"
-    if lines:
-        log.log(level, "%s\n  %s", title, "\n  ".join(lines))
+def log_examples(level: int, title: str, rows: DataFrame) -> None:
+    """Log a title and the first rows of a list that is kept elsewhere, if it has any."""
+    if log.isEnabledFor(level) and (examples := rows.take(_EXAMPLES_SHOWN)):
+        log.log(level, "%s\n  %s", title, "\n  ".join(": ".join(map(str, row)) for row in examples))

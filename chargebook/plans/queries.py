@@ -5,7 +5,8 @@ Each function takes the folder that holds the input tables and returns one resul
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargebook.plans import parse, refresh, reporting, sample, sources
+from chargebook.functions.payers import BUILT_IN, PayerRule, PayerVocabulary
+from chargebook.plans import history, parse, refresh, reporting, sample, sources
 from chargebook.provenance.registry import RegistryStore
 from chargebook.session import new_work_folder
 from chargebook.sources.price_files import downloaded_files, recorded_files
@@ -13,11 +14,31 @@ from chargebook.sources.tables import read_optional_table, read_table
 from chargebook.storage.csv_sheets import CsvEditions
 from chargebook.storage.price_store import PriceStore
 
+# Rules and noise words that the report of unrecognised payers has led to. The first two payers must
+# be told from the insurers whose names are part of theirs.
+PROPOSED_PAYERS = BUILT_IN.grown(
+    rules=(
+        PayerRule("Kaiserwald", words=("kaiserwald",), first=True),
+        PayerRule("Nutricare", words=("nutricare",), first=True),
+        PayerRule("Medicare", words=("medicre",)),
+        PayerRule("Workers Compensation", phrases=("workers' comp",)),
+        PayerRule("United Dental", phrases=("united dental",)),
+        PayerRule("Évá Santé", phrases=("évá santé",)),
+    ),
+    noise_words=("ppo", "mutual"),
+)
+
 
 def _new_store(spark: SparkSession) -> PriceStore:
     return PriceStore(spark, new_work_folder(spark, "charges"))
 
 
+def _store_of_charges(spark: SparkSession, tables: str) -> PriceStore:
+    store = _new_store(spark)
+    parse.import_prices(read_table(spark, tables, "charges"), store)
+    return store
+
+
 def _new_registry(spark: SparkSession) -> RegistryStore:
     return RegistryStore(spark, new_work_folder(spark, "registry"))
 
@@ -54,45 +75,81 @@ def profile_files(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def parse_raw_folder(spark: SparkSession, tables: str) -> DataFrame:
+def parse_raw_folder(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The tidy table stored from the downloads."""
     store = _new_store(spark)
-    parse.parse_files(downloaded_files(spark, tables), store)
+    parse.parse_files(downloaded_files(spark, tables), store, rules=payers.rules)
     return store.read()
 
 
-def parse_large_files(spark: SparkSession, tables: str) -> DataFrame:
+def parse_large_files(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The tidy table stored from the large files."""
     store = _new_store(spark)
-    parse.parse_files(recorded_files(spark, tables), store)
+    parse.parse_files(recorded_files(spark, tables), store, rules=payers.rules)
     return store.read()
 
 
-def parse_incremental(spark: SparkSession, tables: str) -> DataFrame:
+def parse_incremental(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """What adding only the new large files to the tidy table does to each file."""
-    store = _new_store(spark)
-    parse.import_prices(read_table(spark, tables, "charges"), store)
+    store = _store_of_charges(spark, tables)
     files = recorded_files(spark, tables)
-    return parse.file_outcomes(files, store, parse.parse_files(files, store))
+    return parse.file_outcomes(files, store, parse.parse_files(files, store, rules=payers.rules))
 
 
-def parse_forced_refresh(spark: SparkSession, tables: str) -> DataFrame:
+def parse_forced_refresh(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The tidy table after the large files have replaced their older rows."""
-    store = _new_store(spark)
-    parse.import_prices(read_table(spark, tables, "charges"), store)
-    parse.parse_files(recorded_files(spark, tables), store, force=True)
+    store = _store_of_charges(spark, tables)
+    parse.parse_files(recorded_files(spark, tables), store, force=True, rules=payers.rules)
     return store.read()
 
 
+def parse_run_history(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
+    """The stored account of two runs that add the downloads to the tidy table."""
+    store = _store_of_charges(spark, tables)
+    for _ in range(2):
+        parse.parse_files(downloaded_files(spark, tables), store, rules=payers.rules)
+    return history.run_history(store.reports.read())
+
+
+def payer_rules_rollout(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = PROPOSED_PAYERS
+) -> DataFrame:
+    """Every stored payer after the large files were parsed again under grown rules."""
+    store = _store_of_charges(spark, tables)
+    load = parse.parse_files(recorded_files(spark, tables), store, force=True, rules=payers.rules)
+    return parse.stored_payers(store, load, payers)
+
+
+def store_compaction(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
+    """What a plain Parquet reader sees of the tidy table after a forced parse and a compaction."""
+    store = _store_of_charges(spark, tables)
+    parse.parse_files(recorded_files(spark, tables), store, force=True, rules=payers.rules)
+    return parse.compact(store)
+
+
 def json_file_prices(spark: SparkSession, tables: str) -> DataFrame:
     """The prices of the JSON downloads, before normalising."""
     return parse.read_json_files(read_table(spark, tables, "raw_files"))
 
 
-def renormalise_charges(spark: SparkSession, tables: str) -> DataFrame:
+def renormalise_charges(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The tidy table stored anew under the current normalising rules."""
     store = _new_store(spark)
-    parse.renormalise(read_table(spark, tables, "charges"), store)
+    parse.renormalise(read_table(spark, tables, "charges"), store, payers.rules)
     return store.read()
 
 
@@ -114,13 +171,17 @@ def charges_validation(spark: SparkSession, tables: str) -> DataFrame:
     return reporting.validate(read_table(spark, tables, "charges"), quarantine)
 
 
-def sample_export(spark: SparkSession, tables: str) -> DataFrame:
+def sample_export(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The first 2,000 normalised prices of each hospital with a large file."""
     editions = CsvEditions(spark, new_work_folder(spark, "sample"))
-    return sample.export_sample(recorded_files(spark, tables), editions)
+    return sample.export_sample(recorded_files(spark, tables), editions, rules=payers.rules)
 
 
-def full_refresh_run(spark: SparkSession, tables: str) -> DataFrame:
+def full_refresh_run(
+    spark: SparkSession, tables: str, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The summary of one run of the whole pipeline."""
     return refresh.refresh(
         read_table(spark, tables, "health_systems"),
@@ -128,4 +189,5 @@ def full_refresh_run(spark: SparkSession, tables: str) -> DataFrame:
         read_optional_table(spark, tables, "source_registry"),
         read_table(spark, tables, "raw_files"),
         new_work_folder(spark, "refresh"),
+        rules=payers.rules,
     )

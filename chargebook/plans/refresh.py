@@ -1,11 +1,15 @@
 """The whole pipeline in one run: discover, verify, parse, report and sample."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.analysis.reports import hospital_lines
+from chargebook.functions.payers import PAYER_RULES, PayerRule
+from chargebook.operators.joins import Measured
 from chargebook.parsing.unpivot import map_columns
-from chargebook.plans.parse import parse_files, store_mapped_files
+from chargebook.plans.parse import parse_files
 from chargebook.plans.progress import log
 from chargebook.plans.sample import ROWS_PER_HOSPITAL, export_sample
 from chargebook.plans.sources import discover, verify_downloads
@@ -25,6 +29,7 @@ def refresh(
     run_folder: str,
     per_hospital: int = ROWS_PER_HOSPITAL,
     raw_folder: str = DEFAULT_RAW_FOLDER,
+    rules: Sequence[PayerRule] = PAYER_RULES,
 ) -> DataFrame:
     """Run every stage on the stored output of the one before, and sum up the run in one row.
 
@@ -41,10 +46,7 @@ def refresh(
 
     files, store = DownloadedFiles(raw_files), PriceStore(spark, f"{run_folder}/charges")
     maps = map_columns(files)
-    if store.has_loads():
-        load = parse_files(files, store)
-    else:
-        load = store_mapped_files(files, maps, store)
+    load = parse_files(files, store, rules=rules, maps=maps)
     lines, stored = checkpoint_counting(
         hospital_lines(store.read()),
         tidy_rows=F.zeroifnull(F.sum("n_rows")),
@@ -53,7 +55,9 @@ def refresh(
     folder = CsvEditions(spark, f"{run_folder}/report").save(lines.orderBy("hospital_name"))
     log.info("Wrote the report on %s hospitals to %s.", f"{stored['hospitals']:,}", folder)
     sample_editions = CsvEditions(spark, f"{run_folder}/sample")
-    sample = export_sample(files, sample_editions, per_hospital, maps=maps)
+    # A sample reads only the heads of files, and would not notice that an archive is damaged.
+    parsed = Measured(maps.rows.join(store.stored_files(), "source_file", "left_semi"))
+    sample = export_sample(files, sample_editions, per_hospital, rules, parsed)
 
     totals = {
         "files_parsed": store.stored_files().count(),

@@ -55,6 +55,13 @@ def deliver(result: DataFrame, csv_folder: str | None = None, limit: int = ROWS_
         raise JobError(f"The query failed: {_first_line(error)}") from error
 
 
+def print_all(result: DataFrame) -> None:
+    """Display every row with tabs between its values, fetching one partition at a time."""
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
+
+
 def _first_line(error: Exception) -> str:
     return str(error).strip().partition("\n")[0]
 

@@ -1,22 +1,23 @@
 """Jobs that keep the provenance registry up to date."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
-from chargebook.operators.portions import portions
+from chargebook.operators.portions import in_portions, portion_ends
 from chargebook.plans.progress import log
 from chargebook.provenance.discovery import DISCOVERY_ORDER, Discovery
 from chargebook.provenance.downloads import (
     DEFAULT_RAW_FOLDER,
     record_downloads,
     record_failures,
+    with_landed_files,
     with_wanted,
 )
-from chargebook.provenance.registry import RegistryStore, is_included, uploaded_rows
+from chargebook.provenance.registry import RegistryStore, is_included, row_digest, uploaded_rows
 from chargebook.schema import REGISTRY_COLUMNS
 from chargebook.session import checkpoint, checkpoint_counting
 from chargebook.sources.locations import table_at
@@ -72,12 +73,12 @@ def verify_downloads(
     """Record the landed file of each registry row that is still to do, and return the registry.
 
     ``force`` checks finished rows again, and ``only`` limits the run to hospital names that contain
-    it. An edition is saved after every ``rows_per_save`` rows, so a restart finds those already ok
+    it. Progress is saved after every ``rows_per_save`` rows, so a restart finds those already ok
     and does not read their files again.
     """
     rows = with_wanted(store.read(initial), raw_files, force, only)
-    record = partial(record_downloads, raw_files=raw_files, raw_folder=raw_folder)
-    return _work_off(rows, record, store, rows_per_save)
+    record = partial(record_downloads, raw_folder=raw_folder)
+    return _work_off(with_landed_files(checkpoint(rows), raw_files), record, store, rows_per_save)
 
 
 def fetch(
@@ -94,10 +95,10 @@ def fetch(
     A row whose download fails gets the reason as its status, and the next run tries it again.
     """
 
-    def download_and_record(rows: DataFrame, is_due: Column) -> DataFrame:
-        outcomes = checkpoint(download_files(rows.where(is_due), raw_folder, client))
-        recorded = record_downloads(rows, is_due, outcomes.where("failure IS NULL"), raw_folder)
-        return record_failures(recorded, is_due, outcomes)
+    def download_and_record(rows: DataFrame) -> DataFrame:
+        outcomes = checkpoint(download_files(rows, raw_folder, client))
+        landed = with_landed_files(rows, outcomes.where("failure IS NULL"))
+        return record_failures(record_downloads(landed, raw_folder), outcomes)
 
     rows = with_wanted(store.read(initial), list_files(spark, raw_folder), force, only)
     return _work_off(rows, download_and_record, store, DOWNLOADS_PER_SAVE)
@@ -105,23 +106,32 @@ def fetch(
 
 def _work_off(
     rows: DataFrame,
-    update: Callable[[DataFrame, Column], DataFrame],
+    update: Callable[[DataFrame], DataFrame],
     store: RegistryStore,
     rows_per_save: int,
 ) -> DataFrame:
-    """``update`` the wanted rows portion by portion, saving the registry after each."""
+    """``update`` the wanted rows portion by portion, saving each, and then write one edition."""
     rows, counts = checkpoint_counting(rows, rows=F.count("*"), wanted=F.count_if("wanted"))
     if not counts["rows"]:
         raise JobError("The registry is empty. Run discovery first, or import a sheet.")
-    for portion in portions(rows.where("wanted"), "row_no", counts["wanted"], rows_per_save):
+    if store.has_progress():
+        store.save(rows, "row_no")
+
+    wanted, parts = rows.where("wanted").withColumn("was", row_digest()), [rows.where("NOT wanted")]
+    ends = portion_ends(wanted, "row_no", counts["wanted"], rows_per_save)
+    with in_portions(wanted, "row_no", ends) as (*portions, last):
+        for portion in portions:
+            parts.append(checkpoint(update(portion)))
+            store.save_progress(parts[-1])
+        parts = (part.select("row_no", *REGISTRY_COLUMNS) for part in (*parts, update(last)))
         rows, counts = checkpoint_counting(
-            update(rows, F.col("wanted") & portion.contains("row_no")),
+            reduce(DataFrame.union, parts),
             ok=F.expr("count_if(status = 'ok')"),
             included=F.count_if(is_included()),
         )
-        log.info("Saved the registry to %s.", store.save(rows, "row_no"))
+    log.info("Saved the registry to %s.", store.save(rows, "row_no"))
     log.info("%s rows are ok, of %s included.", f"{counts['ok']:,}", f"{counts['included']:,}")
-    return rows.drop("wanted")
+    return rows
 
 
 def import_uploads(uploads: DataFrame, store: RegistryStore) -> DataFrame:

@@ -34,7 +34,7 @@ class Discovery:
             strip(F.coalesce(empty_as_null("system"), "domain")).alias("system"),
             strip("domain").alias("domain"),
         )
-        self._answers = latest_answers(responses)
+        self._answers = checkpoint(latest_answers(responses))
         self._locations = checkpoint(locations(self._answers).drop("fetched_at", "form"))
 
     def status(self) -> DataFrame:
@@ -92,26 +92,28 @@ class Discovery:
         """The rows whose URL is gone, each with the ``new_url`` that has taken its place.
 
         Many sites put a date in the file name, so that every edition loses the row's hand edits.
-        The successor is the one unknown URL that the same site lists under the same name, or else
-        with the same tax number; where there are several, none is proposed.
+        The successor is the one unknown URL that the same site lists under the same name. Failing
+        that, it is the one with the same tax number, if no name in the registry claims it and no
+        sister hospital with that number is looking for a successor too.
         """
-        known_urls = named_rows(registry).select("mrf_url").distinct()
-        unknown = attach(self._locations, known_urls, ["mrf_url"], "left_anti")
-        successors = (
-            _with_clues(unknown, "name")
-            .groupBy("domain", "matched_by", "clue")
-            .agg(F.min("mrf_url").alias("new_url"), F.max("mrf_url").alias("last_url"))
-            .where("new_url = last_url")
-        )
-        gone = _with_clues(self.dropped(registry).where("reason = 'url_gone'"), "hospital_name")
-        shown = ("row_no", "hospital_name", "domain", "include", "notes", "mrf_url")
-        best = "min(struct(matched_by != 'name', new_url, matched_by)) AS best"
-        return (
-            attach(gone, successors, ["domain", "matched_by", "clue"])
-            .groupBy(*shown)
-            .agg(F.expr(best))
-            .select(*shown, "best.new_url", "best.matched_by")
-        )
+        known = _with_clues(named_rows(registry), "hospital_name")
+        unknown = attach(self._locations, known.select("mrf_url"), ["mrf_url"], "left_anti")
+        unknown = checkpoint(_with_clues(unknown, "name"))
+        gone = self.dropped(registry).where("reason = 'url_gone'")
+        gone = checkpoint(_with_clues(gone, "hospital_name"))
+
+        by_name, by_ein = ["domain", "name_clue"], ["domain", "ein_clue"]
+        unclaimed = unknown.join(known.select(*by_name).distinct(), by_name, "left_anti")
+        unnamed = gone.join(unknown.select(*by_name).distinct(), by_name, "left_anti")
+        sole_heirs = unnamed.join(_only(unnamed, by_ein, "name_clue"), by_ein, "left_semi")
+
+        def followed(rows: DataFrame, new: DataFrame, keys: list[str], label: str) -> DataFrame:
+            shown = ("row_no", "hospital_name", "domain", "include", "notes", "mrf_url")
+            matched = rows.join(_only(new, keys, "mrf_url"), keys)
+            return matched.selectExpr(*shown, "sole AS new_url", f"'{label}' AS matched_by")
+
+        named = followed(gone, unknown, by_name, "name")
+        return named.union(followed(sole_heirs, unclaimed, by_ein, "ein"))
 
     def _listed_rows(self, known: DataFrame) -> DataFrame:
         found = self._locations.withColumnRenamed("source_page_url", "listed_page")
@@ -151,10 +153,15 @@ def _known_rows(registry: DataFrame) -> DataFrame:
 
 
 def _with_clues(rows: DataFrame, name: str) -> DataFrame:
-    """Each row once for its name and once for the tax number in its URL, as far as it has them."""
-    clues = {"name_clue": fold(name), "ein_clue": ein_in_name(url_file_name("mrf_url"))}
-    stacked = "stack(2, 'name', name_clue, 'ein', ein_clue) AS (matched_by, clue)"
-    return rows.withColumns(clues).selectExpr("*", stacked).where("clue IS NOT NULL")
+    """The rows with their folded name and the tax number in their URL."""
+    ein = ein_in_name(url_file_name("mrf_url"))
+    return rows.withColumns({"name_clue": fold(name), "ein_clue": ein})
+
+
+def _only(rows: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """The keys that have just one value of ``column``, with that value as ``sole``."""
+    values = rows.groupBy(*keys).agg(F.min(column).alias("sole"), F.max(column).alias("last"))
+    return values.where("sole = last").drop("last")
 
 
 def _first_given(*values: Column | str) -> Column:

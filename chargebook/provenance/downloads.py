@@ -11,10 +11,12 @@ from chargebook.operators.joins import attach, lookup_table
 from chargebook.provenance.registry import is_included, named_rows, noted_file
 from chargebook.schema import REGISTRY_COLUMNS
 from chargebook.session import checkpoint
-from chargebook.sources.raw_files import digests_with_members, file_digests
+from chargebook.sources.raw_files import dealt_out, digests_with_members, file_digests
 
 DEFAULT_RAW_FOLDER = "data/raw"
 
+_LISTED = ("file_name", "folder", "size_bytes")
+
 
 def with_action(registry: DataFrame, raw_files: DataFrame, force: bool = False) -> DataFrame:
     """The named rows with ``action``: ``excluded``, ``no_url``, ``done`` or ``todo``.
@@ -51,23 +53,36 @@ def latest_downloads(raw_files: DataFrame) -> DataFrame:
     return raw_files.groupBy("mrf_url").agg(latest).select("mrf_url", "file.*")
 
 
-def record_downloads(
-    rows: DataFrame, wanted: Column, raw_files: DataFrame, raw_folder: str = DEFAULT_RAW_FOLDER
-) -> DataFrame:
-    """Note path, size, checksum and real format of the latest download in each ``wanted`` row.
+def with_landed_files(rows: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """The rows with ``file``: the latest download of their URL, if a ``wanted`` row has that URL.
 
-    Files are chosen by name and time first, so only the bytes of those that a row needs are read.
+    A table of files is digested here, in its only scan. The files of a folder are only named, so
+    that ``record_downloads`` can read them a portion at a time.
     """
     if "mrf_url" not in raw_files.columns:
         raw_files = with_urls_by_name(raw_files, rows)
-    urls = rows.where(wanted).select("mrf_url").distinct()
+    urls = rows.where("wanted").select("mrf_url").distinct()
     chosen = lookup_table(latest_downloads(raw_files).join(urls, "mrf_url"))
-    digests = digests_with_members(raw_files.join(chosen, "file_name", "left_semi"))
-    found = digests.join(chosen, "file_name")
-    by_url = found.select("mrf_url", F.struct("*").alias("file"))
-    matched = attach(rows, by_url, ["mrf_url"], "left")
+    files = raw_files.join(chosen, "file_name", "left_semi")
+    is_table = "content" in files.columns
+    files = digests_with_members(files) if is_table else files.select(*_LISTED)
+    return _with_file(rows, files.join(chosen, "file_name"))
+
+
+def _with_file(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return attach(rows, files.select("mrf_url", F.struct("*").alias("file")), ["mrf_url"], "left")
+
+
+def record_downloads(rows: DataFrame, raw_folder: str = DEFAULT_RAW_FOLDER) -> DataFrame:
+    """Note path, size, checksum and real format of its ``file`` in each row that has one."""
+    files = rows.where("file IS NOT NULL").select("file.*")
+    if "sha256" not in files.columns:
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        digests = digests_with_members(dealt_out(files.select(*_LISTED).distinct(), n_tasks))
+        origins = files.select("file_name", "mrf_url", "fetched_at").distinct()
+        rows = _with_file(rows.drop("file"), digests.join(origins, "file_name"))
 
-    file = F.when(wanted, F.col("file"))
+    file = F.col("file")
     is_known = file["sniffed_format"] != "unknown"
     contents = F.concat(F.lit("zip contains "), _quoted_list(file["members"]))
     updates = {
@@ -79,15 +94,14 @@ def record_downloads(
         "status": F.when(is_known, "ok").when(~is_known, "ok-but-unknown"),
         "notes": F.concat(F.expr("if(notes = '', '', notes || '; ')"), contents),
     }
-    updated = matched.withColumns({name: F.coalesce(new, name) for name, new in updates.items()})
+    updated = rows.withColumns({name: F.coalesce(new, name) for name, new in updates.items()})
     return updated.drop("file")
 
 
-def record_failures(rows: DataFrame, wanted: Column, attempts: DataFrame) -> DataFrame:
-    """Make the ``failure`` of an attempt to download a ``wanted`` row's URL the row's status."""
+def record_failures(rows: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Make the ``failure`` of an attempt to download a row's URL the row's status."""
     matched = attach(rows, attempts.select("mrf_url", "failure"), ["mrf_url"], "left")
-    status = F.coalesce(F.when(wanted, F.col("failure")), "status")
-    return matched.withColumn("status", status).drop("failure")
+    return matched.withColumn("status", F.coalesce("failure", "status")).drop("failure")
 
 
 def _quoted_list(names: Column) -> Column:

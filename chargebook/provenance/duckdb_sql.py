@@ -203,23 +203,30 @@ DROPPED_SOURCES = f"""
 
 MOVED_SOURCES = f"""
     WITH {POINTER_TABLES},
+    gone AS (
+        SELECT * EXCLUDE reason, lower({collapsed("hospital_name")}) AS folded,
+            {ein(url_segment("mrf_url"))} AS tax_number
+        FROM ({DROPPED_SOURCES}) WHERE reason = 'url_gone'
+    ),
+    found AS (
+        SELECT domain, mrf_url AS new_url, lower({collapsed("name")}) AS folded,
+            {ein(url_segment("mrf_url"))} AS tax_number
+        FROM locations SEMI JOIN sites USING (response_id) ANTI JOIN known USING (mrf_url)
+    ),
+    names AS (SELECT domain, lower({collapsed("hospital_name")}) AS folded FROM {NAMED_ROWS}),
+    unclaimed AS (FROM found ANTI JOIN names USING (domain, folded)),
+    heirs AS (
+        FROM gone ANTI JOIN found USING (domain, folded)
+        QUALIFY count(DISTINCT folded) OVER (PARTITION BY domain, tax_number) = 1
+    ),
     candidates AS (
-        SELECT gone.* EXCLUDE reason, found.mrf_url AS new_url,
-            unnest(['name', 'ein']) AS matched_by,
-            unnest([
-                lower({collapsed("hospital_name")}) = lower({collapsed("name")}),
-                {ein(url_segment("gone.mrf_url"))} = {ein(url_segment("found.mrf_url"))}
-            ]) AS is_match
-        FROM ({DROPPED_SOURCES}) gone JOIN locations found USING (domain)
-        WHERE reason = 'url_gone' AND response_id IN (SELECT response_id FROM sites)
-            AND found.mrf_url NOT IN (SELECT mrf_url FROM known)
-    )
-    SELECT DISTINCT ON (row_no) * FROM (
-        SELECT row_no, hospital_name, domain, include, notes, mrf_url, min(new_url) AS new_url,
-            matched_by
-        FROM candidates WHERE is_match GROUP BY ALL HAVING count(DISTINCT new_url) = 1
+        SELECT gone.*, new_url, 'name' AS matched_by FROM gone JOIN found USING (domain, folded)
+        UNION ALL
+        SELECT heirs.*, new_url, 'ein' FROM heirs JOIN unclaimed USING (domain, tax_number)
     )
-    ORDER BY row_no, matched_by DESC
+    SELECT row_no, hospital_name, domain, include, notes, mrf_url, min(new_url) AS new_url,
+        matched_by
+    FROM candidates GROUP BY ALL HAVING count(DISTINCT new_url) = 1
 """
 
 FETCH_WORKLIST = f"""

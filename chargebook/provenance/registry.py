@@ -2,17 +2,22 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chargebook.functions.files import base_name
 from chargebook.functions.text import is_filled, strip
+from chargebook.operators.joins import attach
 from chargebook.schema import REGISTRY_COLUMNS
 from chargebook.sources.sheets import read_sheet, with_sheet_rows
 from chargebook.sources.tables import empty_table
 from chargebook.storage.csv_sheets import CsvEditions
+from chargebook.storage.folders import VersionedFolder, write_parquet
 
 # The ways in which people write "yes" in the include column, in lower case.
 YES = ("yes", "y", "true", "1")
 
+_CHANGE = StructType([StructField(name, StringType()) for name in ("was", *REGISTRY_COLUMNS)])
+
 
 def with_blanks(registry: DataFrame) -> DataFrame:
     """The registry with every null as the empty string, as in a sheet."""
@@ -42,23 +47,58 @@ def uploaded_rows(uploads: DataFrame) -> DataFrame:
     return numbered.selectExpr("upload_id", "pos + 1 AS position", "col.*")
 
 
+def row_digest() -> Column:
+    """What tells a row's 13 values from any others, blank or null being the same."""
+    return F.md5(F.to_json(F.array(*(F.coalesce(name, F.lit("")) for name in REGISTRY_COLUMNS))))
+
+
 class RegistryStore:
-    """The registry as successive CSV editions under ``root``; people edit the newest one."""
+    """The registry as successive CSV editions under ``root``; people edit the newest one.
+
+    Between two editions a long job saves only the rows that it has changed. Those apply to the rows
+    that are still as the job found them, so an edit made in the meantime is never overwritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        self._spark, self._root = spark, root
         self._editions = CsvEditions(spark, root)
 
     def exists(self) -> bool:
         """Whether an edition has been saved."""
         return self._editions.current() is not None
 
+    def has_progress(self) -> bool:
+        """Whether changed rows have been saved since the newest edition."""
+        return bool(self._progress().versions())
+
     def read(self, default: DataFrame | None = None) -> DataFrame:
-        """The newest edition; before the first one ``default``, or else an empty registry."""
+        """The newest edition with the rows changed since.
+
+        Before the first edition that is ``default``, or else an empty registry.
+        """
         if current := self._editions.current():
-            return read_sheet(self._spark, current, REGISTRY_COLUMNS)
-        return empty_table(self._spark, "source_registry") if default is None else default
+            rows = read_sheet(self._spark, current, REGISTRY_COLUMNS)
+        else:
+            rows = empty_table(self._spark, "source_registry") if default is None else default
+        progress = self._progress()
+        if not (versions := progress.versions()):
+            return rows
+        newest = F.max_by(F.struct(*REGISTRY_COLUMNS), "version").alias("now")
+        changes = progress.read("rows", _CHANGE, versions).groupBy("was").agg(newest)
+        changed = attach(rows.withColumn("was", row_digest()), changes, ["was"], "left")
+        values = {name: F.coalesce(f"now.{name}", name) for name in REGISTRY_COLUMNS}
+        return changed.withColumns(values).select(*rows.columns)
 
     def save(self, registry: DataFrame, *order: str) -> str:
         """Write the registry, sorted by ``order``, as a new edition and return its folder."""
         return self._editions.save(registry.orderBy(*order).select(*REGISTRY_COLUMNS))
+
+    def save_progress(self, changed: DataFrame) -> None:
+        """Save changed rows, each with the ``row_digest`` that it ``was`` known by before."""
+        progress = self._progress()
+        with progress.new_version() as version:
+            write_parquet(changed.select(*_CHANGE.names), progress.path("rows", version))
+
+    def _progress(self) -> VersionedFolder:
+        n_editions = VersionedFolder(self._spark, self._root).next_number()
+        return VersionedFolder(self._spark, f"{self._root}/progress/{n_editions}")

@@ -6,33 +6,24 @@ The attestation, the provider numbers and whether the prices are true are not ex
 screening and no legal finding.
 """
 
-from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.analysis.editions import MAX_AGE_DAYS
-from chargebook.functions.dates import published_date
-from chargebook.functions.files import ein_in_name, suffix, url_file_name
-from chargebook.functions.text import clean, collapse, is_filled, strip
-from chargebook.operators.joins import Measured, attach
-from chargebook.parsing.columns import column_maps
-from chargebook.parsing.json_files import JsonFiles, json_prices
-from chargebook.parsing.layouts import describe_files, stated
-from chargebook.parsing.unpivot import stated_rate_types
+from chargebook.functions.files import PUBLISHED_FORMATS, ein_in_name, suffix, url_file_name
+from chargebook.functions.text import collapse, strip
+from chargebook.operators.joins import attach
 from chargebook.provenance.discovery import latest_answers
 from chargebook.provenance.downloads import latest_downloads
 from chargebook.provenance.pointers import locations
 from chargebook.provenance.registry import named_rows, noted_file
-from chargebook.quality.file_checks import has_standard_name, has_statistics, is_version_3
+from chargebook.quality.conformance import file_contents
+from chargebook.quality.file_checks import has_standard_name
 from chargebook.session import checkpoint
-from chargebook.sources.price_files import DownloadedFiles, PriceFiles, RecordedFiles
 
 POINTER_REQUIREMENTS = ("has_pointer_file", "pointer_lists_file")
 FILE_REQUIREMENTS = (
-    "follows_naming_rule",
     "is_machine_readable",
     "states_hospital",
     "updated_within_year",
@@ -43,9 +34,7 @@ FILE_REQUIREMENTS = (
     "has_min_and_max",
     "has_allowed_amounts",
 )
-REQUIREMENTS = POINTER_REQUIREMENTS + FILE_REQUIREMENTS
-
-_FACTS = ("is_named", "version", "has_statistics")
+REQUIREMENTS = (*POINTER_REQUIREMENTS, "follows_naming_rule", *FILE_REQUIREMENTS)
 
 
 def verdicts(
@@ -53,18 +42,20 @@ def verdicts(
 ) -> DataFrame:
     """One row per hospital of the registry with its ``verdict`` and every requirement.
 
-    A hospital is ``non_compliant`` if it fails any requirement, ``compliant`` if it meets all, and
-    otherwise ``undetermined``. Of its registry rows the most current one is judged: one that its
-    pointer file lists, then one whose file is at hand, then the one with the newest file.
+    Hospitals are told apart by name and domain, as many share a name. One is ``non_compliant`` if
+    it fails any requirement, ``compliant`` if it meets all, and otherwise ``undetermined``. Of its
+    registry rows the most current one is judged: one that its pointer file lists, then one whose
+    file is at hand, then the one with the newest file.
     """
     files = checkpoint(_assess_files(raw_files, records, today))
     rows = _with_file(_with_pointer(registry, responses), raw_files, files)
-    shown = ("domain", "mrf_url", "source_file", "updated_date", *REQUIREMENTS)
+    rows = rows.withColumn("follows_naming_rule", _follows_naming_rule())
+    shown = ("mrf_url", "source_file", "updated_date", *REQUIREMENTS)
     currency = "struct(pointer_lists_file IS TRUE, source_file IS NOT NULL, updated_date, row_no)"
     judged = (
-        rows.groupBy(collapse("hospital_name").alias("hospital_name"))
+        rows.groupBy(collapse("hospital_name").alias("hospital_name"), "domain")
         .agg(F.max_by(F.struct(*shown), F.expr(currency)).alias("row"))
-        .select("hospital_name", "row.*")
+        .select("hospital_name", "domain", "row.*")
     )
 
     def names_where(test: str) -> str:
@@ -78,12 +69,12 @@ def verdicts(
     END AS verdict"""
     return judged.selectExpr(
         "*", f"{names_where('FALSE')} AS failed", f"{names_where('NULL')} AS unverified"
-    ).selectExpr("hospital_name", verdict, "failed", "unverified", *shown)
+    ).selectExpr("hospital_name", verdict, "failed", "unverified", "domain", *shown)
 
 
 def _with_pointer(registry: DataFrame, responses: DataFrame) -> DataFrame:
     """The named rows with the pointer requirements. Links in a web page are no pointer file."""
-    answers = latest_answers(responses)
+    answers = checkpoint(latest_answers(responses))
     listed = checkpoint(locations(answers, "json", "blocks").select("domain", "mrf_url").distinct())
     sites = answers.join(listed.groupBy("domain").count(), "domain", "left").selectExpr(
         "domain", "if(status IN (200, 404, 410), count IS NOT NULL, NULL) AS has_pointer_file"
@@ -103,79 +94,47 @@ def _with_file(rows: DataFrame, raw_files: DataFrame, files: DataFrame) -> DataF
     candidates = attach(rows, downloads, ["mrf_url"], "left").select(
         "row_no", F.posexplode(names).alias("rank", "source_file")
     )
+    preference = F.struct("rank", "is_second_choice")
     found = (
         candidates.join(files, "source_file")
         .groupBy("row_no")
-        .agg(F.min_by(F.struct(*files.columns), F.struct("rank", "origin")).alias("file"))
+        .agg(F.min_by(F.struct(*files.columns), preference).alias("file"))
     )
     return rows.join(found.select("row_no", "file.*"), "row_no", "left")
 
 
+def _follows_naming_rule() -> Column:
+    """Judged on the name in the URL. A link to a script does not show the file's name."""
+    name = F.coalesce(F.try_url_decode(url_file_name("mrf_url")), url_file_name("mrf_url"))
+    well_named = ein_in_name(name).isNotNull() & has_standard_name(name)
+    return F.when(well_named | suffix(name).isin(*PUBLISHED_FORMATS), well_named)
+
+
 def _assess_files(raw_files: DataFrame, records: DataFrame, today: date) -> DataFrame:
     """The file requirements for every CSV, JSON and spreadsheet file at hand."""
-    spreadsheets = raw_files.where(suffix("file_name").isin("xls", "xlsx"))
-    kinds = (
-        _csv_facts(DownloadedFiles(raw_files)),
-        _json_facts(raw_files),
-        spreadsheets.selectExpr("file_name AS source_file", "'spreadsheet' AS failure"),
-        _csv_facts(RecordedFiles(records)),
+    spreadsheets = raw_files.where(suffix("file_name").isin("xls", "xlsx")).selectExpr(
+        "file_name AS source_file", "'raw_files' AS origin", "'spreadsheet' AS failure"
     )
-    facts = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        (kind.withColumn("origin", F.lit(number)) for number, kind in enumerate(kinds)),
-    ).withColumn("updated_date", published_date("last_updated_on"))
+    files = file_contents(raw_files, records, today)
 
-    def states(rate_types: Sequence[str]):
+    def states(*rate_types: str) -> Column:
         return F.arrays_overlap("rate_types", F.lit(list(rate_types)))
 
     is_readable = F.col("failure").isNull()
     contents = {
         "states_hospital": F.col("is_named"),
-        "updated_within_year": F.datediff(F.lit(today), "updated_date") <= MAX_AGE_DAYS,
-        "is_version_3": is_version_3(F.col("version")),
-        "has_gross_charges": states(["gross"]),
-        "has_cash_prices": states(["discounted_cash"]),
-        "has_payer_rates": states(["negotiated", "estimated"]),
-        "has_min_and_max": states(["min"]) & states(["max"]),
-        "has_allowed_amounts": F.col("has_statistics"),
+        "updated_within_year": F.col("is_fresh"),
+        "is_version_3": F.col("is_version_3"),
+        "has_gross_charges": states("gross"),
+        "has_cash_prices": states("discounted_cash"),
+        "has_payer_rates": states("negotiated", "estimated"),
+        "has_min_and_max": states("min") & states("max"),
+        "has_allowed_amounts": F.col("n_lacking") == 0,
     }
-    well_named = ein_in_name("source_file").isNotNull() & has_standard_name("source_file")
-    return facts.select(
+    return files.unionByName(spreadsheets, allowMissingColumns=True).select(
         "source_file",
-        "origin",
+        (F.col("origin") != "raw_files").alias("is_second_choice"),
         "updated_date",
-        well_named.alias("follows_naming_rule"),
         is_readable.alias("is_machine_readable"),
-        *(F.when(is_readable, met.eqNullSafe(True)).alias(name) for name, met in contents.items()),
+        *(F.when(is_readable, met).alias(name) for name, met in contents.items()),
     )
-
-
-def _csv_facts(files: PriceFiles) -> DataFrame:
-    described = describe_files(files).withColumns(
-        {
-            "is_named": stated("hospital_name").isNotNull(),
-            "version": stated("version"),
-            "has_statistics": has_statistics(),
-        }
-    )
-    maps = Measured(column_maps(described, *_FACTS))
-    return _with_rate_types(maps.rows, stated_rate_types(files.records(), maps))
-
-
-def _json_facts(raw_files: DataFrame) -> DataFrame:
-    files = JsonFiles(raw_files)
-    items = files.items()
-    has_median = """any(exists(standard_charges, charge ->
-        exists(charge.payers_information, payer -> payer.median_amount IS NOT NULL)
-    )) AS has_statistics"""
-    statistics = items.groupBy("source_file").agg(F.expr(has_median))
-    described = files.described.rows.join(statistics, "source_file", "left").withColumns(
-        {"is_named": is_filled("stated.hospital_name"), "version": clean("stated.version")}
-    )
-    return _with_rate_types(described, json_prices(items))
-
-
-def _with_rate_types(described: DataFrame, prices: DataFrame) -> DataFrame:
-    stated_types = prices.groupBy("source_file").agg(F.collect_set("rate_type").alias("rate_types"))
-    facts = described.select("source_file", "failure", "last_updated_on", *_FACTS)
-    return facts.join(stated_types, "source_file", "left")

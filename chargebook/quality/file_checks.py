@@ -29,7 +29,7 @@ def layout_agreement(files: PriceFiles) -> DataFrame:
     )
 
 
-def has_standard_name(name: str) -> Column:
+def has_standard_name(name: Column | str) -> Column:
     """Whether a file name carries the word that the federal naming rule asks for."""
     return F.lower(name).contains("standardcharges")
 

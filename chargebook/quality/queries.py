@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chargebook.analysis import editions
-from chargebook.quality import compliance, file_checks, table_checks
+from chargebook.quality import compliance, conformance, file_checks, table_checks
 from chargebook.sources.price_files import recorded_files
 from chargebook.sources.tables import read_table
 
@@ -38,6 +38,14 @@ def template_readiness(spark: SparkSession, tables: str) -> DataFrame:
     return file_checks.template_marks(recorded_files(spark, tables))
 
 
+def price_file_conformance(
+    spark: SparkSession, tables: str, today: date = editions.REPORT_DATE
+) -> DataFrame:
+    """Whether each file's percent and algorithm contracts state their allowed amounts."""
+    files = (read_table(spark, tables, name) for name in ("raw_files", "mrf_records"))
+    return conformance.file_conformance(*files, today)
+
+
 def regulatory_compliance_verdict(
     spark: SparkSession, tables: str, today: date = editions.REPORT_DATE
 ) -> DataFrame:

@@ -5,18 +5,22 @@ file once cells may hold line breaks. Here a large bare file in a folder is stil
 tasks: a first pass finds where records begin in each byte range, and a second reads them.
 """
 
+import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from functools import partial
 from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargebook.functions.files import has_suffix
+from chargebook.operators.joins import attach, lookup_table
+from chargebook.session import checkpoint
 from chargebook.sources.file_streams import (
     BUFFER_BYTES,
     is_archive,
@@ -25,16 +29,20 @@ from chargebook.sources.file_streams import (
     open_bytes,
     open_csv,
     price_member,
+    read_record_blocks,
     read_records,
     scan_range,
 )
-from chargebook.sources.raw_files import bytes_per_task, map_files, size_bytes
+from chargebook.sources.raw_files import RowReader, bytes_per_task, dealt_out, map_files, size_bytes
 
 # How many times larger a zipped price file usually is once unpacked.
 _USUAL_COMPRESSION = 20
 
-_RECORDS = pa.schema(
-    {"source_file": pa.string(), "record_no": pa.int64(), "record_text": pa.string()}
+_LEADING_BYTES = 64 << 10
+_BLOCKS_PER_BATCH = 16
+
+_BLOCKS = pa.schema(
+    {"source_file": pa.string(), "first_record": pa.int64(), "texts": pa.list_(pa.string())}
 )
 _OPENINGS = pa.schema(
     {
@@ -55,24 +63,19 @@ _PIECES = pa.schema({**_FILE, **_PIECE})
 def read_openings(files: DataFrame, n_records: int) -> DataFrame:
     """One row per file with its first records, or the reason why it is ``unreadable``.
 
-    An archive's member is checked to its end, so that a damaged one counts as unreadable and does
-    not pass for a shorter file.
+    Only the head of an archive is unpacked. Damage behind that shows when it is read whole.
     """
 
     def opening(stream: BinaryIO) -> list[str]:
         return list(islice(read_records(stream), n_records))
 
     def from_archive(stream: BinaryIO) -> tuple:
-        member = None
         with suppress(zipfile.BadZipFile), open_archive(stream) as archive:
             member = price_member(member_names(archive))
             if member is None:
                 return None, "no_csv_member", []
-            with archive.open(member) as unpacked:
-                while unpacked.read(BUFFER_BYTES):
-                    pass
             return member, None, opening(archive.open(member))
-        return member, "bad_zip", []
+        return None, "bad_zip", []
 
     def read(file: dict) -> Iterator[tuple]:
         with open_bytes(file) as stream:
@@ -82,41 +85,84 @@ def read_openings(files: DataFrame, n_records: int) -> DataFrame:
     return map_files(files, read, _OPENINGS)
 
 
-def read_leading_records(files: DataFrame, n_records: int) -> DataFrame:
-    """The first ``n_records`` records of each file; the rest is never read."""
-    return map_files(files, lambda file: _read_piece({**file, "n_records": n_records}), _RECORDS)
+def read_leading_records(files: DataFrame) -> DataFrame:
+    """As many records of each file as its ``n_records`` says; the rest is never read."""
+    return _records(_blocks(files, partial(_read_piece, step=_LEADING_BYTES), "n_records"))
 
 
 def read_all_records(files: DataFrame) -> DataFrame:
-    """Every record of each file. A damaged archive yields those before the damage."""
-    if "content" in files.columns:
-        return map_files(files, _read_piece, _RECORDS)
-    step = bytes_per_task(files.sparkSession)
-    is_large = (F.col("size_bytes") > step) & ~has_suffix("file_name", "zip")
-    whole = map_files(files.where(~is_large), _read_piece, _RECORDS)
-    n_ranges = files.where(is_large).agg(F.sum(F.ceil(F.col("size_bytes") / step))).first()[0]
-    if not n_ranges:
-        return whole
-    pieces = _pieces(files.where(is_large), step, n_ranges).repartition(n_ranges)
-    return whole.unionByName(map_files(pieces, _read_piece, _RECORDS, *_PIECE))
-
-
-def is_large_and_unsplittable(files: DataFrame) -> Column:
-    """Whether a file holds more than a task's share of records that only one task can decode."""
+    """Every record of each file, and none of a damaged archive.
+
+    One task must decode a bulky file. It does so once, into the shared folder, and from there many
+    tasks take the records. All other files are decoded by the tasks that go on to parse them.
+    """
     step, size = bytes_per_task(files.sparkSession), size_bytes(files)
     is_large_archive = has_suffix("file_name", "zip") & (size * _USUAL_COMPRESSION > step)
-    return is_large_archive | (size > step) if "content" in files.columns else is_large_archive
-
-
-def _read_piece(piece: dict) -> Iterator[tuple]:
-    """``n_records`` records from a byte ``offset`` on; by default the whole file."""
-    offset = piece.get("offset", 0)
-    with suppress(zipfile.BadZipFile), open_csv(piece) as stream:
-        if offset:
-            stream.seek(offset)
-        records = islice(read_records(stream, at_start=not offset), piece.get("n_records"))
-        for number, text in enumerate(records, piece.get("first_record", 0)):
-            yield piece["file_name"], number, text
+    is_small = ~is_large_archive & (size <= step)
+    is_bulky = ~is_small if "content" in files.columns else is_large_archive
+    is_splittable = ~is_small & ~is_bulky
+    n_shares, n_ranges, n_bulky = files.agg(
+        F.ceil(F.sum(F.when(is_small, size)) / step),
+        F.sum(F.when(is_splittable, F.ceil(size / step))),
+        F.count_if(is_bulky),
+    ).first()
+
+    small = dealt_out(files.where(is_small), n_shares or 0)
+    blocks = _blocks(small, partial(_read_if_whole, max_held=step))
+    if n_ranges:
+        pieces = checkpoint(_pieces(files.where(is_splittable), step, n_ranges))
+        blocks = blocks.union(_blocks(pieces.repartition(n_ranges), _read_piece, *_PIECE))
+    if n_bulky:
+        read = partial(_read_piece, step=min(step // _BLOCKS_PER_BATCH + 1, BUFFER_BYTES))
+        bulky = dealt_out(files.where(is_bulky), n_bulky)
+        decoded = checkpoint(_blocks(bulky, read).hint("rebalance", "source_file", "first_record"))
+        damaged = lookup_table(decoded.where("texts IS NULL").select("source_file"))
+        blocks = blocks.union(attach(decoded, damaged, ["source_file"], "left_anti"))
+    return _records(blocks)
+
+
+def _blocks(files: DataFrame, read: RowReader, *extra: str) -> DataFrame:
+    return map_files(files, read, _BLOCKS, *extra, batch=_BLOCKS_PER_BATCH)
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    texts = blocks.selectExpr("source_file", "first_record", "posexplode(texts)")
+    return texts.selectExpr("source_file", "first_record + pos AS record_no", "col AS record_text")
+
+
+def _read_piece(piece: dict, step: int = BUFFER_BYTES) -> Iterator[tuple]:
+    """Blocks of ``n_records`` records from a byte ``offset`` on; by default of the whole file.
+
+    Where an archive turns out to be damaged, the last block is null.
+    """
+    offset, number = piece.get("offset", 0), piece.get("first_record", 0)
+    end = number + piece.get("n_records", sys.maxsize)
+    try:
+        with open_csv(piece) as stream:
+            if offset:
+                stream.seek(offset)
+            for texts in read_record_blocks(stream, not offset, step):
+                yield piece["file_name"], number, texts[: end - number]
+                number += len(texts)
+                if number >= end:
+                    return
+    except zipfile.BadZipFile:
+        yield piece["file_name"], number, None
+
+
+def _read_if_whole(file: dict, max_held: int) -> Iterable[tuple]:
+    """The blocks of a small file. Those of an archive are held back until it has proved whole.
+
+    The rare one that unpacks to more than ``max_held`` bytes is checked and then read again.
+    """
+    if not is_archive(file):
+        return _read_piece(file)
+    held = []
+    for number, block in enumerate(_read_piece(file)):
+        if block[-1] is None:
+            return []
+        held = [*held, block] if number * BUFFER_BYTES <= max_held else None
+    return _read_piece(file) if held is None else held
 
 
 def _pieces(files: DataFrame, step: int, n_ranges: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """What a task does with the bytes of one file: unzip them and find where records end.
 
-Everything is streamed, so memory does not depend on the size of a file. Cells, headers and prices
-are left to Spark expressions.
+Everything is streamed in blocks, so memory does not depend on the size of a file. Cells, headers
+and prices are left to Spark expressions.
 """
 
 import codecs
@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -24,7 +25,9 @@ _BZIP2_DAMAGE = "Invalid data stream"
 
 BUFFER_BYTES = 1 << 20
 
-_OPEN_QUOTE = re.compile(rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}')
+# A record with its line end, or else all that is left. A quote opens a cell only at its start.
+_RECORD = rf'(?:[^"\r\n]++|(?<=[^,\r\n])"|"{QUOTED_TEXT}")*+'
+_RECORD_OR_REST = re.compile(rf"({_RECORD})(?:\r\n|\r|\n)|(.+)", re.DOTALL)
 
 
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -89,25 +92,32 @@ def open_csv(file: dict) -> Iterator[BinaryIO]:
             yield archive.open(member) if member else io.BytesIO()
 
 
-def ends_in_quotes(line: str, starts_in_quotes: bool) -> bool:
-    """Whether a quoted cell is still open at the end of a physical line."""
-    if '"' not in line:
-        return starts_in_quotes
-    return _OPEN_QUOTE.fullmatch('"' + line if starts_in_quotes else line) is not None
+def _whole_records(text: str) -> tuple[list[str], str]:
+    """The records that end within the text, without their line ends, and what follows them."""
+    if '"' not in text:
+        *records, rest = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+        return records, rest
+    # Each match leaves three entries: nothing, and then its two groups.
+    parts = _RECORD_OR_REST.split(text)
+    return (parts[1::3], "") if parts[-2] is None else (parts[1:-3:3], parts[-2])
 
 
-def read_records(stream: BinaryIO, at_start: bool = True) -> Iterator[str]:
-    """Each record as written, without its line end; ill-formed UTF-8 becomes U+FFFD."""
+def read_record_blocks(
+    stream: BinaryIO, at_start: bool = True, step: int = BUFFER_BYTES
+) -> Iterator[list[str]]:
+    """The records as written, about ``step`` bytes at a time; ill-formed UTF-8 becomes U+FFFD."""
     encoding = "utf-8-sig" if at_start else "utf-8"
-    open_lines = []
-    for line in io.TextIOWrapper(stream, encoding, errors="replace", newline=""):
-        if ends_in_quotes(line, bool(open_lines)):
-            open_lines.append(line)
-        else:
-            yield "".join(open_lines) + line.rstrip("\r\n")
-            open_lines.clear()
-    if open_lines:
-        yield "".join(open_lines)
+    text, rest = io.TextIOWrapper(stream, encoding, errors="replace", newline=""), ""
+    while more := text.read(max(step, len(rest))) + text.readline():
+        records, rest = _whole_records(rest + more)
+        yield records
+    if rest:
+        yield [rest]
+
+
+def read_records(stream: BinaryIO, step: int = io.DEFAULT_BUFFER_SIZE) -> Iterator[str]:
+    """The records one by one, for a reader that wants only the first few."""
+    return chain.from_iterable(read_record_blocks(stream, step=step))
 
 
 def scan_range(stream: BinaryIO, start: int, end: int) -> list[dict]:
@@ -118,16 +128,30 @@ def scan_range(stream: BinaryIO, start: int, end: int) -> list[dict]:
     """
     cases = [{"offset": None, "n_records": 0, "in_quotes": state} for state in (False, True)]
     position = stream.seek(max(start - 1, 0))
-    # Latin-1 keeps one character per byte, so line lengths are byte counts.
+    # Latin-1 keeps one character per byte, so lengths are byte counts.
     lines = io.TextIOWrapper(stream, "latin-1", newline="")
     if start:
         position += len(lines.readline())
-    while position < end and (line := lines.readline()):
-        text = line if position else line.removeprefix(codecs.BOM_UTF8.decode("latin-1"))
+    while position < end and (block := _lines_within(lines, min(end - position, BUFFER_BYTES))):
         for case in cases:
-            if not case["in_quotes"]:
-                case["offset"] = case["offset"] if case["n_records"] else position
-                case["n_records"] += 1
-            case["in_quotes"] = ends_in_quotes(text, case["in_quotes"])
-        position += len(line)
+            _advance(case, block, position)
+        position += len(block)
     return cases
+
+
+def _lines_within(lines: io.TextIOWrapper, n_bytes: int) -> str:
+    """The whole lines that begin within the next ``n_bytes``."""
+    return lines.read(n_bytes - 1) + lines.readline()
+
+
+def _advance(case: dict, block: str, position: int) -> None:
+    """Count the records that begin in a block of whole lines, which lies at ``position``."""
+    text = block if position else block.removeprefix(codecs.BOM_UTF8.decode("latin-1"))
+    text = '"' + text if case["in_quotes"] else text
+    records, rest = _whole_records(text)
+    n_begun = len(records) + bool(rest) - case["in_quotes"]
+    if n_begun and not case["n_records"]:
+        skipped = _RECORD_OR_REST.match(text).end() - 1 if case["in_quotes"] else 0
+        case["offset"] = position + skipped
+    case["n_records"] += n_begun
+    case["in_quotes"] = bool(rest)

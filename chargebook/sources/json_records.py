@@ -20,8 +20,7 @@ from chargebook.sources.raw_files import map_files
 ITEMS_FIELD = "standard_charge_information"
 FACT_FIELDS = ("hospital_name", "last_updated_on", "version")
 
-_FACTS = pa.schema({"source_file": pa.string(), "facts": pa.string()})
-_ITEMS = pa.schema({"source_file": pa.string(), "item": pa.string()})
+_PARTS = pa.schema({"source_file": pa.string(), "item": pa.string(), "facts": pa.string()})
 
 _INVALID = (ValueError, RecursionError)
 _NOT_SPACE = re.compile(r"[^ \t\r\n]")
@@ -29,29 +28,25 @@ _NOT_SPACE = re.compile(r"[^ \t\r\n]")
 _MARGIN = 16
 
 
-def read_facts(files: DataFrame) -> DataFrame:
-    """Each file's ``facts`` as a JSON object; null unless the whole file is one valid object."""
+def read_parts(files: DataFrame) -> DataFrame:
+    """In one pass over each file: a row for each ``item``, and then one without for its ``facts``.
 
-    def read(file: dict) -> Iterator[tuple]:
-        facts = None
-        with suppress(*_INVALID), open_bytes(file) as stream:
-            stated = {name: value for name, value in read_fields(stream) if name in FACT_FIELDS}
-            facts = "{" + ",".join(f'"{name}":{value}' for name, value in stated.items()) + "}"
-        yield file["file_name"], facts
-
-    return map_files(files, read, _FACTS)
-
-
-def read_items(files: DataFrame) -> DataFrame:
-    """Each ``item`` of each file as JSON. An invalid file yields those before its fault."""
+    Both are JSON. The facts are null unless the whole file is one valid object; the items before
+    the fault have been given out by then.
+    """
 
     def read(file: dict) -> Iterator[tuple]:
+        stated, facts = {}, None
         with suppress(*_INVALID), open_bytes(file) as stream:
             for name, value in read_fields(stream):
                 if name == ITEMS_FIELD:
-                    yield file["file_name"], value
+                    yield file["file_name"], value, None
+                elif name in FACT_FIELDS:
+                    stated[name] = value
+            facts = "{" + ",".join(f'"{name}":{value}' for name, value in stated.items()) + "}"
+        yield file["file_name"], None, facts
 
-    return map_files(files, read, _ITEMS)
+    return map_files(files, read, _PARTS)
 
 
 def read_fields(stream: BinaryIO, step: int = BUFFER_BYTES) -> Iterator[tuple[str, str]]:

@@ -5,31 +5,28 @@ Both kinds offer the same few views, so that one parser serves them.
 
 import copy
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebook.functions.files import is_accepted
+from chargebook.functions.files import has_suffix, is_accepted
 from chargebook.functions.text import contains_ignoring_case
-from chargebook.operators.joins import attach
-from chargebook.operators.partitions import spread
-from chargebook.operators.portions import KeyRange
-from chargebook.sources.csv_records import (
-    is_large_and_unsplittable,
-    read_all_records,
-    read_leading_records,
-    read_openings,
-)
+from chargebook.operators.joins import Measured, attach
+from chargebook.operators.partitions import lies_in_runs, spread
+from chargebook.operators.portions import in_portions
+from chargebook.sources.csv_records import read_all_records, read_leading_records, read_openings
+from chargebook.sources.raw_files import archive_contents, size_bytes
 from chargebook.sources.tables import read_table
-from chargebook.storage.folders import staged
 
 # The metadata and the header of a price file lie within this many records of its start.
 OPENING_RECORDS = 6
 
 _RECORD_KEY = ("source_file", "record_no")
+# Downloads of this average size are worth writing from the tasks that read them.
+_RUN_BYTES = 1 << 20
 
 
 class PriceFiles(ABC):
@@ -45,16 +42,28 @@ class PriceFiles(ABC):
         """One row per ``source_file``: its ``opening`` records, and why it is ``unreadable``."""
 
     @abstractmethod
-    def records(self, before: int | None = None) -> DataFrame:
-        """``source_file``, ``record_no`` and ``record_text``; on request only the leading ones."""
+    def records(self) -> DataFrame:
+        """``source_file``, ``record_no`` and ``record_text``."""
 
     @abstractmethod
-    def longer_than(self, n_records: int) -> DataFrame:
-        """The ``source_file`` of each file that goes on after ``n_records`` records."""
+    def leading_records(self, depths: DataFrame) -> DataFrame:
+        """The first ``n_records`` records of each ``source_file`` that ``depths`` lists."""
 
     @abstractmethod
-    def decoded(self) -> AbstractContextManager["RecordedFiles"]:
-        """The files as a table of records, cheap to read more than once while the block lasts."""
+    def longer_than(self, depths: DataFrame) -> DataFrame:
+        """Each ``source_file`` of ``depths`` that goes on after its ``n_records`` records."""
+
+    @abstractmethod
+    def records_in_runs(self) -> DataFrame | None:
+        """The records, if the tasks that read them hold long runs of few files; else ``None``."""
+
+    def damaged(self, suspects: DataFrame) -> DataFrame:
+        """The ``source_file`` of those ``suspects`` that cannot be read to their end."""
+        return suspects.select("source_file").limit(0)
+
+    def ignored(self) -> DataFrame:
+        """The ``source_file`` of whatever lies among these files but is no CSV price file."""
+        return self.names().limit(0)
 
     def names(self) -> DataFrame:
         """The ``source_file`` of each file."""
@@ -66,21 +75,23 @@ class PriceFiles(ABC):
             return self
         return self._narrowed_to(self.rows.where(contains_ignoring_case(self.name_column, part)))
 
-    def within(self, names: KeyRange) -> Self:
-        """The files whose name lies in a range."""
-        return self._narrowed_to(self.rows.where(names.contains(self.name_column)))
-
     def among(self, names: DataFrame) -> Self:
         """The files that ``names`` lists as ``source_file``."""
-        return self._joined(names, "left_semi")
+        return self._narrowed_to(self._joined(names.select("source_file"), "left_semi"))
 
     def apart_from(self, names: DataFrame) -> Self:
         """The files that ``names`` does not list as ``source_file``."""
-        return self._joined(names, "left_anti")
+        return self._narrowed_to(self._joined(names.select("source_file"), "left_anti"))
+
+    @contextmanager
+    def in_portions(self, ends: Sequence[str]) -> Iterator[list[Self]]:
+        """The files up to each of the names in ``ends`` and after the last, each row read once."""
+        with in_portions(self.rows, self.name_column, ends) as portions:
+            yield [type(self)(rows) for rows in portions] if ends else [self]
 
-    def _joined(self, names: DataFrame, how: str) -> Self:
-        names = names.select(F.col("source_file").alias(self.name_column))
-        return self._narrowed_to(attach(self.rows, names, [self.name_column], how))
+    def _joined(self, by_file: DataFrame, how: str = "inner") -> DataFrame:
+        by_file = by_file.withColumnRenamed("source_file", self.name_column)
+        return attach(self.rows, by_file, [self.name_column], how)
 
     def _narrowed_to(self, rows: DataFrame) -> Self:
         narrowed = copy.copy(self)
@@ -95,29 +106,38 @@ class DownloadedFiles(PriceFiles):
 
     def __init__(self, rows: DataFrame):
         super().__init__(rows.where(is_accepted("file_name")))
+        self._others = rows.where(~is_accepted("file_name"))
 
     def openings(self) -> DataFrame:
         # One shuffle of these few rows serves every later step that groups a header by its file.
         return read_openings(self.rows, OPENING_RECORDS).repartition("source_file")
 
-    def records(self, before: int | None = None) -> DataFrame:
-        if before is not None:
-            return spread(read_leading_records(self.rows, before), *_RECORD_KEY, scan=self._scan)
-        # One task must decode a bulky file, but then it deals the records out to be parsed.
-        is_bulky = is_large_and_unsplittable(self.rows)
-        dealt_out = read_all_records(self.rows.where(is_bulky)).hint("rebalance")
-        others = read_all_records(self.rows.where(~is_bulky))
-        return spread(others, *_RECORD_KEY, scan=self._scan).unionByName(dealt_out)
+    def records(self) -> DataFrame:
+        records = read_all_records(self.rows)
+        is_table = "content" in self.rows.columns
+        return spread(records, *_RECORD_KEY, scan=self._scan) if is_table else records
 
-    def longer_than(self, n_records: int) -> DataFrame:
-        leading = read_leading_records(self.rows, n_records + 1)
-        return leading.where(F.col("record_no") == n_records).select("source_file")
+    def leading_records(self, depths: DataFrame) -> DataFrame:
+        return read_leading_records(self._joined(depths))
 
-    @contextmanager
-    def decoded(self) -> Iterator["RecordedFiles"]:
-        """Decode once into Parquet. One task must unpack an archive, but many can then parse it."""
-        with staged(read_all_records(self.rows)) as records:
-            yield RecordedFiles(records)
+    def longer_than(self, depths: DataFrame) -> DataFrame:
+        one_more = self.leading_records(depths.withColumn("n_records", F.col("n_records") + 1))
+        beyond = attach(one_more, depths, ["source_file"]).where("record_no = n_records")
+        return beyond.select("source_file")
+
+    def records_in_runs(self) -> DataFrame | None:
+        usual_size = self.rows.agg(F.avg(size_bytes(self.rows))).first()[0] or 0
+        return read_all_records(self.rows) if usual_size >= _RUN_BYTES else None
+
+    def damaged(self, suspects: DataFrame) -> DataFrame:
+        archives = Measured(suspects.select("source_file").where(has_suffix("source_file", "zip")))
+        if not archives.n_rows:
+            return archives.rows
+        checked = archive_contents(self.among(archives.for_join()).rows)
+        return checked.where("status = 'bad_zip'").selectExpr("file_name AS source_file")
+
+    def ignored(self) -> DataFrame:
+        return self._others.selectExpr("file_name AS source_file")
 
 
 class RecordedFiles(PriceFiles):
@@ -138,15 +158,21 @@ class RecordedFiles(PriceFiles):
             .withColumn("unreadable", F.lit(None).cast("string"))
         )
 
-    def records(self, before: int | None = None) -> DataFrame:
-        rows = self.rows if before is None else self.rows.where(F.col("record_no") < before)
-        return spread(rows, *_RECORD_KEY, scan=self._scan)
+    def records(self) -> DataFrame:
+        return spread(self.rows, *_RECORD_KEY, scan=self._scan)
+
+    def leading_records(self, depths: DataFrame) -> DataFrame:
+        # As a constant, the greatest depth lets the scan skip all the rest.
+        greatest = depths.agg(F.max("n_records")).first()[0] or 0
+        leading = self._joined(depths).where(f"record_no < {greatest} AND record_no < n_records")
+        return spread(leading.select(*self.rows.columns), *_RECORD_KEY, scan=self._scan)
 
-    def longer_than(self, n_records: int) -> DataFrame:
-        return self.rows.where(F.col("record_no") >= n_records).select("source_file").distinct()
+    def longer_than(self, depths: DataFrame) -> DataFrame:
+        beyond = self._joined(depths).where("record_no >= n_records")
+        return beyond.select("source_file").distinct()
 
-    def decoded(self) -> AbstractContextManager[Self]:
-        return nullcontext(self)
+    def records_in_runs(self) -> DataFrame | None:
+        return self.rows if lies_in_runs(self.rows, "source_file") else None
 
 
 def downloaded_files(spark: SparkSession, tables: str) -> DownloadedFiles:

@@ -89,6 +89,13 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.repartition(max(tasks, 1))
 
 
+def dealt_out(files: DataFrame, n_tasks: int) -> DataFrame:
+    """A listing in at least ``n_tasks`` tasks, since its small rows stand for large reads."""
+    if "content" in files.columns:
+        return files
+    return files.repartition(max(n_tasks, files.sparkSession.sparkContext.defaultParallelism))
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a folder as a stream. Move each file in only once it is complete."""
     reader = spark.readStream.format("binaryFile").schema(
@@ -113,23 +120,28 @@ def size_bytes(files: DataFrame) -> Column:
     return size.cast("long").alias("size_bytes")
 
 
-def map_files(files: DataFrame, read: RowReader, schema: pa.Schema, *extra: str) -> DataFrame:
+def map_files(
+    files: DataFrame, read: RowReader, schema: pa.Schema, *extra: str, batch: int = _ROWS_PER_BATCH
+) -> DataFrame:
     """The rows that ``read`` yields for each file, given its name, size, bytes and ``extra``."""
     place = "content" if "content" in files.columns else "folder"
-    return map_rows(files.select("file_name", size_bytes(files), place, *extra), read, schema)
+    inputs = files.select("file_name", size_bytes(files), place, *extra)
+    return map_rows(inputs, read, schema, batch)
 
 
-def map_rows(inputs: DataFrame, read: RowReader, schema: pa.Schema) -> DataFrame:
-    """The rows that ``read`` yields for each input row, handed to Spark in small batches."""
+def map_rows(
+    inputs: DataFrame, read: RowReader, schema: pa.Schema, batch: int = _ROWS_PER_BATCH
+) -> DataFrame:
+    """The rows that ``read`` yields for each input row, handed to Spark ``batch`` at a time."""
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
-            for batch in batches
-            for index in range(batch.num_rows)
-            for row in read(batch.slice(index, 1).to_pylist()[0])
+            for given in batches
+            for index in range(given.num_rows)
+            for row in read(given.slice(index, 1).to_pylist()[0])
         )
-        for some in batched(rows, _ROWS_PER_BATCH):
+        for some in batched(rows, batch):
             yield _as_batch(some, schema)
 
     return inputs.mapInArrow(read_batches, from_arrow_schema(schema))
@@ -174,16 +186,23 @@ def digests_with_members(files: DataFrame) -> DataFrame:
 
 
 def archive_contents(files: DataFrame) -> DataFrame:
-    """Each file read as a zip archive: its members, and which of them is the price file."""
+    """Each file read as a zip archive: its members, and which of them is the price file.
+
+    An archive is a ``bad_zip`` unless it opens and its price file unpacks whole.
+    """
 
     def read(file: dict) -> Iterator[tuple]:
         try:
             with open_bytes(file) as stream, open_archive(stream) as archive:
                 names = member_names(archive)
+                if member := price_member(names):
+                    unpacked = archive.open(member)
+                    while unpacked.read(BUFFER_BYTES):
+                        pass
         except zipfile.BadZipFile:
             yield file["file_name"], "bad_zip", None, None, None
             return
-        if member := price_member(names):
+        if member:
             yield file["file_name"], "ok", names, member, archive.getinfo(member).file_size
         else:
             yield file["file_name"], "no_csv_member", names, None, None

@@ -52,7 +52,7 @@ def read_sheet(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFr
     """``columns`` of a CSV file or a folder of CSV parts, and ``row_no``, which rises in order."""
     parts = list_files(spark, path).where(~F.col("file_name").rlike(r"\A[._]"))
     headers = lookup_table(
-        read_leading_records(parts, 1)
+        read_leading_records(parts.withColumn("n_records", F.lit(1)))
         .select("source_file", _positions(F.col("record_text"), columns).alias("positions"))
         .join(parts.selectExpr("file_name AS source_file", "file_no"), "source_file")
     )

@@ -53,12 +53,12 @@ def write_parquet(rows: DataFrame, location: str, *partition_by: str) -> None:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """``rows`` written to a new folder in the shared folder, which is removed after the block."""
     spark = rows.sparkSession
     folder = new_work_folder(spark, "staged")
     try:
-        writer_to(rows, folder).options(**_STAGING).save(format="parquet")
+        writer_to(rows, folder).partitionBy(*partition_by).save(format="parquet", **_STAGING)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
         system, path = _hadoop_path(spark, folder)
@@ -79,11 +79,15 @@ class VersionedFolder:
 
     def versions(self) -> list[str]:
         """The committed versions, oldest first."""
-        system, commits = _hadoop_path(self.spark, f"{self.root}/commits")
-        if not system.exists(commits):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(commits))
-        return sorted(name for name in names if name[0].isdigit())
+        return [name for name in self._names_in("commits") if name[0].isdigit()]
+
+    def tables(self) -> list[str]:
+        """The names of the folders under the root."""
+        return self._names_in("")
+
+    def attempts(self, table: str) -> list[str]:
+        """The versions that have a folder in ``table``, committed or not."""
+        return [name.removeprefix("version=") for name in self._names_in(table)]
 
     def next_number(self) -> int:
         """One more than the number of the newest committed version; 0 if there is none."""
@@ -91,10 +95,10 @@ class VersionedFolder:
         return int(versions[-1].partition("-")[0]) + 1 if versions else 0
 
     @contextmanager
-    def new_version(self, number: int | None = None) -> Iterator[str]:
+    def new_version(self, number: int | None = None, ending: str = "") -> Iterator[str]:
         """A version that no other attempt uses, committed if the block ends without an error."""
         number = self.next_number() if number is None else number
-        version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        version = f"{number:010d}-{uuid.uuid4().hex[:12]}{ending}"
         yield version
         system, marker = _hadoop_path(self.spark, f"{self.root}/commits/{version}")
         system.create(marker, False).close()
@@ -110,3 +114,8 @@ class VersionedFolder:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
         return reader.parquet(*(self.path(table, version) for version in versions))
+
+    def _names_in(self, folder: str) -> list[str]:
+        system, path = _hadoop_path(self.spark, f"{self.root}/{folder}")
+        entries = system.listStatus(path) if system.exists(path) else []
+        return sorted(entry.getPath().getName() for entry in entries)

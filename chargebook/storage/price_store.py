@@ -3,11 +3,14 @@
 Beside its ``prices`` each load stores a small ``ledger``: a row for every file that it attempted,
 and the number of prices that it stored per file and payer. A file that is loaded again is replaced
 because readers take its newest load; no stored data is changed.
+
+A compaction is a load of all current rows. It begins a new data folder, to which later loads are
+added, and from then on the store does not look at anything older.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
@@ -16,7 +19,10 @@ from chargebook.operators.joins import Measured
 from chargebook.schema import TIDY_COLUMNS, TIDY_SCHEMA
 from chargebook.session import temporary_settings
 from chargebook.storage.folders import VersionedFolder, exists, write_parquet
+from chargebook.storage.run_reports import RunReports
 
+# How the version of a compaction ends.
+_COMPACTED = "-compacted"
 # Folders are named by a hash because file names can hold any character.
 _FILE_ID = "xxhash64(source_file)"
 _PRICES = StructType([*TIDY_SCHEMA.fields]).add("file_id", "long")
@@ -49,9 +55,14 @@ class Load:
     def __add__(self, other: "Load") -> "Load":
         return Load(self.n_rows + other.n_rows, self.ledger.unionByName(other.ledger))
 
-    def files(self) -> DataFrame:
-        """Each ``source_file`` with its ``n_rows``, ``failure`` and ``unknown_columns``."""
-        return _outcomes(self.ledger).drop("version")
+    def files(self, *more: Column) -> DataFrame:
+        """Each ``source_file`` with ``n_rows``, ``failure``, ``unknown_columns`` and ``more``."""
+        return self.ledger.groupBy("source_file").agg(
+            F.expr("nvl(sum(n_rows), 0) AS n_rows"),
+            F.expr("if(sum(n_rows) > 0, NULL, nvl(max(failure), 'no_prices')) AS failure"),
+            F.first("unknown_columns", ignorenulls=True).alias("unknown_columns"),
+            *more,
+        )
 
     def failures(self) -> DataFrame:
         """``source_file`` and ``failure`` of the files that gave no price."""
@@ -68,7 +79,8 @@ class PriceStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self._spark = spark
+        self.reports = RunReports(spark, f"{root}/reports")
+        self.spark = spark
         self._folder = VersionedFolder(spark, root)
         self._last_listing: tuple[list[str], DataFrame] | None = None
 
@@ -85,11 +97,45 @@ class PriceStore:
         ``unknown_columns``. Those without a price are recorded as failed and keep their old rows.
         Prices that already lie in runs by file can be written ``in_place``, without a shuffle.
         """
+        return self._add(prices, attempted, in_place)
+
+    def compact(self) -> list[str]:
+        """Give the table a ``data_folder`` that holds its current rows and nothing else.
+
+        The rows are copied, so a stop at any point loses none. Nothing is deleted: the result names
+        the older data folders, which are no longer part of the table.
+        """
+        loads = self._loads()
+        if not loads:
+            raise JobError(f"No prices are stored at {self.root}. Parse some price files first.")
+        if len(self._folder.attempts(_data_table(loads))) > 1:
+            self._add(self.read(), None, in_place=True, ending=_COMPACTED)
+        tables = set(self._folder.tables()) - {_data_table(self._loads())}
+        return sorted(f"{self._folder.root}/{name}" for name in tables if name.startswith("prices"))
+
+    def data_folder(self) -> str:
+        """The folder of all Parquet files of prices. After ``compact`` any reader may take them."""
+        return f"{self._folder.root}/{_data_table(self._loads())}"
+
+    def read(self) -> DataFrame:
+        """The tidy table: for each source file, the rows of the newest load that gave it any."""
+        loads = self._loads()
+        read = self._newest_prices if len(loads) > 1 else self._prices
+        return read(_data_table(loads), loads).select(*TIDY_COLUMNS)
+
+    def stored_files(self) -> DataFrame:
+        """The ``source_file`` of each file that has rows, found without reading any price."""
+        return self._stored(self._loads()).select("source_file").distinct()
+
+    def _add(
+        self, prices: DataFrame, attempted: DataFrame | None, in_place: bool, ending: str = ""
+    ) -> Load:
         total = Observation()
-        with self._folder.new_version() as version:
-            self._write_by_file(prices.select(*TIDY_COLUMNS), version, in_place)
+        with self._folder.new_version(ending=ending) as version:
+            table = _data_table(_since_compaction([*self._loads(), version]))
+            _write_by_file(prices, self._folder.path(table, version), in_place)
             ledger = (
-                self._prices([version])
+                self._prices(table, [version])
                 .groupBy("source_file", "payer_name")
                 .agg(F.count("*").alias("n_rows"))
             )
@@ -100,29 +146,13 @@ class PriceStore:
             write_parquet(ledger, self._folder.path("ledger", version))
         return Load(total.get["n_rows"], self._folder.read("ledger", _LEDGER, [version]))
 
-    def read(self) -> DataFrame:
-        """The tidy table: for each source file, the rows of the newest load that gave it any."""
-        versions = self._folder.versions()
-        prices = self._newest_prices(versions) if len(versions) > 1 else self._prices(versions)
-        return prices.select(*TIDY_COLUMNS)
-
-    def history(self) -> DataFrame:
-        """Every attempt to load a file, as in ``Load.files``, with the ``version`` of the load."""
-        return _outcomes(self._folder.read("ledger", _LEDGER, self._folder.versions()))
-
-    def stored_files(self) -> DataFrame:
-        """The ``source_file`` of each file that has rows, found without reading any price."""
-        return self._stored(self._folder.versions()).select("source_file").distinct()
-
     def _stored(self, versions: list[str]) -> DataFrame:
         return self._folder.read("ledger", _LEDGER, versions).where("n_rows > 0")
 
-    def _write_by_file(self, prices: DataFrame, version: str, in_place: bool) -> None:
-        by_file = (prices if in_place else gathered(prices)).withColumn("file_id", F.expr(_FILE_ID))
-        with temporary_settings(prices.sparkSession, _WHILE_WRITING):
-            write_parquet(by_file, self._folder.path("prices", version), "file_id")
+    def _loads(self) -> list[str]:
+        return _since_compaction(self._folder.versions())
 
-    def _newest_prices(self, versions: list[str]) -> DataFrame:
+    def _newest_prices(self, table: str, versions: list[str]) -> DataFrame:
         """Loads that are wholly replaced are not listed, and replaced folders are not opened."""
         newest = F.max("version").over(Window.partitionBy("source_file"))
         loaded = self._stored(versions).select("source_file", "version").distinct()
@@ -134,7 +164,7 @@ class PriceStore:
             .drop("is_used")
             .collect()
         )
-        prices = self._prices(sorted(is_whole))
+        prices = self._prices(table, sorted(is_whole))
         if all(is_whole.values()):
             return prices
         current = copies.where("version = newest").for_join()
@@ -142,22 +172,31 @@ class PriceStore:
         located = prices.withColumn("folder", F.xxhash64("version", "file_id"))
         return located.join(folders, ["folder", "source_file"], "left_semi")
 
-    def _prices(self, versions: list[str]) -> DataFrame:
+    def _prices(self, table: str, versions: list[str]) -> DataFrame:
         """There is a folder per source file, so list them with a task per core, and only once."""
         if self._last_listing is None or self._last_listing[0] != versions:
-            cores = str(self._spark.sparkContext.defaultParallelism)
+            cores = str(self.spark.sparkContext.defaultParallelism)
             setting = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-            with temporary_settings(self._spark, setting):
-                self._last_listing = versions, self._folder.read("prices", _PRICES, versions)
+            with temporary_settings(self.spark, setting):
+                self._last_listing = versions, self._folder.read(table, _PRICES, versions)
         return self._last_listing[1]
 
 
-def _outcomes(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("source_file", "version").agg(
-        F.expr("nvl(sum(n_rows), 0) AS n_rows"),
-        F.expr("if(sum(n_rows) > 0, NULL, nvl(max(failure), 'no_prices')) AS failure"),
-        F.first("unknown_columns", ignorenulls=True).alias("unknown_columns"),
-    )
+def _write_by_file(prices: DataFrame, folder: str, in_place: bool) -> None:
+    prices = prices.select(*TIDY_COLUMNS)
+    by_file = (prices if in_place else gathered(prices)).withColumn("file_id", F.expr(_FILE_ID))
+    with temporary_settings(prices.sparkSession, _WHILE_WRITING):
+        write_parquet(by_file, folder, "file_id")
+
+
+def _since_compaction(versions: list[str]) -> list[str]:
+    compactions = (place for place, version in enumerate(versions) if version.endswith(_COMPACTED))
+    return versions[max(compactions, default=0) :]
+
+
+def _data_table(loads: list[str]) -> str:
+    """The name of the data folder, given the loads since the last compaction."""
+    return f"prices-{loads[0]}" if loads and loads[0].endswith(_COMPACTED) else "prices"
 
 
 def read_prices(spark: SparkSession, location: str) -> DataFrame:

@@ -11,11 +11,14 @@ from chargebook.functions.text import is_filled
 from chargebook.plans.parse import parse_files
 from chargebook.sources.price_files import DownloadedFiles
 from chargebook.storage.price_store import PriceStore
-from chargebook.streaming.tables import AppendTable, first_sightings, run_stream
+from chargebook.streaming.tables import TotalsTable, first_sightings, run_stream
 
 
-def request_log(responses: DataFrame, root: str) -> AppendTable:
-    """The outcome of each pointer request, once however often its response is delivered."""
+def daily_outcomes(responses: DataFrame, root: str) -> TotalsTable:
+    """Responses and distinct sites per UTC day and outcome, however often each is delivered.
+
+    A response is sighted once as itself and once as its site, and only first sightings are added.
+    """
     status = F.col("status")
     outcome = (
         F.when(status.isNull(), "error")
@@ -23,16 +26,21 @@ def request_log(responses: DataFrame, root: str) -> AppendTable:
         .when(is_filled("body"), "answered")
         .otherwise("empty")
     )
-    requests = responses.select("response_id", "domain", "fetched_at", outcome.alias("outcome"))
-    return AppendTable(first_sightings(requests), root)
-
-
-def daily_outcomes(requests: DataFrame) -> DataFrame:
-    """Responses and distinct sites per UTC day and outcome, from the rows of a ``request_log``."""
-    return requests.groupBy(utc_day("fetched_at").alias("fetched_day"), "outcome").agg(
-        F.count("*").alias("n_responses"),
-        F.count_distinct("domain").alias("n_domains"),
-        F.max("fetched_at").alias("last_fetched_at"),
+    sightings = responses.select(
+        utc_day("fetched_at").alias("fetched_day"),
+        outcome.alias("outcome"),
+        F.expr(
+            """stack(2, string(response_id), 1L, 0L, fetched_at, domain, 0L, 1L, NULL)
+            AS (sighted, n_responses, n_domains, last_fetched_at)"""
+        ),
+    )
+    return TotalsTable(
+        first_sightings(sightings),
+        root,
+        ["fetched_day", "outcome"],
+        n_responses=F.sum("n_responses"),
+        n_domains=F.sum("n_domains"),
+        last_fetched_at=F.max("last_fetched_at"),
     )
 
 

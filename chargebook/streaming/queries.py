@@ -6,24 +6,27 @@ Each function takes the folder that holds the input tables and returns one resul
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargebook.functions.payers import BUILT_IN, PayerVocabulary
 from chargebook.session import new_work_folder
 from chargebook.sources.tables import read_table, stream_table
 from chargebook.storage.price_store import PriceStore
 from chargebook.streaming import arrivals, tall_feed
 
 
-def stream_parse_files(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+def stream_parse_files(
+    spark: SparkSession, tables: str, root: str | None = None, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """The tidy table stored from downloads as they land."""
     store = PriceStore(spark, root or new_work_folder(spark, "charges"))
-    arrivals.parse_arriving_files(stream_table(spark, tables, "raw_files"), store)
+    arriving = stream_table(spark, tables, "raw_files")
+    arrivals.parse_arriving_files(arriving, store, rules=payers.rules)
     return store.read()
 
 
 def stream_discovery_health(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Outcomes of pointer requests per day."""
     root = root or new_work_folder(spark, "requests")
-    requests = arrivals.request_log(stream_table(spark, tables, "pointer_responses"), root)
-    return arrivals.daily_outcomes(requests.update())
+    return arrivals.daily_outcomes(stream_table(spark, tables, "pointer_responses"), root).update()
 
 
 def stream_hospital_wide_dedup(
@@ -35,10 +38,13 @@ def stream_hospital_wide_dedup(
     return tall_feed.distinct_hospital_wide_prices(rows, root).update()
 
 
-def stream_hospital_totals(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+def stream_hospital_totals(
+    spark: SparkSession, tables: str, root: str | None = None, payers: PayerVocabulary = BUILT_IN
+) -> DataFrame:
     """Rows received per hospital and day, and how many of them are usable."""
     root = root or new_work_folder(spark, "totals")
-    return tall_feed.daily_totals(stream_table(spark, tables, "tall_rows"), root).update()
+    rows = stream_table(spark, tables, "tall_rows")
+    return tall_feed.daily_totals(rows, root, payers.rules).update()
 
 
 def stream_current_rates(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:

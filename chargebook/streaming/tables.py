@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.session import temporary_settings
@@ -51,7 +51,7 @@ class AppendTable:
     """All rows that the stream ``changes`` has emitted, stored under ``root`` batch by batch."""
 
     def __init__(self, changes: DataFrame, root: str):
-        self._changes = changes
+        self._changes, self._schema = changes, changes.schema
         self._folder = VersionedFolder(changes.sparkSession, root)
 
     def update(self, interval: str | None = None) -> DataFrame:
@@ -73,12 +73,24 @@ class AppendTable:
         return self._read(self._folder.versions()).drop("version")
 
     def _read(self, versions: Sequence[str]) -> DataFrame:
-        return self._folder.read("rows", self._changes.schema, versions)
+        return self._folder.read("rows", self._schema, versions)
 
     def _to_store(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return batch
 
 
+class DerivedTable(AppendTable):
+    """All rows that ``derive`` has made of the batches, for work that depends on what one holds."""
+
+    def __init__(self, changes: DataFrame, root: str, derive: Callable[[DataFrame], DataFrame]):
+        super().__init__(changes, root)
+        self._derive = derive
+        self._schema = derive(self._read([]).drop("version")).schema
+
+    def _to_store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self._derive(batch)
+
+
 class UpsertTable(AppendTable):
     """The last row that ``changes`` has emitted for each value of ``keys``.
 
@@ -113,3 +125,17 @@ class UpsertTable(AppendTable):
         values = [name for name in self._changes.columns if name not in self._keys]
         newest = rows.groupBy(*self._keys).agg(F.max_by(F.struct(*values), "version").alias("row"))
         return newest.select(*self._keys, "row.*").select(*self._changes.columns)
+
+
+class TotalsTable(UpsertTable):
+    """Running ``totals`` by ``keys``: aggregates that combine stored and new values of a column."""
+
+    def __init__(self, changes: DataFrame, root: str, keys: Sequence[str], **totals: Column):
+        super().__init__(changes.select(*keys, *totals), root, keys)
+        self._totals = [total.alias(name) for name, total in totals.items()]
+
+    def _to_store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        new = batch.withColumn("is_new", F.lit(True))
+        both = new.unionByName(self.read(), allowMissingColumns=True).groupBy(*self._keys)
+        changed = both.agg(*self._totals, F.expr("any(is_new) AS is_new")).where("is_new")
+        return super()._to_store(changed.drop("is_new"), batch_id)

@@ -94,14 +94,18 @@ def raw_files(spark, files: dict[str, str | bytes]):
     return table(spark, "raw_files", file_rows(files))
 
 
-def records(spark, files: dict[str, str]):
+def record_rows(files: dict[str, str]) -> list[dict]:
     """The lines of each file as rows of ``mrf_records``, last line first."""
     rows = [
         {"source_file": name, "record_no": number, "record_text": line}
         for name, text in files.items()
         for number, line in enumerate(text.splitlines())
     ]
-    return table(spark, "mrf_records", rows[::-1])
+    return rows[::-1]
+
+
+def records(spark, files: dict[str, str]):
+    return table(spark, "mrf_records", record_rows(files))
 
 
 def download_folder(folder, files: dict[str, str | bytes]) -> str:
@@ -135,3 +139,15 @@ def evaluate(spark, function, values: list, kind: str = "string") -> list:
     """A column function applied to each of ``values``."""
     rows = spark.createDataFrame(list(enumerate(values)), f"number int, value {kind}")
     return [row[1] for row in sorted(rows.select("number", function(rows["value"])).collect())]
+
+
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them any job has read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads

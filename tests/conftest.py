@@ -1,10 +1,14 @@
 """The Spark session and the input tables that tests share."""
 
 import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chargebook.session import CHECKPOINT_SETTING, build_session, single_machine
+from tests.building import land
+from tests.comparing import executed_plan
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +58,30 @@ def no_automatic_broadcasts(setting):
     """Make Spark treat every table as large, before and during execution."""
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def checked_plans(spark, monkeypatch):
+    """Check the plan of every frame that is checkpointed or written; call it for any other."""
+
+    def check(rows):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(rows))
+        return rows
+
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(check(rows)))
+    monkeypatch.setattr(frames, "write", property(lambda rows: DataFrameWriter(check(rows))))
+    return check
+
+
+@pytest.fixture
+def run_on(spark, tmp_path):
+    """Run a named query on tables that are given as lists of rows."""
+
+    def run(query, **tables):
+        for name, rows in tables.items():
+            land(spark, tmp_path, name, rows)
+        return query(spark, str(tmp_path))
+
+    return run

@@ -2,16 +2,16 @@
 
 import importlib
 import importlib.util
-import re
 
 import pytest
+from pyspark.sql import DataFrame
 
 from chargebook.catalog import named_queries
 from chargebook.operators.joins import BROADCAST_SETTING
 from chargebook.operators.quantiles import GROUP_LIMIT_SETTING
 from chargebook.sources.tables import SCHEMAS
 from tests.building import land
-from tests.comparing import assert_same_rows, executed_plan, run_duckdb
+from tests.comparing import assert_same_rows, run_duckdb
 
 QUERIES = named_queries()
 
@@ -23,28 +23,28 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-def assert_agrees(spark, tables: str, name: str) -> None:
+def assert_agrees(spark, tables: str, name: str) -> DataFrame:
     expected = run_duckdb(statement_of(name), tables)
     actual = QUERIES[name](spark, tables)
     assert actual.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(actual, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(actual))
+    return actual
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_agrees_with_sql(spark, tables, name):
-    assert_agrees(spark, tables, name)
+def test_query_agrees_with_sql(spark, tables, checked_plans, name):
+    checked_plans(assert_agrees(spark, tables, name))
 
 
 @pytest.mark.parametrize(
     "name", ["payer_price_index", "payer_price_dispersion", "hospital_report", "tall_file_prices"]
 )
 @pytest.mark.usefixtures("no_automatic_broadcasts")
-def test_plans_for_huge_inputs_give_the_same_rows(spark, small_tables, setting, name):
+def test_plans_for_huge_inputs_agree_too(spark, small_tables, setting, checked_plans, name):
     setting(GROUP_LIMIT_SETTING, 16)
     setting(BROADCAST_SETTING, -1)
-    assert_agrees(spark, small_tables, name)
+    checked_plans(assert_agrees(spark, small_tables, name))
 
 
 @pytest.mark.parametrize("name", ["charges_totals", "fetch_status", "parse_incremental"])

@@ -97,6 +97,31 @@ def test_grown_rules_are_applied_to_stored_prices(spark, run, store, tmp_path):
     assert payers == {None, "Cigna", "Birch Group"}
 
 
+def test_history_shows_every_file_and_the_unrecognised_payers(run, store):
+    lines = [line.split("\t")[1:4] for line in run("history", "--store", store).splitlines()]
+    assert lines[1:] == [
+        [".hidden.csv", "ignored", ""],
+        ["00-1234567_wide.csv", "parsed", ""],
+        ["broken.zip", "failed", "bad_zip"],
+        ["tall (1).zip", "parsed", ""],
+    ]
+    assert "1\tBirch Mutual\t6" in run("history", "--store", store, "--payers")
+
+
+def test_compact_names_the_folder_for_plain_readers(run, store, caplog):
+    assert "tall (1).zip" in run("compact", "--store", store)
+    assert f"{store}/prices holds just the current prices" in caplog.text
+
+
+def test_named_queries_take_payer_rules_and_noise_words(spark, run, tmp_path):
+    rule = {"name": "Birch Trust Group", "words": ["bt"]}
+    (tmp_path / "rules.json").write_text(json.dumps({"rules": [rule], "noise_words": ["trust"]}))
+    land(spark, tmp_path, "tall_rows", [{"payer_name": "BT gold"}])
+    options = ("--tables", tmp_path, "--payer-rules", tmp_path / "rules.json")
+    assert "birch group" in run("run", "payer_join_keys", *options)
+    assert "applies no payer rules" in run("run", "money_values", *options, status=1)
+
+
 def test_validate_writes_offending_rows_aside(spark, run, tmp_path):
     rows = [{"rate_dollar": -1.0, "hospital_ein": "1"}, {"rate_percent": 5.0, "payer_name": "A"}]
     land(spark, tmp_path, "charges", rows)
@@ -141,10 +166,16 @@ def test_a_repeated_refresh_ends_with_the_same_summary(spark, run, raw, tmp_path
     land(spark, tmp_path, "pointer_responses", [{"body": pointer_file}])
     responses = tmp_path / "pointer_responses.parquet"
     inputs = ("--sites", tmp_path / "sites.csv", "--responses", responses)
+    (tmp_path / "rules.json").write_text('[{"name": "Birch Group", "words": ["birch"]}]')
+    inputs += ("--payer-rules", tmp_path / "rules.json")
     for attempt in ("first", "second"):
         run("refresh", raw, *inputs, "--out", tmp_path / "run", "--csv", tmp_path / attempt)
         assert read_csv_parts(tmp_path / attempt)[1] == [["2", "2", "1", "2", "1", "21", "2", "21"]]
 
+    stored = read_prices(spark, str(tmp_path / "run/charges")).collect()
+    _, sampled = read_csv_parts(max((tmp_path / "run/sample/editions").iterdir()))
+    assert {row[7] or None for row in stored + sampled} == {None, "Cigna", "Birch Group"}
+
     _, rows = read_csv_parts(max((tmp_path / "run/registry/editions").iterdir()))
     fetched = dict(zip(REGISTRY_COLUMNS, rows[0]))
     assert fetched["system"] == "Alder Group"

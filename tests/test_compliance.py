@@ -4,30 +4,36 @@ import json
 from datetime import date
 
 from chargebook.quality.compliance import FILE_REQUIREMENTS, POINTER_REQUIREMENTS, verdicts
-from tests.building import as_bytes, records, table, zipped
+from chargebook.quality.conformance import file_conformance
+from tests.building import as_bytes, raw_files, records, table, zipped
+from tests.comparing import assert_same_rows
 
 FAULTLESS = """\
 hospital_name,last_updated_on,version
 Alder,2026-01-05,3.0.0
 description,code|1,payer_name,standard_charge|gross,standard_charge|discounted_cash,\
-standard_charge|min,standard_charge|max,standard_charge|negotiated_dollar,\
+standard_charge|min,standard_charge|max,standard_charge|negotiated_percentage,\
 median_amount,10th_percentile,90th_percentile,count
 Visit,1,Birch,100,77,50,90,60,60,55,65,20
 """
 
 _PAYER = {"payer_name": "Birch", "standard_charge_percentage": 60, "median_amount": 60}
+_PAYER |= {"10th_percentile": 55, "90th_percentile": 65, "count": "20"}
 _CHARGE = {"gross_charge": 100, "discounted_cash": 77, "minimum": 50, "maximum": 90}
 _ITEM = {
     "code_information": [{"code": "1"}],
     "standard_charges": [_CHARGE | {"payers_information": [_PAYER]}],
 }
 _FACTS = {"hospital_name": "Alder", "last_updated_on": "2026-01-05", "version": "3.0"}
+FAULTLESS_JSON = json.dumps(_FACTS | {"standard_charge_information": [_ITEM]})
 
 # Each hospital's file, with the requirements that it fails.
 FILES = {
     "faultless.csv": (FAULTLESS, []),
     "zipped.zip": (zipped({"a.csv": FAULTLESS}), []),
-    "json.json": (json.dumps(_FACTS | {"standard_charge_information": [_ITEM]}), []),
+    "json.json": (FAULTLESS_JSON, []),
+    "no_statistics.csv": (FAULTLESS.replace("60,55,65,20", ",,,"), ["has_allowed_amounts"]),
+    "no_statistics.json": (FAULTLESS_JSON.replace("55", "null"), ["has_allowed_amounts"]),
     "stale.csv": (FAULTLESS.replace("2026-01-05", "2025-09-29"), ["updated_within_year"]),
     "old_template.csv": (
         FAULTLESS.replace("3.0.0", "2.2.0").replace(",count", ""),
@@ -89,3 +95,73 @@ def test_verdicts(spark):
     }
     assert rows["refuses.csv"].unverified == list(POINTER_REQUIREMENTS)
     assert rows["unfetched.csv"].unverified == list(FILE_REQUIREMENTS)
+
+
+def test_namesakes_get_a_verdict_each_and_names_are_judged_on_the_url(spark):
+    urls = {
+        "a.example": f"https://a.example/001234567_{'long%20' * 40}standardcharges.csv?v=2",
+        "b.example": "https://b.example/prices.csv",
+        "c.example": "https://c.example/download.aspx?id=7",
+    }
+    saved_as = dict(zip(urls, ("cut.csv", file_name("b.csv"), "c.csv")))
+    sites = [{"domain": domain, "mrf_url": link} for domain, link in urls.items()]
+    downloads = [
+        site | {"file_name": saved_as[site["domain"]], "content": FAULTLESS.encode()}
+        for site in sites
+    ]
+    result = verdicts(
+        table(spark, "source_registry", [site | {"hospital_name": "Memorial"} for site in sites]),
+        table(spark, "pointer_responses", [s | {"body": f"mrf: {s['mrf_url']}"} for s in sites]),
+        table(spark, "raw_files", downloads),
+        records(spark, {}),
+        today=date(2026, 9, 30),
+    )
+    assert_same_rows(
+        result.select("domain", "verdict", "follows_naming_rule"),
+        zip(urls, ("compliant", "non_compliant", "undetermined"), (True, False, None)),
+    )
+
+
+def test_formulas_need_their_statistics_by_one_rule_in_all_formats(spark):
+    # Dollars, percent, algorithm, median, 10th and 90th percentile, count. The first two are no
+    # formulas, the next two are complete, and the last three lack something.
+    contracts = [
+        ("9", "50", "", "", "", "", ""),
+        ("", "N/A", " ", "", "", "", ""),
+        ("", "50%", "", "$5", "4", "6", "1 through 10"),
+        ("N/A", "", "lesser of", "", "", "", " 0"),
+        ("", "50", "", "5", "4", "6", ""),
+        ("", "50", "", "5", "N/A", "6", "12"),
+        ("", "", "lesser of", "", "", "", ""),
+    ]
+    statistics = ["median_amount", "10th_percentile", "90th_percentile", "count"]
+    kinds = ("dollar", "percentage", "algorithm")
+    tall = [f"standard_charge|negotiated_{kind}" for kind in kinds] + statistics
+    wide = [f"standard_charge|A|B|negotiated_{kind}" for kind in kinds]
+    wide += [f"{name}|A|B" for name in statistics]
+    fields = [f"standard_charge_{kind}" for kind in kinds] + statistics
+
+    def as_csv(last_column: str, header: list[str]) -> str:
+        rows = [("Visit", "1", *cells, "A") for cells in contracts]
+        return "\n".join(map(",".join, [("description", "code|1", *header, last_column), *rows]))
+
+    entries = [dict(zip(fields, cells), payer_name="A") for cells in contracts]
+    charges = [{"payers_information": [*entries, {fields[1]: 5}]}, {}]
+    item = {"code_information": [{"code": "1"}], "standard_charges": charges}
+    downloads = {
+        "tall.csv": as_csv("payer_name", tall) + "\nNo payer,1,,50",
+        "a.json": json.dumps(_FACTS | {"standard_charge_information": [item]}),
+        "broken.json": "{",
+        "ignored.xlsx": "",
+    }
+    large = records(spark, {"wide.csv": as_csv("notes", wide), "empty.csv": "description,code"})
+    assert_same_rows(
+        file_conformance(raw_files(spark, downloads), large, date(2026, 9, 30)),
+        [
+            ("raw_files", "tall.csv", True, False, False, False, 5, 3, False),
+            ("raw_files", "a.json", True, True, True, True, 5, 3, False),
+            ("mrf_records", "wide.csv", True, False, False, False, 5, 3, False),
+            ("raw_files", "broken.json", False, *[None] * 6),
+            ("mrf_records", "empty.csv", False, *[None] * 6),
+        ],
+    )

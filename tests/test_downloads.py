@@ -159,6 +159,21 @@ def test_every_accepted_file_gives_prices_or_a_failure(spark, tables, accepted,
     assert_same_rows(parsing.parse_failures(spark, tables).drop("reason"), expected)
 
 
+def test_run_history(spark, tables, downloads, decoded):
+    sql = f"SELECT source_file, count(*) FROM ({plans_sql.PARSE_LARGE_FILES}) GROUP BY ALL"
+    n_prices = dict(as_rows(run_duckdb(sql, decoded)))
+    stored, expected = set(by_name("FROM charges", tables, "source_file")), []
+    for run_no, (name, file) in product((1, 2), downloads.items()):
+        if file["accepted"] and name in n_prices.keys() - stored:
+            expected.append((run_no, name, "parsed", n_prices[name]))
+            stored.add(name)
+        else:
+            outcome = "skipped" if name in stored else "failed"
+            expected.append((run_no, name, outcome if file["accepted"] else "ignored", 0))
+    history = plans.parse_run_history(spark, tables)
+    assert_same_rows(history.select("run_no", "file_name", "outcome", "n_rows"), expected)
+
+
 def is_included(row: dict) -> bool:
     return row["include"].strip().lower() in ("yes", "y", "true", "1")
 

@@ -6,7 +6,7 @@ import pytest
 
 from chargebook.errors import JobError
 from chargebook.functions import dates, files, money, payers, text, vocabulary
-from chargebook.functions.descriptions import word_stems
+from chargebook.functions.descriptions import description_words
 from chargebook.functions.json_text import parse_document
 from chargebook.functions.keys import fingerprint
 from chargebook.functions.vocabulary import fold
@@ -103,6 +103,7 @@ def test_the_first_payer_rule_that_matches_wins(spark):
         "BlueChoice HMO": "CareFirst BlueCross BlueShield",
         "UHC Medicare": "UnitedHealthcare",
         "Medicaid (Aetna)": "Aetna",
+        "Maryland PhysiciansCare": "Medicaid",
         "United Dental": None,
         "Aetnaé": None,
         "aetna_2": None,
@@ -117,15 +118,27 @@ def test_the_first_payer_rule_that_matches_wins(spark):
 
 def test_payer_rules_can_be_added_as_json(spark):
     written = '[{"name": "Birch", "phrases": ["b.m. (trust)"], "words": ["BM"]}]'
-    added = payers.rules_from_json(written)
+    added = payers.vocabulary_from_json(written).rules
     cases = {"B.M.(Trust)": "Birch", "bxmx trust": None, "bm gold": "Birch", "BIRCH": "Birch"}
     assert_maps(spark, lambda name: payers.recognised_payer(fold(name), added), cases)
 
 
-@pytest.mark.parametrize("rules", ["[", '[{"words": []}]', '[{"name": "A", "words": "a"}]'])
+def test_added_rules_come_after_the_built_in_ones_unless_marked_first(spark):
+    rules = payers.vocabulary_from_json(
+        """{"rules": [{"name": "Birch", "words": ["birch"]},
+            {"name": "Parent", "words": ["cedar", "aetna"], "first": true}]}"""
+    ).rules
+    cases = {"Birch Medicare": "Medicare", "Cedar Medicare": "Parent", "Aetna": "Parent"}
+    assert_maps(spark, lambda name: payers.recognised_payer(fold(name), rules), cases)
+
+
+@pytest.mark.parametrize(
+    "rules",
+    ["[", "7", '[{"words": []}]', '[{"name": "A", "words": "a"}]', '{"noise_words": "a"}'],
+)
 def test_faulty_payer_rules_stop_the_job(rules):
     with pytest.raises(JobError):
-        payers.rules_from_json(rules)
+        payers.vocabulary_from_json(rules)
 
 
 def test_join_keys_lose_case_punctuation_and_corporate_words(spark):
@@ -133,6 +146,7 @@ def test_join_keys_lose_case_punctuation_and_corporate_words(spark):
         "Birch & Sons Health Plans, Inc.": "birch sons",
         "Zinc HealthPlan": "zinc",
         "Santé MD": "sant",
+        "Birch of Maryland": "birch",
         "Inc. LLC": None,
     }
     assert_maps(spark, payers.payer_key, cases)
@@ -168,9 +182,14 @@ def test_only_one_whole_json_value_is_a_document(spark):
     assert_maps(spark, lambda json: parse_document(json, "array<string>"), cases)
 
 
-def test_abbreviated_and_full_descriptions_have_the_same_stems(spark):
-    stems = ["SONOG", "HIP", "0.9", "ML"]
-    assert_maps(spark, word_stems, {"Sonogram hip, 0.9mL": stems, "HB SONOG HIP 0.9 ML": stems})
+def test_descriptions_keep_whole_words_and_what_is_denied(spark):
+    cases = {
+        "Sonogram hip, 0.9mL": ["SONOGRAM", "HIP", "0.9", "ML"],
+        "HB CT HIP W/ & W/O DYE": ["CT", "HIP", "WITH", "¬DYE"],
+        "CT hip w/wo dye": ["CT", "HIP", "WITH", "¬DYE"],
+        "Non-sterile swab no. 2": ["¬STERILE", "SWAB", "NO", "2"],
+    }
+    assert_maps(spark, description_words, cases)
 
 
 def test_fingerprints_tell_apart_what_plain_hashes_confuse(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chargebook.operators.components import connected_components
 from chargebook.operators.joins import BROADCAST_SETTING, attach, lookup_table, tiled_join
 from chargebook.operators.partitions import lies_in_runs, spread
-from chargebook.operators.portions import portions
+from chargebook.operators.portions import in_portions, portion_ends
 from chargebook.operators.quantiles import (
     GROUP_LIMIT_SETTING,
     DistinctCount,
@@ -164,5 +164,5 @@ def test_only_inputs_with_few_splits_are_spread(spark):
 @pytest.mark.parametrize(("n_rows", "sizes"), [(0, [0]), (3, [3]), (7, [3, 3, 1])])
 def test_portions_cover_every_row_once(spark, n_rows, sizes):
     rows = spark.range(n_rows)
-    ranges = portions(rows, "id", n_rows, size=3)
-    assert [rows.where(keys.contains("id")).count() for keys in ranges] == sizes
+    with in_portions(rows, "id", portion_ends(rows, "id", n_rows, size=3)) as portions:
+        assert [portion.count() for portion in portions] == sizes

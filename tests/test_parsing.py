@@ -6,6 +6,7 @@ from operator import attrgetter
 import pytest
 
 from chargebook.functions.payers import PAYER_RULES
+from chargebook.parsing import sampling
 from chargebook.parsing.allowed_amounts import allowed_amounts_in_files
 from chargebook.parsing.columns import wide_columns
 from chargebook.parsing.layouts import describe_files, layout_summary
@@ -196,6 +197,20 @@ def test_a_sample_reads_on_through_sparse_files_and_across_files(spark):
     assert_same_rows(sample.select("position", "rate_dollar"), [(1, 1.0), (2, 2.0), (3, 3.0)])
 
 
+def test_a_sample_takes_few_records_of_a_wide_file_and_none_of_the_next(spark, monkeypatch):
+    header = "description,code|1," + ",".join(f"standard_charge|P{n}|Plan" for n in range(50))
+    text = f"hospital_name\nAlder\n{header}\n" + ("Visit,1" + ",9" * 50 + "\n") * 300
+    files, taken = RecordedFiles(records(spark, {"a.csv": text, "b.csv": text})), []
+
+    def noting_unpivot(some_records, maps):
+        taken.extend(row.source_file for row in some_records.collect())
+        return unpivot(some_records, maps)
+
+    monkeypatch.setattr(sampling, "unpivot", noting_unpivot)
+    assert first_prices(files, map_columns(files), per_hospital=100).count() == 100
+    assert taken == ["a.csv"] * 11
+
+
 def test_wide_files_are_unpivoted_without_python_sorting_or_splitting_twice(spark, small_tables):
     plan = executed_plan(file_prices(recorded_files(spark, small_tables), "wide"))
     assert plan.count("split(record_text") == 1

@@ -10,14 +10,15 @@ from pyspark import TaskContext
 from chargebook.errors import JobError
 from chargebook.parsing.unpivot import map_columns
 from chargebook.plans import parse
-from chargebook.plans.parse import parse_files, store_mapped_files, unrecognised_payers
+from chargebook.plans.history import run_history, unrecognised_payers
+from chargebook.plans.parse import parse_files, parse_json_files, store_mapped_files
 from chargebook.plans.reporting import run_sql
 from chargebook.schema import TIDY_COLUMNS
 from chargebook.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
-from chargebook.sources.price_files import RecordedFiles, recorded_files
+from chargebook.sources.price_files import DownloadedFiles, RecordedFiles, recorded_files
 from chargebook.storage import price_store
 from chargebook.storage.price_store import PriceStore, read_prices
-from tests.building import TALL_FILE, WIDE_FILE, records, table
+from tests.building import TALL_FILE, WIDE_FILE, counting_reads, raw_files, records, table
 from tests.comparing import assert_same_rows, executed_plan
 
 
@@ -29,6 +30,14 @@ def prices_of(spark, *names: str):
     return table(spark, "charges", [{"source_file": name} for name in names])
 
 
+def stopping_after(step):
+    def step_and_stop(*arguments, **options):
+        step(*arguments, **options)
+        raise KeyboardInterrupt
+
+    return step_and_stop
+
+
 def test_each_source_file_gets_zstd_parquet_files_of_its_own(spark, tmp_path):
     names = ("a.csv", "A.csv", "a.zip", "", "007", "é/=%:[*", "x" * 400)
     store = PriceStore(spark, str(tmp_path))
@@ -90,7 +99,7 @@ def test_new_files_are_added_and_failed_ones_tried_again(spark, tmp_path):
         load.files(),
         [("new.csv", 14, None, ["ledger|east|wing"]), ("mended.csv", 0, "no_header", [])],
     )
-    assert_same_rows(unrecognised_payers(load), [("Birch Mutual", 4)])
+    assert_same_rows(unrecognised_payers(store.reports.read()), [(1, "Birch Mutual", 4)])
 
     mended = RecordedFiles(records(spark, texts | {"mended.csv": TALL_FILE}))
     assert [parse_files(mended, store).n_rows for _ in range(2)] == [7, 0]
@@ -100,20 +109,72 @@ def test_new_files_are_added_and_failed_ones_tried_again(spark, tmp_path):
 def test_a_restart_keeps_the_files_that_were_finished(spark, tmp_path, monkeypatch):
     files = RecordedFiles(records(spark, dict.fromkeys(("a.csv", "b.csv", "c.csv"), TALL_FILE)))
     store = PriceStore(spark, str(tmp_path))
-    add = store.add
-
-    def add_and_stop(*arguments, **options):
-        add(*arguments, **options)
-        raise KeyboardInterrupt
-
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store, "add", add_and_stop)
+        patch.setattr(store, "add", stopping_after(store.add))
         store_mapped_files(files, map_columns(files), store, files_per_load=2)
 
     assert parse_files(files, store).n_rows == 7
     assert rows_per_file(store) == {"a.csv": 7, "b.csv": 7, "c.csv": 7}
 
 
+def test_ten_loads_read_the_records_no_more_often_than_one(spark, tmp_path):
+    texts, n_read = {f"{number}.csv": TALL_FILE for number in range(10)}, {}
+    for size in (10, 1):
+        rows, reads = counting_reads(records(spark, texts))
+        files, store = RecordedFiles(rows), PriceStore(spark, f"{tmp_path}/{size}")
+        store_mapped_files(files, map_columns(files), store, files_per_load=size)
+        assert rows_per_file(store) == dict.fromkeys(texts, 7)
+        n_read[size] = reads.value
+    assert n_read[1] <= n_read[10]
+
+
+def test_every_run_keeps_its_whole_report_at_any_log_level(spark, tmp_path):
+    bad = {f"{number}.{kind}": "nothing" for number in range(40) for kind in ("csv", "json")}
+    downloads = raw_files(spark, bad | {"wide.csv": WIDE_FILE, "stored.csv": TALL_FILE})
+    store = PriceStore(spark, str(tmp_path))
+    store.add(prices_of(spark, "stored.csv"))
+    parse_files(DownloadedFiles(downloads), store)
+    parse_json_files(downloads, store)
+
+    def each(run_no: int, kind: str, *outcome) -> list[tuple]:
+        return [(run_no, name, *outcome, 0, None, None) for name in bad if name.endswith(kind)]
+
+    assert_same_rows(
+        run_history(store.reports.read()),
+        [
+            (1, "wide.csv", "parsed", None, 14, ["ledger|east|wing"], ["Birch Mutual"]),
+            (1, "stored.csv", "skipped", None, 0, None, None),
+            *each(1, "csv", "failed", "no_header"),
+            *each(1, "json", "ignored", None),
+            *each(2, "json", "failed", "invalid_json"),
+        ],
+    )
+
+
+def test_after_a_compaction_any_reader_sees_just_the_current_rows(spark, tmp_path, monkeypatch):
+    def plainly_read() -> list[str]:
+        return sorted(pq.read_table(store.data_folder())["source_file"].to_pylist())
+
+    store = PriceStore(spark, str(tmp_path))
+    store.add(prices_of(spark, "a.csv", "b.csv", "b.csv"))
+    store.add(prices_of(spark, "a.csv"))
+    current = ["a.csv", "b.csv", "b.csv"]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(price_store, "write_parquet", stopping_after(price_store.write_parquet))
+        store.compact()
+    assert sorted(row.source_file for row in store.read().collect()) == current != plainly_read()
+
+    older_folders = store.compact()
+    assert plainly_read() == current
+    assert len(older_folders) == 2 and store.compact() == older_folders
+
+    files = RecordedFiles(records(spark, {"a.csv": TALL_FILE}))
+    assert [parse_files(files, store, force).n_rows for force in (False, True)] == [0, 7]
+    assert rows_per_file(store) == {"a.csv": 7, "b.csv": 2}
+    store.compact()
+    assert plainly_read() == ["a.csv"] * 7 + ["b.csv"] * 2
+
+
 def test_force_replaces_only_the_chosen_files_that_give_prices(spark, tmp_path):
     texts = {"Alder-1.csv": TALL_FILE, "alder-2.csv": "spoilt", "birch.csv": TALL_FILE}
     store = PriceStore(spark, str(tmp_path))

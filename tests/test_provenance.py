@@ -11,7 +11,7 @@ from chargebook.provenance.discovery import PLACEHOLDER_NOTE, Discovery
 from chargebook.provenance.pointers import locations
 from chargebook.provenance.registry import RegistryStore
 from chargebook.schema import REGISTRY_COLUMNS
-from tests.building import NOON, read_csv_parts, table, zipped
+from tests.building import NOON, counting_reads, read_csv_parts, table, zipped
 from tests.comparing import assert_same_rows
 
 SITE = "https://a.example"
@@ -140,16 +140,16 @@ def test_verification_saves_progress_and_a_restart_skips_what_is_ok(spark, tmp_p
     landed = [{"file_name": name, "mrf_url": name, "content": content} for name in names]
     files = table(spark, "raw_files", landed)
     registry, store = table(spark, "source_registry", rows), RegistryStore(spark, str(tmp_path))
-    save = store.save
+    save = store.save_progress
 
     def save_and_stop(*arguments):
         save(*arguments)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store, "save", save_and_stop)
+        patch.setattr(store, "save_progress", save_and_stop)
         verify_downloads(files, store, registry, rows_per_save=2)
-    assert 0 < store.read().where("status = 'ok'").count() < len(names)
+    assert 0 < store.read(registry).where("status = 'ok'").count() < len(names)
 
     note = """zip contains ['a.csv', "children's.csv"]"""
     assert [row.notes for row in verify_downloads(files, store, registry).collect()] == [note] * 4
@@ -158,6 +158,20 @@ def test_verification_saves_progress_and_a_restart_skips_what_is_ok(spark, tmp_p
     assert {row.hospital_name for row in forced if row.notes == f"{note}; {note}"} == {"Birch"}
 
 
+def test_ten_portions_read_the_downloads_as_often_as_one_and_write_one_edition(spark, tmp_path):
+    names, n_read = [f"file{number}" for number in range(10)], set()
+    rows = [{"hospital_name": name, "mrf_url": name, "include": "yes"} for name in names]
+    landed = [{"file_name": name, "mrf_url": name, "content": b"a,b"} for name in names]
+    for size in (10, 1):
+        files, reads = counting_reads(table(spark, "raw_files", landed))
+        store = RegistryStore(spark, f"{tmp_path}/{size}")
+        verify_downloads(files, store, table(spark, "source_registry", rows), rows_per_save=size)
+        assert_same_rows(store.read().select("mrf_url", "status"), [(name, "ok") for name in names])
+        assert len(list(Path(tmp_path, f"{size}/editions").iterdir())) == 1
+        n_read.add(reads.value)
+    assert len(n_read) == 1
+
+
 def test_verification_stops_on_an_empty_registry(spark, tmp_path):
     with pytest.raises(JobError, match="registry is empty"):
         verify_downloads(table(spark, "raw_files", []), RegistryStore(spark, str(tmp_path)))
@@ -166,6 +180,10 @@ def test_verification_stops_on_an_empty_registry(spark, tmp_path):
 def test_a_moved_file_is_followed_by_name_or_tax_number_unless_in_doubt(spark):
     listed = [("ALDER", "a2"), ("Renamed", "001234567_b2"), ("Cedar", "c2"), ("Cedar", "c3")]
     known = [("Alder", "a1"), ("Birch", "00-1234567_b1"), ("Cedar", "c1")]
+    # South is no longer listed and must not inherit the file of North, nor West that of East.
+    listed += [("North", "11-1111111_n2"), ("Eastern", "22-2222222_e2")]
+    known += [("North", "11-1111111_n1"), ("South", "11-1111111_s1")]
+    known += [("East", "22-2222222_e1"), ("West", "22-2222222_w1")]
     body = "\n".join(f"name: {name}\nmrf: /{file}" for name, file in listed)
     discovery = Discovery(
         table(spark, "health_systems", [{"domain": "a.example"}]),
@@ -178,5 +196,9 @@ def test_a_moved_file_is_followed_by_name_or_tax_number_unless_in_doubt(spark):
     moved = discovery.moved(table(spark, "source_registry", rows))
     assert_same_rows(
         moved.select("hospital_name", "new_url", "matched_by"),
-        [("Alder", f"{SITE}/a2", "name"), ("Birch", f"{SITE}/001234567_b2", "ein")],
+        [
+            ("Alder", f"{SITE}/a2", "name"),
+            ("Birch", f"{SITE}/001234567_b2", "ein"),
+            ("North", f"{SITE}/11-1111111_n2", "name"),
+        ],
     )

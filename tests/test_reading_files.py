@@ -11,13 +11,24 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chargebook.functions.csv_text import is_blank_record, split_cells, split_records
-from chargebook.parsing.inspection import files_without_prices, zip_members
+from chargebook.parsing.inspection import file_profiles, files_without_prices, zip_members
+from chargebook.plans.parse import parse_files, read_json_files
+from chargebook.sources import csv_records, file_streams, json_records
 from chargebook.sources.csv_records import read_all_records
 from chargebook.sources.file_streams import read_records, scan_range
 from chargebook.sources.json_records import ITEMS_FIELD, read_fields
 from chargebook.sources.price_files import DownloadedFiles
 from chargebook.sources.raw_files import BYTES_PER_TASK_SETTING, file_digests, list_files
-from tests.building import TALL_FILE, csv_rows, download_folder, evaluate, raw_files, zipped
+from chargebook.storage.price_store import PriceStore
+from tests.building import (
+    TALL_FILE,
+    csv_rows,
+    download_folder,
+    evaluate,
+    raw_files,
+    read_csv_parts,
+    zipped,
+)
 from tests.comparing import assert_same_rows
 
 ANY_TEXT = st.text(alphabet='aé ,"\\\r\n', max_size=40)
@@ -44,9 +55,9 @@ def random_csv(rng: random.Random, n_records: int) -> str:
 
 
 @settings(database=None, max_examples=500, deadline=None)
-@given(ANY_TEXT)
-def test_records_end_where_the_standard_reader_ends_them(text):
-    records = read_records(io.BytesIO(text.encode()))
+@given(ANY_TEXT, st.integers(1, 50))
+def test_records_end_where_the_standard_reader_ends_them(text, step):
+    records = read_records(io.BytesIO(text.encode()), step)
     assert [csv_rows(record)[0] if record else [] for record in records] == csv_rows(text)
 
 
@@ -189,3 +200,58 @@ def test_each_file_without_prices_gets_its_reason(spark, tmp_path, in_folder):
         "menu.txt": "unknown_layout",
         "no_data.csv": "no_prices",
     }
+
+
+@pytest.mark.parametrize("bytes_per_task", [5000, 64 << 20])
+def test_all_jobs_agree_on_an_archive_with_late_damage(spark, setting, tmp_path, bytes_per_task):
+    setting(BYTES_PER_TASK_SETTING, bytes_per_task)
+    whole = zipped({"a.csv": TALL_FILE + "\n" * 40_000 + "last"}, zipfile.ZIP_STORED)
+    # Deliberately damaged for the test.
+    downloads = raw_files(spark, {"whole.zip": whole, "bad.zip": whole.replace(b"last", b"lost")})
+    files, store = DownloadedFiles(downloads), PriceStore(spark, str(tmp_path))
+    parse_files(files, store)
+    report = store.reports.read().select("file_name", "reason", "n_rows")
+    assert_same_rows(report, [("whole.zip", None, 7), ("bad.zip", "bad_zip", 0)])
+    for result, status in ((zip_members(downloads), "bad_zip"), (file_profiles(files), "failed")):
+        statuses = result.select("file_name", "status")
+        assert_same_rows(statuses, [("whole.zip", "ok"), ("bad.zip", status)])
+
+
+@pytest.fixture
+def bytes_read(spark, monkeypatch):
+    """An accumulator of the bytes that tasks take from raw files."""
+    total = spark.sparkContext.accumulator(0)
+
+    class CountingStream(io.BytesIO):
+        def read(self, size=-1):
+            data = super().read(size)
+            total.add(len(data))
+            return data
+
+        read1 = read
+
+    for module in (csv_records, file_streams, json_records):
+        monkeypatch.setattr(module, "open_bytes", lambda file: CountingStream(file["content"]))
+    return total
+
+
+def test_a_large_archive_is_unpacked_once_and_not_at_all_to_be_inspected(
+    spark, setting, tmp_path, bytes_read
+):
+    setting(BYTES_PER_TASK_SETTING, 100_000)
+    archive = zipped({"a.csv": TALL_FILE + (" " * 999 + "\n") * 1000}, zipfile.ZIP_STORED)
+    files = DownloadedFiles(raw_files(spark, {"a.zip": archive}))
+    assert files.openings().first().opening[0].startswith("hospital_name")
+    assert 0 < bytes_read.value < len(archive) / 20
+    assert parse_files(files, PriceStore(spark, str(tmp_path))).n_rows == 7
+    assert bytes_read.value < 1.1 * len(archive)
+
+
+def test_json_files_are_read_once_and_all_invalid_ones_are_listed(spark, tmp_path, bytes_read):
+    item = {"code_information": [{"code": "1"}], "standard_charges": [{"minimum": 5}]}
+    invalid = {f"{number}.json": "{" for number in range(40)}
+    files = invalid | {"valid.json": json.dumps({ITEMS_FIELD: [item] * 100})}
+    assert read_json_files(raw_files(spark, files), str(tmp_path / "report")).count() == 100
+    assert bytes_read.value == sum(map(len, files.values()))
+    _, listed = read_csv_parts(tmp_path / "report")
+    assert_same_rows(listed, [(name, "invalid_json") for name in invalid])

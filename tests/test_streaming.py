@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chargebook.sources.tables import stream_table
 from chargebook.storage.price_store import PriceStore
+from chargebook.storage.shelves import ShelvedTable
 from chargebook.streaming import queries
 from chargebook.streaming.tables import UpsertTable
 from tests.building import NOON, TALL_FILE, WIDE_FILE, file_rows, land, zipped
@@ -87,14 +88,30 @@ def test_each_alert_is_raised_once(spark, tmp_path):
     assert_same_rows(result.select("row_id", "ratio"), [(0, 1.16), (3, 0.0)])
 
 
+def test_a_batch_reads_only_the_shelves_of_its_own_keys(spark):
+    stored = spark.range(2000).selectExpr("id % 200 AS hospital", "id AS price")
+    shelves = ShelvedTable(stored, "hospital", bytes_per_shelf=3000)
+    hospitals = [row.hospital for row in shelves.rows_for(stored.where("price = 7")).collect()]
+    assert hospitals.count(7) == 10 and len(hospitals) < 250
+
+
+def test_only_the_days_that_changed_are_stored_again(spark, tmp_path):
+    first = [{"response_id": 1, "fetched_at": WEEKS_EARLIER}, {"response_id": 2}]
+    second = [{"response_id": 3, "domain": "b.example"}]
+    query = queries.stream_discovery_health
+    assert run_in_two_parts(spark, tmp_path, query, "pointer_responses", first, second).count() == 2
+    last_batch = spark.read.parquet(str(max((tmp_path / "output/rows").iterdir())))
+    assert_same_rows(last_batch, [(NOON.date(), "empty", 2, 2, NOON)])
+
+
 def test_each_arriving_file_is_added_once_and_failures_are_recorded(spark, tmp_path):
     first = file_rows({"a.csv": WIDE_FILE, "cut.zip": "PK"})
     second = file_rows({"b.zip": zipped({"b.csv": TALL_FILE}), ".c.csv": TALL_FILE})
     query = queries.stream_parse_files
     result = run_in_two_parts(spark, tmp_path, query, "raw_files", first, second)
     assert_same_rows(result.groupBy("source_file").count(), [("a.csv", 14), ("b.zip", 7)])
-    failed = PriceStore(spark, str(tmp_path / "output")).history().where("failure IS NOT NULL")
-    assert_same_rows(failed.select("source_file", "failure").distinct(), [("cut.zip", "bad_zip")])
+    failed = PriceStore(spark, str(tmp_path / "output")).reports.read().where("outcome = 'failed'")
+    assert_same_rows(failed.select("file_name", "reason").distinct(), [("cut.zip", "bad_zip")])
 
 
 def test_snapshots_bound_the_versions_that_a_reader_merges(spark, tmp_path):
