@@ -23,7 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.llm.corpus import keyed, saved, saved_counting, scratch_table, text_of, with_results
+from chargebook.functions.expressions import computed_once
+from chargebook.llm.corpus import (
+    keyed,
+    saved,
+    saved_counting,
+    scratch_table,
+    shuffle_partitions,
+    text_of,
+    with_results,
+)
 from chargebook.llm.parcels import buckets_for, per_bucket
 from chargebook.llm.shared_hashes import RECORDS_PER_BUCKET, shared_occurrences
 from chargebook.llm.words import (
@@ -40,8 +49,9 @@ from chargebook.operators.joins import attach, tiled_join
 
 # A token is a shingle's hash beneath a few bits for its frequency, so tokens sort rarest first.
 _HASH_BITS = 56
-# Pivots are tried again while more pairs than this remain for each posting.
-_FEW_PAIRS_PER_POSTING = 8
+# The pairs of a frequent token are filtered in tiles with this many postings on each side.
+_TILE = 128
+_SETS = "key long, size long, tokens array<long>"
 
 
 def mark_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
@@ -72,15 +82,15 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     sizes, totals = saved_counting(sizes, shingles=F.sum("size"))
     buckets = buckets_for(docs.sparkSession, totals["shingles"], RECORDS_PER_BUCKET)
     with shared_occurrences(texts, shingles, buckets) as shared:
-        tokens = per_bucket(shared, _ordered_tokens, "key long, tokens array<long>")
-        with scratch_table(_with_prefixes(tokens.join(sizes, "key"), min_percent)) as sets:
-            components = _GroupJoin(sets, min_percent).components()
+        tokens = per_bucket(shared, _ordered_tokens, _SETS)
+        with scratch_table(_with_prefixes(tokens, min_percent)) as sets:
+            components = _GroupJoin(sets, min_percent).components(few_pairs=totals["shingles"])
 
     ids = rows.select(F.col("key").alias("component"), F.col("row.doc_id").alias("component_id"))
     families = components.groupBy("component").count().join(ids, "component")
     labels = attach(components, families, ["component"]).withColumnRenamed("node", "key")
     return with_results(
-        rows.join(sizes, "key", "left").join(saved(labels), "key", "left"),
+        rows.join(sizes, "key", "left").join(labels, "key", "left"),
         n_shingles=F.zeroifnull("size"),
         component_id=F.coalesce("component_id", "row.doc_id"),
         component_size=F.coalesce("count", F.lit(1)),
@@ -89,7 +99,7 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
 
 def _shingles(texts: pa.RecordBatch, n_words: int) -> pa.Table:
-    """``(key, hash)`` for the distinct shingles of each text."""
+    """``(key, size, hash)`` for each of the ``size`` distinct shingles of each text."""
     words = split_words(pc.ascii_lower(texts["text"]))
     lengths = np.diff(words.firsts)
     # Zeros fill up a text that is too short for a shingle.
@@ -97,110 +107,100 @@ def _shingles(texts: pa.RecordBatch, n_words: int) -> pa.Table:
     padded = np.zeros(places[-1], np.uint64)
     padded[counting_from(places[:-1], lengths)] = word_hashes(words)
     sizes = np.maximum(lengths - n_words + 1, lengths > 0)
-    hashes = window_hashes(padded, n_words)[counting_from(places[:-1], sizes)]
+    hashes = window_hashes(padded, n_words)[counting_from(places[:-1], sizes)] >> (64 - _HASH_BITS)
     for first, end in pairwise(offsets_of(sizes).tolist()):
         hashes[first:end].sort()
     keys = np.repeat(texts["key"].to_numpy(), sizes)
     distinct = run_offsets(keys, hashes)[:-1]
-    return pa.table({"key": keys[distinct], "hash": hashes[distinct]})
+    keys, sizes = keys[distinct], np.diff(run_offsets(keys[distinct])).astype(np.int32)
+    return pa.table({"key": keys, "size": np.repeat(sizes, sizes), "hash": hashes[distinct]})
 
 
 def _ordered_tokens(shared: pa.Table) -> pa.Table:
-    """``(key, tokens)``: each document's shared shingles, rarest first."""
+    """``(key, size, tokens)``: each document's shared shingles, rarest first."""
     frequency = (2 * np.log2(shared["n_documents"].to_numpy() + 0.5)).astype(np.int64)
-    hashes = (shared["hash"].to_numpy() >> (64 - _HASH_BITS)).astype(np.int64)
+    hashes = shared["hash"].to_numpy().astype(np.int64)
     order = np.argsort(shared["key"].to_numpy())
     keys, tokens = shared["key"].to_numpy()[order], (frequency << _HASH_BITS | hashes)[order]
     offsets = run_offsets(keys)
     for first, end in pairwise(offsets.tolist()):
         tokens[first:end].sort()
+    sizes = shared["size"].take(order[offsets[:-1]]).cast(pa.int64())
     by_document = pa.ListArray.from_arrays(offsets, tokens)
-    return pa.table({"key": keys[offsets[:-1]], "tokens": by_document})
+    return pa.table({"key": keys[offsets[:-1]], "size": sizes, "tokens": by_document})
 
 
 def _with_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The sets that share enough to have a link, with their prefix and what they have in common.
+    """The sets that share enough to have a link, with their ``prefix`` and ``group``.
 
     The shingles that no other document has come first in the order. They match nothing, so they
-    only shorten the prefix. ``group`` is equal for equal sizes and prefixes, and ``twin`` for sets
-    that are linked with each other and can stand in for each other in all comparisons.
+    only shorten the prefix. Members of a group with the same ``content`` differ only in those.
     """
-    size, n_shared = F.col("size"), F.size("tokens").cast("long")
+    n_shared = F.size("tokens").cast("long")
     least_overlap = F.expr(f"({min_percent} * size + 99) DIV 100")
-    links_its_like = _suffices(n_shared, size, size, min_percent)
-
-    def signature(tokens: str) -> Column:
-        first, rest = F.col(tokens)[0].alias("first"), F.xxhash64(tokens).alias("hash")
-        return F.struct(size, n_shared.alias("n_shared"), first, rest)
-
+    first, whole = F.col("prefix")[0].alias("first"), F.xxhash64("prefix").alias("whole")
     return (
         sets.where(n_shared >= least_overlap)
         .withColumn("prefix", F.slice("tokens", 1, (n_shared - least_overlap + 1).cast("int")))
-        .withColumn("group", signature("prefix"))
-        .withColumn("twin", F.when(links_its_like, signature("tokens")))
+        .withColumn("group", F.struct("size", n_shared.alias("n_shared"), first, whole))
+        .withColumn("content", F.xxhash64("tokens"))
     )
 
 
-def _suffices(overlap: Column, size: Column, other_size: Column, min_percent: int) -> Column:
-    return 100 * overlap >= min_percent * (size + other_size - overlap)
-
-
 @dataclass(frozen=True)
 class _GroupJoin:
     """The join over stored sets.
 
-    *Members* are rows ``(key, component, leader)``, the leader being the first of the member's
-    group. Once components are known, a group is split by them. *Postings* are rows ``(token,
-    leader, component, size, rest)``, with ``rest`` tokens from this one to the end of the set.
+    *Members* are the sets with their ``component`` as far as it is known. A group is split by
+    those, and each part is a ``unit``. *Postings* are the tokens in the prefixes of the units.
     """
 
     sets: DataFrame
     min_percent: int
 
-    def components(self) -> DataFrame:
-        """``(node, component)`` for the keys that have a link."""
-        alike = self.sets.where("twin IS NOT NULL").select("key", "twin")
-        firsts = alike.groupBy("twin").agg(F.min("key").alias("first"))
-        twins = saved(attach(alike, firsts, ["twin"]).where("key != first").drop("twin"))
-        distinct = saved(self.sets.select("key", "group").join(twins, "key", "left_anti"))
+    def components(self, few_pairs: int) -> DataFrame:
+        """``(node, component)`` for the keys that have a link.
 
-        members = self._members(distinct.withColumn("component", F.lit(0)))
-        postings, links, pairs_before = self._postings(members), twins, float("inf")
+        Other pivots are tried while that helps and more than ``few_pairs`` remain to be filtered.
+        """
+        prefixes = self.sets.drop("tokens")
+        members = _in_units(prefixes, F.lit(0))
+        postings, links, pairs_before = self._postings(members), None, float("inf")
         for attempt in count():
             found = self._verified(self._pivot_pairs(postings, members, attempt))
-            links = saved(connected_components(links.union(found)))
-            labelled = distinct.join(links.withColumnRenamed("node", "key"), "key", "left")
-            labelled = labelled.withColumn("component", F.coalesce("component", "key"))
-            members = self._members(labelled)
-            postings, n_postings, n_pairs = self._unsettled(self._postings(members))
+            links = connected_components(found if links is None else links.union(found))
+            labelled = prefixes.join(links.withColumnRenamed("node", "key"), "key", "left")
+            members = saved(_in_units(labelled, F.coalesce("component", "key")))
+            postings, n_pairs = self._unsettled(self._postings(members))
             if not n_pairs:
                 return links
-            if n_pairs <= _FEW_PAIRS_PER_POSTING * n_postings or n_pairs > 0.75 * pairs_before:
+            if n_pairs <= few_pairs or n_pairs > 0.75 * pairs_before:
                 break
             pairs_before = n_pairs
         found = self._verified(self._remaining_pairs(postings, members))
-        return links if found.isEmpty() else saved(connected_components(links.union(found)))
+        return connected_components(links.union(found))
 
-    def _members(self, sets: DataFrame) -> DataFrame:
-        leaders = sets.groupBy("group", "component").agg(F.min("key").alias("leader"))
-        return saved(attach(sets, leaders, ["group", "component"]).drop("group"))
-
-    def _postings(self, members: DataFrame) -> DataFrame:
-        """The prefixes of the groups; ``early`` tokens can begin the overlap with a larger set."""
-        groups = self.sets.join(members.where("key = leader"), "key")
-        tokens = F.posexplode("prefix").alias("at", "token")
-        postings = groups.select("leader", "component", "size", "group.n_shared", tokens)
-        rest, size = F.col("n_shared") - F.col("at"), F.col("size")
-        early = _suffices(rest, size, size, self.min_percent)
-        return postings.withColumns({"rest": rest, "early": early}).drop("at")
+    def _suffices(self, overlap: Column, size: str, other_size: str) -> Column:
+        return 100 * overlap >= self.min_percent * (F.col(size) + F.col(other_size) - overlap)
 
     def _may_link(self) -> Column:
         """The filter on a posting and its ``other``: enough tokens follow the one they share."""
-        overlap = F.least("rest", "other.rest")
-        return _suffices(overlap, F.col("size"), F.col("other.size"), self.min_percent)
+        return self._suffices(F.least("rest", "other.rest"), "size", "other.size")
+
+    def _postings(self, members: DataFrame) -> DataFrame:
+        """``rest`` tokens begin with this one. It is ``early`` if they link sets of this size."""
+        units = members.groupBy("unit", "group", "component").agg(
+            F.min("key").alias("leader"), F.first("prefix").alias("prefix")
+        )
+        tokens = F.posexplode("prefix").alias("at", "token")
+        return (
+            units.select("unit", "leader", "component", "group.size", "group.n_shared", tokens)
+            .withColumn("rest", F.col("n_shared") - F.col("at"))
+            .withColumn("early", self._suffices(F.col("rest"), "size", "size"))
+        )
 
     def _pivot_pairs(self, postings: DataFrame, members: DataFrame, attempt: int) -> DataFrame:
-        """Each member with the pivots of its group's tokens.
+        """Each member with the first of its unit, and with the pivots of its unit's tokens.
 
         The first pivots are the sets with the least of their own, as an original is among its
         edited copies. Later ones are drawn by lot, and so tend to come from the largest families.
@@ -208,58 +208,67 @@ class _GroupJoin:
         own_share = F.lit(0.0) if attempt else 1 - F.col("n_shared") / F.col("size")
         merit = F.struct(own_share, F.xxhash64(F.lit(attempt), "leader"), "leader", "size", "rest")
         pivots = postings.where("early").groupBy("token").agg(F.min(merit).alias("other"))
-        group_pairs = (
+        partners = F.array("leader", F.when(self._may_link(), F.col("other.leader")))
+        unit_pairs = (
             attach(postings, pivots, ["token"])
-            .where(self._may_link())
-            .select("leader", F.col("other.leader").alias("other"))
+            .select("unit", F.explode(partners).alias("other"))
             .distinct()
         )
-        return attach(members, group_pairs, ["leader"]).select("key", "other").where("key != other")
+        return attach(members, unit_pairs, ["unit"]).select("key", "other").where("key != other")
 
-    def _unsettled(self, postings: DataFrame) -> tuple[DataFrame, int, int]:
-        """The postings whose token spans components, their number, and that of their pairs."""
-        n, n_early = F.col("n"), F.col("n_early").cast("double")
+    def _unsettled(self, postings: DataFrame) -> tuple[DataFrame, float]:
+        """The postings whose token pairs different components, and the number of such pairs."""
+        n, n_early = F.col("n"), F.col("n_early").cast("decimal(19)")
         tokens = (
             postings.groupBy("token", "component")
             .agg(F.count("*").alias("n"), F.count_if("early").alias("n_early"))
             .groupBy("token")
             .agg(
-                F.sum(n).alias("n_postings"),
-                (F.sum(n) * F.sum(n_early) - F.sum(n * n_early)).alias("n_pairs"),
-                ((F.count("*") > 1) & (F.sum(n_early) > 0)).alias("is_open"),
+                (F.sum(n) * F.sum(n_early) - F.sum(n * n_early)).cast("double").alias("n_pairs"),
                 F.max_by("component", n).alias("largest"),
+                F.ceil(F.sum("n_early") / _TILE).alias("across"),
+                F.ceil(F.sum(n) / _TILE).alias("down"),
             )
-            .where("is_open")
+            .where("n_pairs > 0")
         )
-        tokens, totals = saved_counting(
-            tokens, postings=F.sum("n_postings"), pairs=F.sum(F.greatest("n_pairs", F.lit(1)))
-        )
-        postings = attach(postings, tokens.select("token", "largest"), ["token"])
-        return saved(postings) if totals["pairs"] else postings, totals["postings"], totals["pairs"]
+        tokens, totals = saved_counting(tokens, pairs=F.sum("n_pairs"))
+        postings = attach(postings, tokens, ["token"])
+        return saved(postings) if totals["pairs"] else postings, totals["pairs"]
 
     def _remaining_pairs(self, postings: DataFrame, members: DataFrame) -> DataFrame:
-        """All pairs of members from different components whose groups pass the filter.
+        """All pairs of members from different components whose units pass the filter.
 
-        The postings of a token's largest component get a lane of their own in the join, where they
-        meet all the others but never each other.
+        The first token that two linked sets share is an early one of the smaller. The postings of a
+        token's largest component get a lane of their own, where they meet all but each other.
         """
+        n_tasks = shuffle_partitions(postings.sparkSession)
+        tile = ["token", "lane", "across", "down"]
+
+        def tiled(side: DataFrame, lanes: Column, own_axis: str, other_axis: str) -> DataFrame:
+            return (
+                side.withColumn("lane", F.explode(lanes))
+                .withColumn(own_axis, F.pmod(F.col("unit"), F.col(own_axis)))
+                .withColumn(other_axis, F.expr(f"explode(sequence(0, {other_axis} - 1))"))
+                .repartition(n_tasks, *tile)
+            )
+
         in_largest = F.col("component") == F.col("largest")
-        slot = F.struct("token", "lane").alias("slot")
-        facts = ("leader", "component", "size", "rest")
-        smaller = postings.where("early").withColumn("lane", in_largest).select(slot, *facts)
+        smaller = tiled(postings.where("early"), F.array(in_largest), "across", "down")
         lanes = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
-        larger = postings.withColumn("lane", F.explode(lanes))
-        larger = larger.select(slot, F.struct(*facts).alias("other"))
-        group_pairs = (
-            tiled_join(smaller, larger, "slot")
+        other = F.struct("unit", "leader", "component", "size", "rest").alias("other")
+        larger = tiled(postings, lanes, "down", "across").select(*tile, other)
+        unit_pairs = (
+            smaller.join(larger.hint("merge"), tile)
             .where("component != other.component AND (size, leader) < (other.size, other.leader)")
             .where(self._may_link())
-            .select("leader", F.col("other.leader").alias("other_leader"))
+            .select("unit", F.col("other.unit").alias("other_unit"))
             .distinct()
         )
-        others = members.selectExpr("leader AS other_leader", "key AS other")
-        halves = saved(attach(members, group_pairs, ["leader"]).select("key", "other_leader"))
-        return tiled_join(halves, others, "other_leader").select("key", "other")
+        distinct = members.groupBy("unit", "content", "component").agg(F.min("key").alias("key"))
+        distinct = saved(distinct.select("unit", "key"))
+        halves = saved(attach(distinct, unit_pairs, ["unit"]).drop("unit"))
+        pairs = tiled_join(halves, distinct.toDF("other_unit", "other"), "other_unit")
+        return pairs.select("key", "other")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``(key, other)`` whose whole sets are similar enough."""
@@ -267,5 +276,12 @@ class _GroupJoin:
         both = attach(pairs, own, ["key"])
         both = attach(both, own.toDF("other", "other_size", "other_tokens"), ["other"])
         overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-        similar = _suffices(F.col("overlap"), F.col("size"), F.col("other_size"), self.min_percent)
-        return saved(both.withColumn("overlap", overlap).where(similar).select("key", "other"))
+        measured = both.select("key", "other", "size", "other_size", computed_once(overlap=overlap))
+        similar = self._suffices(F.col("overlap"), "size", "other_size")
+        return saved(measured.where(similar).select("key", "other"))
+
+
+def _in_units(sets: DataFrame, component: Column) -> DataFrame:
+    """Two units with the same hash only lend each other candidates, which verification rejects."""
+    labelled = sets.withColumn("component", component)
+    return labelled.withColumn("unit", F.xxhash64("group", "component"))
