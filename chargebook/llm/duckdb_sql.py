@@ -33,26 +33,27 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM spaced WINDOW copies AS (PARTITION BY content)
 """
 
-REPEATED_PASSAGES = f"""
+REPEATED_PASSAGES = rf"""
 WITH {_TEXTS}, {_WORDS}, {_windows(13)},
-later AS (
-    SELECT doc_id, place, min((doc_id, place)) OVER (PARTITION BY phrase) AS earliest
-    FROM windows QUALIFY doc_id > earliest[1]
-),
+later AS (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
 removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place FROM later),
 kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
     FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
 ),
-repeats AS (
-    SELECT doc_id, count(*) AS n FROM later AS this ANTI JOIN later AS prior
-    ON prior.doc_id = this.doc_id AND prior.place + 1 = this.place
-       AND prior.earliest[1] = this.earliest[1] AND prior.earliest[2] + 1 = this.earliest[2]
-    GROUP BY doc_id
+spaced AS (
+    SELECT doc_id, regexp_extract_all(body, '[^\x20\x09-\x0D]+[\x20\x09-\x0D]*') AS units FROM texts
+),
+sizes AS (
+    SELECT doc_id, length(unnest(units)) AS size, generate_subscripts(units, 1) AS place FROM spaced
+),
+lost AS (
+    SELECT doc_id, sum(size)::BIGINT AS chars
+    FROM sizes JOIN removed USING (doc_id, place) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, n_words - coalesce(kept.n, 0) AS n_removed,
-       sha256(coalesce(rest, '')) AS kept_sha256, coalesce(repeats.n, 0) AS n_repeats
-FROM texts LEFT JOIN kept USING (doc_id) LEFT JOIN repeats USING (doc_id)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n, 0) AS n_removed,
+       sha256(coalesce(rest, '')) AS kept_sha256, length(body) - coalesce(chars, 0) AS kept_chars
+FROM texts LEFT JOIN kept USING (doc_id) LEFT JOIN lost USING (doc_id)
 """
 
 REPEATED_LINES = rf"""

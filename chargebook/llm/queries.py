@@ -71,7 +71,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         "n_words",
         "n_removed",
         sha256(F.trim(single_spaced(F.col("clean_text")))).alias("kept_sha256"),
-        F.size("repeats").cast("long").alias("n_repeats"),
+        F.char_length("clean_text").cast("long").alias("kept_chars"),
     )
 
 

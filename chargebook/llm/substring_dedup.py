@@ -4,10 +4,11 @@ Most text is unique, and its suffixes would only be shuffled to end as shallow l
 runs first. Each window of words is known by its *minimizer*, the smallest hash among its short
 phrases. Equal windows have equal minimizers, and neighbouring windows mostly share one, so counting
 them is cheap. Windows whose minimizer no other document has cannot be repeats. All others go into
-the tree, which compares the words themselves: the result does not depend on any hash.
+the tree, which compares the words themselves. A run of them that recurs whole goes in only once.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -32,9 +33,12 @@ from chargebook.llm.words import (
     window_hashes,
     word_hashes,
 )
+from chargebook.operators.joins import attach
 
 # Prose has a new minimizer about every 30 bytes; this leaves room for text with shorter words.
 _BYTES_PER_MINIMIZER = 16
+# A wave of suffixes shuffles as much as the corpus has text, but is not made smaller than this.
+_MIN_WAVE_BYTES = 256 << 20
 _LAST_RANK = 2**63 - 1
 _RUNS = "key long, starts array<int>, sizes array<int>"
 _CLEANED = "n_words long, n_removed long, clean_text string"
@@ -48,7 +52,7 @@ def remove_repeated_passages(
     A word is removed if it lies in ``min_words`` consecutive words that a document with a smaller
     id has too, whatever the white space between them. All is judged on the input, and repeats
     within one document stay. ``clean_text`` lacks the removed words and the white space after each.
-    ``repeats`` lists ``(start, n_words, source_id, source_start)`` with the earliest occurrence as
+    ``repeats`` lists ``(start, n_words, source_id, source_start)`` with an earlier occurrence as
     the source, counting words from 0.
 
     A null or empty text has no words and gives an empty ``clean_text``. Long texts are searched
@@ -66,13 +70,21 @@ def remove_repeated_passages(
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_passages(chunk, min_words) for chunk in chunks(batches))
 
-    repeat = F.struct("start", "n_words", F.col("source_rank").alias("source_id"), "source_start")
-    with shared_occurrences(texts, partial(_minimizers, window=min_words), buckets) as shared:
-        suspects = texts.join(per_bucket(shared, _suspect_runs, _RUNS), "key")
-        with scratch_table(suspects.mapInArrow(cut_passages, PASSAGES)) as passages:
-            found = maximal_repeats(passages, min_words, suffixes_per_group)
-            found = found.groupBy("key").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
-            repeats = saved(found)
+    with ExitStack() as scratch:
+        minimizers = partial(_minimizers, window=min_words)
+        with shared_occurrences(texts.drop("rank"), minimizers, buckets) as shared:
+            suspects = texts.join(per_bucket(shared, _suspect_runs, _RUNS), "key")
+            cut = scratch.enter_context(scratch_table(suspects.mapInArrow(cut_passages, PASSAGES)))
+        passages = scratch.enter_context(scratch_table(_with_earlier_copy(cut)))
+        copies = passages.where("copied IS NOT NULL").selectExpr(
+            "key", "start", f"n_suffixes + {min_words - 1}", "copied.rank", "copied.start"
+        )
+        originals = passages.where("copied IS NULL").drop("copied")
+        shuffle_bytes = max(n_bytes, _MIN_WAVE_BYTES)
+        found = maximal_repeats(originals, min_words, suffixes_per_group, shuffle_bytes)
+        repeat = F.expr("struct(start, n_words, source_rank AS source_id, source_start)")
+        in_order = F.sort_array(F.collect_list(repeat)).alias("repeats")
+        repeats = saved(found.union(copies).groupBy("key").agg(in_order))
 
     marked = rows.join(repeats, "key", "left")
     marked = marked.withColumn("repeats", F.coalesce("repeats", F.array()))
@@ -139,6 +151,15 @@ def _passages(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def _with_earlier_copy(passages: DataFrame) -> DataFrame:
+    """A passage that an earlier document has whole loses its text, and says what it ``copied``."""
+    passages = passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    earliest = passages.groupBy("digest").agg(F.min(F.struct("rank", "start")).alias("earliest"))
+    is_copy = F.col("earliest.rank") < F.col("rank")
+    marks = {"copied": F.when(is_copy, F.col("earliest")), "text": F.when(~is_copy, F.col("text"))}
+    return attach(passages, earliest, ["digest"]).withColumns(marks).drop("digest", "earliest")
+
+
 def _cleaned(text: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
     batch = pa.record_batch({"text": text, "starts": starts, "sizes": sizes})
     return pa.concat_arrays([_without_spans(chunk).to_struct_array() for chunk in chunks([batch])])

@@ -13,6 +13,7 @@ of such nodes, each the suffix link of the one before, and is put together per d
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargebook.llm.corpus import saved
 from chargebook.llm.parcels import PARCELS, Buckets, buckets_for, per_bucket
 from chargebook.llm.words import (
     chunks,
@@ -42,29 +44,31 @@ _CELLS_PER_GROUP = 16
 # Beyond this many crowded cells of one length, all its prefixes are extended instead of listed.
 _MAX_LISTED_CELLS = 1 << 20
 # Each word is copied into many suffixes, so passages are taken in small chunks.
-_PASSAGE_CHUNK_BYTES = 2 << 20
+_PASSAGE_CHUNK_BYTES = 1 << 20
+# How many times smaller text gets in a parcel, at the least.
+_COMPRESSION = 2
 _UNPLACED = -1
 _LEAVES = pa.schema(
     {"key": pa.int64(), "start": pa.int32(), "source_rank": pa.int64(), "source_start": pa.int32()}
 )
 
 
-def maximal_repeats(passages: DataFrame, depth: int, suffixes_per_group: int) -> DataFrame:
+def maximal_repeats(
+    passages: DataFrame, depth: int, suffixes_per_group: int, shuffle_bytes: int
+) -> DataFrame:
     """The runs of at least ``depth`` words that a passage of smaller ``rank`` has too.
 
     ``passages`` hold single-spaced words, the first of which is word ``start`` of document ``key``.
-    Each repeat names its earliest occurrence, and is as long as that stays the same one.
+    Each repeat names its earliest occurrence, and is as long as that stays the same one. Suffixes
+    are many times larger than their text, so the groups are built in waves that each shuffle about
+    ``shuffle_bytes`` at most.
     """
-    n_suffixes = passages.agg(F.sum("n_suffixes")).first()[0] or 0
+    totals = passages.agg(F.sum("n_suffixes"), F.sum(F.octet_length("text"))).first()
+    n_suffixes, n_bytes = (total or 0 for total in totals)
+    n_waves = depth * n_bytes // (_COMPRESSION * shuffle_bytes) + 1
     groups = buckets_for(passages.sparkSession, n_suffixes, suffixes_per_group)
     partition = plan_partition(passages, depth, groups, suffixes_per_group)
 
-    def send_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, max_bytes=_PASSAGE_CHUNK_BYTES):
-            suffixes = _Suffixes(chunk, depth)
-            group = partition.groups_of(suffixes)
-            yield groups.pack(suffixes.spelled(group != _UNPLACED), group[group != _UNPLACED])
-
     def send_home(leaves: pa.Table) -> pa.Table:
         return pa.table(groups.pack(leaves, groups.of(leaves["key"].to_numpy())))
 
@@ -72,12 +76,23 @@ def maximal_repeats(passages: DataFrame, depth: int, suffixes_per_group: int) ->
         for batch in batches:
             yield from send_home(pa.table(batch).cast(_LEAVES)).to_batches()
 
-    suffixes = groups.routed(passages.mapInArrow(send_suffixes, PARCELS))
-    leaves = per_bucket(suffixes, lambda group: send_home(_later_leaves(group, depth)), PARCELS)
+    def leaves_of(wave: int) -> DataFrame:
+        def send_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches, max_bytes=_PASSAGE_CHUNK_BYTES):
+                suffixes = _Suffixes(chunk, depth)
+                group = partition.groups_of(suffixes)
+                is_due = (group != _UNPLACED) & (group % n_waves == wave)
+                yield groups.pack(suffixes.spelled(is_due), group[is_due])
+
+        sent = groups.routed(passages.mapInArrow(send_suffixes, PARCELS))
+        return per_bucket(sent, lambda group: send_home(_later_leaves(group, depth)), PARCELS)
+
+    leaves = [saved(leaves_of(wave)) for wave in range(n_waves)]
     if not partition.is_complete():
         crowded = _later_leaves_of_crowded_nodes(passages, partition)
-        leaves = leaves.union(crowded.mapInArrow(send_batches_home, PARCELS))
-    return per_bucket(groups.routed(leaves), lambda found: _chained(found, depth), REPEATS)
+        leaves.append(crowded.mapInArrow(send_batches_home, PARCELS))
+    at_home = groups.routed(reduce(DataFrame.union, leaves))
+    return per_bucket(at_home, lambda found: _chained(found, depth), REPEATS)
 
 
 class _Suffixes:
@@ -88,8 +103,11 @@ class _Suffixes:
         self._words = split_words(passages["text"])
         self._hashes = word_hashes(self._words)
         sizes = passages["n_suffixes"].to_numpy()
-        self._passage = np.repeat(np.arange(len(sizes)), sizes)
-        self._first_word = counting_from(self._words.firsts[:-1], sizes)
+        first_word = counting_from(self._words.firsts[:-1], sizes)
+        # Suffixes that begin a multiple of the depth apart do not overlap and are cut together.
+        order = np.argsort((first_word % depth).astype(np.min_scalar_type(depth)), kind="stable")
+        self._passage = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self._first_word = first_word[order]
 
     def __len__(self) -> int:
         return len(self._first_word)
@@ -103,13 +121,16 @@ class _Suffixes:
         """``(key, rank, start, text)`` of the chosen suffixes, cut to the depth."""
         words, first, passage = self._words, self._first_word[chosen], self._passage[chosen]
         start = self._passages["start"].to_numpy()[passage] + first - words.firsts[passage]
-        last = first + self._depth - 1
+        texts = [
+            excerpts(words.data, words.starts[some], words.ends[some + self._depth - 1])
+            for some in np.split(first, run_offsets(first % self._depth)[1:-1])
+        ]
         return pa.table(
             {
                 "key": self._passages["key"].to_numpy()[passage],
                 "rank": self._passages["rank"].to_numpy()[passage],
                 "start": start.astype(np.int32),
-                "text": excerpts(words.data, words.starts[first], words.ends[last]),
+                "text": pa.concat_arrays(texts),
             }
         )
 
@@ -198,7 +219,7 @@ def _later_leaves_of_crowded_nodes(passages: DataFrame, partition: Partition) ->
 
     leaves = passages.mapInArrow(unplaced, "key long, rank long, start int, text binary")
     nodes = leaves.groupBy("text").agg(F.min(F.struct("rank", "start")).alias("earliest"))
-    later = attach(leaves, nodes, ["text"]).where("rank > earliest.rank")
+    later = attach(leaves, nodes.hint("merge"), ["text"]).where("rank > earliest.rank")
     return later.selectExpr(
         "key", "start", "earliest.rank AS source_rank", "earliest.start AS source_start"
     )

@@ -47,9 +47,9 @@ def cut_at(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.binary(
 
 
 def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """``data[start:end]`` for each pair, as a binary array. The ranges may overlap."""
-    ranges = pa.LargeListViewArray.from_arrays(starts, ends - starts, pa.array(data))
-    return cut_at(ranges.flatten().to_numpy(), offsets_of(ends - starts))
+    """``data[start:end]`` as a binary array, for rising ranges that do not overlap."""
+    with_gaps = cut_at(data, np.append(np.column_stack([starts, ends]), len(data)))
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

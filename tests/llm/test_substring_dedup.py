@@ -6,7 +6,7 @@ import pytest
 
 from chargebook.llm.parcels import Buckets
 from chargebook.llm.substring_dedup import remove_repeated_passages
-from chargebook.llm.suffix_tree import PASSAGES, plan_partition
+from chargebook.llm.suffix_tree import PASSAGES, maximal_repeats, plan_partition
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, words_of
 
@@ -70,6 +70,14 @@ def test_prefixes_grow_only_as_long_as_they_are_crowded(spark):
     assert partition.is_complete()
 
 
+@pytest.mark.parametrize("shuffle_bytes", [15, 1 << 30])
+def test_repeats_are_maximal_in_any_number_of_waves(spark, shuffle_bytes):
+    texts = ["a b c d e", "x a b c d y", "b c d y b c"]
+    rows = [(n, n, 10, len(text.split()) - 2, text.encode()) for n, text in enumerate(texts)]
+    repeats = maximal_repeats(spark.createDataFrame(rows, PASSAGES), 3, 100, shuffle_bytes)
+    assert_same_rows(repeats, [(1, 11, 4, 0, 10), (2, 10, 3, 0, 11), (2, 11, 3, 1, 13)])
+
+
 def test_odd_rows(odd_docs):
     rows = remove_repeated_passages(odd_docs).collect()
     assert_same_rows(outcome(rows), brute_force(ODD_ROWS, 13))
