@@ -8,11 +8,10 @@ is an empty one. Ids may be null or repeated: every row is then still a document
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebook.operators.joins import lookup_table
-from chargebook.operators.partitions import spread
+from chargebook.operators.partitions import numbered, spread
 from chargebook.session import checkpoint, checkpoint_counting, temporary_settings
 from chargebook.sources.tables import table_path
 from chargebook.storage.folders import staged
@@ -24,8 +23,6 @@ _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 # A stored result never goes back to its shuffle files, so they can be freed at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
-_ROW_BITS = 33
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,17 +72,6 @@ def with_results(rows: DataFrame, /, *names: str, **results: Column) -> DataFram
     return flat.select(*(F.col(f"_{place}").alias(name) for place, name in kept.items()))
 
 
-def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
-    """``rows`` numbered from 0 in the given order, without bringing them into one task."""
-    placed = saved(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    placed = placed.withColumn("_task", F.shiftright(name, _ROW_BITS))
-    rows_before = F.sum("count").over(Window.orderBy("_task")) - F.col("count")
-    tasks = placed.groupBy("_task").count().select("_task", rows_before.alias("_before"))
-    number = F.col("_before") + F.col(name) % (1 << _ROW_BITS)
-    joined = placed.join(lookup_table(tasks), "_task")
-    return joined.withColumn(name, number).drop("_task", "_before")
-
-
 def saved(rows: DataFrame) -> DataFrame:
     """``rows`` computed once into the shared folder; the shuffle files behind them are freed."""
     with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):

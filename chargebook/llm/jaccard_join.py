@@ -13,6 +13,7 @@ are the same as if all pairs had been compared.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
@@ -66,9 +67,45 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     shingled whole. Repeated rows are copies of each other, and a component of rows without id has
     a null id. An empty table gives no rows, and the results replace input columns of the same name.
     """
+    rows = keyed(docs)
+    with _join_over(rows, shingle_words, min_percent) as (join, sizes):
+        components = join.components()
+    ids = rows.select(F.col("key").alias("component"), F.col("row.doc_id").alias("component_id"))
+    families = components.groupBy("component").count().join(ids, "component")
+    labels = attach(components, families, ["component"]).withColumnRenamed("node", "key")
+    return with_results(
+        rows.join(sizes, "key", "left").join(labels, "key", "left"),
+        n_shingles=F.zeroifnull("size"),
+        component_id=F.coalesce("component_id", "row.doc_id"),
+        component_size=F.coalesce("count", F.lit(1)),
+        kept=F.coalesce("component", "key") == F.col("key"),
+    )
+
+
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
+    """The links themselves, as ``(doc_id, other_id, similarity)`` with the earlier document first.
+
+    Sets, links and odd rows are as in ``mark_near_copies``. The first document with a set stands
+    for all others with that set, and has one link of similarity 1 to each. Every two different sets
+    that are similar enough are listed, so this grows with the square of a family's size.
+    """
+    rows = keyed(docs)
+    with _join_over(rows, shingle_words, min_percent) as (join, _):
+        links = join.all_links()
+    ends = F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")
+    ids = rows.select("key", "row.doc_id")
+    named = attach(links.select(*ends, "similarity"), ids, ["key"])
+    named = attach(named, ids.toDF("other", "other_id"), ["other"])
+    return named.select("doc_id", "other_id", "similarity")
+
+
+@contextmanager
+def _join_over(
+    rows: DataFrame, shingle_words: int, min_percent: int
+) -> Iterator[tuple["_GroupJoin", DataFrame]]:
+    """The join over the sets of the rows, valid within the block, and their ``(key, size)``."""
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be 1 to 100 percent.")
-    rows = keyed(docs)
     texts = rows.select("key", text_of().alias("text"))
     shingles = partial(_shingles, n_words=shingle_words)
 
@@ -80,22 +117,11 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
 
     sizes = texts.mapInArrow(count_shingles, "key long, size long")
     sizes, totals = saved_counting(sizes, shingles=F.sum("size"))
-    buckets = buckets_for(docs.sparkSession, totals["shingles"], RECORDS_PER_BUCKET)
+    buckets = buckets_for(rows.sparkSession, totals["shingles"], RECORDS_PER_BUCKET)
     with shared_occurrences(texts, shingles, buckets) as shared:
         tokens = per_bucket(shared, _ordered_tokens, _SETS)
         with scratch_table(_with_prefixes(tokens, min_percent)) as sets:
-            components = _GroupJoin(sets, min_percent).components(few_pairs=totals["shingles"])
-
-    ids = rows.select(F.col("key").alias("component"), F.col("row.doc_id").alias("component_id"))
-    families = components.groupBy("component").count().join(ids, "component")
-    labels = attach(components, families, ["component"]).withColumnRenamed("node", "key")
-    return with_results(
-        rows.join(sizes, "key", "left").join(labels, "key", "left"),
-        n_shingles=F.zeroifnull("size"),
-        component_id=F.coalesce("component_id", "row.doc_id"),
-        component_size=F.coalesce("count", F.lit(1)),
-        kept=F.coalesce("component", "key") == F.col("key"),
-    )
+            yield _GroupJoin(sets, min_percent, totals["shingles"]), sizes
 
 
 def _shingles(texts: pa.RecordBatch, n_words: int) -> pa.Table:
@@ -157,29 +183,40 @@ class _GroupJoin:
 
     sets: DataFrame
     min_percent: int
+    n_shingles: int
 
-    def components(self, few_pairs: int) -> DataFrame:
+    def components(self) -> DataFrame:
         """``(node, component)`` for the keys that have a link.
 
-        Other pivots are tried while that helps and more than ``few_pairs`` remain to be filtered.
+        Other pivots are tried while that helps and more pairs remain than the corpus has shingles.
         """
         prefixes = self.sets.drop("tokens")
         members = _in_units(prefixes, F.lit(0))
         postings, links, pairs_before = self._postings(members), None, float("inf")
         for attempt in count():
-            found = self._verified(self._pivot_pairs(postings, members, attempt))
+            found = self._verified(self._pivot_pairs(postings, members, attempt)).drop("similarity")
             links = connected_components(found if links is None else links.union(found))
             labelled = prefixes.join(links.withColumnRenamed("node", "key"), "key", "left")
             members = saved(_in_units(labelled, F.coalesce("component", "key")))
             postings, n_pairs = self._unsettled(self._postings(members))
             if not n_pairs:
                 return links
-            if n_pairs <= few_pairs or n_pairs > 0.75 * pairs_before:
+            if n_pairs <= self.n_shingles or n_pairs > 0.75 * pairs_before:
                 break
             pairs_before = n_pairs
-        found = self._verified(self._remaining_pairs(postings, members))
+        found = self._verified(self._remaining_pairs(postings, members)).drop("similarity")
         return connected_components(links.union(found))
 
+    def all_links(self) -> DataFrame:
+        """``(key, other, similarity)``. Only equal sets are taken as known to be connected."""
+        prefixes, same_set = self.sets.drop("tokens"), ["group", "content"]
+        firsts = prefixes.where("size = group.n_shared").groupBy(*same_set)
+        labelled = attach(prefixes, firsts.agg(F.min("key").alias("first")), same_set, "left")
+        members = saved(_in_units(labelled, F.coalesce("first", "key")))
+        copies = members.where("key != first").selectExpr("key", "first", "1D")
+        postings, _ = self._unsettled(self._postings(members))
+        return self._verified(self._remaining_pairs(postings, members)).union(copies)
+
     def _suffices(self, overlap: Column, size: str, other_size: str) -> Column:
         return 100 * overlap >= self.min_percent * (F.col(size) + F.col(other_size) - overlap)
 
@@ -271,14 +308,15 @@ class _GroupJoin:
         return pairs.select("key", "other")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``(key, other)`` whose whole sets are similar enough."""
+        """The pairs ``(key, other)`` whose whole sets have enough ``similarity``."""
         own = self.sets.select("key", "size", "tokens")
         both = attach(pairs, own, ["key"])
         both = attach(both, own.toDF("other", "other_size", "other_tokens"), ["other"])
         overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
         measured = both.select("key", "other", "size", "other_size", computed_once(overlap=overlap))
         similar = self._suffices(F.col("overlap"), "size", "other_size")
-        return saved(measured.where(similar).select("key", "other"))
+        similarity = "overlap / (size + other_size - overlap) AS similarity"
+        return saved(measured.where(similar).selectExpr("key", "other", similarity))
 
 
 def _in_units(sets: DataFrame, component: Column) -> DataFrame:

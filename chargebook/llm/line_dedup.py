@@ -59,21 +59,16 @@ def _windows(rows: DataFrame, size: int) -> DataFrame:
     def placed(line: Column, at: Column) -> Column:
         return F.struct(at.alias("at"), F.btrim(line, F.lit(SPACES)).alias("body"))
 
+    def window(start: Column) -> Column:
+        lines = F.slice("filled", start, size)
+        digest = F.unhex(F.sha2(F.concat_ws("\n", lines["body"]), 256)).substr(1, _DIGEST_BYTES)
+        first, last = lines[0]["at"], lines[size - 1]["at"]
+        return F.struct(first.alias("first"), last.alias("last"), digest.alias("digest"))
+
     filled = F.filter(F.transform(_lines(), placed), lambda line: line["body"] != "")
-    starts = F.explode(F.sequence(F.lit(1), F.size("filled") - size + 1))
-    lines = F.slice("filled", F.col("start"), size)
-    digest = F.unhex(F.sha2(F.concat_ws("\n", lines["body"]), 256)).substr(1, _DIGEST_BYTES)
-    return (
-        rows.select("key", computed_once(filled=filled))
-        .where(F.size("filled") >= size)
-        .withColumn("start", starts)
-        .select(
-            "key",
-            lines[0]["at"].alias("first"),
-            lines[size - 1]["at"].alias("last"),
-            digest.alias("digest"),
-        )
-    )
+    starts = F.when(F.size("filled") >= size, F.sequence(F.lit(1), F.size("filled") - size + 1))
+    by_document = rows.select("key", computed_once(filled=filled))
+    return by_document.select("key", F.inline(F.transform(starts, window)))
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:

@@ -13,16 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargebook.llm.corpus import (
-    WORD,
-    keyed,
-    numbered,
-    saved,
-    saved_counting,
-    text_of,
-    with_results,
-)
+from chargebook.llm.corpus import WORD, keyed, saved, saved_counting, text_of, with_results
 from chargebook.operators.joins import attach, lookup_table
+from chargebook.operators.partitions import numbered
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 10

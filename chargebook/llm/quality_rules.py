@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chargebook.functions.expressions import as_column, computed_once
 from chargebook.llm.corpus import WORD, saved, text_of, with_results
-from chargebook.operators.joins import lookup_table
+from chargebook.operators.joins import attach, lookup_table
 
 REPEAT_WINDOW = 5
 
@@ -103,7 +103,7 @@ def judge_by_host(
     verdicts = lookup_table(host_verdicts(rows.select("host", failed), policy))
     blocked = F.coalesce("blocked", F.lit(False))
     return with_results(
-        rows.join(verdicts, "host", "left"),
+        attach(rows, verdicts, ["host"], "left"),
         host_failure_rate=F.col("failure_rate"),
         host_blocked=blocked,
         kept=~(F.col("row.base_failed") | blocked),

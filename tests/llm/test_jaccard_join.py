@@ -6,20 +6,21 @@ from itertools import combinations
 
 import pytest
 
-from chargebook.llm.jaccard_join import mark_near_copies
+from chargebook.llm.jaccard_join import mark_near_copies, similar_pairs
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
 RESULT = ("doc_id", "n_shingles", "component_id", "component_size", "kept")
 
 
-def brute_force(rows, n_words=5, percent=75):
-    def shingles(text):
-        words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-        starts = range(max(len(words) - n_words + 1, bool(words)))
-        return {tuple(words[at : at + n_words]) for at in starts}
+def shingles(text, n_words):
+    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    starts = range(max(len(words) - n_words + 1, bool(words)))
+    return frozenset(tuple(words[at : at + n_words]) for at in starts)
+
 
-    sets = {doc_id: shingles(text) for doc_id, text in rows}
+def brute_force(rows, n_words=5, percent=75):
+    sets = {doc_id: shingles(text, n_words) for doc_id, text in rows}
     family = {doc_id: {doc_id} for doc_id in sets}
     for (one, a), (other, b) in combinations(sets.items(), 2):
         if a and other not in family[one] and 100 * len(a & b) >= percent * len(a | b):
@@ -56,13 +57,26 @@ def test_the_threshold_is_met_exactly_and_links_chain(spark):
     assert_same_rows(marked.select(*RESULT), linked + short + alone)
 
 
-@pytest.mark.parametrize("n_words, percent", [(5, 75), (2, 60), (1, 80)])
-def test_families_near_the_threshold(spark, n_words, percent):
-    rng = random.Random(percent)
+def families(seed, n_words):
+    rng = random.Random(seed)
     vocabulary = [f"w{n}" for n in range(40)]
     originals = [rng.choices(vocabulary, k=rng.randrange(1, 16 * n_words)) for _ in range(14)]
     texts = [edited(rng.choice(originals), rng, rng.randrange(6), vocabulary) for _ in range(500)]
-    rows = list(zip(rng.sample(range(10_000), len(texts)), texts))
+    return list(zip(rng.sample(range(10_000), len(texts)), texts))
+
+
+def test_every_link_between_different_sets_is_listed(spark):
+    rows, firsts = families(seed=2, n_words=5), {}
+    copies = [(firsts.setdefault(shingles(text, 5), n), n, 1.0) for n, text in sorted(rows) if text]
+    pairs = combinations(firsts.items(), 2)
+    links = [(one, other, len(a & b) / len(a | b)) for (a, one), (b, other) in pairs]
+    expected = [link for link in copies + links if link[0] != link[1] and link[2] >= 0.75]
+    assert_same_rows(similar_pairs(documents(spark, rows)), expected)
+
+
+@pytest.mark.parametrize("n_words, percent", [(5, 75), (2, 60), (1, 80)])
+def test_families_near_the_threshold(spark, n_words, percent):
+    rows = families(percent, n_words)
     marked = mark_near_copies(documents(spark, rows), n_words, percent)
     assert_same_rows(marked.select(*RESULT), brute_force(rows, n_words, percent))
 
@@ -96,4 +110,4 @@ def test_odd_rows(odd_docs):
 
 
 def test_empty_table(no_docs):
-    assert mark_near_copies(no_docs).collect() == []
+    assert mark_near_copies(no_docs).collect() == similar_pairs(no_docs).collect() == []
