@@ -6,6 +6,7 @@ encoder is back in its initial state after every word, so each worker remembers
 
 import struct
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -60,17 +61,18 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return ids.mapInArrow(decode, "doc_id long, decoded string")
 
 
+def _encode_words(vocabulary: Vocabulary, words: list[str]) -> list[bytes]:
+    encoder = Encoder(vocabulary)
+    encoded = (encoder.feed(word, final=True) for word in words)
+    return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+
+
 class _Codec:
     """The transducers of one vocabulary, applied to Arrow arrays."""
 
     def __init__(self, tokenizer_json: str):
         self._vocabulary = Vocabulary(tokenizer_json)
-        self.encode = WordCache(self._encode_words).encode
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoder = Encoder(self._vocabulary)
-        encoded = (encoder.feed(word, final=True) for word in words)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+        self.encode = WordCache(partial(_encode_words, self._vocabulary)).encode
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         decoder = Decoder(self._vocabulary)

@@ -83,6 +83,8 @@ def chunks(
             end = max(first + 1, np.searchsorted(offsets, offsets[first] + max_bytes, "right") - 1)
             yield batch.slice(first, end - first)
             first = end
+            # Arrow would keep what a slice has freed, which doubles the size of a worker.
+            pa.default_memory_pool().release_unused()
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
