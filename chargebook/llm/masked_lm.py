@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import ids_and_texts, scratch_table
@@ -60,7 +60,7 @@ def train_masked_model(
     """
     texts = ids_and_texts(docs)
     with scratch_table(_word_counts(texts)) as counts:
-        commonest = counts.orderBy(F.desc("n"), "word").limit(vocabulary_size).toArrow()
+        commonest = _commonest(counts, vocabulary_size)
         endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("n_words"))
         model = _untrained(shape, commonest, endings.toArrow(), seed)
     for stage in range(n_stages):
@@ -125,6 +125,19 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` words, the most frequent first; equally frequent ones go in together.
+
+    A plain top-k would send that many words from every task to a single one. Distinct counts are
+    few: fewer than the square root of twice the number of words in the corpus.
+    """
+    as_frequent = F.sum("count").over(Window.orderBy(F.desc("n")))
+    by_count = counts.groupBy("n").count().withColumn("as_frequent", as_frequent)
+    least = by_count.where(F.col("as_frequent") <= limit).agg(F.min("n")).first()[0]
+    chosen = counts.where(F.col("n") >= F.lit(least)).toArrow()
+    return chosen.sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def _untrained(shape: Shape, commonest: pa.Table, endings: pa.Table, seed: int) -> MaskedModel:
     """The model that knows the counts, and nothing yet about neighbours."""
     word_counts, word_endings = commonest["n"].to_numpy(), commonest["ending"].to_numpy()
