@@ -1,8 +1,8 @@
 """The first prices of each hospital in reading order, found without parsing more than needed.
 
 A record's prices depend on no later record, so reading can stop as soon as a hospital has enough.
-At first only its first file is opened, and the wider that is, the fewer records are read. Hospitals
-that stay short are read again, with more files and to a greater depth.
+The wider a file is, the fewer of its records are read, and the next file is opened only if this one
+is known to be too small. Hospitals that stay short are read again, with more files and more deeply.
 """
 
 from functools import reduce
@@ -16,7 +16,7 @@ from chargebook.schema import TIDY_COLUMNS
 from chargebook.session import checkpoint, checkpoint_counting, temporary_settings
 from chargebook.sources.price_files import PriceFiles
 
-# The first depth suffices if one in this many price cells is filled.
+# The first depth suffices if each record has a price, and one in this many price cells is filled.
 _SPARSENESS = 4
 _GROWTH = 32
 _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -25,19 +25,23 @@ _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 def first_prices(files: PriceFiles, maps: Measured, per_hospital: int) -> DataFrame:
     """``position`` and tidy columns of each hospital's first prices, its files taken by name."""
     # Only one row per file passes through the windows by hospital, however many prices it has.
-    file_no = F.row_number().over(Window.partitionBy("hospital_name").orderBy("source_file"))
-    width = F.expr("greatest(size(price_columns), 1) AS width")
+    in_order = Window.partitionBy("hospital_name").orderBy("source_file")
+    width = F.greatest(F.size("price_columns"), F.lit(_SPARSENESS))
+    n_cells = F.col("file_length") * width
     waiting = maps.rows.where("failure IS NULL").select(
-        "hospital_name", "source_file", "header_no", width, file_no.alias("file_no")
+        *("hospital_name", "source_file", "header_no", "file_length"),
+        width.alias("width"),
+        F.row_number().over(in_order).alias("file_no"),
+        (F.sum(n_cells).over(in_order) - n_cells).alias("cells_before"),
     )
     samples, effort = [], 1
     while True:
-        depth = f"header_no + 1 + ceil({_SPARSENESS * effort * per_hospital} / width) AS n_records"
-        opened = waiting.where(f"file_no <= {effort}")
-        depths = lookup_table(opened.selectExpr("source_file", depth))
+        budget = _SPARSENESS * effort * per_hospital
+        is_opened = F.expr(f"(file_no <= {effort} OR cells_before < {budget}) IS TRUE")
+        depth = F.expr(f"header_no + 1 + ceil({budget} / width) AS n_records")
+        depths = lookup_table(waiting.where(is_opened).select("source_file", "file_length", depth))
         prices = _first_of_each_file(files.leading_records(depths), maps, per_hospital)
-        unread = waiting.where(f"file_no > {effort}").select("source_file")
-        unread = unread.union(files.longer_than(depths))
+        unread = waiting.where(~is_opened).select("source_file").union(files.longer_than(depths))
         tally, counts = checkpoint_counting(
             _tally(waiting, prices, unread, per_hospital), short=F.count_if("is_short")
         )

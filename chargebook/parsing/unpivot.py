@@ -34,7 +34,7 @@ READING_ORDER = ("record_no", "slot", "price_no")
 
 def map_columns(files: PriceFiles) -> Measured:
     """The column maps of all files, failed ones included, computed once."""
-    return Measured(column_maps(describe_files(files)))
+    return Measured(column_maps(describe_files(files), "file_length"))
 
 
 def file_prices(files: PriceFiles, layout: str) -> DataFrame:

@@ -23,6 +23,8 @@ from chargebook.operators.joins import attach, lookup_table
 from chargebook.session import checkpoint
 from chargebook.sources.file_streams import (
     BUFFER_BYTES,
+    MAX_RECORD_BYTES,
+    UnclosedQuote,
     is_archive,
     member_names,
     open_archive,
@@ -67,7 +69,9 @@ def read_openings(files: DataFrame, n_records: int) -> DataFrame:
     """
 
     def opening(stream: BinaryIO) -> list[str]:
-        return list(islice(read_records(stream), n_records))
+        with suppress(UnclosedQuote):
+            return list(islice(read_records(stream), n_records))
+        return []
 
     def from_archive(stream: BinaryIO) -> tuple:
         with suppress(zipfile.BadZipFile), open_archive(stream) as archive:
@@ -91,7 +95,7 @@ def read_leading_records(files: DataFrame) -> DataFrame:
 
 
 def read_all_records(files: DataFrame) -> DataFrame:
-    """Every record of each file, and none of a damaged archive.
+    """Every record of each file, and none of a damaged one.
 
     One task must decode a bulky file. It does so once, into the shared folder, and from there many
     tasks take the records. All other files are decoded by the tasks that go on to parse them.
@@ -133,7 +137,7 @@ def _records(blocks: DataFrame) -> DataFrame:
 def _read_piece(piece: dict, step: int = BUFFER_BYTES) -> Iterator[tuple]:
     """Blocks of ``n_records`` records from a byte ``offset`` on; by default of the whole file.
 
-    Where an archive turns out to be damaged, the last block is null.
+    Where a file turns out to be damaged, the last block is null.
     """
     offset, number = piece.get("offset", 0), piece.get("first_record", 0)
     end = number + piece.get("n_records", sys.maxsize)
@@ -146,7 +150,7 @@ def _read_piece(piece: dict, step: int = BUFFER_BYTES) -> Iterator[tuple]:
                 number += len(texts)
                 if number >= end:
                     return
-    except zipfile.BadZipFile:
+    except (zipfile.BadZipFile, UnclosedQuote):
         yield piece["file_name"], number, None
 
 
@@ -176,15 +180,18 @@ def _pieces(files: DataFrame, step: int, n_ranges: int) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), F.col("size_bytes") - 1, F.lit(step).cast("long"))
     ranges = files.withColumn("start", F.explode(starts)).repartition(n_ranges)
     scanned = map_files(ranges, scan, _RANGES, "start")
-    return scanned.groupBy("file_name").applyInArrow(_chain_ranges, from_arrow_schema(_PIECES))
+    by_file = scanned.groupBy("file_name")
+    return by_file.applyInArrow(lambda own: _chain_ranges(own, step), from_arrow_schema(_PIECES))
 
 
-def _chain_ranges(ranges: pa.Table) -> pa.Table:
-    """Follow the quote state through the one-line summaries of a file's ranges."""
+def _chain_ranges(ranges: pa.Table, step: int) -> pa.Table:
+    """Follow the quote state through the summaries of a file's ranges; no pieces if it sticks."""
     pieces, in_quotes, next_record = [], False, 0
     for summary in ranges.sort_by("start").to_pylist():
         case = summary["cases"][in_quotes]
         if case["n_records"]:
             pieces.append({**summary, **case, "first_record": next_record})
         in_quotes, next_record = case["in_quotes"], next_record + case["n_records"]
-    return pa.Table.from_pylist(pieces, _PIECES)
+    ends = [piece["start"] for piece in pieces[1:]] + [summary["size_bytes"]]
+    overruns = (end - piece["start"] - step for piece, end in zip(pieces, ends))
+    return pa.Table.from_pylist(pieces if max(overruns) <= MAX_RECORD_BYTES else [], _PIECES)

@@ -24,12 +24,18 @@ _DAMAGE = (zlib.error, lzma.LZMAError, EOFError, OverflowError, RuntimeError, Va
 _BZIP2_DAMAGE = "Invalid data stream"
 
 BUFFER_BYTES = 1 << 20
+# A longer record is no record, but the rest of a file after a quote that was never closed.
+MAX_RECORD_BYTES = 256 << 20
 
 # A record with its line end, or else all that is left. A quote opens a cell only at its start.
 _RECORD = rf'(?:[^"\r\n]++|(?<=[^,\r\n])"|"{QUOTED_TEXT}")*+'
 _RECORD_OR_REST = re.compile(rf"({_RECORD})(?:\r\n|\r|\n)|(.+)", re.DOTALL)
 
 
+class UnclosedQuote(Exception):
+    """A file cannot be cut into records, and counts as damaged."""
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of an absolute path or URI, and the path within it."""
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
@@ -110,6 +116,8 @@ def read_record_blocks(
     text, rest = io.TextIOWrapper(stream, encoding, errors="replace", newline=""), ""
     while more := text.read(max(step, len(rest))) + text.readline():
         records, rest = _whole_records(rest + more)
+        if len(rest) > MAX_RECORD_BYTES:
+            raise UnclosedQuote
         yield records
     if rest:
         yield [rest]

@@ -39,7 +39,10 @@ class PriceFiles(ABC):
 
     @abstractmethod
     def openings(self) -> DataFrame:
-        """One row per ``source_file``: its ``opening`` records, and why it is ``unreadable``."""
+        """One row per ``source_file``: its ``opening`` records, and why it is ``unreadable``.
+
+        ``file_length`` is its number of records, or null if that is not known without decoding it.
+        """
 
     @abstractmethod
     def records(self) -> DataFrame:
@@ -51,7 +54,10 @@ class PriceFiles(ABC):
 
     @abstractmethod
     def longer_than(self, depths: DataFrame) -> DataFrame:
-        """Each ``source_file`` of ``depths`` that goes on after its ``n_records`` records."""
+        """Each ``source_file`` of ``depths`` that goes on after its ``n_records`` records.
+
+        ``depths`` must carry the ``file_length`` from ``openings``.
+        """
 
     @abstractmethod
     def records_in_runs(self) -> DataFrame | None:
@@ -109,8 +115,9 @@ class DownloadedFiles(PriceFiles):
         self._others = rows.where(~is_accepted("file_name"))
 
     def openings(self) -> DataFrame:
+        openings = read_openings(self.rows, OPENING_RECORDS)
         # One shuffle of these few rows serves every later step that groups a header by its file.
-        return read_openings(self.rows, OPENING_RECORDS).repartition("source_file")
+        return openings.selectExpr("*", "bigint(NULL) AS file_length").repartition("source_file")
 
     def records(self) -> DataFrame:
         records = read_all_records(self.rows)
@@ -150,11 +157,12 @@ class RecordedFiles(PriceFiles):
         texts = ", ".join(
             f"max(if(record_no = {number}, record_text, NULL))" for number in range(OPENING_RECORDS)
         )
-        # The names are added so that a file is listed even if its first records are missing.
+        # The lengths also list a file whose first records are missing.
+        lengths = self.rows.groupBy("source_file").agg(F.expr("max(record_no) + 1 AS file_length"))
         return (
-            early.unionByName(self.names(), allowMissingColumns=True)
+            early.unionByName(lengths, allowMissingColumns=True)
             .groupBy("source_file")
-            .agg(F.expr(f"array({texts})").alias("opening"))
+            .agg(F.expr(f"array({texts}) AS opening"), F.max("file_length").alias("file_length"))
             .withColumn("unreadable", F.lit(None).cast("string"))
         )
 
@@ -168,8 +176,7 @@ class RecordedFiles(PriceFiles):
         return spread(leading.select(*self.rows.columns), *_RECORD_KEY, scan=self._scan)
 
     def longer_than(self, depths: DataFrame) -> DataFrame:
-        beyond = self._joined(depths).where("record_no >= n_records")
-        return beyond.select("source_file").distinct()
+        return depths.where("file_length > n_records").select("source_file")
 
     def records_in_runs(self) -> DataFrame | None:
         return self.rows if lies_in_runs(self.rows, "source_file") else None

@@ -1,5 +1,6 @@
 """Stored tables that streams keep up to date, exactly once across stops and restarts."""
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Longer than a step of the clock by which Spark dates its batches.
+_CLOCK_TICK_SECONDS = 0.02
 
 
 def run_stream(
@@ -28,10 +31,15 @@ def run_stream(
     By default this handles what has arrived and returns. Given an ``interval`` such as
     ``"1 minute"`` it keeps looking for more until it is stopped.
     """
+
+    def write_and_let_time_pass(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id)
+        time.sleep(_CLOCK_TICK_SECONDS)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = changes.writeStream.outputMode("update").foreachBatch(write_and_let_time_pass)
     with temporary_settings(changes.sparkSession, _STATE_STORE):
-        stream = writer.option("checkpointLocation", f"{root}/stream").start()
+        stream = writer.trigger(**trigger).option("checkpointLocation", f"{root}/stream").start()
     stream.awaitTermination()
 
 
@@ -40,7 +48,7 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would shuffle every copy to the one task that holds its key. As an
     aggregation, copies are folded within each task first. A row is new if the first and the last
-    batch that saw it have the same start time.
+    batch that saw it have the same start time, which ``run_stream`` gives to no two batches.
     """
     seen = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
     is_new = F.min("batch_time") == F.max("batch_time")

@@ -140,6 +140,17 @@ def test_the_records_of_a_large_archive_are_dealt_out(spark, setting, tmp_path):
     assert sum(per_task) == 400 and max(per_task) < 200
 
 
+def test_a_quote_that_is_never_closed_cannot_fill_a_task(spark, setting, tmp_path, monkeypatch):
+    for module in (csv_records, file_streams):
+        monkeypatch.setattr(module, "MAX_RECORD_BYTES", 2000)
+    setting(BYTES_PER_TASK_SETTING, 500)
+    # Deliberately damaged for the test.
+    unclosed = 'a\n"b\n' + "c\n" * 5000
+    files = {"a.csv": unclosed, "b.zip": zipped({"a.csv": unclosed}), "whole.csv": "c\n" * 5000}
+    records = read_all_records(list_files(spark, download_folder(tmp_path, files)))
+    assert_same_rows(records.groupBy("source_file").count(), [("whole.csv", 5000)])
+
+
 def test_a_folder_and_a_table_give_the_same_digests(spark, tmp_path):
     files = {".hidden": "a,b", "_x [1] 100%.csv": "x" * 9000, "empty": ""}
     files["a.zip"] = zipped({"a": ""})
