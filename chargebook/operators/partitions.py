@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chargebook.functions.expressions import computed_once
 from chargebook.operators.joins import lookup_table
 from chargebook.session import checkpoint, temporary_settings
 
@@ -29,6 +30,16 @@ def spread(rows: DataFrame, *unique_key: str, scan: DataFrame | None = None) ->
     return rows.repartition(cores, *unique_key)
 
 
+def shuffled_once(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` gathered by ``key``, a hot key in many tasks, for several branches of one plan.
+
+    Branches share a shuffle, and the work before it, only if they want the same rows and columns
+    from it. So the columns cross it as one value, which the optimizer cannot look into.
+    """
+    packed = rows.select(key, F.struct("*").alias("row")).hint("rebalance", key)
+    return packed.select(computed_once(unpacked=F.col("row"))).select("unpacked.*")
+
+
 def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """``rows`` numbered from 0 in the given order, without bringing them into one task."""
     placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
@@ -53,6 +64,11 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, settings)
 
 
+def min_run(spark: SparkSession) -> int:
+    """How many rows make it worth while for a task to write a file of its own."""
+    return int(spark.conf.get(MIN_RUN_SETTING, str(DEFAULT_MIN_RUN)))
+
+
 def lies_in_runs(rows: DataFrame, key: str) -> bool:
     """Whether the tasks that read ``rows`` share them well, each holding long runs of few keys.
 
@@ -68,9 +84,8 @@ def lies_in_runs(rows: DataFrame, key: str) -> bool:
         F.approx_count_distinct("task").alias("n_tasks"),
         F.approx_count_distinct(key).alias("n_keys"),
     ).first()
-    min_run = int(spark.conf.get(MIN_RUN_SETTING, str(DEFAULT_MIN_RUN)))
     cores = spark.sparkContext.defaultParallelism
     # Rows sorted by their key would start a run only with a new key or a new task.
     is_clustered = found.n_runs <= 2 * (found.n_keys + found.n_tasks)
     is_shared = found.n_tasks >= cores and found.longest <= found.n_rows / cores
-    return is_clustered and is_shared and found.n_rows >= min_run * found.n_runs
+    return is_clustered and is_shared and found.n_rows >= min_run(spark) * found.n_runs

@@ -84,7 +84,8 @@ def file_profiles(files: PriceFiles) -> DataFrame:
     described = describe_files(files)
     if isinstance(files, RecordedFiles):
         size = F.sum(F.octet_length("record_text") + 1).alias("size_bytes")
-        described = described.join(files.rows.groupBy("source_file").agg(size), "source_file")
+        sizes = files.rows.groupBy("source_file").agg(size)
+        described = described.drop("size_bytes").join(sizes, "source_file")
     headers = Measured(
         described.select("source_file", "size_bytes", "layout", "header_no", "n_columns")
     )

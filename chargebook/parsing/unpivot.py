@@ -1,8 +1,8 @@
 """Unpivoting the records of wide and tall CSV files into one row per price.
 
 Each record meets its file's column map in one join and is then handled on its own, so the records
-of a huge file are parsed by many tasks at once. Only the hospital-wide prices of tall files are
-shuffled, to drop their repeats.
+of a huge file are parsed by many tasks at once. A record is split into cells once. Wide files
+need no shuffle; the hospital-wide prices of tall files do, to drop their repeats.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from chargebook.functions.money import amount
 from chargebook.functions.payers import PayerRule
 from chargebook.functions.text import clean
 from chargebook.operators.joins import Measured, attach
+from chargebook.operators.partitions import shuffled_once
 from chargebook.parsing.columns import FILE_FACTS, ITEM_TEXTS, column_maps
 from chargebook.parsing.items import (
     code_entry,
@@ -31,16 +32,19 @@ from chargebook.sources.price_files import PriceFiles
 # The order in which a person reading a file would meet its prices.
 READING_ORDER = ("record_no", "slot", "price_no")
 
+_PRICE_COLUMNS = (*TIDY_COLUMNS, "layout", *READING_ORDER)
+
 
 def map_columns(files: PriceFiles) -> Measured:
     """The column maps of all files, failed ones included, computed once."""
-    return Measured(column_maps(describe_files(files), "file_length"))
+    return Measured(column_maps(describe_files(files), "size_bytes", "file_length"))
 
 
 def file_prices(files: PriceFiles, layout: str) -> DataFrame:
     """The tidy rows of the files with one layout, before normalising."""
-    prices = unpivot(files.records(), map_columns(files))
-    return prices.where(F.col("layout") == layout).select(*TIDY_COLUMNS)
+    maps = map_columns(files).where(F.col("layout") == layout)
+    parse = unpivot_wide if layout == "wide" else unpivot
+    return parse(files.records(), maps).select(*TIDY_COLUMNS)
 
 
 def unpivot(
@@ -58,17 +62,22 @@ def unpivot(
 def unpivot_in_parts(
     records: DataFrame, maps: Measured, rules: Sequence[PayerRule] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``unpivot`` that stay in the task of their record, and those that do not."""
-    items = record_items(records, maps).where("record_no > header_no")
-    deduplicated = _repeated_prices(items.where("layout = 'tall'"))
-    if rules is None:
-        listed = once_per_code(_listed_prices(items), has_amount())
-    else:
-        contracts = normalise_contracts(_listed_prices(normalise_items(items)), rules)
-        listed = normalise_codes(once_per_code(contracts, has_amount()))
+    """The rows of ``unpivot`` that lie together by file, and the tall hospital-wide ones.
+
+    Both come from one pass over the records, so use them in one query.
+    """
+    cells = shuffled_once(_price_cells(records, maps), "source_file")
+    deduplicated = _repeated_prices(cells.where("layout = 'tall'"))
+    if rules is not None:
         deduplicated = normalise_codes(normalise_items(deduplicated))
-    columns = (*TIDY_COLUMNS, "layout", *READING_ORDER)
-    return listed.selectExpr(*columns), deduplicated.selectExpr(*columns)
+    return _listed_prices(cells, rules), deduplicated.selectExpr(*_PRICE_COLUMNS)
+
+
+def unpivot_wide(
+    records: DataFrame, maps: Measured, rules: Sequence[PayerRule] | None = None
+) -> DataFrame:
+    """The rows of ``unpivot`` for the wide files alone, each in the task that read its record."""
+    return _listed_prices(_price_cells(records, maps.where("layout = 'wide'")), rules)
 
 
 def classify_records(records: DataFrame, maps: Measured) -> DataFrame:
@@ -132,8 +141,11 @@ def _is_stated(price: Column) -> Column:
     return F.exists(positions, lambda position: amount(F.get("cells", position)).isNotNull())
 
 
-def _listed_prices(items: DataFrame) -> DataFrame:
-    """One row per entry of ``price_columns``. Empty cells, most of a wide file, give none."""
+def _price_cells(records: DataFrame, maps: Measured) -> DataFrame:
+    """Of each data record only what its prices need: its item, and the cells of its amounts.
+
+    ``stated`` has the entries of ``price_columns`` but for the empty ones, most of a wide file.
+    """
     stated = """transform(
         filter(price_columns, price ->
             (layout = 'wide' OR payer_name IS NOT NULL)
@@ -149,32 +161,40 @@ def _listed_prices(items: DataFrame) -> DataFrame:
             get(cells, price.method_column) AS contracting_method
         )
     ) AS stated"""
+    repeated = (
+        f"get(cells, hospital_wide_columns[{index}].dollar_column) AS `{name}`"
+        for index, name in enumerate(HOSPITAL_WIDE_RATE_TYPES)
+    )
+    items = record_items(records, maps).where("record_no > header_no")
+    kept = (*FILE_FACTS, "layout", "record_no", *ITEM_TEXTS, "codes")
+    return items.selectExpr(*kept, stated, *repeated)
+
+
+def _listed_prices(cells: DataFrame, rules: Sequence[PayerRule] | None) -> DataFrame:
+    """One row per ``stated`` price and code."""
     kept = (*FILE_FACTS, "layout", "record_no", "description", "setting", "billing_class", "codes")
+    items = cells if rules is None else normalise_items(cells)
     # With a plain column as its input the generator is compiled together with all that follows,
     # and as an outer one it makes the optimizer infer no filter that builds the array again.
-    return (
-        items.selectExpr(*kept, stated)
-        .selectExpr(*kept, "inline_outer(stated)")
-        .withColumns(
-            {
-                "rate_dollar": amount("rate_dollar"),
-                "rate_percent": amount("rate_percent"),
-                "contracting_method": clean("contracting_method"),
-            }
-        )
+    prices = items.selectExpr(*kept, "inline_outer(stated)").withColumns(
+        {
+            "rate_dollar": amount("rate_dollar"),
+            "rate_percent": amount("rate_percent"),
+            "contracting_method": clean("contracting_method"),
+        }
     )
+    if rules is None:
+        prices = once_per_code(prices, has_amount())
+    else:
+        prices = normalise_codes(once_per_code(normalise_contracts(prices, rules), has_amount()))
+    return prices.selectExpr(*_PRICE_COLUMNS)
 
 
-def _repeated_prices(items: DataFrame) -> DataFrame:
+def _repeated_prices(cells: DataFrame) -> DataFrame:
     """The hospital-wide prices of tall files, each where it first occurs."""
-    amounts = (
-        f"get(cells, hospital_wide_columns[{index}].dollar_column) AS `{name}`"
-        for index, name in enumerate(HOSPITAL_WIDE_RATE_TYPES)
-    )
-    cells = items.selectExpr(*FILE_FACTS, "record_no", *ITEM_TEXTS, "codes", *amounts)
     # Negative numbers put them ahead of the payer's prices on the same record.
     price_no = f"-find_in_set(rate_type, '{','.join(reversed(HOSPITAL_WIDE_RATE_TYPES))}')"
-    first = first_hospital_wide_prices(cells, "record_no", FILE_FACTS)
+    first = first_hospital_wide_prices(cells.drop("layout", "stated"), "record_no", FILE_FACTS)
     no_contract = (f"string(NULL) AS {name}" for name in CONTRACT_TEXTS)
     return first.selectExpr(
         "*",

@@ -13,12 +13,12 @@ from chargebook.functions.files import has_suffix
 from chargebook.functions.payers import PAYER_RULES, PayerRule, PayerVocabulary, payer_key
 from chargebook.functions.text import collapse, is_filled
 from chargebook.operators.joins import Measured, attach, lookup_table
-from chargebook.operators.partitions import lies_in_runs, small_splits
+from chargebook.operators.partitions import lies_in_runs, min_run, small_splits
 from chargebook.operators.portions import in_portions, portion_ends
 from chargebook.parsing.inspection import file_profiles, with_damage_explained
 from chargebook.parsing.json_files import JsonFiles, json_prices
 from chargebook.parsing.normalise import normalise, with_recognised_payer
-from chargebook.parsing.unpivot import map_columns, unpivot, unpivot_in_parts
+from chargebook.parsing.unpivot import map_columns, unpivot, unpivot_in_parts, unpivot_wide
 from chargebook.plans.history import attempted_files, report_run
 from chargebook.plans.progress import log, log_examples
 from chargebook.schema import TIDY_SCHEMA
@@ -29,6 +29,8 @@ from chargebook.storage.price_store import Load, PriceStore, gathered
 
 FILES_PER_LOAD = 50_000
 _FEWEST_FILES_PER_LOAD = 2000
+# The usual size of a record, to guess the length of a download.
+_RECORD_BYTES = 300
 
 
 def require_files(*file_sets: PriceFiles) -> None:
@@ -102,12 +104,22 @@ def store_mapped_files(
 def _store_records(
     files: PriceFiles, maps: Measured, store: PriceStore, rules: Sequence[PayerRule]
 ) -> Load:
-    """Where records lie in runs by file, the tasks that read them also write their prices."""
-    with small_splits(files.rows.sparkSession):
-        if (records := files.records_in_runs()) is not None:
-            listed, deduplicated = unpivot_in_parts(records, maps, rules)
-            return store.add(listed.unionByName(gathered(deduplicated)), maps.rows, in_place=True)
-    return store.add(unpivot(files.records(), maps, rules), maps.rows)
+    """The prices of large files are written by the tasks that parse them.
+
+    Those of small files are gathered first, since creating a file then costs more than a shuffle.
+    """
+    spark, n_records = files.rows.sparkSession, f"nvl(file_length, size_bytes / {_RECORD_BYTES})"
+    if (maps.rows.selectExpr(f"avg({n_records})").first()[0] or 0) < min_run(spark):
+        return store.add(unpivot(files.records(), maps, rules), maps.rows)
+    with small_splits(spark):
+        parts, others = [], maps
+        if files.lie_in_runs():
+            wide, others = maps.where("layout = 'wide'"), maps.where("layout = 'tall'")
+            parts.append(unpivot_wide(files.among(wide.for_join()).records(), wide, rules))
+            files = files.among(others.for_join())
+        listed, deduplicated = unpivot_in_parts(files.records(), others, rules)
+        prices = reduce(DataFrame.unionByName, [*parts, listed, gathered(deduplicated)])
+        return store.add(prices, maps.rows, in_place=True)
 
 
 def import_prices(prices: DataFrame, store: PriceStore) -> Load:

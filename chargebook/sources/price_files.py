@@ -18,15 +18,13 @@ from chargebook.operators.joins import Measured, attach
 from chargebook.operators.partitions import lies_in_runs, spread
 from chargebook.operators.portions import in_portions
 from chargebook.sources.csv_records import read_all_records, read_leading_records, read_openings
-from chargebook.sources.raw_files import archive_contents, size_bytes
+from chargebook.sources.raw_files import archive_contents
 from chargebook.sources.tables import read_table
 
 # The metadata and the header of a price file lie within this many records of its start.
 OPENING_RECORDS = 6
 
 _RECORD_KEY = ("source_file", "record_no")
-# Downloads of this average size are worth writing from the tasks that read them.
-_RUN_BYTES = 1 << 20
 
 
 class PriceFiles(ABC):
@@ -41,7 +39,7 @@ class PriceFiles(ABC):
     def openings(self) -> DataFrame:
         """One row per ``source_file``: its ``opening`` records, and why it is ``unreadable``.
 
-        ``file_length`` is its number of records, or null if that is not known without decoding it.
+        Of ``size_bytes`` and ``file_length``, its number of records, only one may be known.
         """
 
     @abstractmethod
@@ -59,9 +57,9 @@ class PriceFiles(ABC):
         ``depths`` must carry the ``file_length`` from ``openings``.
         """
 
-    @abstractmethod
-    def records_in_runs(self) -> DataFrame | None:
-        """The records, if the tasks that read them hold long runs of few files; else ``None``."""
+    def lie_in_runs(self) -> bool:
+        """Whether the tasks that read the records hold long runs of few files."""
+        return True
 
     def damaged(self, suspects: DataFrame) -> DataFrame:
         """The ``source_file`` of those ``suspects`` that cannot be read to their end."""
@@ -132,10 +130,6 @@ class DownloadedFiles(PriceFiles):
         beyond = attach(one_more, depths, ["source_file"]).where("record_no = n_records")
         return beyond.select("source_file")
 
-    def records_in_runs(self) -> DataFrame | None:
-        usual_size = self.rows.agg(F.avg(size_bytes(self.rows))).first()[0] or 0
-        return read_all_records(self.rows) if usual_size >= _RUN_BYTES else None
-
     def damaged(self, suspects: DataFrame) -> DataFrame:
         archives = Measured(suspects.select("source_file").where(has_suffix("source_file", "zip")))
         if not archives.n_rows:
@@ -163,7 +157,7 @@ class RecordedFiles(PriceFiles):
             early.unionByName(lengths, allowMissingColumns=True)
             .groupBy("source_file")
             .agg(F.expr(f"array({texts}) AS opening"), F.max("file_length").alias("file_length"))
-            .withColumn("unreadable", F.lit(None).cast("string"))
+            .selectExpr("*", "string(NULL) AS unreadable", "bigint(NULL) AS size_bytes")
         )
 
     def records(self) -> DataFrame:
@@ -178,8 +172,8 @@ class RecordedFiles(PriceFiles):
     def longer_than(self, depths: DataFrame) -> DataFrame:
         return depths.where("file_length > n_records").select("source_file")
 
-    def records_in_runs(self) -> DataFrame | None:
-        return self.rows if lies_in_runs(self.rows, "source_file") else None
+    def lie_in_runs(self) -> bool:
+        return lies_in_runs(self.rows, "source_file")
 
 
 def downloaded_files(spark: SparkSession, tables: str) -> DownloadedFiles:

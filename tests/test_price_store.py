@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from chargebook.errors import JobError
+from chargebook.operators.partitions import MIN_RUN_SETTING
 from chargebook.parsing.unpivot import map_columns
 from chargebook.plans import parse
 from chargebook.plans.history import run_history, unrecognised_payers
@@ -188,13 +189,16 @@ def test_force_replaces_only_the_chosen_files_that_give_prices(spark, tmp_path):
 
 
 def test_prices_written_in_place_are_those_written_after_a_shuffle(
-    spark, small_tables, tmp_path, monkeypatch
+    spark, small_tables, tmp_path, monkeypatch, setting
 ):
+    gathered = PriceStore(spark, f"{tmp_path}/gathered")
+    parse_files(recorded_files(spark, small_tables), gathered)
+    setting(MIN_RUN_SETTING, 1)
     stores = {in_runs: PriceStore(spark, f"{tmp_path}/{in_runs}") for in_runs in (True, False)}
     for in_runs, store in stores.items():
         monkeypatch.setattr(parse, "lies_in_runs", Mock(return_value=in_runs))
         parse_files(recorded_files(spark, small_tables), store)
-    assert_same_rows(stores[True].read(), stores[False].read())
+        assert_same_rows(store.read(), gathered.read())
 
 
 def test_replaced_prices_are_never_opened(spark, tmp_path):

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chargebook.functions.csv_text import is_blank_record, split_cells, split_records
+from chargebook.operators.partitions import MIN_RUN_SETTING
 from chargebook.parsing.inspection import file_profiles, files_without_prices, zip_members
 from chargebook.plans.parse import parse_files, read_json_files
 from chargebook.sources import csv_records, file_streams, json_records
@@ -22,6 +23,7 @@ from chargebook.sources.raw_files import BYTES_PER_TASK_SETTING, file_digests, l
 from chargebook.storage.price_store import PriceStore
 from tests.building import (
     TALL_FILE,
+    WIDE_FILE,
     csv_rows,
     download_folder,
     evaluate,
@@ -258,6 +260,16 @@ def test_a_large_archive_is_unpacked_once_and_not_at_all_to_be_inspected(
     assert bytes_read.value < 1.1 * len(archive)
 
 
+@pytest.mark.parametrize("min_run", [1, 1_000_000])
+def test_bare_files_of_either_layout_are_read_once(spark, setting, tmp_path, bytes_read, min_run):
+    setting(MIN_RUN_SETTING, min_run)
+    blank_lines = (" " * 999 + "\n") * 500
+    files = {"tall.csv": TALL_FILE + blank_lines, "wide.csv": WIDE_FILE + blank_lines}
+    downloads = DownloadedFiles(raw_files(spark, files).repartition(9))
+    assert parse_files(downloads, PriceStore(spark, str(tmp_path))).n_rows == 21
+    assert bytes_read.value == pytest.approx(sum(map(len, files.values())), rel=0.1)
+
+
 def test_json_files_are_read_once_and_all_invalid_ones_are_listed(spark, tmp_path, bytes_read):
     item = {"code_information": [{"code": "1"}], "standard_charges": [{"minimum": 5}]}
     invalid = {f"{number}.json": "{" for number in range(40)}
