@@ -34,7 +34,7 @@ from chargebook.llm.corpus import (
     text_of,
     with_results,
 )
-from chargebook.llm.parcels import buckets_for, per_bucket
+from chargebook.llm.parcels import buckets_for
 from chargebook.llm.shared_hashes import RECORDS_PER_BUCKET, shared_occurrences
 from chargebook.llm.words import (
     chunks,
@@ -119,7 +119,7 @@ def _join_over(
     sizes, totals = saved_counting(sizes, shingles=F.sum("size"))
     buckets = buckets_for(rows.sparkSession, totals["shingles"], RECORDS_PER_BUCKET)
     with shared_occurrences(texts, shingles, buckets) as shared:
-        tokens = per_bucket(shared, _ordered_tokens, _SETS)
+        tokens = buckets.apply(shared, _ordered_tokens, _SETS)
         with scratch_table(_with_prefixes(tokens, min_percent)) as sets:
             yield _GroupJoin(sets, min_percent, totals["shingles"]), sizes
 

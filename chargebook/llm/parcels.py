@@ -4,6 +4,8 @@ A Spark row costs several times the few bytes of such a record. So a task puts a
 one bucket into one zstd-compressed Arrow batch, and Spark shuffles and groups these parcels.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -11,7 +13,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import shuffle_partitions
 from chargebook.llm.words import mixed, run_offsets
@@ -30,6 +33,7 @@ class Buckets:
     """
 
     count: int
+    max_tasks: int = 200
     fan_out: int = 4096
 
     def of(self, values: np.ndarray) -> np.ndarray:
@@ -43,9 +47,25 @@ class Buckets:
     def routed(self, parcels: DataFrame) -> DataFrame:
         """The parcels from ``pack``, repacked as often as needed to bear their final bucket."""
         for width in self._range_widths()[1:]:
-            parcels = per_bucket(parcels, partial(_forwarded, width=width), PARCELS)
+            parcels = self.apply(parcels, partial(_forwarded, width=width), PARCELS)
         return parcels
 
+    def apply(
+        self, parcels: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """``function`` applied to the records of each bucket."""
+        return self.grouped(parcels).applyInArrow(lambda group: function(unpack(group)), schema)
+
+    def grouped(self, parcels: DataFrame, *parts: str) -> GroupedData:
+        """The parcels by bucket, or by numbered parts of it. Tasks take the groups in turn.
+
+        Hashing so few and so large groups would give some tasks several times their share.
+        """
+        n_tasks = min(self.count, self.max_tasks)
+        task = (sum(map(F.col, parts), F.col("bucket")) % n_tasks).cast("int")
+        dealt = parcels.withColumn("task", task).repartitionById(n_tasks, "task")
+        return dealt.groupBy("task", "bucket", *parts)
+
     def _range_widths(self) -> list[int]:
         widths = [1]
         while widths[0] * self.fan_out < self.count:
@@ -54,14 +74,9 @@ class Buckets:
 
 
 def buckets_for(spark: SparkSession, n_records: int, per_bucket: int) -> Buckets:
-    """Enough buckets for the records, and for all tasks if there is work for them."""
-    needed = n_records // per_bucket + 1
-    return Buckets(max(needed, min(shuffle_partitions(spark), 32 * needed)))
-
-
-def per_bucket(parcels: DataFrame, function, schema: str) -> DataFrame:
-    """``function``, from Arrow table to Arrow table, applied to the records of each bucket."""
-    return parcels.groupBy("bucket").applyInArrow(lambda group: function(unpack(group)), schema)
+    """Enough buckets for the records, and as many for each task if there is work for all."""
+    needed, n_tasks = n_records // per_bucket + 1, shuffle_partitions(spark)
+    return Buckets(min(math.ceil(needed / n_tasks) * n_tasks, 32 * needed), n_tasks)
 
 
 def unpack(parcels: pa.Table) -> pa.Table:

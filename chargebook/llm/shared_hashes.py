@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import scratch_table
-from chargebook.llm.parcels import PARCELS, Buckets, parcel_of, per_bucket, unpack
+from chargebook.llm.parcels import PARCELS, Buckets, parcel_of, unpack
 from chargebook.llm.words import chunks, run_offsets
 from chargebook.operators.joins import lookup_table
 
@@ -55,7 +55,7 @@ def shared_occurrences(
         return pa.table(buckets.pack(found, buckets.of(found["key"].to_numpy())))
 
     counts = buckets.routed(texts.mapInArrow(send_counts, PARCELS))
-    totals = per_bucket(counts, lambda sent: _totals(sent, buckets), f"{PARCELS}, load long")
+    totals = buckets.apply(counts, lambda sent: _totals(sent, buckets), f"{PARCELS}, load long")
     with scratch_table(totals) as shared:
         shared = shared.withColumn("n_parts", F.ceil(F.col("load") / records_per_part))
         swollen = lookup_table(shared.select("bucket", "n_parts").where("n_parts > 1"))
@@ -63,7 +63,7 @@ def shared_occurrences(
         asked = buckets.routed(texts.mapInArrow(send_occurrences, PARCELS))
         asked = asked.join(swollen, "bucket", "left").select("bucket", part.alias("part"), "parcel")
         known = shared.selectExpr("bucket", "explode(sequence(0L, n_parts - 1)) AS part", "parcel")
-        groups = asked.groupBy("bucket", "part").cogroup(known.groupBy("bucket", "part"))
+        groups = buckets.grouped(asked, "part").cogroup(buckets.grouped(known, "part"))
         yield buckets.routed(groups.applyInArrow(answer, PARCELS))
 
 

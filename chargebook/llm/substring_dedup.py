@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import keyed, saved, scratch_table, text_of, with_results
-from chargebook.llm.parcels import buckets_for, per_bucket
+from chargebook.llm.parcels import buckets_for
 from chargebook.llm.shared_hashes import RECORDS_PER_BUCKET, shared_occurrences
 from chargebook.llm.suffix_tree import PASSAGES, maximal_repeats
 from chargebook.llm.words import (
@@ -73,7 +73,7 @@ def remove_repeated_passages(
     with ExitStack() as scratch:
         minimizers = partial(_minimizers, window=min_words)
         with shared_occurrences(texts.drop("rank"), minimizers, buckets) as shared:
-            suspects = texts.join(per_bucket(shared, _suspect_runs, _RUNS), "key")
+            suspects = texts.join(buckets.apply(shared, _suspect_runs, _RUNS), "key")
             cut = scratch.enter_context(scratch_table(suspects.mapInArrow(cut_passages, PASSAGES)))
         passages = scratch.enter_context(scratch_table(_with_earlier_copy(cut)))
         copies = passages.where("copied IS NOT NULL").selectExpr(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import saved
-from chargebook.llm.parcels import PARCELS, Buckets, buckets_for, per_bucket
+from chargebook.llm.parcels import PARCELS, Buckets, buckets_for
 from chargebook.llm.words import (
     chunks,
     counting_from,
@@ -81,18 +81,18 @@ def maximal_repeats(
             for chunk in chunks(batches, max_bytes=_PASSAGE_CHUNK_BYTES):
                 suffixes = _Suffixes(chunk, depth)
                 group = partition.groups_of(suffixes)
-                is_due = (group != _UNPLACED) & (group % n_waves == wave)
+                is_due = (group != _UNPLACED) & (group * n_waves // groups.count == wave)
                 yield groups.pack(suffixes.spelled(is_due), group[is_due])
 
         sent = groups.routed(passages.mapInArrow(send_suffixes, PARCELS))
-        return per_bucket(sent, lambda group: send_home(_later_leaves(group, depth)), PARCELS)
+        return groups.apply(sent, lambda group: send_home(_later_leaves(group, depth)), PARCELS)
 
     leaves = [saved(leaves_of(wave)) for wave in range(n_waves)]
     if not partition.is_complete():
         crowded = _later_leaves_of_crowded_nodes(passages, partition)
         leaves.append(crowded.mapInArrow(send_batches_home, PARCELS))
     at_home = groups.routed(reduce(DataFrame.union, leaves))
-    return per_bucket(at_home, lambda found: _chained(found, depth), REPEATS)
+    return groups.apply(at_home, lambda found: _chained(found, depth), REPEATS)
 
 
 class _Suffixes:

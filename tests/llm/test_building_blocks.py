@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import keyed, with_results
-from chargebook.llm.parcels import Buckets, per_bucket
+from chargebook.llm.parcels import Buckets
 from chargebook.llm.shared_hashes import shared_occurrences
 from chargebook.llm.words import chunks, excerpts, split_words, word_hashes
 from tests.comparing import assert_same_rows
@@ -83,7 +83,7 @@ def test_shared_hashes_reach_their_documents_directly_or_in_hops(spark, buckets)
     table = spark.createDataFrame(texts.items(), "key long, text string")
     with shared_occurrences(table, occurrences, buckets, records_per_part=10) as shared:
         schema = "key long, word string, n_documents long, bucket long"
-        found = per_bucket(shared, with_bucket, schema).collect()
+        found = buckets.apply(shared, with_bucket, schema).collect()
 
     counts = Counter(word for text in texts.values() for word in set(text.split()))
     expected = [(key, word, counts[word]) for key, text in texts.items() for word in text.split()]
