@@ -147,10 +147,11 @@ class Encoder:
             self._split(ids, raw[done : special.start()], True)
             ids.append(vocabulary.special_ids[special[0]])
             done = special.end()
-        while not final and settled > done and _may_combine(raw[settled]):
-            settled -= 1
-        self._raw = raw[max(settled, done) :]
-        self._split(ids, raw[done : max(settled, done)], final)
+        if not final:
+            new_places = range(settled, max(settled - _BLOCK, done), -1)
+            settled = next((at for at in new_places if not _may_combine(raw[at])), done)
+        self._raw = raw[settled:]
+        self._split(ids, raw[done:settled], final)
 
     def _split(self, ids: list[int], raw: str, final: bool) -> None:
         text = self._normal + self._vocabulary.normalise(raw)

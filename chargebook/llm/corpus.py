@@ -55,8 +55,8 @@ def keyed(docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
         return docs.select(F.col("doc_id").cast("long").alias("key"), row)
     # The last term lets a great many identical rows be sorted by more than one task.
-    order = [F.asc_nulls_last("row.doc_id"), F.md5(F.to_json("row")), F.col("arrival")]
-    rows = docs.select(row, F.monotonically_increasing_id().alias("arrival"))
+    order = [F.asc_nulls_last("row.doc_id"), F.md5(F.to_json("row")), F.col("task")]
+    rows = docs.select(row, F.spark_partition_id().alias("task"))
     return numbered(rows, "key", *order).select("key", "row")
 
 

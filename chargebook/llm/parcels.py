@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +97,13 @@ def parcel_of(records: pa.Table) -> bytes:
 
 
 def _packed(records: pa.Table, buckets: np.ndarray, width: int) -> pa.RecordBatch:
-    """A parcel for each range of ``width`` buckets, addressed to one bucket within it."""
+    """A parcel for each range of ``width`` buckets, addressed to one bucket within it.
+
+    The choice depends on the sending task alone, so one that is run again routes its records alike.
+    """
     if width > 1:
         records = records.append_column(_DESTINATION, pa.array(buckets))
-        buckets = buckets // width * width + xxhash.xxh3_64_intdigest(buckets) % width
+        buckets = buckets // width * width + TaskContext.get().partitionId() % width
     ranges = buckets // width
     # Numpy sorts 16-bit numbers by radix, and the ranges of one call differ in those bits.
     order = np.argsort(ranges.astype(np.uint16), kind="stable")

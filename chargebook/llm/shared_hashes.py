@@ -59,9 +59,9 @@ def shared_occurrences(
     with scratch_table(totals) as shared:
         shared = shared.withColumn("n_parts", F.ceil(F.col("load") / records_per_part))
         swollen = lookup_table(shared.select("bucket", "n_parts").where("n_parts > 1"))
-        part = F.when(F.col("n_parts") > 1, F.crc32("parcel") % F.col("n_parts")).otherwise(0)
         asked = buckets.routed(texts.mapInArrow(send_occurrences, PARCELS))
-        asked = asked.join(swollen, "bucket", "left").select("bucket", part.alias("part"), "parcel")
+        asked = asked.withColumn("sender", F.spark_partition_id()).join(swollen, "bucket", "left")
+        asked = asked.selectExpr("bucket", "sender % nvl(n_parts, 1) AS part", "parcel")
         known = shared.selectExpr("bucket", "explode(sequence(0L, n_parts - 1)) AS part", "parcel")
         groups = buckets.grouped(asked, "part").cogroup(buckets.grouped(known, "part"))
         yield buckets.routed(groups.applyInArrow(answer, PARCELS))
