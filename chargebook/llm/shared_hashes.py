@@ -64,7 +64,9 @@ def shared_occurrences(
         asked = asked.selectExpr("bucket", "sender % nvl(n_parts, 1) AS part", "parcel")
         known = shared.selectExpr("bucket", "explode(sequence(0L, n_parts - 1)) AS part", "parcel")
         groups = buckets.grouped(asked, "part").cogroup(buckets.grouped(known, "part"))
-        yield buckets.routed(groups.applyInArrow(answer, PARCELS))
+        # Storing the few answers frees the shuffle of all occurrences before further work begins.
+        with scratch_table(groups.applyInArrow(answer, PARCELS)) as answers:
+            yield buckets.routed(answers)
 
 
 def _local_counts(records: pa.Table) -> pa.Table:
