@@ -52,7 +52,9 @@ from chargebook.operators.joins import attach, tiled_join
 _HASH_BITS = 56
 # The pairs of a frequent token are filtered in tiles with this many postings on each side.
 _TILE = 128
-_SETS = "key long, size long, tokens array<long>"
+# A set's bitmap has this many 64-bit words, and each token flips one of its bits.
+_BITMAP_WORDS = 8
+_SETS = "key long, size long, tokens array<long>, bitmap array<long>"
 
 
 def mark_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75) -> DataFrame:
@@ -143,7 +145,7 @@ def _shingles(texts: pa.RecordBatch, n_words: int) -> pa.Table:
 
 
 def _ordered_tokens(shared: pa.Table) -> pa.Table:
-    """``(key, size, tokens)``: each document's shared shingles, rarest first."""
+    """Each document's shared shingles as ``tokens``, rarest first, and as a ``bitmap``."""
     frequency = (2 * np.log2(shared["n_documents"].to_numpy() + 0.5)).astype(np.int64)
     hashes = shared["hash"].to_numpy().astype(np.int64)
     order = np.argsort(shared["key"].to_numpy())
@@ -151,9 +153,18 @@ def _ordered_tokens(shared: pa.Table) -> pa.Table:
     offsets = run_offsets(keys)
     for first, end in pairwise(offsets.tolist()):
         tokens[first:end].sort()
-    sizes = shared["size"].take(order[offsets[:-1]]).cast(pa.int64())
-    by_document = pa.ListArray.from_arrays(offsets, tokens)
-    return pa.table({"key": keys[offsets[:-1]], "size": sizes, "tokens": by_document})
+    bitmap_offsets = np.arange(len(offsets)) * _BITMAP_WORDS
+    words = np.repeat(bitmap_offsets[:-1], np.diff(offsets)) + (tokens >> 6) % _BITMAP_WORDS
+    bitmaps = np.zeros(bitmap_offsets[-1], np.int64)
+    np.bitwise_xor.at(bitmaps, words, 1 << (tokens & 63))
+    return pa.table(
+        {
+            "key": keys[offsets[:-1]],
+            "size": shared["size"].take(order[offsets[:-1]]).cast(pa.int64()),
+            "tokens": pa.ListArray.from_arrays(offsets, tokens),
+            "bitmap": pa.ListArray.from_arrays(bitmap_offsets, bitmaps),
+        }
+    )
 
 
 def _with_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -215,7 +226,7 @@ class _GroupJoin:
         members = saved(_in_units(labelled, F.coalesce("first", "key")))
         copies = members.where("key != first").selectExpr("key", "first", "1D")
         postings, _ = self._unsettled(self._postings(members))
-        return self._verified(self._remaining_pairs(postings, members)).union(copies)
+        return saved(self._verified(self._remaining_pairs(postings, members)).union(copies))
 
     def _suffices(self, overlap: Column, size: str, other_size: str) -> Column:
         return 100 * overlap >= self.min_percent * (F.col(size) + F.col(other_size) - overlap)
@@ -224,6 +235,12 @@ class _GroupJoin:
         """The filter on a posting and its ``other``: enough tokens follow the one they share."""
         return self._suffices(F.least("rest", "other.rest"), "size", "other.size")
 
+    def _bitmaps_allow(self) -> Column:
+        """Each bit in which two bitmaps differ proves a token that only one of the sets has."""
+        differences = (f"bit_count(bitmap[{n}] ^ other.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+        most = F.expr(f"(n_shared + other.n_shared - {' - '.join(differences)}) DIV 2")
+        return F.coalesce(self._suffices(most, "size", "other.size"), F.lit(True))
+
     def _postings(self, members: DataFrame) -> DataFrame:
         """``rest`` tokens begin with this one. It is ``early`` if they link sets of this size."""
         units = members.groupBy("unit", "group", "component").agg(
@@ -269,17 +286,19 @@ class _GroupJoin:
             .where("n_pairs > 0")
         )
         tokens, totals = saved_counting(tokens, pairs=F.sum("n_pairs"))
-        postings = attach(postings, tokens, ["token"])
-        return saved(postings) if totals["pairs"] else postings, totals["pairs"]
+        return attach(postings, tokens, ["token"]), totals["pairs"]
 
     def _remaining_pairs(self, postings: DataFrame, members: DataFrame) -> DataFrame:
         """All pairs of members from different components whose units pass the filter.
 
         The first token that two linked sets share is an early one of the smaller. The postings of a
-        token's largest component get a lane of their own, where they meet all but each other.
+        token's largest component get a lane of their own, where they meet all but each other. A
+        unit whose members share the same tokens is also filtered by their bitmap.
         """
         n_tasks = shuffle_partitions(postings.sparkSession)
         tile = ["token", "lane", "across", "down"]
+        bitmap = F.expr("if(min(content) = max(content), first(bitmap), NULL) AS bitmap")
+        postings = saved(attach(postings, members.groupBy("unit").agg(bitmap), ["unit"]))
 
         def tiled(side: DataFrame, lanes: Column, own_axis: str, other_axis: str) -> DataFrame:
             return (
@@ -292,17 +311,17 @@ class _GroupJoin:
         in_largest = F.col("component") == F.col("largest")
         smaller = tiled(postings.where("early"), F.array(in_largest), "across", "down")
         lanes = F.when(in_largest, F.lit([False])).otherwise(F.lit([False, True]))
-        other = F.struct("unit", "leader", "component", "size", "rest").alias("other")
-        larger = tiled(postings, lanes, "down", "across").select(*tile, other)
+        other = F.struct("unit", "leader", "component", "size", "rest", "n_shared", "bitmap")
+        larger = tiled(postings, lanes, "down", "across").select(*tile, other.alias("other"))
         unit_pairs = (
             smaller.join(larger.hint("merge"), tile)
             .where("component != other.component AND (size, leader) < (other.size, other.leader)")
-            .where(self._may_link())
+            .where(self._may_link() & self._bitmaps_allow())
             .select("unit", F.col("other.unit").alias("other_unit"))
             .distinct()
         )
         distinct = members.groupBy("unit", "content", "component").agg(F.min("key").alias("key"))
-        distinct = saved(distinct.select("unit", "key"))
+        distinct = distinct.select("unit", "key")
         halves = saved(attach(distinct, unit_pairs, ["unit"]).drop("unit"))
         pairs = tiled_join(halves, distinct.toDF("other_unit", "other"), "other_unit")
         return pairs.select("key", "other")
@@ -316,7 +335,7 @@ class _GroupJoin:
         measured = both.select("key", "other", "size", "other_size", computed_once(overlap=overlap))
         similar = self._suffices(F.col("overlap"), "size", "other_size")
         similarity = "overlap / (size + other_size - overlap) AS similarity"
-        return saved(measured.where(similar).selectExpr("key", "other", similarity))
+        return measured.where(similar).selectExpr("key", "other", similarity)
 
 
 def _in_units(sets: DataFrame, component: Column) -> DataFrame:
