@@ -95,6 +95,11 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield table
 
 
+def in_few_files(rows: DataFrame, key: str) -> DataFrame:
+    """The small result of many tasks, shuffled so that it is not stored as a file for each."""
+    return rows.hint("rebalance", key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session wants after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

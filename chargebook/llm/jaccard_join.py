@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from chargebook.functions.expressions import computed_once
 from chargebook.llm.corpus import (
+    in_few_files,
     keyed,
     saved,
     saved_counting,
@@ -118,7 +119,7 @@ def _join_over(
             yield pa.record_batch({"key": keys[offsets[:-1]], "size": np.diff(offsets)})
 
     sizes = texts.mapInArrow(count_shingles, "key long, size long")
-    sizes, totals = saved_counting(sizes, shingles=F.sum("size"))
+    sizes, totals = saved_counting(in_few_files(sizes, "key"), shingles=F.sum("size"))
     buckets = buckets_for(rows.sparkSession, totals["shingles"], RECORDS_PER_BUCKET)
     with shared_occurrences(texts, shingles, buckets) as shared:
         tokens = buckets.apply(shared, _ordered_tokens, _SETS)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.llm.corpus import scratch_table
+from chargebook.llm.corpus import in_few_files, scratch_table
 from chargebook.llm.parcels import PARCELS, Buckets, parcel_of, unpack
 from chargebook.llm.words import chunks, run_offsets
 from chargebook.operators.joins import lookup_table
@@ -56,7 +56,7 @@ def shared_occurrences(
 
     counts = buckets.routed(texts.mapInArrow(send_counts, PARCELS))
     totals = buckets.apply(counts, lambda sent: _totals(sent, buckets), f"{PARCELS}, load long")
-    with scratch_table(totals) as shared:
+    with scratch_table(in_few_files(totals, "bucket")) as shared:
         shared = shared.withColumn("n_parts", F.ceil(F.col("load") / records_per_part))
         swollen = lookup_table(shared.select("bucket", "n_parts").where("n_parts > 1"))
         asked = buckets.routed(texts.mapInArrow(send_occurrences, PARCELS))
@@ -64,9 +64,7 @@ def shared_occurrences(
         asked = asked.selectExpr("bucket", "sender % nvl(n_parts, 1) AS part", "parcel")
         known = shared.selectExpr("bucket", "explode(sequence(0L, n_parts - 1)) AS part", "parcel")
         groups = buckets.grouped(asked, "part").cogroup(buckets.grouped(known, "part"))
-        # Storing the few answers frees the shuffle of all occurrences before further work begins.
-        with scratch_table(groups.applyInArrow(answer, PARCELS)) as answers:
-            yield buckets.routed(answers)
+        yield buckets.routed(groups.applyInArrow(answer, PARCELS))
 
 
 def _local_counts(records: pa.Table) -> pa.Table:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.llm.corpus import saved
+from chargebook.llm.corpus import in_few_files, saved
 from chargebook.llm.parcels import PARCELS, Buckets, buckets_for
 from chargebook.llm.words import (
     chunks,
@@ -87,7 +87,7 @@ def maximal_repeats(
         sent = groups.routed(passages.mapInArrow(send_suffixes, PARCELS))
         return groups.apply(sent, lambda group: send_home(_later_leaves(group, depth)), PARCELS)
 
-    leaves = [saved(leaves_of(wave)) for wave in range(n_waves)]
+    leaves = [saved(in_few_files(leaves_of(wave), "bucket")) for wave in range(n_waves)]
     if not partition.is_complete():
         crowded = _later_leaves_of_crowded_nodes(passages, partition)
         leaves.append(crowded.mapInArrow(send_batches_home, PARCELS))

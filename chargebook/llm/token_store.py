@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargebook.llm.corpus import keyed, saved_counting, shuffle_partitions, text_of
+from chargebook.llm.corpus import in_few_files, keyed, saved_counting, shuffle_partitions, text_of
 from chargebook.llm.token_files import IDS_PER_BLOCK, PLACE, TokenFiles
 from chargebook.llm.vocabularies import PerWorker
 from chargebook.llm.word_cache import WordCache, restarts_after_words
@@ -109,7 +109,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     files = TokenFiles(folder.rstrip("/"), id_bytes=2 if largest_id < 1 << 16 else 4)
 
     written = _written_shards(keyed(docs), files, tokenizer_file, end_id)
-    places, totals = saved_counting(written, keys=F.count("*"))
+    places, totals = saved_counting(in_few_files(written, "key"), keys=F.count("*"))
     for_all_tasks = min(shuffle_partitions(spark), totals["keys"] // _MIN_KEYS_PER_PART)
     n_parts = max(totals["keys"] // _MAX_KEYS_PER_PART + 1, for_all_tasks)
     files = replace(files, n_index_parts=n_parts)
