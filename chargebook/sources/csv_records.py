@@ -40,6 +40,8 @@ from chargebook.sources.raw_files import RowReader, bytes_per_task, dealt_out, m
 # How many times larger a zipped price file usually is once unpacked.
 _USUAL_COMPRESSION = 20
 
+_SMALLEST_SHARE = 2 << 20
+_SHARES_PER_CORE = 3
 _LEADING_BYTES = 64 << 10
 _BLOCKS_PER_BATCH = 16
 
@@ -100,7 +102,7 @@ def read_all_records(files: DataFrame) -> DataFrame:
     One task must decode a bulky file. It does so once, into the shared folder, and from there many
     tasks take the records. All other files are decoded by the tasks that go on to parse them.
     """
-    step, size = bytes_per_task(files.sparkSession), size_bytes(files)
+    step, size = _task_share(files), size_bytes(files)
     is_large_archive = has_suffix("file_name", "zip") & (size * _USUAL_COMPRESSION > step)
     is_small = ~is_large_archive & (size <= step)
     is_bulky = ~is_small if "content" in files.columns else is_large_archive
@@ -125,6 +127,16 @@ def read_all_records(files: DataFrame) -> DataFrame:
     return _records(blocks)
 
 
+def _task_share(files: DataFrame) -> int:
+    """The bytes for one task: fewer than usual if a folder could otherwise not fill all cores."""
+    spark = files.sparkSession
+    if "content" in files.columns:
+        return bytes_per_task(spark)
+    total = files.agg(F.sum("size_bytes")).first()[0] or 0
+    even_share = total // (_SHARES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(bytes_per_task(spark), max(even_share, _SMALLEST_SHARE))
+
+
 def _blocks(files: DataFrame, read: RowReader, *extra: str) -> DataFrame:
     return map_files(files, read, _BLOCKS, *extra, batch=_BLOCKS_PER_BATCH)
 
