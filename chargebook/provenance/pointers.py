@@ -2,13 +2,11 @@
 
 Every hospital must publish ``cms-hpt.txt``, which points to its current price files. Sites write it
 as JSON, as loose ``key: value`` blocks, or not at all, leaving only links in a web page. Each
-reader here gives a response's locations as ``position``, ``name``, ``mrf_url`` and
-``source_page_url``. Their windows span one response and are no larger than its body.
+reader here turns a text into a list of *parts*: a ``name``, ``page`` or ``url`` with its value, or
+a ``gap``. One step then assembles the parts of any form; its window spans a single response.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargebook.functions.expressions import computed_once, look_up
@@ -33,36 +31,32 @@ _LINK = r"""(?iU)https?://[^\s'"<>)\]]+"""
 _PRICE_FILE_WORDS = f"(?i){whole_word('hpt')}|standard[-_]?charges|price[-_]?transparency"
 
 _RESPONSE = ("response_id", "domain", "fetched_at", "base_url")
-_LOCATION = ("position", "name", "mrf_url", "source_page_url")
 
 
 def locations(responses: DataFrame, *forms: str) -> DataFrame:
     """The locations of each response, from the first of ``forms`` that gives any.
 
-    The forms are ``json``, ``blocks`` and ``links``; by default all are tried in this order.
+    The forms are ``json``, ``blocks`` and ``links``; by default all are tried in this order. A text
+    in which one reader has found a URL is not shown to the next.
     """
-    readers = {"json": _json_entries, "blocks": _blocks, "links": _links}
-    forms = forms or tuple(readers)
+    readers = {"json": _json_parts, "blocks": _block_parts, "links": _link_parts}
     texts = (
         responses.where("status = 200 AND body IS NOT NULL")
         .select(*_RESPONSE, drop_byte_order_mark(strip("body")).alias("text"))
         .dropDuplicates(["response_id"])
+        .withColumns({"form": F.lit(None), "parts": F.lit(None)})
     )
-    found = reduce(
-        DataFrame.unionByName,
-        (
-            readers[form](texts).selectExpr(
-                *_RESPONSE, *_LOCATION, f"'{form}' AS form", f"{rank} AS rank"
-            )
-            for rank, form in enumerate(forms)
-        ),
-    )
-    if len(forms) > 1:
-        best_rank = F.min("rank").over(Window.partitionBy("response_id"))
-        found = found.withColumn("best_rank", best_rank).where("rank = best_rank")
+    for form in forms or readers:
+        has_url = F.array_contains("found.part", "url")
+        texts = texts.select("*", computed_once(found=readers[form](F.col("text")))).select(
+            *_RESPONSE,
+            F.when(has_url, None).otherwise(F.col("text")).alias("text"),
+            F.when(has_url, form).otherwise(F.col("form")).alias("form"),
+            F.when(has_url, F.col("found")).otherwise(F.col("parts")).alias("parts"),
+        )
     file_base = F.expr("if(form = 'links', NULL, base_url)")
     page_base = F.expr("if(form = 'json', base_url, NULL)")
-    return found.select(
+    return _assembled(texts).select(
         "response_id",
         "position",
         "domain",
@@ -74,97 +68,93 @@ def locations(responses: DataFrame, *forms: str) -> DataFrame:
     )
 
 
+def _assembled(texts: DataFrame) -> DataFrame:
+    """Number the locations by counting URLs, then reduce the parts of each to one row.
+
+    A URL closes its location to everything but pages that follow it directly. So a part belongs
+    to the location of the next URL, unless it is such a page.
+    """
+    in_order = Window.partitionBy("response_id").orderBy("number")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    urls_before = F.expr("count_if(part = 'url')").over(earlier)
+    part_before = F.expr("last(if(part = 'page', NULL, part), true)").over(earlier)
+    trails_a_url = (F.col("part") == "page") & (part_before == "url")
+    position = F.when(trails_a_url, urls_before).otherwise(urls_before + 1)
+    return (
+        texts.select(*_RESPONSE, "form", F.posexplode("parts").alias("number", "item"))
+        .select(*_RESPONSE, "form", "number", "item.*")
+        .withColumn("position", position.cast("int"))
+        .groupBy(*_RESPONSE, "form", "position")
+        .agg(
+            F.expr("min_by(value, if(part = 'name', number, NULL)) AS name"),
+            F.expr("max(if(part = 'url', value, NULL)) AS mrf_url"),
+            F.expr("max_by(value, if(part = 'page', number, NULL)) AS source_page_url"),
+        )
+        .where("mrf_url IS NOT NULL")
+    )
+
+
+def _part(part: Column | str, value: Column) -> Column:
+    return F.struct(F.lit(part).alias("part"), value.alias("value"))
+
+
 def _part_named_by(key: Column) -> Column:
     """``url``, ``name`` or ``page`` for a key in any spelling, such as ``**MRF URL**``."""
     plain = F.regexp_replace(F.lower(strip(key, _KEY_MARKUP)), r"(?U)[\s_]+", "-")
     return look_up({key: part for part, keys in POINTER_KEYS.items() for key in keys}, plain)
 
 
-def _json_objects(texts: DataFrame) -> DataFrame:
-    """The ``entry`` that a text is, or the objects in its array, as JSON with a ``number``."""
-    text, is_array = F.col("text"), F.col("is_array")
+def _json_objects(text: Column) -> Column:
+    """The object that a text is, or those in its array, as JSON; other elements are null."""
+    is_array, is_object = text.rlike(r"\A\s*\["), text.rlike(r"\A\s*\{")
+    listed = F.when(is_array, text).when(is_object, F.concat(F.lit("["), text, F.lit("]")))
+    elements = parse_document(listed, "array<string>")
     # Elements of every type come back as text, and a string might spell an object. It cannot do
     # so without escaped quotes, so a copy with its escapes blanked out tells the two apart.
-    blanked = F.from_json(F.regexp_replace(text, r"\\.", "_"), "array<string>")
-    objects = F.expr("zip_with(elements, blanked, (json, b) -> if(contains(b, '\"'), json, NULL))")
+    blanked = F.from_json(F.regexp_replace(listed, r"\\.", "_"), "array<string>")
+    objects = F.zip_with(elements, blanked, lambda json, copy: F.when(copy.contains('"'), json))
     # Several objects in a row are not one JSON value, although brackets make them a valid array.
-    is_one_value = is_array | (F.size("elements") == 1)
-    return (
-        texts.where(text.rlike(r"\A\s*[{\[]"))
-        .withColumn("is_array", text.rlike(r"\A\s*\["))
-        .withColumn("text", F.expr("if(is_array, text, '[' || text || ']')"))
-        .withColumns({"elements": parse_document(text, "array<string>"), "blanked": blanked})
-        .select(*_RESPONSE, F.posexplode(F.when(is_one_value, objects)).alias("number", "entry"))
-    )
+    return F.when(is_array | (F.size(elements) == 1), objects)
 
 
-def _json_entries(texts: DataFrame) -> DataFrame:
-    def labelled(field: Column) -> Column:
-        return F.struct(_part_named_by(field["key"]).alias("part"), field["value"].alias("value"))
+def _json_parts(text: Column) -> Column:
+    """The name, page and URL of each object that has a URL, each from its first such field."""
 
-    fields = F.transform(F.map_entries(F.from_json("entry", "map<string, string>")), labelled)
-    values = {
-        column: F.expr(f"get(filter(fields, field -> field.part = '{part}'), 0).value")
-        for column, part in (("name", "name"), ("mrf_url", "url"), ("source_page_url", "page"))
-    }
-    return (
-        _json_objects(texts)
-        .withColumn("fields", fields)
-        .select(*_RESPONSE, "number", computed_once(**values))
-        .where("mrf_url != ''")
-        .withColumn("position", F.row_number().over(_in_text_order()))
-    )
+    def labelled(entry: Column) -> Column:
+        fields = F.map_entries(F.from_json(entry, "map<string, string>"))
+        return F.transform(fields, lambda f: _part(_part_named_by(f["key"]), f["value"]))
 
+    def first(fields: Column, part: str) -> Column:
+        return F.get(F.filter(fields, lambda field: field["part"] == part), 0)["value"]
 
-def _in_text_order() -> WindowSpec:
-    return Window.partitionBy("response_id").orderBy("number")
+    def in_order(fields: Column) -> Column:
+        return F.array(*(_part(part, first(fields, part)) for part in ("name", "page", "url")))
 
+    entries = F.transform(_json_objects(text), labelled)
+    with_url = F.filter(entries, lambda fields: first(fields, "url") != "")
+    return F.flatten(F.transform(with_url, in_order))
 
-def _blocks(texts: DataFrame) -> DataFrame:
-    """Number the blocks by counting URL lines, then reduce each block to one location.
 
-    A URL closes its block to everything but page lines that follow it directly. So a line belongs
-    to the block of the next URL, unless it is such a page line.
-    """
-    earlier = _in_text_order().rowsBetween(Window.unboundedPreceding, -1)
-    urls_before = F.expr("count_if(part = 'url')").over(earlier)
-    part_before = F.expr("last(if(part = 'page', NULL, part), true)").over(earlier)
-    trails_a_url = (F.col("part") == "page") & (part_before == "url")
-    position = F.when(trails_a_url, urls_before).otherwise(urls_before + 1)
-    return (
-        _meaningful_lines(texts)
-        .withColumn("position", position.cast("int"))
-        .groupBy(*_RESPONSE, "position")
-        .agg(
-            F.expr("min_by(value, if(part = 'name', number, NULL)) AS name"),
-            F.expr("max(if(part = 'url', value, NULL)) AS mrf_url"),
-            F.expr("max_by(value, if(part = 'page', number, NULL)) AS source_page_url"),
-        )
-        .where("mrf_url IS NOT NULL")
-    )
+def _block_parts(text: Column) -> Column:
+    """The lines that are empty, a heading, or a known key with a value."""
 
+    def labelled(pair: Column) -> Column:
+        key, value = pair[0], F.get(pair, 1)
+        heading = _part(F.when(key == "", "gap").otherwise("name"), strip(key, _KEY_MARKUP))
+        field = _part(_part_named_by(key), strip(value, _VALUE_MARKUP))
+        return F.when(value.isNull(), heading).otherwise(field)
 
-def _meaningful_lines(texts: DataFrame) -> DataFrame:
-    """The lines that are a ``gap``, or give the ``value`` of a ``url``, ``name`` or ``page``."""
-    line = F.col("line")
-    key, value = F.col("pair")[0], F.get("pair", 1)
-    is_heading = value.isNull()
-    part = F.when(line == "", "gap").when(is_heading, "name").otherwise(_part_named_by(key))
-    text = F.when(is_heading, strip(line, _KEY_MARKUP)).otherwise(strip(value, _VALUE_MARKUP))
-    return (
-        texts.select(*_RESPONSE, F.posexplode(F.split("text", r"\R")).alias("number", "line"))
-        .withColumn("line", strip(line))
-        .where(~line.startswith("#"))
-        .withColumn("line", F.regexp_replace(line, _LIST_MARKER, ""))
-        .withColumn("pair", F.split(line, ":", 2))
-        .select(*_RESPONSE, "number", computed_once(part=part, value=text))
-        .where("part = 'gap' OR (part IS NOT NULL AND value != '')")
-    )
+    def is_meaningful(line: Column) -> Column:
+        return (line["part"] == "gap") | (line["part"].isNotNull() & (line["value"] != ""))
 
+    lines = F.transform(F.split(text, r"\R"), lambda line: strip(line))
+    lines = F.filter(lines, lambda line: ~line.startswith("#"))
+    lines = F.transform(lines, lambda line: F.regexp_replace(line, _LIST_MARKER, ""))
+    pairs = F.transform(lines, lambda line: F.split(line, ":", 2))
+    return F.filter(F.transform(pairs, labelled), is_meaningful)
 
-def _links(texts: DataFrame) -> DataFrame:
-    links = F.regexp_extract_all("text", F.lit(_LINK), 0)
+
+def _link_parts(text: Column) -> Column:
+    links = F.regexp_extract_all(text, F.lit(_LINK), 0)
     to_prices = F.filter(links, lambda link: link.rlike(_PRICE_FILE_WORDS))
-    return texts.select(*_RESPONSE, F.posexplode(to_prices).alias("number", "mrf_url")).selectExpr(
-        "*", "number + 1 AS position", "string(NULL) AS name", "string(NULL) AS source_page_url"
-    )
+    return F.transform(to_prices, lambda link: _part("url", link))
