@@ -20,6 +20,8 @@ _WITHOUT_CHECKSUM_FILES = {
 # size in step with the work that it holds.
 _STAGING = {"compression": "snappy", "parquet.block.size": str(2 << 20)}
 
+COMMITS_PER_PAGE = 256
+
 
 def _hadoop_path(spark: SparkSession, location: str):
     """The file system and path objects for a location, with the session's credentials."""
@@ -71,6 +73,9 @@ class VersionedFolder:
     A writer fills ``<root>/<table>/version=<version>`` for any number of tables and then creates
     the empty file ``<root>/commits/<version>``. Readers look only at committed versions, so what
     a stopped run left behind is never taken for done, and nothing has to be deleted or renamed.
+
+    ``commits`` is the first of any number of *pages*, and ``commits-<n>`` are the later ones. So
+    the newest versions are found without listing all those that a long stream has left.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -79,7 +84,15 @@ class VersionedFolder:
 
     def versions(self) -> list[str]:
         """The committed versions, oldest first."""
-        return [name for name in self._names_in("commits") if name[0].isdigit()]
+        return sorted(self.newest_first())
+
+    def newest_first(self) -> Iterator[str]:
+        """The committed versions backwards; a page is listed only when it is reached."""
+        # A root without commits may be any table, with far too many files to list them here.
+        folders = self.tables() if exists(self.spark, f"{self.root}/commits") else []
+        for page in reversed(folders):
+            if page.partition("-")[0] == "commits":
+                yield from (name for name in reversed(self._names_in(page)) if name[0].isdigit())
 
     def tables(self) -> list[str]:
         """The names of the folders under the root."""
@@ -91,8 +104,8 @@ class VersionedFolder:
 
     def next_number(self) -> int:
         """One more than the number of the newest committed version; 0 if there is none."""
-        versions = self.versions()
-        return int(versions[-1].partition("-")[0]) + 1 if versions else 0
+        newest = next(self.newest_first(), None)
+        return int(newest.partition("-")[0]) + 1 if newest else 0
 
     @contextmanager
     def new_version(self, number: int | None = None, ending: str = "") -> Iterator[str]:
@@ -100,7 +113,9 @@ class VersionedFolder:
         number = self.next_number() if number is None else number
         version = f"{number:010d}-{uuid.uuid4().hex[:12]}{ending}"
         yield version
-        system, marker = _hadoop_path(self.spark, f"{self.root}/commits/{version}")
+        n_full_pages = number // COMMITS_PER_PAGE
+        page = f"commits-{n_full_pages:08d}" if n_full_pages else "commits"
+        system, marker = _hadoop_path(self.spark, f"{self.root}/{page}/{version}")
         system.create(marker, False).close()
 
     def path(self, table: str, version: str) -> str:

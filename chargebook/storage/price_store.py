@@ -8,6 +8,7 @@ A compaction is a load of all current rows. It begins a new data folder, to whic
 added, and from then on the store does not look at anything older.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -86,7 +87,7 @@ class PriceStore:
 
     def has_loads(self) -> bool:
         """Whether any load has been completed."""
-        return bool(self._folder.versions())
+        return any(self._folder.newest_first())
 
     def add(
         self, prices: DataFrame, attempted: DataFrame | None = None, in_place: bool = False
@@ -132,7 +133,7 @@ class PriceStore:
     ) -> Load:
         total = Observation()
         with self._folder.new_version(ending=ending) as version:
-            table = _data_table(_since_compaction([*self._loads(), version]))
+            table = _data_table(_since_compaction([version, *reversed(self._loads())]))
             _write_by_file(prices, self._folder.path(table, version), in_place)
             ledger = (
                 self._prices(table, [version])
@@ -150,7 +151,7 @@ class PriceStore:
         return self._folder.read("ledger", _LEDGER, versions).where("n_rows > 0")
 
     def _loads(self) -> list[str]:
-        return _since_compaction(self._folder.versions())
+        return _since_compaction(self._folder.newest_first())
 
     def _newest_prices(self, table: str, versions: list[str]) -> DataFrame:
         """Loads that are wholly replaced are not listed, and replaced folders are not opened."""
@@ -189,9 +190,14 @@ def _write_by_file(prices: DataFrame, folder: str, in_place: bool) -> None:
         write_parquet(by_file, folder, "file_id")
 
 
-def _since_compaction(versions: list[str]) -> list[str]:
-    compactions = (place for place, version in enumerate(versions) if version.endswith(_COMPACTED))
-    return versions[max(compactions, default=0) :]
+def _since_compaction(newest_first: Iterable[str]) -> list[str]:
+    """The last compaction and the loads after it, oldest first."""
+    loads = []
+    for version in newest_first:
+        loads.append(version)
+        if version.endswith(_COMPACTED):
+            break
+    return loads[::-1]
 
 
 def _data_table(loads: list[str]) -> str:

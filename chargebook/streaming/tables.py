@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,8 +127,8 @@ class UpsertTable(AppendTable):
 
     def _since_snapshot(self) -> list[str]:
         """Batches are numbered from 0 without gaps, and each has one version."""
-        versions = self._folder.versions()
-        return versions[(len(versions) - 1) // self._snapshot_every * self._snapshot_every :]
+        n_versions = (self._folder.next_number() - 1) % self._snapshot_every + 1
+        return sorted(islice(self._folder.newest_first(), n_versions))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self._changes.columns if name not in self._keys]

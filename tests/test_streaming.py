@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from chargebook.sources.tables import stream_table
+from chargebook.storage.folders import VersionedFolder
 from chargebook.storage.price_store import PriceStore
 from chargebook.storage.shelves import ShelvedTable
 from chargebook.streaming import queries
@@ -122,3 +123,26 @@ def test_snapshots_bound_the_versions_that_a_reader_merges(spark, tmp_path):
     result = UpsertTable(counts, str(tmp_path / "output"), ["code_1"], snapshot_every=2).update()
     assert_same_rows(result, [("a", 2), ("b", 1), ("c", 1)])
     assert len({path.rpartition("/")[0] for path in result.inputFiles()}) == 2
+
+
+def test_a_long_stream_goes_on_without_listing_its_old_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chargebook.storage.folders.COMMITS_PER_PAGE", 2)
+    for code in "abacb":
+        land(spark, tmp_path, "tall_rows", [{"code_1": code}])
+    rows = stream_table(spark, str(tmp_path), "tall_rows", files_per_batch=1)
+    root, counts = str(tmp_path / "output"), rows.groupBy("code_1").count()
+    table = UpsertTable(counts, root, ["code_1"], snapshot_every=3)
+    table.update()
+
+    listed, names_in = set(), VersionedFolder._names_in
+
+    def noted(folder: VersionedFolder, name: str) -> list[str]:
+        listed.add(name)
+        return names_in(folder, name)
+
+    monkeypatch.setattr(VersionedFolder, "_names_in", noted)
+    forget_last_commit(tmp_path / "output")
+    land(spark, tmp_path, "tall_rows", [{"code_1": "a"}])
+    assert_same_rows(table.update(), [("a", 3), ("b", 2), ("c", 1)])
+    assert listed == {"", "commits-00000001", "commits-00000002"}
+    assert [int(name[:10]) for name in VersionedFolder(spark, root).versions()] == [*range(6)]
