@@ -47,12 +47,14 @@ from chargebook.llm.words import (
     word_hashes,
 )
 from chargebook.operators.components import connected_components
-from chargebook.operators.joins import attach, tiled_join
+from chargebook.operators.joins import attach, lookup_table, tiled_join
 
 # A token is a shingle's hash beneath a few bits for its frequency, so tokens sort rarest first.
 _HASH_BITS = 56
 # The pairs of a frequent token are filtered in tiles with this many postings on each side.
 _TILE = 128
+# A set that is to be verified against more than this many others is copied to several tasks.
+_PAIRS_PER_SALT = 64
 # A set's bitmap has this many 64-bit words, and each token flips one of its bits.
 _BITMAP_WORDS = 8
 _SETS = "key long, size long, tokens array<long>, bitmap array<long>"
@@ -330,8 +332,8 @@ class _GroupJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``(key, other)`` whose whole sets have enough ``similarity``."""
         own = self.sets.select("key", "size", "tokens")
-        both = attach(pairs, own, ["key"])
-        both = attach(both, own.toDF("other", "other_size", "other_tokens"), ["other"])
+        pairs, others = _salted(pairs, own.toDF("other", "other_size", "other_tokens"))
+        both = attach(attach(pairs, own, ["key"]), others, ["other", "salt"])
         overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
         measured = both.select("key", "other", "size", "other_size", computed_once(overlap=overlap))
         similar = self._suffices(F.col("overlap"), "size", "other_size")
@@ -339,6 +341,22 @@ class _GroupJoin:
         return measured.where(similar).selectExpr("key", "other", similarity)
 
 
+def _salted(pairs: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with a ``salt``, so that the pivot of a large family meets its members in many tasks."""
+    pairs = saved(in_few_files(pairs, "key"))
+    n_tasks = F.lit(shuffle_partitions(pairs.sparkSession))
+    needed = F.least(F.ceil(F.count("*") / _PAIRS_PER_SALT), n_tasks).alias("n_salts")
+    busy = lookup_table(pairs.groupBy("other").agg(needed).where("n_salts > 1"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return attach(rows, busy, ["other"], "left").selectExpr(*rows.columns, f"{salt} AS salt")
+
+    return (
+        salted(pairs, "pmod(xxhash64(key), nvl(n_salts, 1))"),
+        salted(others, "explode(sequence(0L, nvl(n_salts, 1) - 1))"),
+    )
+
+
 def _in_units(sets: DataFrame, component: Column) -> DataFrame:
     """Two units with the same hash only lend each other candidates, which verification rejects."""
     labelled = sets.withColumn("component", component)

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from chargebook.llm.jaccard_join import mark_near_copies, similar_pairs
+from chargebook.llm.jaccard_join import _salted, mark_near_copies, similar_pairs
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
@@ -94,6 +94,16 @@ def test_large_groups_of_copies_near_copies_and_pages_from_one_template(spark):
     assert_same_rows(mark_near_copies(documents(spark, rows)).select(*RESULT), brute_force(rows))
 
 
+def test_only_the_pivot_of_a_large_family_is_copied_and_every_pair_meets_it_once(spark, setting):
+    setting("spark.sql.shuffle.partitions", 6)
+    given = spark.range(3000).selectExpr("id AS key", "if(id < 1200, 0, id DIV 2) AS other")
+    pairs, others = _salted(given, spark.range(1500).toDF("other"))
+    assert others.count() == 1499 + 6
+    met = pairs.join(others, ["other", "salt"])
+    assert_same_rows(met.select("key", "other"), given.collect())
+    assert max(row["count"] for row in met.groupBy("other", "salt").count().collect()) < 300
+
+
 def test_odd_rows(odd_docs):
     rows = mark_near_copies(odd_docs).collect()
     assert [(row["size"], row["count"]) for row in rows] == [("mine", "mine")] * len(ODD_ROWS)
