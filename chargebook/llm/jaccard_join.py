@@ -331,9 +331,7 @@ class _GroupJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``(key, other)`` whose whole sets have enough ``similarity``."""
-        own = self.sets.select("key", "size", "tokens")
-        pairs, others = _salted(pairs, own.toDF("other", "other_size", "other_tokens"))
-        both = attach(attach(pairs, own, ["key"]), others, ["other", "salt"])
+        both = _with_both_sets(pairs, self.sets.select("key", "size", "tokens"))
         overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
         measured = both.select("key", "other", "size", "other_size", computed_once(overlap=overlap))
         similar = self._suffices(F.col("overlap"), "size", "other_size")
@@ -341,20 +339,28 @@ class _GroupJoin:
         return measured.where(similar).selectExpr("key", "other", similarity)
 
 
-def _salted(pairs: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both with a ``salt``, so that the pivot of a large family meets its members in many tasks."""
-    pairs = saved(in_few_files(pairs, "key"))
-    n_tasks = F.lit(shuffle_partitions(pairs.sparkSession))
-    needed = F.least(F.ceil(F.count("*") / _PAIRS_PER_SALT), n_tasks).alias("n_salts")
-    busy = lookup_table(pairs.groupBy("other").agg(needed).where("n_salts > 1"))
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return attach(rows, busy, ["other"], "left").selectExpr(*rows.columns, f"{salt} AS salt")
+def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair ``(key, other)`` with the size and the tokens of both its ends.
 
-    return (
-        salted(pairs, "pmod(xxhash64(key), nvl(n_salts, 1))"),
-        salted(others, "explode(sequence(0L, nvl(n_salts, 1) - 1))"),
-    )
+    A pivot is paired with its whole family, and so is an outsider that just fails to link with it.
+    Such a set is copied for several salts, among which its partners are shared out.
+    """
+    ends, n_tasks = ("key", "other"), F.lit(shuffle_partitions(pairs.sparkSession))
+    pairs = saved(pairs.hint("rebalance", *ends))
+    needed = F.least(F.ceil(F.count("*") / _PAIRS_PER_SALT), n_tasks).alias("n_salts")
+    loads = pairs.select(F.explode(F.array(*ends)).alias("end")).groupBy("end").agg(needed)
+    busy = lookup_table(loads.where("n_salts > 1"))
+
+    def salted(rows: DataFrame, end: str, salt: str) -> DataFrame:
+        counted = attach(rows, busy.withColumnRenamed("end", end), [end], "left")
+        return counted.selectExpr(*rows.columns, f"{salt} AS {end}_salt")
+
+    for end, partner in zip(ends, reversed(ends)):
+        pairs = salted(pairs, end, f"pmod(xxhash64({partner}), nvl(n_salts, 1))")
+    for end, side in zip(ends, (sets, sets.toDF("other", "other_size", "other_tokens"))):
+        copies = salted(side, end, "explode(sequence(0L, nvl(n_salts, 1) - 1))")
+        pairs = attach(pairs, copies, [end, f"{end}_salt"])
+    return pairs
 
 
 def _in_units(sets: DataFrame, component: Column) -> DataFrame:

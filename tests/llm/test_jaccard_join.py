@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from chargebook.llm.jaccard_join import _salted, mark_near_copies, similar_pairs
+from chargebook.llm.jaccard_join import _with_both_sets, mark_near_copies, similar_pairs
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 
@@ -94,14 +95,17 @@ def test_large_groups_of_copies_near_copies_and_pages_from_one_template(spark):
     assert_same_rows(mark_near_copies(documents(spark, rows)).select(*RESULT), brute_force(rows))
 
 
-def test_only_the_pivot_of_a_large_family_is_copied_and_every_pair_meets_it_once(spark, setting):
+def test_a_set_with_many_partners_is_salted_at_either_end_of_its_pairs(spark, setting):
     setting("spark.sql.shuffle.partitions", 6)
-    given = spark.range(3000).selectExpr("id AS key", "if(id < 1200, 0, id DIV 2) AS other")
-    pairs, others = _salted(given, spark.range(1500).toDF("other"))
-    assert others.count() == 1499 + 6
-    met = pairs.join(others, ["other", "salt"])
-    assert_same_rows(met.select("key", "other"), given.collect())
-    assert max(row["count"] for row in met.groupBy("other", "salt").count().collect()) < 300
+    pairs = [pair for n in range(4, 1204) for pair in ((0, n), (n, 1))] + [(2, 3)]
+    sets = spark.range(1300).selectExpr("id AS key", "id + 10 AS size", "array(id) AS tokens")
+    both = _with_both_sets(spark.createDataFrame(pairs, "key long, other long"), sets).collect()
+    found = [(row.key, row.other, row.size, *row.other_tokens) for row in both]
+    assert sorted(found) == sorted((key, other, key + 10, other) for key, other in pairs)
+    for end, hot in (("key", 0), ("other", 1)):
+        shares = Counter((row[end], row[f"{end}_salt"]) for row in both)
+        assert max(shares.values()) < 300
+        assert {key for key, salt in shares if salt} == {hot}
 
 
 def test_odd_rows(odd_docs):
