@@ -76,8 +76,7 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 5, min_percent: int =
     with _join_over(rows, shingle_words, min_percent) as (join, sizes):
         components = join.components()
     ids = rows.select(F.col("key").alias("component"), F.col("row.doc_id").alias("component_id"))
-    families = components.groupBy("component").count().join(ids, "component")
-    labels = attach(components, families, ["component"]).withColumnRenamed("node", "key")
+    labels = _with_families(components.withColumnRenamed("node", "key"), ids)
     return with_results(
         rows.join(sizes, "key", "left").join(labels, "key", "left"),
         n_shingles=F.zeroifnull("size"),
@@ -104,6 +103,19 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, min_percent: int = 75
     return named.select("doc_id", "other_id", "similarity")
 
 
+def _with_families(members: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each member with its component's ``count`` and id. Salts spread a large one over tasks."""
+    n_tasks = shuffle_partitions(members.sparkSession)
+    members = members.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(n_tasks)))
+    families = (
+        members.groupBy("component")
+        .agg(F.count("*").alias("count"), F.collect_set("salt").alias("salts"))
+        .join(ids, "component")
+        .select("component", "component_id", "count", F.explode("salts").alias("salt"))
+    )
+    return attach(members, families, ["component", "salt"])
+
+
 @contextmanager
 def _join_over(
     rows: DataFrame, shingle_words: int, min_percent: int
