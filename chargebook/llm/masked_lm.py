@@ -3,7 +3,8 @@
 Every word is masked in turn and predicted from its neighbours on both sides, and the logarithms of
 these probabilities are summed (Salazar et al., "Masked Language Model Scoring", 2020). To keep the
 softmax small, the network predicts a word's *class*: the word itself for the commonest ones, and
-else its last two bytes. Within the class, a word has its share of the corpus counts.
+else its last two bytes. Within the class, a word has its share of the corpus counts. The counts of
+frequent words are broadcast; all others stay in Spark and are joined to the documents that use them.
 
 Training is parallel gradient descent with averaging. The documents are dealt to a few stages. In
 each, every task trains a copy of the network on all the words it reads, and Spark averages the
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargebook.llm.corpus import ids_and_texts, scratch_table
+from chargebook.llm.corpus import ids_and_texts, saved
 from chargebook.llm.window_network import Shape, WindowNetwork, initial_weights
-from chargebook.llm.words import Words, chunks, counting_from, split_words, word_hashes
+from chargebook.llm.words import Words, chunks, counting_from, run_offsets, split_words, word_hashes
+from chargebook.operators.joins import attach
 
 _N_ENDINGS = 1 << 16
 _EXAMPLES_PER_STEP = 2048
@@ -32,13 +34,16 @@ _EDGE = 0
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. Its size depends on the vocabulary size and the shape alone.
+    """A trained model. The size of its arrays depends on the vocabulary size and the shape alone.
 
-    A *unit* is one of the known ``words``, given by their hashes, or else a possible ending. Each
-    has an input symbol, a class, and the logarithm of a word's share of that class.
+    A *unit* is one of the listed ``words``, given by their hashes, or else a possible ending. Each
+    has an input symbol, a class, and the logarithm of a word's share of that class. For an ending
+    that is the share of one occurrence, which an unlisted word has as many times as ``counts``
+    says: the stored table ``(word, n)`` of every word in the corpus.
     """
 
     shape: Shape
+    counts: DataFrame
     words: np.ndarray
     inputs: np.ndarray
     classes: np.ndarray
@@ -56,13 +61,11 @@ def train_masked_model(
     """Count all words of ``docs``, and train the network on all of them.
 
     With no stages, or no words to learn from, the model ignores the neighbours. The weights depend
-    a little on how the table is split into tasks. Repeated rows count each time.
+    a little on how the table is split into tasks. Repeated rows count each time. Every word keeps
+    its own count; ``vocabulary_size`` is how many are listed for broadcast and so need no join.
     """
     texts = ids_and_texts(docs)
-    with scratch_table(_word_counts(texts)) as counts:
-        commonest = _commonest(counts, vocabulary_size)
-        endings = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("n_words"))
-        model = _untrained(shape, commonest, endings.toArrow(), seed)
+    model = _untrained(shape, saved(_word_counts(texts)), vocabulary_size, seed)
     for stage in range(n_stages):
         own = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_stages)) == stage)
         model = replace(model, weights=_averaged_weights(own.select("text"), model, seed))
@@ -75,7 +78,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     Tokens are the words as they are written. The lower the perplexity, the more a text is like the
     model's corpus. A null or empty text has no tokens, a log-likelihood of 0 and a null perplexity.
     Long texts are scored whole. Ids are passed on as they are, so repeated rows give repeated
-    results. Other columns are not read, and an empty table gives no rows.
+    results. Other columns are not read, and an empty table gives no rows. A word that the model's
+    corpus lacks is scored as if it had occurred once.
     """
     shared = _Shared(docs.sparkSession, model)
 
@@ -90,11 +94,16 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
             text = np.repeat(np.arange(chunk.num_rows), examples.lengths)
             totals = np.bincount(text, logs, chunk.num_rows).astype(np.float64)
             scores = {"doc_id": chunk["doc_id"], "n": examples.lengths, "total": totals}
-            yield pa.record_batch(scores)
+            unlisted = _tallies(text[examples.is_unlisted], examples.unlisted, chunk.num_rows)
+            yield pa.record_batch(scores | unlisted)
 
+    schema = "doc_id long, n long, total double, word array<long>, times array<int>"
+    scored = ids_and_texts(docs).mapInArrow(score, schema)
+    # Ids may be null or repeated, so rows are numbered; storing them fixes the numbers.
+    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
     return (
-        ids_and_texts(docs)
-        .mapInArrow(score, "doc_id long, n long, total double")
+        scored.join(_unlisted_log_counts(scored, model.counts), "row", "left")
+        .withColumn("total", F.col("total") + F.zeroifnull("log_counts"))
         .selectExpr(
             "doc_id",
             "n AS n_tokens",
@@ -104,6 +113,24 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     )
 
 
+def _tallies(texts: np.ndarray, words: np.ndarray, n_texts: int) -> dict[str, pa.Array]:
+    """Two lists for each text: every ``word`` that is paired with it, and how many ``times``."""
+    order = np.lexsort((words, texts))
+    runs = run_offsets(texts[order], words[order])
+    firsts = order[runs[:-1]]
+    offsets = np.searchsorted(texts[firsts], np.arange(n_texts + 1)).astype(np.int32)
+    lists = {"word": words[firsts], "times": np.diff(runs).astype(np.int32)}
+    return {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
+
+
+def _unlisted_log_counts(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(row, log_counts)``: the logarithms of the counts of a row's unlisted words, summed."""
+    uses = scored.select("row", F.inline(F.arrays_zip("word", "times")))
+    # Terms of single precision add up exactly in a double, whatever order they arrive in.
+    log_counts = F.expr("sum(times * double(float(ln(n)))) AS log_counts")
+    return attach(uses, counts, ["word"]).groupBy("row").agg(log_counts)
+
+
 def _endings(words: Words) -> np.ndarray:
     """The last two bytes of each word as one number."""
     last_but_one = np.where(words.ends - words.starts > 1, words.data[words.ends - 2], 0)
@@ -138,15 +165,13 @@ def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     return chosen.sort_by([("n", "descending"), ("word", "ascending")])
 
 
-def _untrained(shape: Shape, commonest: pa.Table, endings: pa.Table, seed: int) -> MaskedModel:
+def _untrained(shape: Shape, counts: DataFrame, vocabulary_size: int, seed: int) -> MaskedModel:
     """The model that knows the counts, and nothing yet about neighbours."""
+    commonest = _commonest(counts, vocabulary_size)
     word_counts, word_endings = commonest["n"].to_numpy(), commonest["ending"].to_numpy()
-
-    def by_ending(column: str) -> np.ndarray:
-        return np.bincount(endings["ending"].to_numpy(), endings[column].to_numpy(), _N_ENDINGS)
-
-    rare_counts = by_ending("n") - np.bincount(word_endings, word_counts, _N_ENDINGS)
-    n_rare_words = by_ending("n_words") - np.bincount(word_endings, minlength=_N_ENDINGS)
+    endings = counts.groupBy("ending").agg(F.sum("n").alias("n")).toArrow()
+    by_ending = np.bincount(endings["ending"].to_numpy(), endings["n"].to_numpy(), _N_ENDINGS)
+    rare_counts = by_ending - np.bincount(word_endings, word_counts, _N_ENDINGS)
     unit_counts = np.concatenate([word_counts, rare_counts])
     unit_endings = np.concatenate([word_endings, np.arange(_N_ENDINGS)])
 
@@ -160,14 +185,14 @@ def _untrained(shape: Shape, commonest: pa.Table, endings: pa.Table, seed: int)
 
     classes = symbols(shape.n_outputs, shape.n_outputs // 4)
     class_counts = np.bincount(classes, unit_counts, shape.n_outputs)
-    # A word outside the vocabulary is taken to be as frequent as such words with its ending are.
-    typical_counts = np.concatenate([word_counts, (rare_counts + 1) / (n_rare_words + 1)])
+    occurrences = np.concatenate([word_counts, np.ones(_N_ENDINGS)])
     return MaskedModel(
         shape,
+        counts=counts.select("word", "n"),
         words=commonest["word"].to_numpy(),
         inputs=_EDGE + 1 + symbols(shape.n_inputs - 1, shape.n_inputs * 3 // 4),
         classes=classes,
-        log_shares=np.log(typical_counts / (class_counts[classes] + 1)).astype(np.float32),
+        log_shares=np.log(occurrences / (class_counts[classes] + 1)).astype(np.float32),
         weights=initial_weights(shape, class_counts, seed),
     )
 
@@ -207,6 +232,8 @@ class _Examples(NamedTuple):
     sides: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    is_unlisted: np.ndarray
+    unlisted: np.ndarray
 
     def masked(self, words: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours of these words without the words themselves, and their classes."""
@@ -221,8 +248,10 @@ class _Reader:
 
     def examples(self, texts: pa.Array) -> _Examples:
         model, reach, words = self._model, self._model.shape.reach, split_words(texts)
-        known = self._known.get_indexer(word_hashes(words).view(np.int64))
-        units = np.where(known >= 0, known, len(self._known) + _endings(words))
+        hashes = word_hashes(words).view(np.int64)
+        known = self._known.get_indexer(hashes)
+        is_unlisted = known < 0
+        units = np.where(is_unlisted, len(self._known) + _endings(words), known)
         lengths = np.diff(words.firsts)
         starts = words.firsts + reach * np.arange(1, len(words.firsts) + 1)
         places = counting_from(starts[:-1], lengths)
@@ -230,7 +259,8 @@ class _Reader:
         inputs[places] = model.inputs[units]
         sides = np.delete(np.arange(-reach, reach + 1), reach)
         classes, log_shares = model.classes[units], model.log_shares[units]
-        return _Examples(lengths, inputs, places, sides, classes, log_shares)
+        unlisted = hashes[is_unlisted]
+        return _Examples(lengths, inputs, places, sides, classes, log_shares, is_unlisted, unlisted)
 
 
 class _Shared:
@@ -238,7 +268,7 @@ class _Shared:
 
     def __init__(self, spark: SparkSession, model: MaskedModel):
         self._shape = model.shape
-        self._arrays = spark.sparkContext.broadcast(vars(replace(model, shape=None)))
+        self._arrays = spark.sparkContext.broadcast(vars(replace(model, shape=None, counts=None)))
 
     def opened(self) -> tuple[_Reader, WindowNetwork]:
         model = MaskedModel(**self._arrays.value | {"shape": self._shape})

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -77,6 +78,29 @@ def test_odd_rows_with_a_vocabulary_too_small_for_them(odd_docs):
     assert all(1 < row.pseudo_perplexity < math.inf for row in rows if row.n_tokens)
 
 
+@pytest.mark.parametrize("vocabulary_size", [0, 1, 100])
+def test_an_unlisted_word_is_scored_by_its_own_count(spark, vocabulary_size):
+    # Made-up words and gibberish, all with one ending.
+    docs = documents(spark, enumerate(["walking " * 20, "singing " * 6, "singing xqzing"]))
+    model = train_masked_model(docs, vocabulary_size, n_stages=0)
+    texts = ["walking", "singing", "xqzing", "unseeing"]
+    logs = scores(spark, model, texts, "pseudo_log_likelihood")
+    assert np.exp(logs) * (28 + Shape().n_outputs) == pytest.approx([20, 7, 1, 1], rel=1e-5)
+
+
+def test_every_row_gets_the_counts_of_its_own_words_whatever_its_id(odd_docs):
+    counts = Counter(word for _, text, _ in ODD_ROWS for word in words_of(text))
+    total = counts.total() + Shape().n_outputs
+    expected = sorted(
+        (str(doc_id), sum(math.log(counts[word] / total) for word in words_of(text)))
+        for doc_id, text, _ in ODD_ROWS
+    )
+    model = train_masked_model(odd_docs, vocabulary_size=50, n_stages=0)
+    rows = score_documents(odd_docs, model).collect()
+    found = sorted((str(row.doc_id), row.pseudo_log_likelihood) for row in rows)
+    assert found == [(doc_id, pytest.approx(log, rel=1e-6)) for doc_id, log in expected]
+
+
 def test_empty_table(spark, no_docs):
     model = train_masked_model(no_docs)
     assert score_documents(no_docs, model).collect() == []
