@@ -44,8 +44,10 @@ _HARMLESS = {
 }
 _IS_HARMLESS = re.compile("|".join(_HARMLESS.values()))
 _UUID = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
-_WORD_OR_NUMBER = re.compile(r"(?:[A-Z]?[a-z]*|[A-Z]*)[0-9]*")
+_WORD_OR_NUMBER = re.compile(r"([A-Z]?[a-z]*|[A-Z]*)[0-9]*")
 _JOINTS = re.compile(r"[+/_=-]")
+# Fewer letters in all, as in the "api/v2" before an identifier, tokenize badly even as real words.
+_MIN_TELLING_LETTERS = 12
 
 # How the vocabularies in tiktoken's rank files split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,16 +97,35 @@ def listed(secrets: Column) -> Column:
 
 
 def is_harmless(string: str) -> bool:
-    """Whether the string is a digest or identifier, or a path or name made of such and of words."""
-    parts = _JOINTS.split(_UUID.sub("", string))
-    odd_parts = (part for part in parts if not _WORD_OR_NUMBER.fullmatch(part))
-    return bool(_IS_HARMLESS.fullmatch(string)) or all(map(_IS_HARMLESS.fullmatch, odd_parts))
+    """Whether the string holds nothing but digests, identifiers, numbers and a few letters."""
+    runs, has_more = _letter_runs(string)
+    return not has_more and sum(map(len, runs)) < _MIN_TELLING_LETTERS
 
 
 def chars_per_token(string: str, encoding: tiktoken.Encoding) -> float:
-    """How efficiently the vocabulary encodes the whole string."""
-    pieces = (string[at : at + _PIECE_CHARS] for at in range(0, len(string), _PIECE_CHARS))
-    return len(string) / sum(len(encoding.encode_ordinary(piece)) for piece in pieces)
+    """How efficiently the vocabulary encodes the whole string; blanks only keep its runs apart."""
+    pieces = re.findall(rf"[^ ]{{1,{_PIECE_CHARS}}}", string)
+    return sum(map(len, pieces)) / sum(len(encoding.encode_ordinary(piece)) for piece in pieces)
+
+
+def _letter_runs(string: str) -> tuple[list[str], bool]:
+    """The runs shaped like words, and whether there is more than those, numbers and identifiers."""
+    parts = [] if _IS_HARMLESS.fullmatch(string) else _JOINTS.split(_UUID.sub("", string))
+    shaped = [_WORD_OR_NUMBER.fullmatch(part) for part in parts if not _IS_HARMLESS.fullmatch(part)]
+    return [match[1] for match in shaped if match and match[1]], not all(shaped)
+
+
+def _is_random(string: str, encoding: tiktoken.Encoding, randomness: Randomness) -> bool:
+    """Whether the string tokenizes badly, or a long run in it that real words would outweigh.
+
+    Joints and numbers cost tokens in any name, so a chain of runs is judged by its letters alone.
+    """
+    if is_harmless(string):
+        return False
+    runs, has_more = _letter_runs(string)
+    long_runs = (run for run in runs if len(run) >= randomness.min_chars)
+    judged = {string if has_more else " ".join(runs), *long_runs}
+    return any(chars_per_token(text, encoding) < randomness.max_chars_per_token for text in judged)
 
 
 def _encoding(ranks_text: str) -> tiktoken.Encoding:
@@ -124,8 +145,7 @@ def _secrets(texts: pa.Array, encoding: tiktoken.Encoding, randomness: Randomnes
         found[row] += [
             (RANDOM, *match.span())
             for match in _uncovered(matches, found[row])
-            if not is_harmless(match[0])
-            and chars_per_token(match[0], encoding) < randomness.max_chars_per_token
+            if _is_random(match[0], encoding, randomness)
         ]
     return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], pa.list_(_SPAN))
 

@@ -47,6 +47,28 @@ def test_random_strings_are_found_without_any_telling_name(spark, scan):
     assert sum(spans == "random:4:36" for _, spans in found) >= 297
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_keys_in_a_single_case_are_not_taken_for_words(spark, scan, letters):
+    # Made-up keys: each ? becomes a letter drawn at random.
+    forms = [
+        "?" * 32,
+        "?" * 32 + "2024",
+        "sk_live_" + "?" * 32,
+        "-".join(["?????"] * 5),
+        "example/documents/download/" + "?" * 32,
+        "example/documents/v1beta/download/" + "?" * 32,
+    ]
+    rng = random.Random(7)
+    rows = [
+        (n, "".join(rng.choice(letters) if char == "?" else char for char in form))
+        for n, form in enumerate(forms)
+        for _ in range(300)
+    ]
+    found = scan(documents(spark, rows))
+    for n, form in enumerate(forms):
+        assert found.count((n, f"random:0:{len(form)}")) >= 285, form
+
+
 def test_a_random_string_is_not_reported_twice_and_is_found_far_into_a_text(spark, scan):
     # A made-up key.
     key, filler = "q7Zx9KfW2mVb8RtY4nLp0Xc", prose("filler", 50_000) + " "
