@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.operators.joins import attach
-from chargebook.session import checkpoint, checkpoint_counting
+from chargebook.session import checkpoint
 
 _EDGES_PER_CONTRACTION = 2_000_000
 
@@ -65,14 +65,12 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """Links that lie thinly in many tasks are brought together and contracted once more."""
+    """The distinct links, dealt out to all tasks and contracted within each."""
+    # Without a stated number, adaptive execution would gather a small graph in one task.
+    n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = links.where(F.col("node") != F.col("parent")).distinct()
-    stars = distinct.mapInArrow(_contract_batches, distinct.schema)
-    stars, totals = checkpoint_counting(stars, links=F.count("*"))
-    n_tasks = totals["links"] // _EDGES_PER_CONTRACTION + 1
-    if stars.rdd.getNumPartitions() < 2 * n_tasks:
-        return stars
-    return checkpoint(stars.coalesce(n_tasks).mapInArrow(_contract_batches, stars.schema))
+    dealt = distinct.repartition(n_tasks, F.xxhash64("node", "parent"))
+    return checkpoint(dealt.mapInArrow(_contract_batches, dealt.schema))
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

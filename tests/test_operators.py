@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chargebook.operators import components
 from chargebook.operators.components import connected_components
 from chargebook.operators.joins import BROADCAST_SETTING, attach, lookup_table, tiled_join
 from chargebook.operators.partitions import lies_in_runs, spread
@@ -94,6 +96,17 @@ def test_components_follow_long_chains_across_partitions(spark, setting):
     assert_same_rows(result, components_by_search(edges))
 
 
+def test_even_a_small_graph_is_finished_by_the_star_steps(spark, monkeypatch):
+    steps = {name: Mock(wraps=getattr(components, name)) for name in ("_large_star", "_small_star")}
+    for name, step in steps.items():
+        monkeypatch.setattr(components, name, step)
+    chain = random.Random(3).sample(range(20), 20)
+    edges = list(zip(chain, chain[1:]))
+    result = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert_same_rows(result, components_by_search(edges))
+    assert all(step.called for step in steps.values())
+
+
 @pytest.mark.parametrize("edges", [[("é", "z"), ("z", "Z"), ("😀", "ｚ")], []])
 def test_components_of_texts_are_named_in_code_point_order(spark, edges):
     result = connected_components(spark.createDataFrame(edges, "a string, b string"))
