@@ -114,22 +114,28 @@ def effective_prices(prices: DataFrame) -> DataFrame:
 
     A negotiated amount is preferred, then the hospital's estimate, then a percent of the gross.
     """
-    contracts = summarise(
-        payer_rows(prices).selectExpr(
-            "*",
-            "if(rate_type = 'negotiated' AND rate_dollar > 0, rate_dollar, NULL) AS negotiated",
-            "if(rate_type = 'estimated' AND rate_dollar > 0, rate_dollar, NULL) AS estimated",
-            "if(rate_type = 'negotiated' AND rate_percent > 0, rate_percent, NULL) AS percent",
-        ),
-        [*ITEM, "payer_name", "plan_name"],
-        **{name: median(name) for name in ("negotiated", "estimated", "percent")},
+    contract = [*ITEM, "payer_name", "plan_name"]
+    rows = payer_rows(prices).selectExpr(
+        *contract,
+        "if(rate_type = 'negotiated' AND rate_dollar > 0, rate_dollar, NULL) AS negotiated",
+        "if(rate_type = 'estimated' AND rate_dollar > 0, rate_dollar, NULL) AS estimated",
+        "if(rate_type = 'negotiated' AND rate_percent > 0, rate_percent, NULL) AS percent",
     )
     gross_rows = positive(prices, "gross").select(*item_id(), "rate_dollar")
     gross = summarise(gross_rows, ITEM_ID, gross=median("rate_dollar"))
-    return attach(contracts.select("*", *item_id()), gross, ITEM_ID, "left").selectExpr(
-        *ITEM,
-        "payer_name",
-        "plan_name",
+    # Only a bare percent can rest on the gross, so all other rows are spared the join's shuffle.
+    needs_gross = F.expr("percent IS NOT NULL AND negotiated IS NULL")
+    percents = attach(rows.where(needs_gross).select("*", *item_id()), gross, ITEM_ID, "left")
+    contracts = summarise(
+        rows.where(~needs_gross).unionByName(percents.drop(*ITEM_ID), allowMissingColumns=True),
+        contract,
+        sized_by=rows,
+        together=ITEM,
+        gross=F.max("gross"),
+        **{name: median(name) for name in ("negotiated", "estimated", "percent")},
+    )
+    return contracts.selectExpr(
+        *contract,
         """CASE
             WHEN negotiated IS NOT NULL THEN 'negotiated'
             WHEN estimated IS NOT NULL THEN 'estimated'

@@ -3,9 +3,12 @@
 import math
 from datetime import date
 
+import pytest
+
 from chargebook.analysis import queries as analysis
+from chargebook.operators.quantiles import GROUP_LIMIT_SETTING
 from chargebook.quality import queries as quality
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 
 # The item of a price about which nothing else is said.
 ITEM = ("Alder", "alder.csv", "10001", "CPT", None, None, None)
@@ -126,6 +129,28 @@ def test_the_first_possible_basis_gives_the_effective_price(run_on):
     )
 
 
+@pytest.mark.parametrize("limit", [20, 1_000_000])
+def test_only_bare_percents_are_joined_with_the_gross(run_on, setting, limit):
+    setting(GROUP_LIMIT_SETTING, limit)
+    rows = [price(200, None, "gross"), price(None, "A", rate_percent=10, code="no gross")]
+    rows += [price(None, "A", rate_percent=percent) for percent in (10, 30, None)]
+    rows += [price(None, "B", rate_percent=10), price(7, "B", rate_percent=90)]
+    rows += [price(5, "C", plan_name=str(plan)) for plan in range(20)]
+    result = run_on(analysis.effective_payer_prices, charges=rows)
+    plan = executed_plan(result)
+    assert plan.index("Aggregate") < plan.index("Union") < plan.index("Join")
+    assert ("REPARTITION_BY_NUM" in plan) == (limit > len(rows))
+    assert_same_rows(
+        result.select("code", "payer_name", "plan_name", "basis", "effective_dollar"),
+        [
+            ("no gross", "A", None, "none", None),
+            ("10001", "A", None, "percent_of_gross", 40.0),
+            ("10001", "B", None, "negotiated", 7.0),
+            *(("10001", "C", str(plan), "negotiated", 5.0) for plan in range(20)),
+        ],
+    )
+
+
 def test_variance_is_split_between_hospitals_items_and_payers(run_on):
     logs = [("Alder", "a", 0), ("Alder", "a", 2), ("Alder", None, 4), ("Birch", "a", 6)]
     rows = [price(math.exp(x), at=name, description=text) for name, text, x in logs]
