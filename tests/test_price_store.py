@@ -19,6 +19,7 @@ from chargebook.session import CHECKPOINT_SETTING, new_work_folder, shared_folde
 from chargebook.sources.price_files import DownloadedFiles, RecordedFiles, recorded_files
 from chargebook.storage import price_store
 from chargebook.storage.price_store import PriceStore, read_prices
+from chargebook.storage.small_files import written_by_key
 from tests.building import TALL_FILE, WIDE_FILE, counting_reads, raw_files, records, table
 from tests.comparing import assert_same_rows, executed_plan
 
@@ -90,6 +91,29 @@ def test_tasks_that_fail_halfway_neither_lose_nor_double_prices(spark, tmp_path,
     assert rows_per_file(store) == {"a.csv": 50_000, "b.csv": 50_000}
 
 
+def test_small_files_are_counted_without_being_opened_again(spark, tmp_path, monkeypatch):
+    store = PriceStore(spark, f"file://{tmp_path}/a store")
+    monkeypatch.setattr(store, "_prices", Mock(wraps=store._prices))
+    downloads = raw_files(spark, {"tall.csv": TALL_FILE, "wide.csv": WIDE_FILE})
+    assert parse_files(DownloadedFiles(downloads), store).n_rows == 21
+    store._prices.assert_not_called()
+    assert rows_per_file(store) == {"tall.csv": 7, "wide.csv": 14}
+
+
+def test_a_task_that_fails_among_its_small_files_writes_each_row_once(spark, tmp_path, setting):
+    def fail_at_first(batches):
+        for number, batch in enumerate(batches):
+            if number == 30 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("A failure made up for the test.")
+            yield batch
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = spark.range(0, 1000, numPartitions=2).selectExpr("id", "int(id % 3 - 1) AS key")
+    written = written_by_key(rows, f"{tmp_path}/rows", "key", ["id"])
+    assert_same_rows(written.mapInArrow(fail_at_first, written.schema), rows.select("id"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), rows)
+
+
 def test_new_files_are_added_and_failed_ones_tried_again(spark, tmp_path):
     store = PriceStore(spark, str(tmp_path))
     store.add(prices_of(spark, "stored.csv"))
