@@ -7,6 +7,16 @@ from chargebook.operators.joins import attach
 from chargebook.operators.quantiles import median, summarise
 from chargebook.schema import CODE
 
+HOSPITAL_LINE_INPUTS = (
+    "hospital_name",
+    "last_updated_on",
+    *CODE,
+    "payer_name",
+    "plan_name",
+    "rate_type",
+    "rate_dollar",
+)
+
 
 def hospital_lines(prices: DataFrame) -> DataFrame:
     """One line per hospital: how fresh, how many prices, codes, payers and plans, median gross.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.analysis.reports import hospital_lines
+from chargebook.analysis.reports import HOSPITAL_LINE_INPUTS, hospital_lines
 from chargebook.functions.payers import PAYER_RULES, PayerRule
 from chargebook.operators.joins import Measured
 from chargebook.parsing.unpivot import map_columns
@@ -47,11 +47,12 @@ def refresh(
     files, store = DownloadedFiles(raw_files), PriceStore(spark, f"{run_folder}/charges")
     maps = map_columns(files)
     load = parse_files(files, store, rules=rules, maps=maps)
-    lines, stored = checkpoint_counting(
-        hospital_lines(store.read()),
-        tidy_rows=F.zeroifnull(F.sum("n_rows")),
-        hospitals=F.count("*"),
-    )
+    with store.for_several_scans(*HOSPITAL_LINE_INPUTS) as prices:
+        lines, stored = checkpoint_counting(
+            hospital_lines(prices),
+            tidy_rows=F.zeroifnull(F.sum("n_rows")),
+            hospitals=F.count("*"),
+        )
     folder = CsvEditions(spark, f"{run_folder}/report").save(lines.orderBy("hospital_name"))
     log.info("Wrote the report on %s hospitals to %s.", f"{stored['hospitals']:,}", folder)
     sample_editions = CsvEditions(spark, f"{run_folder}/sample")

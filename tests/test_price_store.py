@@ -225,6 +225,19 @@ def test_prices_written_in_place_are_those_written_after_a_shuffle(
         assert_same_rows(store.read(), gathered.read())
 
 
+@pytest.mark.parametrize(("min_rows", "is_copied"), [(1000, True), (1, False)])
+def test_only_small_files_are_copied_for_several_scans(
+    spark, tmp_path, setting, min_rows, is_copied
+):
+    setting(MIN_RUN_SETTING, min_rows)
+    names, store = [f"{number}.csv" for number in range(20)], PriceStore(spark, str(tmp_path))
+    store.add(prices_of(spark, *names))
+    with store.for_several_scans("source_file") as prices:
+        assert (len(prices.inputFiles()) < len(names)) == is_copied
+        assert_same_rows(prices, [(name,) for name in names])
+    assert rows_per_file(store) == dict.fromkeys(names, 1)
+
+
 def test_replaced_prices_are_never_opened(spark, tmp_path):
     store = PriceStore(spark, str(tmp_path))
     store.add(prices_of(spark, "a.csv", "b.csv"))
