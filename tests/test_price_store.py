@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from chargebook.errors import JobError
 from chargebook.operators.partitions import MIN_RUN_SETTING
 from chargebook.parsing.unpivot import map_columns
-from chargebook.plans import parse
+from chargebook.plans import parse, queries
 from chargebook.plans.history import run_history, unrecognised_payers
 from chargebook.plans.parse import parse_files, parse_json_files, store_mapped_files
 from chargebook.plans.reporting import run_sql
@@ -176,6 +176,18 @@ def test_every_run_keeps_its_whole_report_at_any_log_level(spark, tmp_path):
     )
 
 
+def test_the_history_of_two_runs_opens_no_stored_price(run_on, monkeypatch):
+    monkeypatch.setattr(PriceStore, "_prices", Mock(side_effect=AssertionError))
+    downloads = [{"file_name": "wide.csv", "content": WIDE_FILE.encode()}]
+    assert_same_rows(
+        run_on(queries.parse_run_history, charges=[{}], raw_files=downloads),
+        [
+            (1, "wide.csv", "parsed", None, 14, ["ledger|east|wing"], ["Birch Mutual"]),
+            (2, "wide.csv", "skipped", None, 0, None, None),
+        ],
+    )
+
+
 def test_after_a_compaction_any_reader_sees_just_the_current_rows(spark, tmp_path, monkeypatch):
     def plainly_read() -> list[str]:
         return sorted(pq.read_table(store.data_folder())["source_file"].to_pylist())
