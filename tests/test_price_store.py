@@ -20,6 +20,7 @@ from chargebook.sources.price_files import DownloadedFiles, RecordedFiles, recor
 from chargebook.storage import price_store
 from chargebook.storage.price_store import PriceStore, read_prices
 from chargebook.storage.small_files import written_by_key
+from chargebook.streaming.queries import stream_parse_files
 from tests.building import TALL_FILE, WIDE_FILE, counting_reads, raw_files, records, table
 from tests.comparing import assert_same_rows, executed_plan
 
@@ -188,6 +189,14 @@ def test_the_history_of_two_runs_opens_no_stored_price(run_on, monkeypatch):
     )
 
 
+def test_a_stream_opens_its_stored_prices_only_for_the_result(run_on, monkeypatch):
+    opened = Mock(wraps=PriceStore._prices)
+    monkeypatch.setattr(PriceStore, "_prices", lambda *arguments: opened(*arguments))
+    downloads = [{"file_name": "tall.csv", "content": TALL_FILE.encode()}]
+    assert run_on(stream_parse_files, raw_files=downloads).count() == 7
+    assert opened.call_count == 1
+
+
 def test_after_a_compaction_any_reader_sees_just_the_current_rows(spark, tmp_path, monkeypatch):
     def plainly_read() -> list[str]:
         return sorted(pq.read_table(store.data_folder())["source_file"].to_pylist())
