@@ -7,9 +7,11 @@ drop out and leave one linear equation per payer::
     (sum over its prices of the payer effect's deviation from the item mean) + payer effect
         = sum over its prices of ln(price)'s deviation from the item mean
 
-The equations are never written down, as any two payers may have a term in them. They are solved by
-conjugate gradients, which only need to apply them to a vector: a join and two aggregations. All
-vectors are DataFrames, so the number of payers makes no difference to the method.
+They are solved by conjugate gradients, which only need to apply them to a vector: a join and two
+aggregations. The terms of ordinary items are summed once per pair of payers, so an iteration does
+not grow with the number of those items. Those of an item with very many prices are never written
+down, as they may pair any two payers. All vectors are DataFrames, so the number of payers makes no
+difference to the method.
 """
 
 from pyspark.sql import DataFrame
@@ -17,18 +19,22 @@ from pyspark.sql import functions as F
 
 from chargebook.analysis.selections import payer_rates
 from chargebook.functions.keys import ITEM_ID, item_id
-from chargebook.operators.joins import attach
+from chargebook.operators.joins import Measured, attach
+from chargebook.operators.partitions import in_small_tasks
 from chargebook.session import checkpoint, checkpoint_counting
 
 # Each row of the inverse matrix sums to 1, so no effect is off by more than the largest residual.
 TOLERANCE = 1e-6
 
+# Up to this many prices of an item are gathered and paired.
+_MOST_PAIRED = 256
+
 _PATTERN = ("pattern_high", "pattern_low")
 
 
 def payer_factors(prices: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each payer's number of prices and ``price_factor``; 1.1 means a tenth above the usual."""
-    cells = _pattern_cells(prices)
+    cells = _fewest_cells(payer_rates(prices).select(*item_id(), "payer_name", "rate_dollar"))
     payers = cells.groupBy("payer_name").agg(
         F.sum("n").alias("n_prices"),
         F.sum("deviation").alias("residual"),
@@ -38,17 +44,70 @@ def payer_factors(prices: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     return solved.select("payer_name", "n_prices", F.exp("effect").alias("price_factor"))
 
 
-def _pattern_cells(prices: DataFrame) -> DataFrame:
+def _fewest_cells(rates: DataFrame) -> DataFrame:
+    """The cells of all items; paired where possible, unless there are more pairs than prices."""
+    crowded = Measured(rates.groupBy(*ITEM_ID).count().where(F.col("count") > _MOST_PAIRED))
+    ordinary = attach(rates, crowded.for_join(), ITEM_ID, "left_anti")
+    paired, found = checkpoint_counting(
+        _paired_cells(in_small_tasks(ordinary, rates.count(), *ITEM_ID)),
+        excess=F.expr("count(*) - nvl(sum(n), 0)"),
+    )
+    if found.get("excess", 0) > 0:
+        return _pattern_cells(rates)
+    if not crowded.n_rows:
+        return paired
+    others = attach(rates, crowded.for_join(), ITEM_ID, "left_semi")
+    return paired.unionByName(_pattern_cells(others))
+
+
+def _item_cells(rates: DataFrame) -> DataFrame:
+    """Per item and payer: its ``n`` prices and the sum of their ``logs``."""
+    logs = F.sum(F.ln("rate_dollar")).alias("logs")
+    return rates.groupBy(*ITEM_ID, "payer_name").agg(F.count("*").alias("n"), logs)
+
+
+def _paired_cells(rates: DataFrame) -> DataFrame:
+    """Cells that give the same equations as ``_pattern_cells``, one per two payers that meet.
+
+    Each payer owns one pattern, the average of the items that its prices are on. The payers that it
+    meets there have a ``share`` in it, but their prices count in their own patterns.
+    """
+    items = (
+        _item_cells(rates)
+        .groupBy(*ITEM_ID)
+        .agg(
+            F.sum("n").alias("total"),
+            F.expr("sum(logs) / sum(n) AS mean"),
+            F.expr("collect_list(struct(payer_name, n, logs)) AS cells"),
+        )
+    )
+    pairs = checkpoint(
+        items.selectExpr("total", "mean", "cells", "explode(cells) AS own")
+        .selectExpr("total", "mean", "own.payer_name AS owner", "own.n AS n_own", "inline(cells)")
+        .groupBy("owner", "payer_name")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n_own * n / total) AS weight"),
+            F.expr("sum(logs - n * mean) AS deviation"),
+        )
+    )
+    owners = pairs.where("owner = payer_name").selectExpr("owner", "n AS n_owned")
+    return attach(pairs, owners, ["owner"]).selectExpr(
+        *(f"xxhash64('{half}', owner) AS {half}" for half in _PATTERN),
+        "payer_name",
+        "if(owner = payer_name, n, 0) AS n",
+        "weight / n_owned AS share",
+        "if(owner = payer_name, deviation, 0) AS deviation",
+    )
+
+
+def _pattern_cells(rates: DataFrame) -> DataFrame:
     """Per payer and *pattern*: its ``n`` prices, their ``share`` and their summed ``deviation``.
 
     Items on which the same payers have the same numbers of prices add the same terms to the
     equations. Most items of a hospital do, so they are folded into one pattern.
     """
-    cells = checkpoint(
-        payer_rates(prices)
-        .groupBy(*item_id(), "payer_name")
-        .agg(F.count("*").alias("n"), F.sum(F.ln("rate_dollar")).alias("logs"))
-    )
+    cells = checkpoint(_item_cells(rates))
     items = cells.groupBy(*ITEM_ID).agg(
         F.sum("n").alias("total"),
         F.expr("sum(logs) / sum(n) AS mean"),

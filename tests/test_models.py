@@ -1,13 +1,14 @@
 """Models against held-out data and against exact solutions."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from chargebook.functions.duckdb_sql import ITEM, PAYER_RATE, PROCEDURE
-from chargebook.models import queries
+from chargebook.models import payer_effects, queries
 from chargebook.models.code_suggestions import CodeSuggester
 from chargebook.models.code_types import CodeTypeModel
 from chargebook.models.negotiated_rates import RateModel
@@ -51,6 +52,22 @@ def test_item_levels_and_unusable_rows_do_not_move_the_effects(spark):
     assert factors["Alone"] == pytest.approx(1)
 
 
+def test_iterations_see_pairs_of_payers_and_only_the_crowded_items(spark, monkeypatch):
+    rng, payers = random.Random(6), "ABCD"
+    rates = [
+        {"description": str(item), "payer_name": payer, "rate_dollar": rng.uniform(1, ord(payer))}
+        for item, n_prices in enumerate([300] + [9] * 200)
+        for payer in rng.choices(payers, k=n_prices)
+    ]
+    solve = Mock(wraps=payer_effects._conjugate_gradients)
+    monkeypatch.setattr(payer_effects, "_conjugate_gradients", solve)
+    rows = payer_factors(table(spark, "charges", rates)).collect()
+    factors = {row.payer_name: row.price_factor for row in rows}
+    assert factors == pytest.approx(factors_by_dense_algebra(pd.DataFrame(rates)))
+    assert sum(row.n_prices for row in rows) == len(rates)
+    assert solve.call_args.args[0].count() == len(payers) ** 2 + len(payers)
+
+
 def test_thousands_of_payers_that_are_linked_only_in_a_chain(spark):
     rng, n_payers = np.random.default_rng(2), 3500
     counts, logs = rng.integers(1, 4, n_payers - 1), rng.normal(5, 1, (n_payers - 1, 2))
