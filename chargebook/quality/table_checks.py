@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargebook.analysis.selections import positive, procedures
 from chargebook.functions.expressions import any_of
 from chargebook.functions.keys import ITEM_ID, item_id
-from chargebook.operators.joins import attach, lookup_table
+from chargebook.operators.joins import Measured, attach, lookup_table
 from chargebook.operators.quantiles import median, summarise
 from chargebook.schema import CODE, HOSPITAL_WIDE_RATE_TYPES, ITEM, PAYER_RATE_TYPES, RATE_TYPES
 
@@ -83,8 +83,9 @@ def outside_published_range(prices: DataFrame) -> DataFrame:
         )
         .where("negotiated_low < published_min OR negotiated_high > published_max")
     )
+    negotiated = rows.where("rate_type = 'negotiated'")
     return (
-        attach(rows.where("rate_type = 'negotiated'"), breached, ITEM_ID)
+        attach(negotiated, Measured(breached).for_hash_join(), ITEM_ID)
         .where("rate_dollar < published_min OR rate_dollar > published_max")
         .groupBy(*ITEM, "published_min", "published_max", "negotiated_low", "negotiated_high")
         .agg(

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from chargebook.analysis import queries as analysis
+from chargebook.operators.joins import BROADCAST_SETTING
 from chargebook.operators.quantiles import GROUP_LIMIT_SETTING
 from chargebook.quality import queries as quality
 from tests.comparing import assert_same_rows, executed_plan
@@ -250,6 +251,17 @@ def test_a_price_on_the_published_bound_is_within_it(run_on):
     assert_same_rows(run_on(quality.published_range_check, charges=rows), expected)
 
 
+@pytest.mark.parametrize("limit", [0, 10_000])
+@pytest.mark.usefixtures("no_automatic_broadcasts")
+def test_prices_meet_their_published_range_without_being_sorted(run_on, setting, limit):
+    setting(BROADCAST_SETTING, limit)
+    rows = [price(10, None, "min"), price(20, None, "max")]
+    rows += [price(dollars, "A") for dollars in (5, 15, 30, 30)]
+    result = run_on(quality.published_range_check, charges=rows)
+    assert "Sort" not in executed_plan(result)
+    assert_same_rows(result, [(*ITEM, 10.0, 20.0, 5.0, 30.0, 1, 2)])
+
+
 def test_outliers_need_ten_peers_and_more_than_a_factor_of_ten(run_on):
     rows = [price(dollars) for dollars in (*[100] * 6, 10, 1000, 2000, 2000, 0, None)]
     rows += [price(dollars, code="nine peers") for dollars in (*[100] * 8, 9999)]
