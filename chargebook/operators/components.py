@@ -2,9 +2,9 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need a number of iterations that grows with the logarithm of
-a component's size and never add edges. Each step is a ``min`` aggregation and a join, so a node
-with millions of neighbours is never gathered in one place. Between the steps every task contracts
-the edges that it happens to hold, which saves most of the iterations.
+a component's size and never add edges. The large star is a ``min`` aggregation and a join. For the
+small star every task contracts the edges that it holds, before and after one shuffle, which also
+saves most of the iterations. A node with millions of neighbours is never gathered in one place.
 """
 
 from collections.abc import Iterator
@@ -28,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    links = _contracted(links)
+    links = checkpoint(_small_star(links.where(F.col("node") != F.col("parent"))))
     while not _is_star_forest(links):
-        links = _contracted(_small_star(checkpoint(_large_star(links))))
+        links = checkpoint(_small_star(_large_star(links)))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -50,11 +50,13 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Hang each node, and all its other parents, on its smallest parent."""
-    smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-    child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    joined = attach(links, smallest, ["node"])
-    return joined.select(child.alias("node"), F.col("smallest").alias("parent"))
+    """Hang each node, and all its other parents, on its smallest parent or a yet smaller node.
+
+    After the first contraction a node has one parent per task, so no node makes a task hot.
+    """
+    # Without a stated number, adaptive execution would gather a small graph in one task.
+    n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _contracted(_contracted(links).repartition(n_tasks, "node").sortWithinPartitions("node"))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -65,12 +67,8 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    """The distinct links, dealt out to all tasks and contracted within each."""
-    # Without a stated number, adaptive execution would gather a small graph in one task.
-    n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = links.where(F.col("node") != F.col("parent")).distinct()
-    dealt = distinct.repartition(n_tasks, F.xxhash64("node", "parent"))
-    return checkpoint(dealt.mapInArrow(_contract_batches, dealt.schema))
+    """The links contracted within each task."""
+    return links.mapInArrow(_contract_batches, links.schema)
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,8 +77,12 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         held.append(batch)
         size += batch.num_rows
         if size >= _EDGES_PER_CONTRACTION:
-            yield from _as_stars(pa.Table.from_batches(held)).to_batches()
-            held, size = [], 0
+            links = pa.Table.from_batches(held)
+            # The last node's links wait for the next batch, which may hold more of them.
+            others = pc.indices_nonzero(pc.not_equal(links["node"], links["node"][-1]))
+            end = others[-1].as_py() + 1 if len(others) else size
+            yield from _as_stars(links.slice(0, end)).to_batches()
+            held, size = links.slice(end).to_batches(), size - end
     if size:
         yield from _as_stars(pa.Table.from_batches(held)).to_batches()
 

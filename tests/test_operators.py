@@ -107,6 +107,20 @@ def test_even_a_small_graph_is_finished_by_the_star_steps(spark, monkeypatch):
     assert all(step.called for step in steps.values())
 
 
+def test_star_steps_store_one_result_an_iteration_and_contract_in_parts(
+    spark, monkeypatch, setting
+):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    monkeypatch.setattr(components, "_EDGES_PER_CONTRACTION", 4)
+    for name in ("_large_star", "checkpoint"):
+        monkeypatch.setattr(components, name, Mock(wraps=getattr(components, name)))
+    chain = random.Random(4).sample(range(30), 30)
+    edges = list(zip(chain, chain[1:])) * 2 + [(99, leaf) for leaf in range(50, 70)]
+    result = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert_same_rows(result, components_by_search(edges))
+    assert components.checkpoint.call_count == components._large_star.call_count + 1 > 1
+
+
 @pytest.mark.parametrize("edges", [[("é", "z"), ("z", "Z"), ("😀", "ｚ")], []])
 def test_components_of_texts_are_named_in_code_point_order(spark, edges):
     result = connected_components(spark.createDataFrame(edges, "a string, b string"))
