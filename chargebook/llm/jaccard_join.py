@@ -48,6 +48,7 @@ from chargebook.llm.words import (
 )
 from chargebook.operators.components import connected_components
 from chargebook.operators.joins import attach, lookup_table, tiled_join
+from chargebook.operators.partitions import stored_for_few_tasks
 
 # A token is a shingle's hash beneath a few bits for its frequency, so tokens sort rarest first.
 _HASH_BITS = 56
@@ -223,7 +224,7 @@ class _GroupJoin:
             found = self._verified(self._pivot_pairs(postings, members, attempt)).drop("similarity")
             links = connected_components(found if links is None else links.union(found))
             labelled = prefixes.join(links.withColumnRenamed("node", "key"), "key", "left")
-            members = saved(_in_units(labelled, F.coalesce("component", "key")))
+            members = _stored(_in_units(labelled, F.coalesce("component", "key")))
             postings, n_pairs = self._unsettled(self._postings(members))
             if not n_pairs:
                 return links
@@ -238,7 +239,7 @@ class _GroupJoin:
         prefixes, same_set = self.sets.drop("tokens"), ["group", "content"]
         firsts = prefixes.where("size = group.n_shared").groupBy(*same_set)
         labelled = attach(prefixes, firsts.agg(F.min("key").alias("first")), same_set, "left")
-        members = saved(_in_units(labelled, F.coalesce("first", "key")))
+        members = _stored(_in_units(labelled, F.coalesce("first", "key")))
         copies = members.where("key != first").selectExpr("key", "first", "1D")
         postings, _ = self._unsettled(self._postings(members))
         return saved(self._verified(self._remaining_pairs(postings, members)).union(copies))
@@ -313,7 +314,7 @@ class _GroupJoin:
         n_tasks = shuffle_partitions(postings.sparkSession)
         tile = ["token", "lane", "across", "down"]
         bitmap = F.expr("if(min(content) = max(content), first(bitmap), NULL) AS bitmap")
-        postings = saved(attach(postings, members.groupBy("unit").agg(bitmap), ["unit"]))
+        postings = _stored(attach(postings, members.groupBy("unit").agg(bitmap), ["unit"]))
 
         def tiled(side: DataFrame, lanes: Column, own_axis: str, other_axis: str) -> DataFrame:
             return (
@@ -337,7 +338,7 @@ class _GroupJoin:
         )
         distinct = members.groupBy("unit", "content", "component").agg(F.min("key").alias("key"))
         distinct = distinct.select("unit", "key")
-        halves = saved(attach(distinct, unit_pairs, ["unit"]).drop("unit"))
+        halves = _stored(attach(distinct, unit_pairs, ["unit"]).drop("unit"))
         pairs = tiled_join(halves, distinct.toDF("other_unit", "other"), "other_unit")
         return pairs.select("key", "other")
 
@@ -358,7 +359,7 @@ def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     Such a set is copied for several salts, among which its partners are shared out.
     """
     ends, n_tasks = ("key", "other"), F.lit(shuffle_partitions(pairs.sparkSession))
-    pairs = saved(pairs.hint("rebalance", *ends))
+    pairs = _stored(pairs.hint("rebalance", *ends))
     needed = F.least(F.ceil(F.count("*") / _PAIRS_PER_SALT), n_tasks).alias("n_salts")
     loads = pairs.select(F.explode(F.array(*ends)).alias("end")).groupBy("end").agg(needed)
     busy = lookup_table(loads.where("n_salts > 1"))
@@ -375,6 +376,11 @@ def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """A working table that is scanned several times, and is small if near copies are rare."""
+    return stored_for_few_tasks(rows, saved)
+
+
 def _in_units(sets: DataFrame, component: Column) -> DataFrame:
     """Two units with the same hash only lend each other candidates, which verification rejects."""
     labelled = sets.withColumn("component", component)

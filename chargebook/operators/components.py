@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.operators.joins import attach
+from chargebook.operators.partitions import stored_for_few_tasks
 from chargebook.session import checkpoint
 
 _EDGES_PER_CONTRACTION = 2_000_000
@@ -28,9 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    links = checkpoint(_small_star(links.where(F.col("node") != F.col("parent"))))
+    links = links.where(F.col("node") != F.col("parent"))
+    links = stored_for_few_tasks(_small_star(links), checkpoint)
     while not _is_star_forest(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = stored_for_few_tasks(_small_star(_large_star(links)), checkpoint)
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from chargebook.operators import components
 from chargebook.operators.components import connected_components
 from chargebook.operators.joins import BROADCAST_SETTING, attach, lookup_table, tiled_join
-from chargebook.operators.partitions import lies_in_runs, spread
+from chargebook.operators.partitions import (
+    FEWEST_ROWS_PER_TASK,
+    lies_in_runs,
+    spread,
+    stored_for_few_tasks,
+)
 from chargebook.operators.portions import in_portions, portion_ends
 from chargebook.operators.quantiles import (
     GROUP_LIMIT_SETTING,
@@ -21,6 +26,7 @@ from chargebook.operators.quantiles import (
     median,
     summarise,
 )
+from chargebook.session import checkpoint
 from tests.comparing import assert_same_rows, executed_plan
 
 FRACTIONS = (0.0, 0.1, 0.999, 1.0)
@@ -121,6 +127,24 @@ def test_star_steps_store_one_result_an_iteration_and_contract_in_parts(
     assert components.checkpoint.call_count == components._large_star.call_count + 1 > 1
 
 
+def test_few_stored_links_are_read_by_a_task_per_core(spark, monkeypatch, setting):
+    cores = spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", 3 * cores)
+    monkeypatch.setattr(components, "_is_star_forest", Mock(wraps=components._is_star_forest))
+    edges = [(node, node + 1) for node in range(20)]
+    result = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert_same_rows(result, components_by_search(edges))
+    stored = (call.args[0] for call in components._is_star_forest.call_args_list)
+    assert {links.rdd.getNumPartitions() for links in stored} == {cores}
+
+
+def test_many_stored_rows_are_read_by_as_many_tasks_as_they_fill(spark):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(n_tasks * FEWEST_ROWS_PER_TASK).repartition(3 * n_tasks)
+    stored = stored_for_few_tasks(rows, checkpoint)
+    assert (stored.rdd.getNumPartitions(), stored.count()) == (n_tasks, rows.count())
+
+
 @pytest.mark.parametrize("edges", [[("é", "z"), ("z", "Z"), ("😀", "ｚ")], []])
 def test_components_of_texts_are_named_in_code_point_order(spark, edges):
     result = connected_components(spark.createDataFrame(edges, "a string, b string"))
