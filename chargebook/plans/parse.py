@@ -90,15 +90,25 @@ def store_mapped_files(
     """Store the prices of all ``files``, given their column maps.
 
     At most ``files_per_load`` files are committed together, so a restart keeps what was finished.
-    Loads are made smaller if that lets their maps be broadcast, which saves shuffling the records.
+    Loads of large files are made smaller if that lets their maps be broadcast, which saves
+    shuffling the records. For small files that shuffle costs less than the further loads would.
     """
     size = min(files_per_load, max(maps.rows_per_broadcast(), _FEWEST_FILES_PER_LOAD))
+    if size < min(files_per_load, maps.n_rows) and _are_small(maps):
+        size = files_per_load
     ends = portion_ends(maps.rows, "source_file", maps.n_rows, size)
     if not ends:
         return _store_records(files, maps, store, rules)
     with files.in_portions(ends) as portions, in_portions(maps.rows, "source_file", ends) as own:
         loads = (_store_records(*both, store, rules) for both in zip(portions, map(Measured, own)))
-        return reduce(operator.add, loads)
+        with small_splits(store.spark):
+            return reduce(operator.add, loads)
+
+
+def _are_small(maps: Measured) -> bool:
+    """Whether the average file has too few records for its prices to be written in place."""
+    n_records = f"avg(nvl(file_length, size_bytes / {_RECORD_BYTES}))"
+    return (maps.rows.selectExpr(n_records).first()[0] or 0) < min_run(maps.rows.sparkSession)
 
 
 def _store_records(
@@ -108,10 +118,9 @@ def _store_records(
 
     Those of small files are gathered first, since creating a file then costs more than a shuffle.
     """
-    spark, n_records = files.rows.sparkSession, f"nvl(file_length, size_bytes / {_RECORD_BYTES})"
-    if (maps.rows.selectExpr(f"avg({n_records})").first()[0] or 0) < min_run(spark):
+    if _are_small(maps):
         return store.add(unpivot(files.records(), maps, rules), maps.rows)
-    with small_splits(spark):
+    with small_splits(store.spark):
         parts, others = [], maps
         if files.lie_in_runs():
             wide, others = maps.where("layout = 'wide'"), maps.where("layout = 'tall'")
@@ -125,7 +134,8 @@ def _store_records(
 def import_prices(prices: DataFrame, store: PriceStore) -> Load:
     """Store a table that has the tidy columns as it is."""
     with small_splits(prices.sparkSession):
-        return store.add(prices, in_place=lies_in_runs(prices, "source_file"))
+        in_runs = lies_in_runs(prices, "source_file", unbroken=True)
+        return store.add(prices, in_place=in_runs, unbroken=in_runs)
 
 
 def read_json_files(raw_files: DataFrame, report_folder: str | None = None) -> DataFrame:

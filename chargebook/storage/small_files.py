@@ -6,6 +6,7 @@ sorts the rows, and each task writes its files with Arrow.
 """
 
 import os
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from itertools import batched, groupby, pairwise
@@ -18,47 +19,58 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 _BATCHES_PER_ROW_GROUP = 16
+_ROWS_PER_BATCH = 10_000
+_BUFFER_BYTES = 64 << 10
 # A dictionary is one more page per column to pack and unpack, which few rows do not repay.
 _FEWEST_ROWS_FOR_DICTIONARIES = 1000
 
 
-def written_by_key(rows: DataFrame, folder: str, key: str, returned: Sequence[str]) -> DataFrame:
+def written_by_key(
+    rows: DataFrame, folder: str, key: str, returned: Sequence[str], unbroken: bool = False
+) -> DataFrame:
     """The columns ``returned`` of all rows. Computing them writes the rows to the new ``folder``.
 
     The layout is that of ``partitionBy(key)`` in zstd Parquet, for an integer key without nulls. A
     file is hidden until it is whole and is named after its task, so a task that is run again writes
     the same files and doubles no row.
+
+    Rows that mostly come in ``unbroken`` runs of one key are not sorted, so no task holds them all.
     """
     os.makedirs(folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        name = f"part-{task.partitionId():05d}.zstd.parquet"
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        task, pieces = TaskContext.get(), defaultdict(list)
         for value, runs in groupby(_runs(batches, key), itemgetter(0)):
             own = f"{folder}/{key}={value}"
             os.makedirs(own, exist_ok=True)
-            hidden = f"{own}/.attempt-{task.taskAttemptId()}"
-            for group in _write_file(map(itemgetter(1), runs), hidden):
-                yield from group.select(returned).to_batches()
-            os.replace(hidden, f"{own}/{name}")
+            pieces[own].append(f"{own}/.attempt-{task.taskAttemptId()}-{len(pieces[own])}")
+            for group in _write_file(map(itemgetter(1), runs), pieces[own][-1]):
+                yield group.select(returned)
+        for own, hidden in pieces.items():
+            os.replace(_as_one_file(hidden), f"{own}/part-{task.partitionId():05d}.zstd.parquet")
 
-    return rows.sortWithinPartitions(key).mapInArrow(write, rows.select(*returned).schema)
+    ordered = rows if unbroken else rows.sortWithinPartitions(key)
+    schema = rows.select(*returned).schema
+    return ordered.mapInArrow(lambda batches: _in_full_batches(write(batches)), schema)
 
 
 def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Each run of one key within a batch, with the other columns, all of them nullable."""
+    """The rows of each key within a batch, with the other columns, all of them nullable."""
     for batch in batches:
-        keys = batch[key].to_numpy()
+        keys = batch[key].dictionary_encode()
+        numbers = keys.indices.to_numpy()
         others = pa.record_batch({name: batch[name] for name in batch.schema.names if name != key})
-        starts = np.unique(keys, return_index=True)[1].tolist()
-        for start, end in pairwise([*starts, len(keys)]):
-            yield int(keys[start]), others.slice(start, end - start)
+        if (np.diff(numbers) < 0).any():
+            others = others.take(np.argsort(numbers, kind="stable"))
+        bounds = pairwise([0, *np.bincount(numbers).cumsum().tolist()])
+        for value, (start, end) in zip(keys.dictionary.to_pylist(), bounds):
+            yield value, others.slice(start, end - start)
 
 
 def _write_file(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.Table]:
     """Write one file, holding and yielding one row group at a time."""
     with ExitStack() as stack:
-        file, writer = stack.enter_context(pa.OSFile(path, "wb")), None
+        file, writer = stack.enter_context(pa.output_stream(path, None, _BUFFER_BYTES)), None
         for some in batched(batches, _BATCHES_PER_ROW_GROUP):
             group = pa.Table.from_batches(some)
             writer = writer or stack.enter_context(
@@ -72,3 +84,33 @@ def _write_file(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.Tab
             )
             writer.write_table(group)
             yield group
+
+
+def _as_one_file(pieces: Sequence[str]) -> str:
+    """A hidden file that takes the place of the pieces which this attempt wrote for one key."""
+    if len(pieces) == 1:
+        return pieces[0]
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        for piece in pieces:
+            with pq.ParquetFile(piece) as file:
+                yield from file.iter_batches(_ROWS_PER_BATCH, use_threads=False)
+            os.remove(piece)
+
+    whole = f"{pieces[0]}-whole"
+    for _ in _write_file(batches(), whole):
+        pass
+    return whole
+
+
+def _in_full_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Small tables put together, since Spark pays for each batch that it is handed."""
+    held, n_rows = [], 0
+    for table in tables:
+        held.append(table)
+        n_rows += table.num_rows
+        if n_rows >= _ROWS_PER_BATCH:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+            held, n_rows = [], 0
+    if held:
+        yield from pa.concat_tables(held).combine_chunks().to_batches()

@@ -205,6 +205,15 @@ def test_rows_lie_in_runs_unless_scattered_tiny_or_in_one_task(spark, key, n_tas
     assert lies_in_runs(rows, "key") == expected
 
 
+@pytest.mark.parametrize(
+    ("key", "expected"), [("id DIV 2500", True), ("id DIV 10000 * 4 + id % 4", False)]
+)
+def test_runs_are_unbroken_unless_the_keys_of_a_task_take_turns(spark, key, expected):
+    rows = spark.range(0, 80_000, numPartitions=8).selectExpr(f"{key} AS key")
+    assert lies_in_runs(rows, "key")
+    assert lies_in_runs(rows, "key", unbroken=True) == expected
+
+
 def test_only_inputs_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     many = spark.range(0, 100, numPartitions=3 * cores)

@@ -6,8 +6,10 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from chargebook.errors import JobError
+from chargebook.operators.joins import BROADCAST_SETTING
 from chargebook.operators.partitions import MIN_RUN_SETTING
 from chargebook.parsing.unpivot import map_columns
 from chargebook.plans import parse, queries
@@ -33,6 +35,15 @@ def prices_of(spark, *names: str):
     return table(spark, "charges", [{"source_file": name} for name in names])
 
 
+def numbered_prices(spark, n_rows: int, source_file: str):
+    """Prices of ``id`` dollars in a task per core; ``source_file`` is SQL over that ``id``."""
+    ids = spark.range(n_rows, numPartitions=spark.sparkContext.defaultParallelism)
+    rows = ids.selectExpr(f"string({source_file}) AS source_file", "double(id) AS rate_dollar")
+    others = table(spark, "charges", [{}]).drop(*rows.columns).schema
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in others}
+    return rows.withColumns(nulls).select(*TIDY_COLUMNS)
+
+
 def stopping_after(step):
     def step_and_stop(*arguments, **options):
         step(*arguments, **options)
@@ -115,6 +126,53 @@ def test_a_task_that_fails_among_its_small_files_writes_each_row_once(spark, tmp
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), rows)
 
 
+def test_a_table_in_runs_is_imported_without_a_shuffle_or_a_second_reading(
+    spark, tmp_path, monkeypatch
+):
+    prices, store = numbered_prices(spark, 40_000, "id DIV 3000"), PriceStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_prices", Mock(side_effect=AssertionError))
+        patch.setattr(price_store, "gathered", Mock(side_effect=AssertionError))
+        load = parse.import_prices(prices, store)
+    counts = prices.groupBy("source_file").count()
+    assert_same_rows(load.files().select("source_file", "n_rows"), counts)
+    assert_same_rows(store.read(), prices)
+
+
+def test_unsorted_rows_are_written_once_even_if_a_retry_gets_another_order(
+    spark, tmp_path, setting
+):
+    def mix_at_first(batches):
+        batches = list(batches)
+        yield from batches if TaskContext.get().attemptNumber() else batches[::2] + batches[1::2]
+
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("A failure made up for the test.")
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    key = "int(if(id % 50 = 3, 0, id DIV 30 % 4 - 1)) AS key"
+    rows = spark.range(0, 400, numPartitions=2).selectExpr("id", key)
+    mixed = rows.mapInArrow(mix_at_first, rows.schema)
+    written = written_by_key(mixed, f"{tmp_path}/rows", "key", ["id"], unbroken=True)
+    assert_same_rows(written.mapInArrow(fail_at_first, written.schema), rows.select("id"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), rows)
+    assert len(list(tmp_path.glob("rows/*/*"))) == 2 * 4
+
+
+def test_small_files_fill_a_load_even_if_their_maps_cannot_be_broadcast(
+    spark, tmp_path, monkeypatch, setting
+):
+    setting(BROADCAST_SETTING, 1)
+    monkeypatch.setattr(parse, "_FEWEST_FILES_PER_LOAD", 1)
+    store = PriceStore(spark, str(tmp_path))
+    downloads = raw_files(spark, {"tall.csv": TALL_FILE, "wide.csv": WIDE_FILE})
+    parse_files(DownloadedFiles(downloads), store)
+    assert len(list(tmp_path.glob("ledger/*"))) == 1
+    assert rows_per_file(store) == {"tall.csv": 7, "wide.csv": 14}
+
+
 def test_new_files_are_added_and_failed_ones_tried_again(spark, tmp_path):
     store = PriceStore(spark, str(tmp_path))
     store.add(prices_of(spark, "stored.csv"))
