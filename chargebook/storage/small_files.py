@@ -1,15 +1,18 @@
-"""Writing a great many small Parquet files to a local or mounted disk.
+"""Writing and reading a great many small Parquet files on a local or mounted disk.
 
 There Spark's writer spends far longer on creating a small file than on its rows; without Hadoop's
 native library it even starts a process for every file and folder. Here Spark still partitions and
 sorts the rows, and each task writes its files with Arrow.
+
+Before Spark's reader opens any such file, one process goes through all their paths and keeps them
+in memory. Here the paths are rows, which Spark deals out to the tasks that read them.
 """
 
 import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -17,6 +20,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from chargebook.operators.partitions import in_small_tasks
 
 _BATCHES_PER_ROW_GROUP = 16
 _ROWS_PER_BATCH = 10_000
@@ -54,6 +61,37 @@ def written_by_key(
     return ordered.mapInArrow(lambda batches: _in_full_batches(write(batches)), schema)
 
 
+def read_folders(folders: DataFrame, schema: StructType, n_rows: int) -> DataFrame:
+    """The about ``n_rows`` rows in the Parquet files of each ``folder``, with that one's ``label``.
+
+    The columns of ``schema`` must be nullable. The files of one folder are read by many tasks.
+    """
+    labelled = StructType([*schema.fields]).add("label", "string")
+    names, arrow_schema = schema.names, to_arrow_schema(labelled)
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = [
+                {"path": f"{row['path']}/{name}", "label": row["label"]}
+                for row in batch.to_pylist()
+                for name in os.listdir(row["path"])
+                if not name.startswith((".", "_"))
+            ]
+            yield pa.RecordBatch.from_pylist(files, batch.schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            label = pa.scalar(row["label"], pa.string())
+            with pa.OSFile(row["path"]) as source, pq.ParquetFile(source) as file:
+                for some in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                    columns = [*some.select(names).columns, pa.repeat(label, some.num_rows)]
+                    yield pa.Table.from_arrays(columns, schema=arrow_schema)
+
+    paths = folders.selectExpr("folder AS path", "label")
+    listed = in_small_tasks(paths.mapInArrow(list_files, paths.schema), n_rows, "path")
+    return listed.mapInArrow(lambda batches: _in_full_batches(read(batches)), labelled)
+
+
 def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The rows of each key within a batch, with the other columns, all of them nullable."""
     for batch in batches:

@@ -255,6 +255,34 @@ def test_a_stream_opens_its_stored_prices_only_for_the_result(run_on, monkeypatc
     assert opened.call_count == 1
 
 
+def test_a_stream_of_many_small_files_lists_them_only_in_its_tasks(run_on):
+    names = [f"{number}.csv" for number in range(1100)]
+    downloads = [{"file_name": name, "content": TALL_FILE.encode()} for name in names]
+    prices = run_on(stream_parse_files, raw_files=downloads)
+    assert not [path for path in prices.inputFiles() if "/prices/" in path]
+    assert_same_rows(prices.groupBy("source_file").count(), [(name, 7) for name in names])
+
+
+def test_many_small_files_read_the_same_as_a_few(spark, tmp_path, monkeypatch):
+    store = PriceStore(spark, f"file://{tmp_path}/a 100% store/")
+    store.add(prices_of(spark, "a.csv", "b.csv", "b.csv", "", "é/=%:[*"))
+    store.add(prices_of(spark, "a.csv", "a.csv").withColumn("code", F.lit("1")), in_place=True)
+    store.add(numbered_prices(spark, 400, "'c.csv'"), in_place=True)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(price_store, "write_parquet", stopping_after(price_store.write_parquet))
+        store.add(prices_of(spark, "b.csv", "d.csv"))
+    for folder in tmp_path.glob("*/prices/*/file_id=*"):
+        (folder / ".attempt-0-0").write_bytes(b"an unfinished file, made up for the test")
+
+    as_few = store.read()
+    monkeypatch.setattr(price_store, "_FEW_FILES", 0)
+    assert "MapInArrow" in executed_plan(store.read())
+    assert store.read().schema == as_few.schema
+    assert_same_rows(store.read(), as_few)
+    store.compact()
+    assert_same_rows(store.read(), as_few)
+
+
 def test_after_a_compaction_any_reader_sees_just_the_current_rows(spark, tmp_path, monkeypatch):
     def plainly_read() -> list[str]:
         return sorted(pq.read_table(store.data_folder())["source_file"].to_pylist())
